@@ -1,0 +1,32 @@
+"""Where alerts are stored."""
+
+from collections.abc import Sequence
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parcelwatch.operators.detectors import Detector
+from parcelwatch.sources import sinks, storage
+from parcelwatch.sources.tables import empty_table
+
+
+def alert_table(path: str, detector: Detector) -> str:
+    """The folder of one detector's table. Customer and staff tables lie apart, so that access can differ."""
+    return f"{path}/audience={detector.audience}/detector={detector.name}"
+
+
+def publish_alerts(alerts: DataFrame, detectors: Sequence[Detector], schema: StructType, path: str) -> DataFrame:
+    """Replace the alert tables under ``path`` with one table per detector, and return them all as stored.
+
+    One partitioned write fills every table, so the comparison behind them is computed once and never cached. A
+    detector that did not fire gets an empty table, which tells its readers that the run did take place.
+    """
+    audiences = F.create_map(*(F.lit(text) for detector in detectors for text in (detector.name, detector.audience)))
+    routed = alerts.select(audiences[F.col("detector")].alias("audience"), "detector", *schema.names)
+    stored = sinks.replace_table(routed, path, partition_by=["audience", "detector"])
+    spark = alerts.sparkSession
+    for detector in detectors:
+        if not storage.exists(spark, alert_table(path, detector)):
+            empty_table(spark, schema).write.parquet(alert_table(path, detector))
+    return stored.drop("audience")

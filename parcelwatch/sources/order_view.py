@@ -1,0 +1,60 @@
+"""A per-order summary that is kept current by recomputing only the orders that a batch touches."""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from parcelwatch.operators.skew import join_many_to_one
+from parcelwatch.sources import schemas
+from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
+
+
+class OrderView:
+    """Keeps ``summarize(detail.read())`` stored, where ``summarize`` treats each order on its own.
+
+    Recomputing an order, as opposed to adjusting its totals, is what lets a cancellation or correction take back
+    a minimum, a distinct count or a list slot.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        detail: IncrementalTable,
+        summarize: Callable[[DataFrame], DataFrame],
+    ) -> None:
+        self.detail = detail
+        self.summarize = summarize
+        self.summaries = IncrementalTable(spark, path, StructType([*schema, schemas.flag("removed")]), _newest_rows)
+
+    def apply(self, rows: DataFrame, batch_id: int) -> None:
+        """Store a batch of detail rows, then new summaries of its orders. Safe to repeat after a stop."""
+        self.detail.append(rows, batch_id)
+        self._refresh(batch_id)
+
+    def finish_interrupted(self) -> None:
+        """Complete a batch that stopped between its two steps. A stream does this by replaying the batch."""
+        for batch_id in sorted(set(self.detail.batches.versions()) - set(self.summaries.batches.versions())):
+            self._refresh(batch_id)
+
+    def read(self) -> DataFrame:
+        """The current summaries, each with the ``batch_id`` that last touched its order."""
+        return self.summaries.read().drop("removed")
+
+    def changed_in(self, batch_id: int) -> DataFrame:
+        """What one batch published: new summaries, and a row marked ``removed`` for each order left with none."""
+        return self.summaries.batches.read(batch_id)
+
+    def _refresh(self, batch_id: int) -> None:
+        touched = self.detail.batches.read(batch_id).select("order_id").distinct()
+        their_detail = self.detail.merge(join_many_to_one(self.detail.unmerged(), touched, ["order_id"], "semi"))
+        summaries = self.summarize(their_detail).withColumn("removed", F.lit(False))
+        self.summaries.append(touched.join(summaries, "order_id", "left").fillna({"removed": True}), batch_id)
+
+
+def _newest_rows(summaries: DataFrame) -> DataFrame:
+    newest_first = Window.partitionBy("order_id").orderBy(F.desc(BATCH_ID))
+    return summaries.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1 AND NOT removed").drop("_age")
