@@ -1,5 +1,7 @@
 """The business vocabulary for one shipment line. Each expression reads the line's columns by name."""
 
+from datetime import date
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -31,6 +33,11 @@ def reports_failure(status: str = "external_fulfillment_status") -> Column:
     return F.lower(status).contains(FAILURE_MARKER)
 
 
+def not_created_before(day: date) -> Column:
+    """True for every line of an order begun on or after ``day``. As a filter it reaches the Parquet scan."""
+    return F.expr(f"created_date_utc IS NULL OR created_date_utc >= TIMESTAMP_NTZ '{day.isoformat()}'")
+
+
 def center_code() -> Column:
     """The distribution center's code without the spaces that pad it."""
     return F.trim("distribution_center_id")

@@ -5,6 +5,8 @@ from datetime import datetime
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
+from parcelwatch.settings import naive_utc
+
 SECONDS_PER_HOUR = 3600
 
 # Days added to the warning period for a run on Monday, Tuesday, ... Friday, to allow for the weekend before it.
@@ -13,7 +15,7 @@ WEEKEND_ALLOWANCE = (2, 3, 0, 0, 0)
 
 def time_literal(moment: datetime) -> Column:
     """A constant time. ``lit`` would shift it through the machine's zone."""
-    return F.expr(f"TIMESTAMP_NTZ '{moment.isoformat(sep=' ')}'")
+    return F.expr(f"TIMESTAMP_NTZ '{naive_utc(moment).isoformat(sep=' ')}'")
 
 
 def seconds_between(start: Column, end: Column) -> Column:

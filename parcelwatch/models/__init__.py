@@ -1 +1 @@
-"""Predictions that let staff act before a detector fires. Each model learns from the past and is tested on later data."""
+"""Predictions that let staff act before a detector fires."""

@@ -56,9 +56,10 @@ def order_examples(lines: DataFrame, headers: DataFrame, settings: Settings) ->
         F.array(trait("lines", F.ceil(F.log2("line_count"))), *time_of_week("started_at"), *destination_traits()),
     )
     deadline = F.col("started_at") + hours(24 * settings.warning_days)
-    is_late = F.when(deadline <= time_literal(settings.as_of), F.coalesce(F.col("first_shipped_at") > deadline, F.lit(True)))
+    missed = F.isnull("first_shipped_at") | (F.col("first_shipped_at") > deadline)
+    is_late = F.when(deadline <= time_literal(settings.as_of), missed).alias("is_late")
     return (
         orders.dropna(subset=["started_at"])
         .join(destinations(headers, settings), "order_id", "left")
-        .select("order_id", "started_at", is_late.alias("is_late"), F.sort_array(F.array_distinct(traits)).alias("traits"))
+        .select("order_id", "started_at", is_late, F.sort_array(F.array_distinct(traits)).alias("traits"))
     )

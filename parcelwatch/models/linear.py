@@ -84,6 +84,8 @@ def _train(estimator: Estimator, cells: DataFrame, ridge: float, path: str) -> N
     )
     cells = storage.materialize(cells.unionByName(anchors).hint("rebalance"))
     (total_weight,) = cells.agg(F.sum("weight")).first()
-    estimator.setParams(weightCol="weight", regParam=ridge / total_weight, standardization=False, maxIter=MAX_ITERATIONS)
+    estimator.setParams(
+        weightCol="weight", regParam=ridge / total_weight, standardization=False, maxIter=MAX_ITERATIONS
+    )
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
     PipelineModel([hasher, estimator.fit(hasher.transform(cells))]).write().overwrite().save(path)

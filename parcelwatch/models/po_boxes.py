@@ -1,9 +1,9 @@
 """Learn what a post office box looks like, with the warning's phrases as the only teacher.
 
 The phrases are a noisy teacher: they miss ``POBox 9`` and flag ``1 Expo Box Ln``, and a model that can see the
-spelling would learn those mistakes by heart. So there are two steps. The first sees only an address's layout, its
-pattern of words and numbers, and sets aside each address whose label goes against the majority of its layout. The
-second learns spelling and layout from the rest, and then judges every address.
+spelling would learn those mistakes by heart. So the labels are first checked against the address's layout, its
+pattern of words and numbers, which says nothing of spelling. A model of spelling is then trained on the
+corrected labels, and judges every address.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,6 +18,9 @@ from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import storage, tables
 from parcelwatch.sources.sinks import replace_table
 
+# A layout is telling if the phrases match it this many times more often, or less often, than addresses at large.
+TELLING_LIFT = 4
+
 VERDICT = """
     CASE WHEN po_box_probability >= 0.5 THEN if(phrase_match, 'confirmed', 'missed_variant')
          ELSE if(phrase_match, 'false_alarm', 'street') END AS verdict
@@ -33,32 +36,49 @@ def po_box_variant_model(
     """
     root = f"{storage.output_root(spark, output_dir)}/po_box_variant_model"
     addresses = storage.materialize(address_examples(tables.scan_orders(spark, data_dir), settings))
-    linear.train_classifier(trusted_examples(addresses), "phrase_match", f"{root}/model")
-    scored = linear.score_probability(addresses, f"{root}/model", "po_box_probability")
+    linear.train_classifier(with_traits(corrected_examples(addresses)), "is_box", f"{root}/model")
+    scored = linear.score_probability(with_traits(addresses), f"{root}/model", "po_box_probability")
     scores = replace_table(
         scored.selectExpr("order_id", "shipping_address_line1", "phrase_match", "po_box_probability", VERDICT),
         f"{root}/scores",
     )
     verdicts = ("confirmed", "missed_variant", "false_alarm", "street")
-    linear.report(scores.selectExpr(*(f"count_if(verdict = '{each}') AS {each}" for each in verdicts)), f"{root}/metrics")
+    counts = scores.selectExpr(*(f"count_if(verdict = '{each}') AS {each}" for each in verdicts))
+    linear.report(counts, f"{root}/metrics")
     return scores
 
 
 def address_examples(headers: DataFrame, settings: Settings) -> DataFrame:
-    """Each order's different first address lines, with the phrases' opinion, the layout and the traits."""
+    """Each order's different first address lines, with the phrases' opinion, the spelling and the layout."""
     addresses = by_order_id(headers).select("order_id", "shipping_address_line1").dropna().distinct()
     # Spacing and punctuation are what variants differ in, so both go. Any number is written 9.
     spelling = F.regexp_replace(F.replace(address_words(), F.lit(" ")), r"\p{Nd}+", "9")
-    traits = F.array_append(trigrams(F.format_string("^%s$", "spelling")), linear.trait("layout", "layout"))
-    return (
-        addresses.withColumns({"phrase_match": is_po_box(settings), "spelling": spelling})
-        .withColumn("layout", F.regexp_replace("spelling", "[^9]+", "a"))
-        .withColumn("traits", traits)
-        .drop("spelling")
-    )
+    spelled = addresses.withColumns({"phrase_match": is_po_box(settings), "spelling": spelling})
+    return spelled.withColumn("layout", F.regexp_replace("spelling", "[^9]+", "a"))
+
+
+def with_traits(addresses: DataFrame) -> DataFrame:
+    """Add the spelling's trigrams. A box is named before its number, so those after the last number are told apart."""
+    up_to_last_number = F.regexp_extract("spelling", "(.*9)?", 0)
+    rest = F.substring_index("spelling", "9", -1)
+    return addresses.withColumn("traits", trigrams(F.format_string("^%s%s$", up_to_last_number, F.upper(rest))))
 
 
-def trusted_examples(addresses: DataFrame) -> DataFrame:
-    """The addresses whose label agrees with most addresses of the same layout."""
-    majority = addresses.groupBy("layout").agg((F.avg(F.col("phrase_match").cast("int")) > 0.5).alias("phrase_match"))
-    return join_many_to_one(addresses, majority, ["layout", "phrase_match"], "semi")
+def corrected_examples(addresses: DataFrame) -> DataFrame:
+    """Spellings labeled ``is_box`` by the phrases' opinion, except where the layout speaks strongly against it.
+
+    A match in a layout that hardly ever matches is a street name. A miss in a layout typical of boxes may be a
+    variant or a street written number last, so it is left out for the model to decide. Plain streets are also shown
+    with their number last, so that the model does not take that order alone for a box.
+    """
+    match_rate = F.avg(F.col("phrase_match").cast("int"))
+    overall_rate = addresses.agg(match_rate).first()[0] or 1.0
+    layouts = addresses.groupBy("layout").agg((match_rate / overall_rate).alias("lift"))
+    corrected = (
+        join_many_to_one(addresses, storage.settle(layouts), ["layout"])
+        .filter(f"phrase_match OR lift < {TELLING_LIFT}")
+        .selectExpr("spelling", f"phrase_match AND lift > 1 / {TELLING_LIFT} AS is_box")
+    )
+    streets = addresses.filter("layout = '9a' AND NOT phrase_match")
+    number_last = streets.selectExpr("concat(substring(spelling, 2), '9') AS spelling", "false AS is_box")
+    return corrected.unionByName(number_last)

@@ -40,10 +40,12 @@ def ship_hours_model(
     training = lines.filter(is_past).dropna(subset=["actual_hours"])
 
     linear.train_regressor(training, F.log1p("actual_hours"), f"{root}/model", ridge=5.0)
-    scored = linear.score_value(lines.filter(~is_past), f"{root}/model", "log_hours").selectExpr(
-        "order_id", "fulfillment_seq", "created_date_utc", "actual_hours", "expm1(greatest(log_hours, 0)) AS predicted_hours"
+    scored = linear.score_value(lines.filter(~is_past), f"{root}/model", "log_hours")
+    predicted = "expm1(greatest(log_hours, 0)) AS predicted_hours"
+    scores = replace_table(
+        scored.selectExpr("order_id", "fulfillment_seq", "created_date_utc", "actual_hours", predicted),
+        f"{root}/scores",
     )
-    scores = replace_table(scored, f"{root}/scores")
 
     median = training.agg(F.percentile_approx("actual_hours", 0.5)).scalar()
     errors = scores.withColumn("median_hours", median).selectExpr(

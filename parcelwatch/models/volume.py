@@ -33,7 +33,8 @@ def forecast_week(lines: DataFrame, first_day: date) -> DataFrame:
     )
     recent = f"week BETWEEN -{TREND_WEEKS} AND -1"
     # One extra line per weekday makes the shares even when there is nothing to learn from.
-    shares = (f"({_lines_where(f'{recent} AND weekday = {day}')} + 1) / ({_lines_where(recent)} + 7)" for day in range(7))
+    on_weekdays = (_lines_where(f"{recent} AND weekday = {day}") for day in range(7))
+    shares = (f"({lines_on_day} + 1) / ({_lines_where(recent)} + 7)" for lines_on_day in on_weekdays)
     weekday_shares = daily.selectExpr(f"array({', '.join(shares)})").scalar()
 
     centers = daily.groupBy("dc").agg(
@@ -45,7 +46,9 @@ def forecast_week(lines: DataFrame, first_day: date) -> DataFrame:
     return (
         centers.filter("weeks > 0")
         .select("dc", _next_week_total().alias("week_total"), weekday_shares.alias("shares"), F.posexplode("actual"))
-        .selectExpr("dc", f"{start} + pos AS forecast_day", "col AS actual_lines", "week_total * shares[pos] AS forecast_lines")
+        .selectExpr(
+            "dc", f"{start} + pos AS forecast_day", "col AS actual_lines", "week_total * shares[pos] AS forecast_lines"
+        )
     )
 
 

@@ -62,7 +62,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
     """Where each node moves: to the lowest hash among all the nodes that its task can see it connected to."""
-    both_ways = edges.selectExpr("inline(array(struct(low AS node, high AS other), struct(high AS node, low AS other)))")
+    both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
     hashed = both_ways.hint("rebalance", "node").selectExpr(
         "node", "other", f"xxhash64({seed}, node) AS node_hash", f"xxhash64({seed}, other) AS other_hash"
     )

@@ -62,10 +62,11 @@ def audit_columns(rows: DataFrame, schema: StructType) -> DataFrame:
 def schema_drift(rows: DataFrame, schema: StructType) -> list[dict[str, str | None]]:
     """The documented columns that are missing, shown by a null ``stored_type``, or stored in another type."""
     stored = {name: data_type.simpleString() for name, data_type in _stored_types(rows).items()}
+    documented = {field.name: field.dataType.simpleString() for field in schema}
     return [
-        {"column_name": field.name, "documented_type": field.dataType.simpleString(), "stored_type": stored.get(field.name)}
-        for field in schema
-        if stored.get(field.name) != field.dataType.simpleString()
+        {"column_name": name, "documented_type": data_type, "stored_type": stored.get(name)}
+        for name, data_type in documented.items()
+        if stored.get(name) != data_type
     ]
 
 

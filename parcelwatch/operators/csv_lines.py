@@ -18,7 +18,8 @@ def parse_lines(lines: DataFrame, schema: StructType) -> DataFrame:
     typed = [field for field in schema if field.dataType != StringType()]
     values = {name: F.col(f"_text.{name}") for name in schema.names}
     parsed = {field.name: parse(values[field.name], field.dataType) for field in typed}
-    readable = reduce(and_, (values[name].isNull() | F.isnotnull(f"record.{name}") for name in parsed), fields.isNotNull())
+    parsed_if_given = (values[name].isNull() | F.isnotnull(f"record.{name}") for name in parsed)
+    readable = reduce(and_, parsed_if_given, fields.isNotNull())
     return (
         lines.withColumn("_fields", split_fields(F.col("line"), len(schema)))
         .withColumn("_text", texts)

@@ -7,6 +7,8 @@ stream and the what-if reports all evaluate these same tests. A test that comes
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass, replace
 from datetime import date, timedelta
+from enum import Enum
+from operator import attrgetter
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,6 +21,15 @@ CUSTOMER = "customer"
 STAFF = "staff"
 
 
+class Evidence(Enum):
+    """The least that a detector's test needs to see."""
+
+    LINES = "an order's first day, tracking count and flags"
+    BASELINE = "those, and their values at the earlier run"
+    HEADER = "one raw header"
+    COMPARISON = "any column of the full comparison"
+
+
 @dataclass(frozen=True)
 class Run:
     """The run in which a test is made. Its day and periods are columns, so one job can cover many runs."""
@@ -49,14 +60,14 @@ class Run:
 class Detector:
     """One kind of alert.
 
-    Attributes:
-        max_age_days: The greatest order age at which the test can fire, if there is one. Jobs use it to skip work
-            on older orders.
+    ``evidence`` and ``max_age_days``, the greatest order age at which the test can fire, let jobs skip work. Their
+    defaults are right for any test.
     """
 
     name: str
     audience: str
     test: Callable[[Run], Column]
+    evidence: Evidence = Evidence.COMPARISON
     max_age_days: Callable[[Settings], int] | None = None
 
 
@@ -81,13 +92,13 @@ def _newly_failed(run: Run) -> Column:
     return _failed(run) & ~F.col("had_failure")
 
 
-MORE_PACKAGES = Detector("more_packages", CUSTOMER, _gained_package, lambda settings: settings.lookback_days)
-UNSHIPPED = Detector("unshipped", STAFF, _unshipped, lambda settings: settings.lookback_days)
-FAILED = Detector("failed", STAFF, _failed, lambda settings: settings.warning_days)
-NEWLY_FAILED = Detector("newly_failed", STAFF, _newly_failed, lambda settings: settings.warning_days)
-INTERNATIONAL = Detector("international", STAFF, lambda run: is_international(run.settings))
-PO_BOX = Detector("po_box", STAFF, lambda run: is_po_box(run.settings))
-IN_HOUSE = Detector("in_house", STAFF, lambda run: F.col("has_in_house"))
+MORE_PACKAGES = Detector("more_packages", CUSTOMER, _gained_package, Evidence.BASELINE, attrgetter("lookback_days"))
+UNSHIPPED = Detector("unshipped", STAFF, _unshipped, Evidence.LINES, attrgetter("lookback_days"))
+FAILED = Detector("failed", STAFF, _failed, Evidence.LINES, attrgetter("warning_days"))
+NEWLY_FAILED = Detector("newly_failed", STAFF, _newly_failed, Evidence.BASELINE, attrgetter("warning_days"))
+INTERNATIONAL = Detector("international", STAFF, lambda run: is_international(run.settings), Evidence.HEADER)
+PO_BOX = Detector("po_box", STAFF, lambda run: is_po_box(run.settings), Evidence.HEADER)
+IN_HOUSE = Detector("in_house", STAFF, lambda run: F.col("has_in_house"), Evidence.LINES)
 
 MONITOR_DETECTORS = (MORE_PACKAGES, UNSHIPPED, FAILED, IN_HOUSE, INTERNATIONAL, PO_BOX)
 CYCLE_DETECTORS = (MORE_PACKAGES, UNSHIPPED, NEWLY_FAILED)

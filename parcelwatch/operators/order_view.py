@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelwatch.operators.skew import join_many_to_one
-from parcelwatch.sources import schemas
+from parcelwatch.operators.narrowing import IdRanges
+from parcelwatch.sources import schemas, storage
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
 
 
@@ -49,8 +49,8 @@ class OrderView:
         return self.summaries.batches.read(batch_id)
 
     def _refresh(self, batch_id: int) -> None:
-        touched = self.detail.batches.read(batch_id).select("order_id").distinct()
-        their_detail = self.detail.merge(join_many_to_one(self.detail.unmerged(), touched, ["order_id"], "semi"))
+        touched = storage.settle(self.detail.batches.read(batch_id).select("order_id").distinct())
+        their_detail = self.detail.merge(IdRanges(touched).inside(self.detail.unmerged()))
         summaries = self.summarize(their_detail).withColumn("removed", F.lit(False))
         self.summaries.append(touched.join(summaries, "order_id", "left").fillna({"removed": True}), batch_id)
 

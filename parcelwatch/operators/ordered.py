@@ -94,9 +94,9 @@ class OrderedGroups:
     def __init__(self, keys: Sequence[str], order: Sequence[str], like: DataFrame) -> None:
         self.keys = list(keys)
         self.order = list(order)
-        positions = like.select(F.struct(*keys).alias("key"), F.struct(*order).alias("at"))
+        positions = like.select(*keys, *order)
         self._position_type = positions.schema
-        self._cuts = _find_cuts(positions)
+        self._cuts = self._find_cuts(positions)
 
     def collapse(self, rows: DataFrame, by: Sequence[str], *aggregates: Column) -> DataFrame:
         """Aggregate the rows of a group that agree in ``by``.
@@ -114,33 +114,25 @@ class OrderedGroups:
 
     def measure(self, rows: DataFrame, **measures: Measure) -> DataFrame:
         """Add one column per measure."""
-        if not self._cuts:
-            return rows.withColumns(
-                {
-                    name: measure.combine(_apply(measure, measure.value, self.keys, self.order), F.lit(None))
-                    for name, measure in measures.items()
-                }
-            )
-
-        key, at = F.struct(*self.keys), F.struct(*self.order)
-        hot_keys = list({tuple(cut["key"].values()): cut["key"] for cut in self._cuts}.values())
-        is_hot = F.array_contains(constant_array(hot_keys, self._position_type["key"].dataType), key)
-        cuts = F.sort_array(constant_array(self._cuts, self._position_type))
-        number = count_below(cuts, len(self._cuts), F.struct(key.alias("key"), at.alias("at")))
-        piece = F.struct(key.alias("key"), number.alias("number"))
-
+        if self._cuts:
+            return self._measure_in_pieces(rows, measures)
+        whole = {name: _apply(each, each.value, self.keys, self.order) for name, each in measures.items()}
+        return rows.withColumns({name: each.combine(whole[name], F.lit(None)) for name, each in measures.items()})
+
+    def _measure_in_pieces(self, rows: DataFrame, measures: dict[str, Measure]) -> DataFrame:
+        is_hot, piece = self._placement()
+        position = F.struct(*self.order)
         summaries = (
             rows.filter(is_hot)
-            .withColumn(_PIECE, piece)
-            .groupBy(_PIECE)
-            .agg(*(measure.summarize(measure.value, at).alias(name) for name, measure in measures.items()))
+            .groupBy(piece.alias(_PIECE))
+            .agg(*(each.summarize(each.value, position).alias(name) for name, each in measures.items()))
         )
-        across_pieces = (
-            _apply(measure, F.col(name), [f"{_PIECE}.key"], [f"{_PIECE}.number"]).alias(name)
-            for name, measure in measures.items()
+        across = (
+            _apply(each, F.col(name), [f"{_PIECE}.key"], [f"{_PIECE}.number"]).alias(name)
+            for name, each in measures.items()
         )
         # At most two pieces per cut, and the number of cuts follows the shuffle partitions, not the data.
-        carried = F.broadcast(summaries.select(_PIECE, F.struct(*across_pieces).alias("_carried")))
+        carried = F.broadcast(summaries.select(_PIECE, F.struct(*across).alias("_carried")))
         within = {name: _apply(each, each.value, [*self.keys, _PIECE], self.order) for name, each in measures.items()}
         combined = {name: each.combine(F.col(name), F.col("_carried")[name]) for name, each in measures.items()}
         return (
@@ -151,17 +143,25 @@ class OrderedGroups:
             .drop(_PIECE, "_carried")
         )
 
+    def _placement(self) -> tuple[Column, Column]:
+        """Whether a row's group is cut, and if so, which of its pieces the row is in."""
+        key = F.struct(*self.keys)
+        hot_keys = dict.fromkeys(tuple(cut[name] for name in self.keys) for cut in self._cuts)
+        hot = constant_array([dict(zip(self.keys, each)) for each in hot_keys], self._position_type[: len(self.keys)])
+        cuts = F.sort_array(constant_array(self._cuts, self._position_type))
+        number = count_below(cuts, len(self._cuts), F.struct(*self.keys, *self.order))
+        return F.array_contains(hot, key), F.struct(key.alias("key"), number.alias("number"))
+
+    def _find_cuts(self, positions: DataFrame) -> list[dict]:
+        """The positions that divide each hot group into pieces of about equal size: at most one per piece."""
+        sample = skew.sample_pieces(positions)
+        if sample is None:
+            return []
+        numbered = sample.withColumn("_n", F.row_number().over(Window.partitionBy(*self.keys).orderBy(*self.order)))
+        cuts = numbered.filter(F.col("_n") % skew.SAMPLES_PER_PIECE == 0).drop("_n").distinct()
+        return [row.asDict() for row in cuts.collect()]
+
 
 def _apply(measure: Measure, value: Column, keys: Sequence[str], order: Sequence[str]) -> Column:
     direction = F.desc if measure.backward else F.asc
     return measure.over(value, Window.partitionBy(*keys).orderBy(*map(direction, order)))
-
-
-def _find_cuts(positions: DataFrame) -> list[dict]:
-    """The positions that divide each hot group into pieces of about equal size: at most one per piece."""
-    sample = skew.sample_pieces(positions)
-    if sample is None:
-        return []
-    numbered = sample.withColumn("n", F.row_number().over(Window.partitionBy("key").orderBy("at")))
-    cuts = numbered.filter(F.col("n") % skew.SAMPLES_PER_PIECE == 0).drop("n").distinct()
-    return [row.asDict(recursive=True) for row in cuts.collect()]

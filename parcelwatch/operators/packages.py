@@ -4,27 +4,31 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.headers import buyer_email
-from parcelwatch.functions.lines import package_number
-from parcelwatch.operators import detectors, rollup
+from parcelwatch.functions.lines import not_created_before, package_number
+from parcelwatch.operators import detectors
 from parcelwatch.operators.cleaning import by_order_id
 from parcelwatch.operators.ordered import OrderedGroups, group_total, sum_before
 from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.settings import Settings
+from parcelwatch.sources import storage
 
 
 def package_manifest(lines: DataFrame) -> DataFrame:
     """One row per package of live lines, numbered within its order by first creation time, then number."""
-    packed = lines.select(
+    numbered = lines.select(
         "order_id", package_number().alias("tracking_number"), F.col("created_date_utc").alias("first_created")
-    ).dropna(subset=["order_id", "tracking_number"])
+    )
     undated = {"undated": F.isnull("first_created")}
-    by_order = OrderedGroups(["order_id"], ["undated", "first_created", "tracking_number"], packed.withColumns(undated))
+    package_order = ["undated", "first_created", "tracking_number"]
+    by_order = OrderedGroups(["order_id"], package_order, like=numbered.withColumns(undated))
     packages = by_order.collapse(
-        packed, ["tracking_number"], F.count("*").alias("line_count"), F.min("first_created").alias("first_created")
-    )
-    numbered = by_order.measure(packages.withColumns(undated), earlier=sum_before(F.lit(1)), total=group_total(F.lit(1)))
-    return numbered.selectExpr(
-        "order_id", "tracking_number", "earlier + 1 AS package_no", "total AS package_total", "line_count", "first_created"
+        numbered.dropna(subset=["order_id", "tracking_number"]),
+        ["tracking_number"],
+        F.count("*").alias("line_count"),
+        F.min("first_created").alias("first_created"),
+    ).withColumns(undated)
+    return by_order.measure(packages, earlier=sum_before(F.lit(1)), package_total=group_total(F.lit(1))).selectExpr(
+        "order_id", "tracking_number", "earlier + 1 AS package_no", "package_total", "line_count", "first_created"
     )
 
 
@@ -34,14 +38,54 @@ def package_notices(lines: DataFrame, headers: DataFrame, gained: DataFrame, set
     Args:
         gained: The comparison rows on which the more-packages detector fired, one per order.
     """
-    emails = by_order_id(headers).select("order_id", buyer_email().alias("recipient")).dropna()
-    saved_lists = gained.select("order_id", "tracking_number_list_existing")
-    addressed = join_many_to_one(emails, saved_lists, ["order_id"], "right").distinct()
-    recent = rollup.not_created_before(lines, detectors.earliest_order_day([detectors.MORE_PACKAGES], settings))
-    numbers = recent.selectExpr("order_id", "trim(tracking_number) AS tracking_number", "shipping_carrier")
-    return (
-        join_many_to_one(numbers.filter("tracking_number != ''"), addressed, ["order_id"])
+    recent = lines.filter(not_created_before(detectors.earliest_order_day([detectors.MORE_PACKAGES], settings)))
+    numbers = recent.withColumn("tracking_number", F.trim("tracking_number")).filter("tracking_number != ''")
+    new_numbers = (
+        join_many_to_one(numbers, gained.select("order_id", "tracking_number_list_existing"), ["order_id"])
         .filter("NOT contains(tracking_number_list_existing, tracking_number)")
-        .groupBy("order_id", "recipient", "tracking_number")
+        .groupBy("order_id", "tracking_number")
         .agg(F.min("shipping_carrier").alias("shipping_carrier"))
     )
+    addressed = join_many_to_one(new_numbers, buyer_emails(headers), ["order_id"], "left", like=numbers)
+    return addressed.selectExpr("order_id", "email AS recipient", "tracking_number", "shipping_carrier")
+
+
+def shared_numbers(lines: DataFrame, headers: DataFrame) -> DataFrame:
+    """One row per package number on several orders, with the number of its orders, lines and buyers."""
+    uses = lines.select("order_id", package_number().alias("tracking_number")).dropna()
+    spans = uses.groupBy("tracking_number").agg((F.min("order_id") < F.max("order_id")).alias("is_shared"))
+    shared_uses = join_many_to_one(uses, storage.settle(spans.filter("is_shared")), ["tracking_number"], "semi")
+    pairs = shared_uses.groupBy("tracking_number", "order_id").agg(F.count("*").alias("lines"))
+    emails = storage.settle(buyer_emails(headers))
+    email_counts = emails.groupBy("order_id").agg(F.count("*").alias("emails"))
+    pairs = storage.materialize(join_many_to_one(pairs, email_counts, ["order_id"], "left", like=uses))
+
+    numbers = pairs.groupBy("tracking_number").agg(
+        F.count("*").alias("order_count"),
+        F.sum("lines").alias("line_count"),
+        F.min("order_id").alias("first_order_id"),
+        F.max(F.struct("emails", "order_id")).alias("richest"),
+    )
+    # The emails of a number's order with the most of them are counted without being listed, or an order with many
+    # numbers and many headers would multiply the two. Only what the other orders add is looked at one by one.
+    others = join_many_to_one(pairs, numbers, ["tracking_number"]).filter("order_id != richest.order_id")
+    added = (
+        join_many_to_one(others, emails, ["order_id"], like=pairs)
+        .select("tracking_number", "richest.order_id", "email")
+        .distinct()
+        .join(emails, ["order_id", "email"], "anti")
+        .groupBy("tracking_number")
+        .count()
+    )
+    return numbers.join(added, "tracking_number", "left").selectExpr(
+        "tracking_number",
+        "order_count",
+        "line_count",
+        "first_order_id",
+        "coalesce(richest.emails, 0) + coalesce(count, 0) AS buyer_count",
+    )
+
+
+def buyer_emails(headers: DataFrame) -> DataFrame:
+    """The different usable emails of each order."""
+    return by_order_id(headers).select("order_id", buyer_email().alias("email")).dropna().distinct()

@@ -3,7 +3,7 @@
 Counts, dates and flags are ordinary aggregates over all lines. The comma-separated lists have declared widths,
 and that is what keeps them safe on an order of any size: every line adds at least a comma, so only an order's
 first ``width + 1`` lines can show in a list. Spark applies that bound in each map task, before the shuffle. No
-detector reads a list; the complete form of the tracking list is ``packages.package_manifest``.
+detector reads a list; ``list_pages`` gives the lists in full.
 """
 
 from collections.abc import Mapping, Sequence
@@ -13,10 +13,11 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.aggregates import any_true
-from parcelwatch.functions.lines import reports_failure
+from parcelwatch.functions.lines import not_created_before, reports_failure
 from parcelwatch.functions.text import COMMAS_COLLAPSED, collapse_commas, contains_any, cut, strip_leading_comma
 from parcelwatch.operators.cleaning import tracked_only
-from parcelwatch.operators.order_key import ORDER_KEY, order_id_of_key, with_order_key
+from parcelwatch.operators.order_key import ORDER_KEY, with_order_key
+from parcelwatch.operators.ordered import OrderedGroups, group_total, sum_before
 from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources.schemas import ROLLUP, width_of
@@ -55,6 +56,11 @@ def order_facts(lines: DataFrame, *more: Column) -> DataFrame:
     return lines.groupBy("order_id").agg(first_created(), count_tracking(), has_failure(), *more)
 
 
+def widths_of(*columns: str) -> dict[str, int]:
+    """The declared widths of these columns' lists."""
+    return {name: LIST_WIDTHS[name] for name in columns}
+
+
 def list_values(lines: DataFrame, widths: Mapping[str, int], order_by: Sequence[str] = LINE_ORDER) -> DataFrame:
     """One row per order with ``<column>_list`` for each column of ``widths``. A null leaves an empty slot."""
     in_order = Window.partitionBy(*ORDER_KEY).orderBy(*order_by)
@@ -67,6 +73,30 @@ def list_values(lines: DataFrame, widths: Mapping[str, int], order_by: Sequence[
     return gathered.select("order_id", *lists, *ORDER_KEY)
 
 
+def list_pages(lines: DataFrame, lines_per_page: int) -> DataFrame:
+    """Each order's five lists with nothing cut, in pages. Joining an order's pages with commas gives its lists."""
+    by_order = OrderedGroups(["order_id"], LINE_ORDER, like=lines)
+    alike = by_order.collapse(lines, LINE_ORDER, F.count("*").alias("copies"))
+    placed = by_order.measure(alike, first=sum_before(F.col("copies")), total=group_total(F.col("copies")))
+    # Equal lines fill consecutive slots, which may reach over several pages.
+    size = int(lines_per_page)
+    pages = f"explode(sequence(first div {size} + 1, (first + copies - 1) div {size} + 1))"
+    slots = f"int(least(first + copies, page_no * {size}) - greatest(first, (page_no - 1) * {size}))"
+    values = (f"array_join(array_repeat({name}, slots), ',', '') AS {name}" for name in LIST_WIDTHS)
+    return (
+        placed.withColumn("page_no", F.expr(pages))
+        .withColumn("slots", F.expr(slots))
+        .groupBy("order_id", "page_no")
+        .agg(
+            F.expr(f"(max(total) - 1) div {size} + 1 AS page_total"),
+            F.sum("slots").alias("line_count"),
+            F.sort_array(F.collect_list(F.struct("first", *map(F.expr, values)))).alias("_lines"),
+        )
+        .withColumns({f"{name}_list": F.array_join(f"_lines.{name}", ",") for name in LIST_WIDTHS})
+        .drop("_lines")
+    )
+
+
 def rollup_orders(
     lines: DataFrame,
     settings: Settings = DEFAULT_SETTINGS,
@@ -85,7 +115,7 @@ def rollup_orders(
     facts = by_order.agg(first_created(), count_tracking(), has_failure(), has_in_house(settings))
     if created_since:
         facts = facts.filter(f"created_date_utc_min >= DATE '{created_since.isoformat()}'")
-        lines = not_created_before(lines, created_since)
+        lines = lines.filter(not_created_before(created_since))
 
     widths, tracking = LIST_WIDTHS, F.col("tracking_number_list")
     if thin_empty_slots:
@@ -101,35 +131,23 @@ def rollup_orders(
     return orders.select(*ROLLUP.names, "has_failure", "has_in_house", *ORDER_KEY)
 
 
-def not_created_before(lines: DataFrame, day: date) -> DataFrame:
-    """Drop lines that cannot belong to an order begun on or after ``day``. The filter reaches the Parquet scan."""
-    return lines.filter(f"created_date_utc IS NULL OR created_date_utc >= TIMESTAMP_NTZ '{day.isoformat()}'")
-
-
 def summarize_tracked(lines: DataFrame) -> DataFrame:
     """Per order, the count and three lists of its tracked lines. Nulls take no slot in these lists."""
-    return _tracked_summary(lines).select(order_id_of_key().alias("order_id"), *_NOTHING_TRACKED)
+    return _tracked_summary(lines).select("order_id", *_NOTHING_TRACKED)
 
 
 def annotate_lines(lines: DataFrame) -> DataFrame:
     """Every line beside its order's ``summarize_tracked`` row. A line without an order id belongs to no order."""
-    summary = _tracked_summary(lines.filter("order_id IS NOT NULL"))
+    summary = _tracked_summary(lines.filter("order_id IS NOT NULL")).drop("order_id")
     annotated = join_many_to_one(with_order_key(lines), summary, ORDER_KEY, "left")
     return annotated.select(*lines.columns, *_NOTHING_TRACKED).fillna(_NOTHING_TRACKED)
 
 
 def _tracked_summary(lines: DataFrame) -> DataFrame:
-    tracked = with_order_key(tracked_only(lines))
+    tracked = tracked_only(lines)
     order_by = ("created_date_utc", "fulfillment_seq", *TRACKED_LISTS)
-    # Lines without a carrier add nothing to the carrier list, so the bound applies to each kind on its own.
-    in_order = Window.partitionBy("order_id", F.isnull("shipping_carrier")).orderBy(*order_by)
-    slots = max(LIST_WIDTHS[name] for name in TRACKED_LISTS) + 1
-    shown = tracked.withColumn("_slot", F.row_number().over(in_order)).filter(f"_slot <= {slots}")
-    gathered = shown.groupBy(*ORDER_KEY).agg(F.sort_array(F.collect_list(F.struct(*order_by))).alias("_lines"))
-
-    def joined(name: str) -> Column:
-        values = F.col(f"_lines.{name}")
-        return F.when(F.array_max(values).isNotNull(), cut(F.array_join(values, ","), LIST_WIDTHS[name]))
-
-    lists = gathered.select(*ORDER_KEY, *(joined(name).alias(f"{name}_list") for name in TRACKED_LISTS))
-    return tracked.groupBy(*ORDER_KEY).agg(count_tracking()).join(lists, ORDER_KEY)
+    counts = with_order_key(tracked).groupBy(*ORDER_KEY).agg(count_tracking())
+    # Of a tracked live line's three values only the carrier can be null, so its list comes from other lines.
+    always_there = list_values(tracked, widths_of("tracking_number", "delivery_status"), order_by)
+    carriers = list_values(tracked.dropna(subset=["shipping_carrier"]), widths_of("shipping_carrier"), order_by)
+    return counts.join(always_there, ORDER_KEY).join(carriers.drop("order_id"), ORDER_KEY, "left")

@@ -33,39 +33,47 @@ def read_schedule(runs: DataFrame) -> list[ScheduledRun]:
     return sorted(ScheduledRun(row.as_of, row.run_id) for row in rows)
 
 
-def order_states(changes: DataFrame, schedule: Sequence[ScheduledRun], created_since: date | None = None) -> DataFrame:
+def order_spans(changes: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFrame:
+    """What each order's lines add to it over each span of runs, from ``run_no`` through ``last_run_no``.
+
+    This is how the feed is read once and not once per run. Each line is reduced to the spans over which it stays
+    the same, and an order's lines with equal spans are added up, so no order has more rows than there are spans.
+    """
+    return (
+        _line_spans(changes, schedule)
+        .select("order_id", "run_no", "last_run_no", "line.*")
+        .groupBy("order_id", "run_no", "last_run_no")
+        .agg(*_combined_facts())
+    )
+
+
+def order_states(spans: DataFrame, schedule: Sequence[ScheduledRun], created_since: date | None = None) -> DataFrame:
     """Every order as each run saw it, from the first run that knows one of its lines.
 
-    Returns ``order_id``, ``run_no`` (the run's place in the schedule), ``run_id``, ``as_of`` and the columns of
+    Returns ``run_no`` (the run's place in the schedule), ``run_id``, ``as_of`` and the columns of
     ``rollup.order_facts``, which are null while the order has no live line.
 
-    The feed is read once, not once per run. Each line is reduced to the spans of runs over which it stays the
-    same, the spans of an order are added up, and only those sums are copied out to single runs.
-
     Args:
         created_since: Leave out orders that never have a live line created on or after this day.
     """
-    spans = _line_spans(changes, schedule).groupBy("order_id", "run_no", "last_run_no").agg(
-        F.min("line.created_day").alias("created_day"),
-        F.sum(F.col("line.tracked").cast("int")).alias("tracked"),
-        F.max("line.failed").alias("failed"),
-    )
     if created_since:
-        newest_day = F.max("created_day").over(Window.partitionBy("order_id"))
+        newest_day = F.max("created_date_utc_min").over(Window.partitionBy("order_id"))
         spans = spans.withColumn("newest_day", newest_day).filter(f"newest_day >= DATE '{created_since.isoformat()}'")
     runs = constant_array([vars(run) for run in schedule], MONITOR_RUNS)
     return (
         spans.withColumn("run_no", F.explode(F.sequence("run_no", "last_run_no")))
         .groupBy("order_id", "run_no")
-        .agg(
-            F.min("created_day").alias("created_date_utc_min"),
-            F.sum("tracked").alias("tracking_number_count"),
-            F.max("failed").alias("has_failure"),
-        )
+        .agg(*_combined_facts())
         .withColumns({name: F.get(runs, "run_no")[name] for name in MONITOR_RUNS.names})
     )
 
 
+def final_order_states(spans: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFrame:
+    """The ``rollup.order_facts`` of every order that has a live line in the last run."""
+    lasting = spans.filter(f"last_run_no = {len(schedule) - 1} AND tracking_number_count IS NOT NULL")
+    return lasting.groupBy("order_id").agg(*_combined_facts())
+
+
 def with_previous_run(states: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
     """Compare each run with the run before, as ``compare_to_baseline`` would, and the first with ``baseline``."""
     earlier = {"tracking_number_count_existing": "tracking_number_count", "had_failure": "has_failure"}
@@ -102,7 +110,15 @@ def _line_spans(changes: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFra
 
 
 def _live_line() -> Column:
-    """What a change contributes to its order; null if it leaves the line canceled."""
-    failed = F.coalesce(reports_failure(), F.lit(False))
-    facts = F.struct(day_of("created_date_utc").alias("created_day"), is_tracked().alias("tracked"), failed.alias("failed"))
+    """The facts of an order made of this one line; null if the change leaves the line canceled."""
+    facts = F.struct(
+        day_of("created_date_utc").alias("created_date_utc_min"),
+        is_tracked().cast("int").alias("tracking_number_count"),
+        F.coalesce(reports_failure(), F.lit(False)).alias("has_failure"),
+    )
     return F.when(is_live(), facts)
+
+
+def _combined_facts() -> list[Column]:
+    combine = {"created_date_utc_min": F.min, "tracking_number_count": F.sum, "has_failure": F.max}
+    return [aggregate(name).alias(name) for name, aggregate in combine.items()]

@@ -1,77 +1,112 @@
 """Find all pairs of similar texts within a block, exactly, without comparing all pairs.
 
 Similarity is the Jaccard index of two texts' trigram sets. With every set ordered rarest trigram first, two similar
-sets must share one of their first few trigrams (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near
-duplicate detection", 2008). Texts are joined on those alone, which also spreads a huge block over many keys. Each
-candidate is then measured on the whole of both texts.
+sets must share one of their rarest few (Xiao, Wang, Lin and Yu, "Efficient similarity joins for near duplicate
+detection", 2008), and two of them if one more is counted. Texts are joined on those single trigrams, or in a
+crowded block on those pairs, which spreads the block over a great many keys. Each candidate is then measured on
+the whole of both texts.
 """
 
 from fractions import Fraction
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
+from parcelwatch.functions.arrays import constant_array
 from parcelwatch.functions.text import trigrams
+from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.sources import storage
 
-# Only this many trigrams are ranked by frequency, which bounds the broadcast. The rest count as equally rare:
-# any fixed order finds the same pairs.
-RANKED_TRIGRAMS = 200_000
+# Trigrams are counted in 2^14 hash buckets, which bounds what is collected. Any fixed order finds the same pairs;
+# a better one only finds them faster.
+BUCKET_BITS = 14
+
+# A block with more texts than this is crowded. A long text has too many pairs of trigrams to be keyed by them.
+CROWDED_BLOCK_TEXTS = 50_000
+MAX_PAIRED_SIZE = 40
 
 
 def similar_pairs(texts: DataFrame, block: str, text: str, threshold: Fraction) -> DataFrame:
     """The pairs of rows in one block whose texts have a ``similarity`` of at least ``threshold``.
 
-    ``texts`` has one row per block and text, and is read more than once. The result has the two rows as the
-    structs ``a`` and ``b``, with the lesser text in ``a``.
+    ``texts`` has one row per block and text. The result has the two rows as the structs ``a`` and ``b``, with the
+    lesser text in ``a``.
     """
     if not 0 < threshold <= 1:
         raise ValueError("threshold must be above 0 and at most 1")
-    sets = storage.materialize(_ordered_sets(texts, text))
+    texts = storage.materialize(texts)
+    crowded = texts.groupBy(block).agg((F.count("*") > CROWDED_BLOCK_TEXTS).alias("crowded")).filter("crowded")
+    marked = join_many_to_one(texts, storage.settle(crowded), [block], "left")
+    sets = storage.settle(_with_ordered_trigrams(marked, text, _bucket_ranks(texts, text)))
+
     # A Jaccard index of t means an overlap of t / (1 + t) of the two sizes together. Integers keep the tests exact.
     overlap = threshold / (1 + threshold)
+    # The smaller set of a pair decides which kind of key is used, so the larger offers each kind it may meet.
+    paired = f"crowded AND size <= {MAX_PAIRED_SIZE}"
+    meets_paired = f"crowded AND size <= {MAX_PAIRED_SIZE // threshold}"
+    smaller = _keyed(sets, 2 * overlap, by_pairs=paired, by_pairs_only=paired)
+    larger = _keyed(sets, threshold, by_pairs=meets_paired, by_pairs_only=paired)
 
-    def enough(shared: str) -> str:
-        return f"({shared}) * {overlap.denominator} >= (short.size + long.size) * {overlap.numerator}"
-
-    def leading(name: str, least_overlap: Fraction) -> DataFrame:
-        length = f"size * {(1 - least_overlap).numerator} div {(1 - least_overlap).denominator} + 1"
-        return sets.selectExpr("*", f"posexplode(slice(grams, 1, int({length}))) AS (place, gram)").alias(name)
-
-    def row(name: str):
-        return F.struct(*(f"{name}.{column}" for column in texts.columns))
-
-    in_order = F.expr(f"short.{text} < long.{text}")
-    shared = "size(array_intersect(short.grams, long.grams))"
-    could_match = (
-        f"(short.size < long.size OR short.size = long.size AND short.{text} < long.{text})",
-        enough("least(short.size - short.place, long.size - long.place)"),
-    )
     # Each bit in which the bitmaps differ stands for a trigram that only one side has.
-    bitmaps_agree = enough("(short.size + long.size - bit_count(short.bitmap ^ long.bitmap)) div 2")
-    return (
-        leading("short", 2 * overlap)
-        .join(leading("long", threshold).hint("merge"), [block, "gram"])
-        .filter(" AND ".join((bitmaps_agree, *could_match, enough(shared))))
+    most_shared = "least((s.size + l.size - bit_count(s.bitmap ^ l.bitmap)) div 2, s.size - s.place, l.size - l.place)"
+    rows = [F.struct(*(f"{side}.{column}" for column in texts.columns)) for side in "sl"]
+    in_order = F.expr(f"s.{text} < l.{text}")
+    candidates = (
+        smaller.alias("s")
+        .join(larger.alias("l").hint("merge"), [block, "first", "second"])
+        .filter(f"{most_shared} * {overlap.denominator} >= (s.size + l.size) * {overlap.numerator}")
+        .filter(F.expr("s.size < l.size") | F.expr("s.size = l.size") & in_order)
         .select(
-            F.when(in_order, row("short")).otherwise(row("long")).alias("a"),
-            F.when(in_order, row("long")).otherwise(row("short")).alias("b"),
-            F.expr(f"{shared} / (short.size + long.size - {shared})").alias("similarity"),
+            F.when(in_order, rows[0]).otherwise(rows[1]).alias("a"),
+            F.when(in_order, rows[1]).otherwise(rows[0]).alias("b"),
         )
         .distinct()
     )
-
-
-def _ordered_sets(texts: DataFrame, text: str) -> DataFrame:
-    """Add each text's hashed trigrams, rarest first, their number, and a 64-bit summary of them."""
-    grams = texts.withColumn("gram", F.explode(trigrams(text))).withColumn("gram", F.xxhash64("gram"))
-    commonest = grams.groupBy("gram").count().orderBy(F.desc("count"), "gram").limit(RANKED_TRIGRAMS)
+    # Exploding a one-element array keeps the optimizer from copying the costly exact test into the join.
+    similarity = "explode(array(size(array_intersect(in_a, in_b)) / size(array_union(in_a, in_b)))) AS similarity"
     return (
-        grams.join(F.broadcast(commonest), "gram", "left")
-        .groupBy(*texts.columns)
-        .agg(
-            F.sort_array(F.collect_list(F.struct("count", "gram")))["gram"].alias("grams"),
-            F.count("*").alias("size"),
-            F.expr("bit_or(shiftleft(1L, int(pmod(gram, 64))))").alias("bitmap"),
-        )
+        candidates.withColumns({f"in_{side}": trigrams(f"{side}.{text}") for side in "ab"})
+        .selectExpr("a", "b", similarity)
+        .filter(F.col("similarity") >= float(threshold))
     )
+
+
+def _bucket_ranks(texts: DataFrame, text: str) -> list[int]:
+    """Each hash bucket's place when the buckets are ordered from the fewest trigrams to the most."""
+    grams = texts.select(F.explode(trigrams(text)).alias("gram"))
+    counts = dict(grams.groupBy(_bucket(F.xxhash64("gram"))).count().collect())
+    ranks = [0] * (1 << BUCKET_BITS)
+    for rank, bucket in enumerate(sorted(counts, key=lambda each: (counts[each], each))):
+        ranks[bucket] = rank
+    return ranks
+
+
+def _bucket(hashed: Column) -> Column:
+    return hashed.bitwiseAND((1 << BUCKET_BITS) - 1).cast("int")
+
+
+def _with_ordered_trigrams(texts: DataFrame, text: str, bucket_ranks: list[int]) -> DataFrame:
+    """Add each text's trigrams as numbers that sort rarest first, their ``size``, and a 64-bit summary of them."""
+    ranks = constant_array(bucket_ranks, LongType())
+
+    def numbered(gram: Column) -> Column:
+        hashed = F.xxhash64(gram)
+        return F.shiftleft(ranks[_bucket(hashed)], 63 - BUCKET_BITS) + F.shiftrightunsigned(hashed, BUCKET_BITS + 1)
+
+    bitmap = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram % 64))) AS bitmap"
+    ordered = texts.withColumn("grams", F.sort_array(F.transform(trigrams(text), numbered)))
+    return ordered.selectExpr("*", "bigint(size(grams)) AS size", bitmap)
+
+
+def _keyed(sets: DataFrame, least_overlap: Fraction, by_pairs: str, by_pairs_only: str) -> DataFrame:
+    """One row per join key of a set whose partners share at least ``least_overlap`` of it.
+
+    A key is the ``first`` trigram that the two have in common, found at ``place``, and the ``second``. The second
+    is -1 in a key of one trigram, and -2 if the first may be all that they have in common.
+    """
+    unshared = f"int(size * {(1 - least_overlap).numerator} div {(1 - least_overlap).denominator})"
+    firsts = sets.selectExpr("*", f"posexplode(slice(grams, 1, {unshared} + 1)) AS (place, first)")
+    seconds = f"slice(array_append(grams, -2L), place + 2, {unshared} + 1 - place)"
+    keys = f"concat(if({by_pairs}, {seconds}, array()), if({by_pairs_only}, array(), array(-1L)))"
+    return firsts.selectExpr("*", f"explode({keys}) AS second")

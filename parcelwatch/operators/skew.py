@@ -4,10 +4,12 @@ A standing trade order, a placeholder tracking number or a flood of copies can e
 Adaptive execution splits such a key only in some joins: not on the optional side of an outer join, and not when
 the other side is an aggregate that is already partitioned by the key. Most joins here are one of the two.
 
-Hot keys are found in a sample. The sample only decides where rows are processed, never which rows come out.
+Hot keys are found in a sample. The sample only decides where rows are processed, never which rows come out. No
+salt is random: a task that is retried sends the same rows to the same places.
 """
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,11 +23,16 @@ SAMPLES_PER_PIECE = 64
 MIN_PIECE_ROWS = 10_000
 MAX_PIECES = 100_000
 
-_SALT = "_salt"
+SALT = "_salt"
 _KEEPS_MANY = ("left", "full", "anti")
 _KEEPS_ONE = ("right", "full")
 
 
+class _HotKeys(NamedTuple):
+    salts: Column
+    are_lumped: bool
+
+
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its size on disk allows; otherwise leave it to be shuffled."""
     return F.broadcast(rows) if storage.is_small(rows) else rows
@@ -36,33 +43,42 @@ def join_many_to_one(
 ) -> DataFrame:
     """``many.join(one, keys, how)``, where ``many`` may repeat a key without bound.
 
-    A small ``one`` is broadcast. Otherwise the rows of a hot key are salted by the input partition they come from,
-    which a retried task repeats exactly, and the matching rows of ``one`` are copied once per salt. Without hot
-    keys this is the plain join.
+    A small ``one`` is broadcast. Otherwise the rows of a hot key are salted, and the matching rows of ``one`` are
+    copied once per salt. Without hot keys this is the plain join.
 
     Args:
-        like: A frame to sample in place of ``many``, such as the scan it was aggregated from. It must hold no key
-            that ``many`` lacks.
+        how: ``inner``, ``left``, ``right``, ``full``, ``semi`` or ``anti``.
+        like: A frame to sample in place of ``many``, such as the scan it was aggregated from. For a right or full
+            join it must hold no key that ``many`` lacks.
     """
     keys = list(keys)
     if how not in _KEEPS_ONE and storage.is_small(one):
         return many.join(F.broadcast(one), keys, how)
+    has_null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
     if how not in _KEEPS_MANY:
-        many = many.filter(" AND ".join(f"{name} IS NOT NULL" for name in keys))
-    salts_by_key = _salts_by_hot_key((many if like is None else like).select(F.struct(*keys).alias("key")))
-    if salts_by_key is None:
+        many = many.filter(~has_null_key)
+    hot = _find_hot_keys(many if like is None else like, keys)
+    if hot is None:
         return many.join(one, keys, how)
 
-    salts = F.coalesce(F.try_element_at(salts_by_key, F.struct(*keys)), F.lit(1))
-    has_null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
+    salts = F.coalesce(F.try_element_at(hot.salts, F.struct(*keys)), F.lit(1))
+    salted = deal_salts(many, salts) if hot.are_lumped else many.withColumn(SALT, F.spark_partition_id() % salts)
     copies = F.when(has_null_key, 1).otherwise(salts)
-    joined = many.withColumns({_SALT: F.spark_partition_id() % salts, "_matched": F.lit(True)}).join(
-        one.withColumn(_SALT, F.explode(F.sequence(F.lit(0), copies - 1))), [*keys, _SALT], how
-    )
+    copied = one.withColumn(SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
+    joined = salted.withColumn("_matched", F.lit(True)).join(copied, [*keys, SALT], how)
     if how in _KEEPS_ONE:
         # A hot key is known to match, so a copy that met no row is not an unmatched row.
         joined = joined.filter(F.isnotnull("_matched") | (copies == 1))
-    return joined.drop(_SALT, "_matched")
+    return joined.drop(SALT, "_matched")
+
+
+def deal_salts(rows: DataFrame, salts: Column) -> DataFrame:
+    """Add ``SALT``, below ``salts``, in turn to one row after another, which parts even exact copies.
+
+    Each partition is sorted first, so that the outcome does not depend on the order in which its rows arrive.
+    """
+    in_fixed_order = rows.sortWithinPartitions(F.xxhash64(*rows.columns), *rows.columns)
+    return in_fixed_order.withColumn(SALT, (F.monotonically_increasing_id() % salts).cast("int"))
 
 
 def sample_pieces(rows: DataFrame, max_pieces: int = MAX_PIECES) -> DataFrame | None:
@@ -73,25 +89,33 @@ def sample_pieces(rows: DataFrame, max_pieces: int = MAX_PIECES) -> DataFrame |
     if storage.is_small(rows):
         return None
     total = rows.count()
-    pieces = min(shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION, max_pieces)
+    pieces = min(_shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION, max_pieces)
     piece_rows = max(total / pieces, MIN_PIECE_ROWS)
     if total <= piece_rows:
         return None
     return rows.sample(fraction=min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=0)
 
 
-def shuffle_partitions(spark: SparkSession) -> int:
-    """How many partitions a shuffle starts with."""
+def _shuffle_partitions(spark: SparkSession) -> int:
     initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def _salts_by_hot_key(keys: DataFrame) -> Column | None:
-    """A constant map from each hot key to its number of salts. It has at most one entry per piece."""
-    sample = sample_pieces(keys)
+def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
+    """A constant map from each hot key to its number of salts, which has at most one entry per piece.
+
+    Usually a hot key is spread over the input, and the input partition is a free salt. But copies compress so well
+    that a flood of them can be lumped in one partition.
+    """
+    sample = sample_pieces(rows.select(F.struct(*keys).alias("key")))
     if sample is None:
         return None
-    counts = sample.groupBy("key").count().filter(F.col("count") > SAMPLES_PER_PIECE)
-    hot = counts.select("key", F.ceil(F.col("count") / SAMPLES_PER_PIECE).cast("int").alias("salts"))
-    entries = [row.asDict(recursive=True) for row in hot.collect()]
-    return F.map_from_entries(constant_array(entries, hot.schema)) if entries else None
+    per_partition = sample.withColumn("origin", F.spark_partition_id()).groupBy("key", "origin").count()
+    counts = per_partition.groupBy("key").agg(
+        F.ceil(F.sum("count") / SAMPLES_PER_PIECE).cast("int").alias("salts"),
+        (F.max("count") > SAMPLES_PER_PIECE * PIECES_PER_PARTITION).alias("is_lumped"),
+    )
+    hot = [row.asDict(recursive=True) for row in counts.filter("salts > 1").collect()]
+    if not hot:
+        return None
+    return _HotKeys(F.map_from_entries(constant_array(hot, counts.schema[:2])), any(key["is_lumped"] for key in hot))

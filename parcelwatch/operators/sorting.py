@@ -1,10 +1,11 @@
 """Total orders and table-wide ranks."""
 
+from collections.abc import Iterable
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import IntegerType, LongType
+from pyspark.sql.types import DataType, IntegerType, LongType
 
 from parcelwatch.functions.arrays import constant_array, count_below
 from parcelwatch.operators import skew
@@ -42,14 +43,15 @@ def rank_descending(rows: DataFrame, column: str, rank_name: str) -> DataFrame:
     # Odd bands hold a single value. Their rows all tie, so they can be spread over any number of tasks.
     tasks = [-(-size // rows_per_task) if number % 2 else min(size, 1) for number, size in enumerate(sizes)]
 
-    def of_band(values, element) -> Column:
+    def of_band(values: Iterable[int], element: DataType) -> Column:
         return F.get(constant_array(list(values), element), "_band")
 
-    task = of_band(accumulate(tasks, initial=0), IntegerType()) + F.spark_partition_id() % of_band(tasks, IntegerType())
+    banded, task = rows.withColumn("_band", band), of_band(accumulate(tasks, initial=0), IntegerType())
+    if max(tasks) > 1:
+        banded, task = skew.deal_salts(banded, of_band(tasks, IntegerType())), task + F.col(skew.SALT)
     rank_in_band = F.rank().over(Window.partitionBy("_task").orderBy(F.desc(column)))
     return (
-        rows.withColumn("_band", band)
-        .withColumn("_task", task)
+        banded.withColumn("_task", task)
         .repartitionById(max(sum(tasks), 1), "_task")
         .withColumn(rank_name, of_band(accumulate(sizes, initial=0), LongType()) + rank_in_band)
         .sortWithinPartitions("_task", F.desc(column))

@@ -37,7 +37,8 @@ def load_warehouse_files(
 
     def store(batch: DataFrame, batch_id: int) -> None:
         parsed = parse_lines(_drop_headers(batch).filter("line != ''"), schemas.FULFILLMENTS)
-        verdicts = parsed.selectExpr("file_name", "record.*", "if(record IS NULL, line, NULL) AS rejected_line").persist()
+        verdicts = parsed.selectExpr("file_name", "record.*", "if(record IS NULL, line, NULL) AS rejected_line")
+        verdicts.persist()
         try:
             for table, which in ((loaded, "rejected_line IS NULL"), (quarantine, "rejected_line IS NOT NULL")):
                 if not table.has(batch_id):
@@ -47,7 +48,7 @@ def load_warehouse_files(
 
     reader = spark.readStream.options(maxFilesPerTrigger=FILES_PER_BATCH, maxFileAge=storage.ANY_FILE_AGE)
     lines = reader.text(inbox, lineSep=line_separator, recursiveFileLookup=True).select(
-        (F.col("_metadata.file_name") if file_name is None else file_name).alias("file_name"),
+        (_own_file_name() if file_name is None else file_name).alias("file_name"),
         "_metadata.file_path",
         "_metadata.file_block_start",
         F.col("value").alias("line"),
@@ -61,6 +62,11 @@ def load_warehouse_files(
     return stored.select("file_name", "verdict", *schemas.FULFILLMENTS.names, "rejected_line")
 
 
+def _own_file_name() -> Column:
+    """Spark reports the name as part of a URI, in which a plus sign stands for itself."""
+    return F.expr("url_decode(replace(_metadata.file_name, '+', '%2B'))")
+
+
 def _drop_headers(lines: DataFrame) -> DataFrame:
     """Drop each file's first line, whatever it says. A file scan numbers its rows the same way every time."""
     numbered = lines.withColumn("row_id", F.monotonically_increasing_id())

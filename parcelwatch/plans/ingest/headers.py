@@ -1,5 +1,7 @@
 """Load raw text exports of order headers, and apply them to the stored headers."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -7,7 +9,7 @@ from pyspark.sql.types import StructType
 from parcelwatch.functions.times import time_literal
 from parcelwatch.operators.changes import upsert_headers
 from parcelwatch.operators.conforming import conform, conversion_report
-from parcelwatch.settings import DEFAULT_SETTINGS, Settings
+from parcelwatch.settings import DEFAULT_CLOCK
 from parcelwatch.sources import schemas, storage, tables
 from parcelwatch.sources.sinks import publish
 from parcelwatch.sources.versioned import VersionedTable
@@ -28,9 +30,9 @@ def load_order_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def upsert_order_headers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, taken_at: datetime = DEFAULT_CLOCK
 ) -> DataFrame:
-    """Bring the stored headers up to date from the exports made after ``settings.as_of``, when they were taken.
+    """Bring the stored headers up to date from the exports made after the time they were ``taken_at``.
 
     The first run starts from ``order_headers``. Each run saves a new version, so a stop leaves the earlier one
     readable. Exports without an id go to ``header_quarantine`` under the same version number.
@@ -39,6 +41,6 @@ def upsert_order_headers(
     store = VersionedTable(spark, f"{root}/current_headers", UPSERTED_HEADERS)
     version = store.next_version()
     stored = store.latest().drop("action") if version else tables.scan_orders(spark, data_dir)
-    exports = tables.scan_exports(spark, data_dir).filter(F.col("exported_at") > time_literal(settings.as_of))
+    exports = tables.scan_exports(spark, data_dir).filter(F.col("exported_at") > time_literal(taken_at))
     publish(exports.filter("id IS NULL"), root, f"header_quarantine/version={version}")
     return store.read(store.save(upsert_headers(stored, exports), version))

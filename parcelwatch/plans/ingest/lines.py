@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelwatch.operators import changes, cleaning, rollup
+from parcelwatch.operators.order_view import OrderView
 from parcelwatch.sources import schemas, storage, tables
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
-from parcelwatch.sources.order_view import OrderView
 from parcelwatch.sources.sinks import publish
 from parcelwatch.sources.versioned import VersionedTable
 

@@ -6,11 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.aggregates import any_true
-from parcelwatch.operators import cleaning, comparison, detectors, rollup
+from parcelwatch.operators import cleaning, detectors, rollup
+from parcelwatch.operators.comparison import compare_to_baseline, enrich_orders
+from parcelwatch.operators.detectors import Detector, Evidence
+from parcelwatch.operators.narrowing import IdRanges
 from parcelwatch.settings import Settings
-from parcelwatch.sources import tables
-
-_HEADER_DETECTORS = (detectors.INTERNATIONAL, detectors.PO_BOX)
+from parcelwatch.sources import storage, tables
 
 
 def live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -33,21 +34,30 @@ def labeled_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.label_dc(tables.scan_changes(spark, data_dir), tables.scan_centers(spark, data_dir))
 
 
-def full_comparison(
-    spark: SparkSession, data_dir: str, settings: Settings, for_detectors: Sequence[detectors.Detector] = ()
-) -> DataFrame:
-    """Each order's rollup beside its headers and baseline. ``for_detectors`` skips orders too old for all of them."""
-    since = detectors.earliest_order_day(for_detectors, settings) if for_detectors else None
-    orders = rollup.rollup_orders(clean_lines(spark, data_dir), settings, created_since=since)
-    compared = comparison.compare_to_baseline(orders, tables.scan_baseline(spark, data_dir), settings)
-    return comparison.enrich_orders(compared, tables.scan_orders(spark, data_dir), settings)
+def full_comparison(spark: SparkSession, data_dir: str, settings: Settings, only: Detector | None = None) -> DataFrame:
+    """Each order's rollup beside its headers and its baseline.
+
+    Args:
+        only: Leave out orders on which this detector cannot fire. One detector flags few orders, so on large
+            inputs it pays to find them from a few columns first, and build lists and shuffle headers just for them.
+    """
+    lines, headers = clean_lines(spark, data_dir), tables.scan_orders(spark, data_dir)
+    baseline = tables.scan_baseline(spark, data_dir)
+    if only and only.evidence is not Evidence.COMPARISON and not all(map(storage.is_small, (lines, headers))):
+        evidence = _evidence(only.evidence, lines, headers, baseline, settings)
+        flagged = IdRanges(detectors.detect(evidence, only, settings))
+        lines, headers, baseline = flagged.inside(lines), flagged.inside(headers, "id"), flagged.inside(baseline)
+
+    since = detectors.earliest_order_day([only], settings) if only else None
+    orders = rollup.rollup_orders(lines, settings, created_since=since)
+    return enrich_orders(compare_to_baseline(orders, baseline, settings), headers, settings)
 
 
 def flagged_orders(
     spark: SparkSession,
     data_dir: str,
     settings: Settings,
-    wanted: Sequence[detectors.Detector] = detectors.MONITOR_DETECTORS,
+    wanted: Sequence[Detector] = detectors.MONITOR_DETECTORS,
     header_aggregates: Sequence[Column] = (),
 ) -> DataFrame:
     """One row per order that a run flags, with the names of the firing detectors in ``detectors``.
@@ -56,11 +66,23 @@ def flagged_orders(
     is reduced to one row per order before it is joined.
     """
     run = detectors.Run.of(settings)
+    tests = {detector.name: detector.test(run) for detector in wanted}
+    on_header = [detector.name for detector in wanted if detector.evidence is Evidence.HEADER]
     orders = rollup.order_facts(clean_lines(spark, data_dir), rollup.has_in_house(settings))
-    if detectors.MORE_PACKAGES in wanted or detectors.NEWLY_FAILED in wanted:
-        orders = comparison.compare_to_baseline(orders, tables.scan_baseline(spark, data_dir))
-    header_flags = (any_true(detector.test(run)).alias(detector.name) for detector in _HEADER_DETECTORS)
-    headers = cleaning.by_order_id(tables.scan_orders(spark, data_dir))
-    orders = orders.join(headers.groupBy("order_id").agg(*header_flags, *header_aggregates), "order_id", "left")
-    tests = {each.name: F.col(each.name) if each in _HEADER_DETECTORS else each.test(run) for each in wanted}
-    return orders.withColumn("detectors", detectors.names_where(tests)).filter("size(detectors) > 0")
+    if any(detector.evidence is Evidence.BASELINE for detector in wanted):
+        orders = compare_to_baseline(orders, tables.scan_baseline(spark, data_dir))
+    if on_header or header_aggregates:
+        headers = cleaning.by_order_id(tables.scan_orders(spark, data_dir)).groupBy("order_id")
+        of_headers = headers.agg(*(any_true(tests[name]).alias(name) for name in on_header), *header_aggregates)
+        orders = orders.join(of_headers, "order_id", "left")
+    firing = detectors.names_where(tests | {name: F.col(name) for name in on_header})
+    return orders.withColumn("detectors", firing).filter("size(detectors) > 0")
+
+
+def _evidence(
+    kind: Evidence, lines: DataFrame, headers: DataFrame, baseline: DataFrame, settings: Settings
+) -> DataFrame:
+    if kind is Evidence.HEADER:
+        return cleaning.by_order_id(headers)
+    orders = rollup.order_facts(lines, rollup.has_in_house(settings))
+    return compare_to_baseline(orders, baseline) if kind is Evidence.BASELINE else orders

@@ -13,9 +13,10 @@ from parcelwatch.sources import tables
 
 def similar_addresses(spark: SparkSession, data_dir: str, min_similarity: float = 0.7) -> DataFrame:
     """All pairs of addresses within a postal code that differ only by a typo or an abbreviation."""
+    postal_code = F.upper(F.trim("shipping_postal_code"))
     addresses = (
         by_order_id(tables.scan_orders(spark, data_dir))
-        .select("order_id", F.upper(F.trim("shipping_postal_code")).alias("postal_code"), address_words().alias("address"))
+        .select("order_id", postal_code.alias("postal_code"), address_words().alias("address"))
         .filter("postal_code != ''")
         .groupBy("postal_code", "address")
         .agg(F.count_distinct("order_id").alias("orders"))

@@ -19,9 +19,9 @@ from parcelwatch.operators.comparison import compare_to_baseline
 from parcelwatch.operators.conforming import extend_schema
 from parcelwatch.operators.detectors import CYCLE_DETECTORS, Run, raise_alerts
 from parcelwatch.plans import inputs
+from parcelwatch.plans.monitor.publishing import publish_alerts
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, sinks, storage, tables
-from parcelwatch.sources.alerts import publish_alerts
 from parcelwatch.sources.versioned import VersionedTable, VersionExistsError
 
 DAILY_ALERTS = StructType([schemas.day("run_day"), *schemas.DATED_ALERT])

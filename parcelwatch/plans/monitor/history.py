@@ -1,6 +1,6 @@
 """What past runs flagged, rebuilt from the change feed with only what each run could know."""
 
-from collections.abc import Collection, Sequence
+from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,7 +9,14 @@ from pyspark.sql.types import StructType
 
 from parcelwatch.functions.times import WEEKEND_ALLOWANCE, day_of
 from parcelwatch.operators import detectors
-from parcelwatch.operators.schedule import ScheduledRun, order_states, read_schedule, runs_of_order, with_previous_run
+from parcelwatch.operators.schedule import (
+    ScheduledRun,
+    order_spans,
+    order_states,
+    read_schedule,
+    runs_of_order,
+    with_previous_run,
+)
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, sinks, storage, tables
 
@@ -22,7 +29,7 @@ def alert_backfill(
     data_dir: str,
     output_dir: str | None = None,
     settings: Settings = DEFAULT_SETTINGS,
-    run_ids: Collection[int] | None = None,
+    run_ids: Sequence[int] | None = None,
 ) -> DataFrame:
     """Rebuild the dated alerts of past runs in one pass, and return the whole stored history.
 
@@ -74,4 +81,5 @@ def _recent_order_states(
 ) -> DataFrame:
     """The states of the orders that are young enough to fire a wanted detector in some run."""
     first_run = replace(settings, as_of=schedule[0].as_of) if schedule else settings
-    return order_states(tables.scan_changes(spark, data_dir), schedule, detectors.earliest_order_day(wanted, first_run))
+    spans = order_spans(tables.scan_changes(spark, data_dir), schedule)
+    return order_states(spans, schedule, detectors.earliest_order_day(wanted, first_run))

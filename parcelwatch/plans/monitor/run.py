@@ -4,12 +4,13 @@ from collections.abc import Sequence
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from parcelwatch.operators.detectors import MONITOR_DETECTORS, Detector, Run, raise_alerts
 from parcelwatch.plans import inputs
+from parcelwatch.plans.monitor.publishing import publish_alerts
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, storage
-from parcelwatch.sources.alerts import publish_alerts
 
 
 def run_monitor(
@@ -23,7 +24,7 @@ def run_monitor(
 
     The baseline is only read. Returns all the tables as stored, with the name of each row's ``detector``.
     """
-    alerts = raise_alerts(inputs.full_comparison(spark, data_dir, settings, detectors), detectors, Run.of(settings))
+    alerts = raise_alerts(inputs.full_comparison(spark, data_dir, settings), detectors, Run.of(settings))
     return publish_alerts(alerts, detectors, schemas.COMPARISON, f"{storage.output_root(spark, output_dir)}/alerts")
 
 
@@ -58,3 +59,23 @@ def monitor_run_legacy(
         "shipping_address_line1",
         "shipping_postal_code",
     )
+
+
+def legacy_parity_report(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """The alerts that will change on leaving legacy mode: how many rows each has in the two modes, where that differs.
+
+    Nothing is published, so only the few columns that the detectors test are read.
+    """
+
+    def alerts(legacy: bool) -> DataFrame:
+        mode = replace(settings, legacy=legacy)
+        raised = raise_alerts(inputs.full_comparison(spark, data_dir, mode), MONITOR_DETECTORS, Run.of(mode))
+        return raised.select("detector", "order_id", F.lit(legacy).alias("legacy"))
+
+    return (
+        alerts(legacy=True)
+        .union(alerts(legacy=False))
+        .groupBy("detector", "order_id")
+        .agg(F.count_if("legacy").alias("legacy_rows"), F.count_if(~F.col("legacy")).alias("standard_rows"))
+        .filter("legacy_rows != standard_rows")
+    )

@@ -26,6 +26,11 @@ def rollup_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return publish(orders.select(schemas.ROLLUP.names), output_dir, "order_rollup")
 
 
+def order_list_pages(spark: SparkSession, data_dir: str, lines_per_page: int = 100) -> DataFrame:
+    """The rollup's five lists in full, however long. An order with many lines continues on further pages."""
+    return rollup.list_pages(inputs.clean_lines(spark, data_dir), lines_per_page)
+
+
 def enrich_orders(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Store each order's rollup with the buyer, payment and address data of its header."""
     orders = rollup.rollup_orders(inputs.clean_lines(spark, data_dir))

@@ -3,11 +3,15 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwatch.functions.aggregates import any_true
+from parcelwatch.functions.lines import is_live, real_package_number
 from parcelwatch.operators import detectors, packages, rollup
+from parcelwatch.operators.changes import CHANGE_ORDER, LINE_KEY
 from parcelwatch.operators.comparison import compare_to_baseline
+from parcelwatch.operators.ordered import OrderedGroups, group_total
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
-from parcelwatch.sources import tables
+from parcelwatch.sources import storage, tables
 from parcelwatch.sources.sinks import publish
 
 
@@ -21,7 +25,7 @@ def customer_package_notices(
     """
     lines = inputs.live_lines(spark, data_dir)
     compared = compare_to_baseline(rollup.order_facts(lines), tables.scan_baseline(spark, data_dir))
-    gained = detectors.detect(compared, detectors.MORE_PACKAGES, settings)
+    gained = storage.settle(detectors.detect(compared, detectors.MORE_PACKAGES, settings))
     notices = packages.package_notices(lines, tables.scan_orders(spark, data_dir), gained, settings)
     queued = notices.withColumn("queue", F.when(F.isnull("recipient"), "staff").otherwise("outbox"))
     return publish(queued, output_dir, "package_notices", partition_by=["queue"]).drop("queue")
@@ -30,3 +34,27 @@ def customer_package_notices(
 def package_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every package of every order as "n of m": the tracking list in rows, with nothing cut."""
     return packages.package_manifest(inputs.live_lines(spark, data_dir))
+
+
+def tracking_corrections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Numbers that the feed once showed on an order but that no live line of it has any more.
+
+    A buyer who was told such a number is following a parcel that will not come. ``replacement`` is the number that
+    its line has now, the least if there are several, or null if the line was canceled or has no real number.
+    """
+    on_live_line = F.when(is_live(), real_package_number())
+    changes = tables.scan_changes(spark, data_dir).select(*LINE_KEY, *CHANGE_ORDER, on_live_line.alias("number"))
+    by_line = OrderedGroups(LINE_KEY, ["number"], like=changes)
+    numbers = by_line.collapse(changes, ["number"], F.max(F.struct(*CHANGE_ORDER, "number")).alias("last_shown"))
+    return (
+        by_line.measure(numbers, latest=group_total(F.col("last_shown"), F.max))
+        .dropna(subset=["number"])
+        .groupBy("order_id", F.col("number").alias("tracking_number"))
+        .agg(
+            F.min("latest.number").alias("replacement"),
+            F.max("last_shown.updated_date_utc").alias("last_shown_at"),
+            any_true(F.expr("latest.number = number")).alias("still_in_use"),
+        )
+        .filter("NOT still_in_use")
+        .drop("still_in_use")
+    )

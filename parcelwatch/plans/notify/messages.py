@@ -38,8 +38,16 @@ STAFF_TEMPLATES = {
         "Order %s began on %s, and a warehouse reports that it cannot fulfill at least one line.",
         ("created_date_utc_min",),
     ),
-    "international": ("Order %s ships abroad", 'Order %s ships to "%s". Check its carrier and customs papers.', ("country",)),
-    "po_box": ("Order %s ships to a PO box", 'Order %s ships to "%s". Check that its carrier delivers there.', ("address",)),
+    "international": (
+        "Order %s ships abroad",
+        'Order %s ships to "%s". Check its carrier and customs papers.',
+        ("country",),
+    ),
+    "po_box": (
+        "Order %s ships to a PO box",
+        'Order %s ships to "%s". Check that its carrier delivers there.',
+        ("address",),
+    ),
     "in_house": ("Order %s ships from our own stock", "Order %s has a line that our own warehouse must ship.", ()),
 }
 

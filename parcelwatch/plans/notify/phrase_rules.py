@@ -37,7 +37,8 @@ def phrase_rule_alerts(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 def diagnose_rules(rules: DataFrame) -> DataFrame:
     """Add ``problem``: why a rule can match nothing, or null for a usable rule."""
-    problem = F.when(~F.col("field_name").isin(TEXT_FIELDS), "not_a_text_field").when(F.col("phrase") == "", "empty_phrase")
+    names_text_field = F.col("field_name").isin(TEXT_FIELDS)
+    problem = F.when(~names_text_field, "not_a_text_field").when(F.col("phrase") == "", "empty_phrase")
     return rules.withColumn("problem", problem)
 
 

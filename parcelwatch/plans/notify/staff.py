@@ -2,15 +2,18 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from parcelwatch.functions.aggregates import money_total
 from parcelwatch.operators.detectors import MONITOR_DETECTORS, STAFF
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
-from parcelwatch.sources import storage
+from parcelwatch.sources import schemas, storage, tables
 from parcelwatch.sources.sinks import publish
+from parcelwatch.sources.versioned import VersionedTable
 
 STAFF_DETECTORS = tuple(detector for detector in MONITOR_DETECTORS if detector.audience == STAFF)
+ALERT_LEDGER = StructType([*schemas.DATED_ALERT[:3], schemas.flag("is_new")])
 
 
 def staff_worklist(
@@ -26,6 +29,32 @@ def staff_worklist(
     return publish(worklist, output_dir, "staff_worklist")
 
 
+def first_time_alerts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """The staff alerts that no earlier run has raised. The detectors themselves repeat an alert on every run.
+
+    Each run appends its new alerts to ``alert_ledger``, and repeating a run returns what it appended. The first
+    run takes the undated alerts on orders in ``order_baseline`` as already known, or it would report all history.
+    """
+    ledger = VersionedTable(spark, f"{storage.output_root(spark, output_dir)}/alert_ledger", ALERT_LEDGER)
+    version = int(settings.as_of.strftime("%Y%m%d%H%M%S"))
+    if not ledger.has(version):
+        flagged = inputs.flagged_orders(spark, data_dir, settings, STAFF_DETECTORS).dropna(subset=["order_id"])
+        if earlier_runs := ledger.versions():
+            raised = ledger.read(*earlier_runs).groupBy("order_id").agg(F.collect_set("detector").alias("known"))
+        else:
+            undated = [detector.name for detector in STAFF_DETECTORS if not detector.max_age_days]
+            raised = tables.scan_baseline(spark, data_dir).groupBy("order_id").agg(F.lit(undated).alias("known"))
+        alerts = (
+            flagged.join(raised, "order_id", "left")
+            .withColumn("detector", F.explode("detectors"))
+            .withColumn("is_new", F.expr("known IS NULL OR NOT array_contains(known, detector)"))
+        )
+        ledger.save(alerts.filter("is_new") if earlier_runs else alerts, version)
+    return ledger.read(version).filter("is_new").drop("is_new")
+
+
 def alert_value_by_site(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Flagged orders and their value by detector and sales channel, with totals that count no order twice."""
     of_headers = [F.min(F.lower("site_name")).alias("site"), F.max("total_price").alias("value")]

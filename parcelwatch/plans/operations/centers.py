@@ -72,11 +72,12 @@ def daily_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
         .groupBy("dc", "day")
         .agg(F.sum("step").alias("step"))
         .withColumns({"open_lines": F.sum("step").over(by_day), "until": F.lead("day").over(by_day)})
+        .filter("open_lines > 0")
     )
     # At most one entry per calendar day.
     report_days = changes.agg(F.collect_set("day")).scalar()
     covered = "explode(filter(report_days, each -> each >= day AND (until IS NULL OR each < until))) AS report_day"
-    return levels.filter("open_lines > 0").withColumn("report_days", report_days).selectExpr(covered, "dc", "open_lines")
+    return levels.withColumn("report_days", report_days).selectExpr(covered, "dc", "open_lines")
 
 
 def approx_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ WITH daily AS (
 )
 SELECT *,
     CASE WHEN usual_rate > 0 AND usual_rate < 1
-         THEN (failed_lines - line_count * usual_rate) / sqrt(line_count * usual_rate * (1 - usual_rate)) END AS z_score,
+         THEN (failed_lines - line_count * usual_rate) / sqrt(line_count * usual_rate * (1 - usual_rate))
+    END AS z_score,
     coalesce(z_score > 3, false) AS is_spike
 FROM rated

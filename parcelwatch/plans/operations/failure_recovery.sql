@@ -1,7 +1,8 @@
 WITH lines AS (
     SELECT order_id, fulfillment_seq,
         min(updated_date_utc) FILTER (lower(external_fulfillment_status) LIKE '%fail%') AS failed_at,
-        min(updated_date_utc) FILTER (tracking_number IS NOT NULL AND lower(delivery_status) <> 'canceled') AS shipped_at
+        min(updated_date_utc) FILTER (tracking_number IS NOT NULL AND lower(delivery_status) <> 'canceled')
+            AS shipped_at
     FROM fulfillment_changes
     GROUP BY ALL
 ), recoveries AS (

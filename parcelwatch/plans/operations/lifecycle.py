@@ -27,7 +27,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     return (
         transitions.withColumn("hours", hours_between(F.col("updated_date_utc"), F.col("after.updated_date_utc")))
         .groupBy(F.col("status").alias("from_status"), F.col("after.status").alias("to_status"))
-        .agg(F.count("*").alias("transition_count"), F.avg("hours").alias("mean_hours"), F.max("hours").alias("max_hours"))
+        .agg(
+            F.count("*").alias("transition_count"),
+            F.avg("hours").alias("mean_hours"),
+            F.max("hours").alias("max_hours"),
+        )
         .withColumn("share", count / F.sum(count).over(Window.partitionBy("from_status")))
         .select("from_status", "to_status", "transition_count", "share", "mean_hours", "max_hours")
     )
@@ -126,7 +130,9 @@ def _eliminate_open_states(weights: Column) -> Column:
         shares = F.transform(exits, lambda weight: F.coalesce(F.try_divide(weight, total), F.lit(0.0)))
 
         def rerouted(row: Column) -> Column:
-            return F.transform(row, lambda weight, to: F.when(to != state, weight + row[state] * shares[to]).otherwise(0.0))
+            return F.transform(
+                row, lambda weight, target: F.when(target != state, weight + row[state] * shares[target]).otherwise(0.0)
+            )
 
         return F.transform(matrix, lambda row, origin: F.when(origin == state, shares).otherwise(rerouted(row)))
 

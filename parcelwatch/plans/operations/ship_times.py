@@ -8,6 +8,7 @@ from parcelwatch.functions.times import week_start
 from parcelwatch.operators.ordered import OrderedGroups, group_total, sum_before
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
+from parcelwatch.sources import storage
 
 PERCENTILES = {"p50_hours": 0.5, "p90_hours": 0.9, "p99_hours": 0.99}
 
@@ -23,8 +24,8 @@ def ship_time_percentiles(spark: SparkSession, data_dir: str, settings: Settings
     """
     group = ["dc", "shipping_class"]
     lines = _shipped_lines(spark, data_dir).withColumn("shipping_class", F.lower("shipping_class"))
-    by_group = OrderedGroups(group, ["hours"], like=lines)
-    histogram = by_group.collapse(lines, ["hours"], F.count("*").alias("lines"))
+    histogram = storage.settle(lines.groupBy(*group, "hours").agg(F.count("*").alias("lines")))
+    by_group = OrderedGroups(group, ["hours"], like=histogram)
     placed = by_group.measure(histogram, before=sum_before(F.col("lines")), total=group_total(F.col("lines")))
     return placed.groupBy(*group).agg(
         F.sum("lines").alias("line_count"),

@@ -1,23 +1,24 @@
 """Places where two inputs, or two orders, contradict each other."""
 
+from datetime import datetime
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.aggregates import any_true, money_total
-from parcelwatch.functions.headers import buyer_email
-from parcelwatch.functions.lines import center_code, package_number
+from parcelwatch.functions.lines import center_code
 from parcelwatch.operators.changes import LINE_KEY, LINE_VALUES, lines_as_of
-from parcelwatch.operators.cleaning import by_order_id
+from parcelwatch.operators.packages import shared_numbers
 from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.plans import inputs
-from parcelwatch.settings import DEFAULT_SETTINGS, Settings
-from parcelwatch.sources import storage, tables
+from parcelwatch.settings import DEFAULT_CLOCK
+from parcelwatch.sources import tables
 
 
-def snapshot_feed_reconcile(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
-    """The lines on which the snapshot taken at ``settings.as_of`` and the change feed up to then disagree."""
+def snapshot_feed_reconcile(spark: SparkSession, data_dir: str, taken_at: datetime = DEFAULT_CLOCK) -> DataFrame:
+    """The lines on which the snapshot ``taken_at`` some time and the change feed up to then disagree."""
     snapshot = tables.scan_fulfillments(spark, data_dir).dropna(subset=LINE_KEY)
-    feed = lines_as_of(tables.scan_changes(spark, data_dir), settings.as_of)
+    feed = lines_as_of(tables.scan_changes(spark, data_dir), taken_at)
     paired = join_many_to_one(
         snapshot.select(*LINE_KEY, F.struct(*LINE_VALUES).alias("in_snapshot")),
         feed.select(*LINE_KEY, "change_id", F.struct(*LINE_VALUES).alias("in_feed")),
@@ -27,8 +28,10 @@ def snapshot_feed_reconcile(spark: SparkSession, data_dir: str, settings: Settin
     lines = paired.groupBy(*LINE_KEY, "change_id").agg(
         F.count("in_snapshot").alias("snapshot_rows"), any_true(F.expr("in_snapshot = in_feed")).alias("agrees")
     )
-    finding = "CASE WHEN snapshot_rows = 0 THEN 'feed_only' WHEN change_id IS NULL THEN 'snapshot_only' ELSE 'differs' END"
-    return lines.filter("NOT agrees").selectExpr(*LINE_KEY, f"{finding} AS finding", "snapshot_rows", "change_id")
+    finding = F.when(F.col("snapshot_rows") == 0, "feed_only").when(F.isnull("change_id"), "snapshot_only")
+    return lines.filter("NOT agrees").select(
+        *LINE_KEY, finding.otherwise("differs").alias("finding"), "snapshot_rows", "change_id"
+    )
 
 
 def unmapped_dc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -48,23 +51,7 @@ def unmapped_dc_ids(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def shared_tracking_numbers(spark: SparkSession, data_dir: str) -> DataFrame:
     """Tracking numbers used on several orders, which could show one buyer another buyer's parcel."""
-    uses = inputs.live_lines(spark, data_dir).select("order_id", package_number().alias("tracking_number")).dropna()
-    spans = uses.groupBy("tracking_number").agg((F.min("order_id") < F.max("order_id")).alias("is_shared"))
-    shared = storage.materialize(spans.filter("is_shared"))
-    pairs = storage.materialize(
-        join_many_to_one(uses, shared, ["tracking_number"], "semi").groupBy("tracking_number", "order_id").count()
-    )
-
-    orders = pairs.groupBy("tracking_number").agg(
-        F.count("*").alias("order_count"), F.sum("count").alias("line_count"), F.min("order_id").alias("first_order_id")
-    )
-    emails = by_order_id(tables.scan_orders(spark, data_dir)).select("order_id", buyer_email().alias("email"))
-    buyers = (
-        join_many_to_one(pairs, emails.dropna().distinct(), ["order_id"])
-        .groupBy("tracking_number")
-        .agg(F.count_distinct("email").alias("buyer_count"))
-    )
-    return orders.join(buyers, "tracking_number", "left").fillna({"buyer_count": 0})
+    return shared_numbers(inputs.live_lines(spark, data_dir), tables.scan_orders(spark, data_dir))
 
 
 def header_status_crosscheck(spark: SparkSession, data_dir: str) -> DataFrame:

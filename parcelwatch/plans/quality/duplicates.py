@@ -31,7 +31,7 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Repeated header ids, highest first. ``distinct_rows`` is 1 for exact copies and more for conflicting ones."""
     headers = with_order_key(tables.scan_orders(spark, data_dir).withColumnRenamed("id", "order_id"))
     # The id column alone finds the few repeated ids, so that whole rows are compared only for those.
-    repeated = storage.materialize(headers.groupBy(*ORDER_KEY).count().filter("count > 1"))
+    repeated = storage.settle(headers.groupBy(*ORDER_KEY).count().filter("count > 1"))
     variants = join_many_to_one(headers, repeated, ORDER_KEY, "semi").groupBy(*headers.columns).count()
     report = variants.groupBy(F.col("order_id").alias("id")).agg(
         F.sum("count").alias("row_count"), F.count("*").alias("distinct_rows")

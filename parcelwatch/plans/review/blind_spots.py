@@ -10,11 +10,12 @@ from parcelwatch.functions.times import day_of
 from parcelwatch.operators import rollup
 from parcelwatch.operators.cleaning import by_order_id
 from parcelwatch.operators.detectors import Run
+from parcelwatch.operators.narrowing import IdRanges
 from parcelwatch.operators.order_key import ORDER_KEY, with_order_key
 from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
-from parcelwatch.sources import tables
+from parcelwatch.sources import storage, tables
 
 # A saved tracking list this long may have been cut: its width, less the leading comma that it can lose.
 POSSIBLY_CUT_LENGTH = rollup.LIST_WIDTHS["tracking_number"] - 1
@@ -27,7 +28,9 @@ def unmonitored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if(is_live()).alias("live_rows"),
         F.count_if(F.isnull("delivery_status")).alias("rows_without_status"),
     )
-    headers = by_order_id(tables.scan_orders(spark, data_dir)).groupBy("order_id").agg(F.count("*").alias("header_rows"))
+    headers = by_order_id(tables.scan_orders(spark, data_dir)).groupBy("order_id").agg(
+        F.count("*").alias("header_rows")
+    )
     reason = """
         CASE WHEN header_rows = 0 THEN 'no_header'
              WHEN line_rows = 0 THEN 'no_lines'
@@ -103,14 +106,14 @@ def list_overflow_report(spark: SparkSession, data_dir: str, settings: Settings
     lines = inputs.clean_lines(spark, data_dir)
     widest_first = sorted(rollup.LIST_WIDTHS, key=rollup.LIST_WIDTHS.get, reverse=True)
     lengths = (F.expr(f"coalesce(sum(length({name})), 0) + count(*) - 1 AS {name}_length") for name in widest_first)
-    overflowing = (
-        with_order_key(lines)
-        .groupBy(*ORDER_KEY)
+    overflowing = storage.settle(
+        lines.groupBy("order_id")
         .agg(F.count("*").alias("line_count"), *lengths, rollup.has_failure(), rollup.has_in_house(settings))
         .filter(" OR ".join(f"{name}_length > {width}" for name, width in rollup.LIST_WIDTHS.items()))
     )
-    lists = rollup.list_values(lines, {name: rollup.LIST_WIDTHS[name] for name in ("external_fulfillment_status", "dc")})
-    return overflowing.join(lists, ORDER_KEY).select(
+    their_lines = lines if storage.is_small(lines) else IdRanges(overflowing).inside(lines)
+    lists = rollup.list_values(their_lines, rollup.widths_of("external_fulfillment_status", "dc")).drop("order_id")
+    return with_order_key(overflowing).join(lists, ORDER_KEY).select(
         "order_id",
         "line_count",
         *(f"{name}_length" for name in widest_first),

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.headers import is_international
-from parcelwatch.functions.lines import real_package_number
+from parcelwatch.functions.lines import not_created_before, real_package_number
 from parcelwatch.operators import detectors, rollup
 from parcelwatch.operators.cleaning import by_order_id
 from parcelwatch.operators.comparison import compare_to_baseline
@@ -19,7 +19,9 @@ DOMESTIC_LETTERS = ("us", "usa", "unitedstates", "unitedstatesofamerica")
 
 def doubtful_package_alerts(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
     """Screen the more-packages alerts for those that may rest only on blank, placeholder or repeated numbers."""
-    lines = inputs.live_lines(spark, data_dir).withColumn("package", real_package_number())
+    # Only recent orders can fire, so the numbers of older lines stay out of the shuffle.
+    is_recent = not_created_before(detectors.earliest_order_day([detectors.MORE_PACKAGES], settings))
+    lines = inputs.live_lines(spark, data_dir).withColumn("package", F.when(is_recent, real_package_number()))
     orders = rollup.order_facts(
         lines, F.count("package").alias("real_lines"), F.count_distinct("package").alias("package_count")
     )

@@ -25,7 +25,8 @@ def unshipped_week_outlook(
         rollup.order_facts(inputs.live_lines(spark, data_dir))
         .withColumn("run_day", F.explode(run_days))
         .filter(UNSHIPPED.test(Run.of(settings, day=F.col("run_day"))))
-        .selectExpr("run_day", "order_id", "created_date_utc_min", "datediff(run_day, created_date_utc_min) AS age_days")
+        .select("run_day", "order_id", "created_date_utc_min")
+        .withColumn("age_days", F.datediff("run_day", "created_date_utc_min"))
     )
 
 

@@ -1,6 +1,7 @@
 """A Spark session tuned for these jobs. Any other session works too and gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -19,3 +20,19 @@ def build_session(master: str | None = None, overrides: Mapping[str, str] | None
     """Get or create the session. Leave ``master`` unset under ``spark-submit``."""
     builder = SparkSession.builder.appName("parcelwatch").config(map={**TUNING, **(overrides or {})})
     return (builder.master(master) if master else builder).getOrCreate()
+
+
+@contextmanager
+def configured(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Apply SQL settings within a block, then put back what the session had."""
+    before = {key: spark.conf.get(key, None) for key in settings}
+    try:
+        for key, value in settings.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            if value is None:
+                spark.conf.unset(key)
+            else:
+                spark.conf.set(key, value)

@@ -49,4 +49,5 @@ def naive_utc(moment: datetime) -> datetime:
 
 
 # A fixed clock keeps calls without settings repeatable. Scheduled runs pass their own, as the command line does.
-DEFAULT_SETTINGS = Settings(as_of=datetime(2024, 2, 14, 12))
+DEFAULT_CLOCK = datetime(2024, 2, 14, 12)
+DEFAULT_SETTINGS = Settings(as_of=DEFAULT_CLOCK)

@@ -46,6 +46,11 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
+def settle(rows: DataFrame) -> DataFrame:
+    """``materialize``, unless the frame reads so little that computing it again is cheaper than storing it."""
+    return rows if is_small(rows) else materialize(rows)
+
+
 def is_small(rows: DataFrame) -> bool:
     """Whether everything a frame reads is known to be small. Goes by file sizes, and runs no Spark job."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()

@@ -8,10 +8,10 @@ from parcelwatch.functions.lines import reports_failure
 from parcelwatch.operators import rollup
 from parcelwatch.operators.changes import latest_changes
 from parcelwatch.operators.cleaning import drop_canceled
+from parcelwatch.operators.order_view import OrderView
 from parcelwatch.sources import schemas
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
-from parcelwatch.sources.order_view import OrderView
-from parcelwatch.streaming.job import StreamJob
+from parcelwatch.streaming.job import CHANGES, StreamJob
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 
 ORDER_COUNTS = StructType(
@@ -44,16 +44,14 @@ class LineUpsert(StreamJob):
 class OrderRollup(StreamJob):
     """Each order's live counts. ``orders.changed_in(batch_id)`` has the orders that a batch changed or removed."""
 
-    name = "order_rollup_stream"
+    name = "order_counts"
+    feeds = (CHANGES.only(*schemas.LINE_STATE.names),)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         lines = IncrementalTable(spark, f"{self.path}/lines", schemas.LINE_STATE, latest_changes)
         self.orders = OrderView(spark, f"{self.path}/orders", ORDER_COUNTS, lines, _count_lines)
 
-    def plan(self, changes: DataFrame) -> DataFrame:
-        return changes.select(schemas.LINE_STATE.names)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.apply(latest_changes(batch), batch_id)
 

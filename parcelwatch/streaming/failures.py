@@ -7,36 +7,47 @@ from pyspark.sql.types import StructType
 from parcelwatch.functions.lines import reports_failure
 from parcelwatch.functions.times import floor_to_hours
 from parcelwatch.operators.cleaning import label_dc
-from parcelwatch.sources import tables
+from parcelwatch.operators.narrowing import IdRanges
+from parcelwatch.operators.skew import join_many_to_one
+from parcelwatch.sources import storage, tables
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
-from parcelwatch.sources.schemas import bigint, text, time
-from parcelwatch.streaming.job import StreamJob, first_sightings
+from parcelwatch.sources.schemas import bigint, flag, text, time
+from parcelwatch.streaming.job import CHANGES, StreamJob
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 
+COUNTED_CHANGES = StructType([bigint("change_id"), text("dc"), time("hour_start"), flag("failed")])
 HOURLY_COUNTS = StructType([text("dc"), time("hour_start"), bigint("change_count"), bigint("failed_changes")])
 
 
 class FailureWindows(StreamJob):
-    """Changes and failures per center and hour. Each batch adds its counts, so a late change corrects its own hour."""
+    """Changes and failures per center and hour. Each batch adds its counts, so a late change corrects its own hour.
+
+    A repeat can come at any time, so every counted id is remembered. They are kept in a table, where an id takes
+    a few bytes; in the state store they would outweigh the feed itself.
+    """
 
     name = "failure_windows"
+    feeds = (CHANGES.only("change_id", "updated_date_utc", "distribution_center_id", "external_fulfillment_status"),)
 
     def __init__(self, spark: SparkSession, centers: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.centers = centers
+        self.counted = IncrementalTable(spark, f"{self.path}/counted", COUNTED_CHANGES)
         self.hours = IncrementalTable(spark, f"{self.path}/hours", HOURLY_COUNTS, _add_counts)
 
-    def plan(self, changes: DataFrame) -> DataFrame:
-        timed = changes.dropna(subset=["updated_date_utc"]).select(
+    def apply(self, batch: DataFrame, batch_id: int) -> None:
+        arrived = label_dc(batch.dropna(subset=["updated_date_utc"]), self.centers).select(
             "change_id",
-            "distribution_center_id",
+            "dc",
             floor_to_hours(F.col("updated_date_utc")).alias("hour_start"),
             reports_failure().alias("failed"),
         )
-        return first_sightings(timed, timed.columns)
+        if self.counted.batches.versions():
+            known = IdRanges(batch, "change_id").inside(self.counted.read().select("change_id"))
+            arrived = join_many_to_one(arrived, storage.settle(known), ["change_id"], "anti")
+        self.counted.append(arrived.distinct(), batch_id)
 
-    def apply(self, batch: DataFrame, batch_id: int) -> None:
-        hourly = label_dc(batch, self.centers).groupBy("dc", "hour_start")
+        hourly = self.counted.batches.read(batch_id).groupBy("dc", "hour_start")
         counts = hourly.agg(F.count("*").alias("change_count"), F.count_if("failed").alias("failed_changes"))
         self.hours.append(counts, batch_id)
 

@@ -2,7 +2,7 @@
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from typing import ClassVar
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,8 +10,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from parcelwatch.session import configured
 from parcelwatch.sources import schemas, storage
 
+# Without a watermark, state has a row for every key ever seen, so it belongs on disk and not on the heap.
+_STATE_STORE = "spark.sql.streaming.stateStore"
+LARGE_STATE = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
+SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
+
 
 @dataclass(frozen=True)
 class Feed:
@@ -21,6 +31,11 @@ class Feed:
     schema: StructType
     arrival_column: str
 
+    def only(self, *columns: str) -> "Feed":
+        """The feed as a job declares it that reads just these columns and the arrival time."""
+        wanted = {*columns, self.arrival_column}
+        return replace(self, schema=StructType([field for field in self.schema if field.name in wanted]))
+
     def follow(self, spark: SparkSession, inbox: str, max_batch_bytes: int | None = None) -> DataFrame:
         """Stream the files that land anywhere under ``inbox``, by the declared schema."""
         reader = spark.readStream.schema(self.schema).options(recursiveFileLookup=True, maxFileAge=storage.ANY_FILE_AGE)
@@ -47,14 +62,17 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = f"{storage.output_root(spark, output_dir)}/{self.name}"
 
-    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
+    def start(self, *streams: DataFrame, interval: str | None = None, small_state: bool = False) -> StreamingQuery:
         """Start or resume on one stream per feed.
 
-        With an ``interval`` such as ``"1 minute"`` the job keeps running. Without, it stops once it has caught up.
+        Args:
+            interval: Time between batches, such as ``"1 minute"``. Without it the job stops once it has caught up.
+            small_state: Keep aggregation state in memory, in a few partitions. Only the first start decides this.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.plan(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
-        return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
+        with configured(self.spark, SMALL_STATE if small_state else LARGE_STATE):
+            return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
 
     def plan(self, *streams: DataFrame) -> DataFrame:
         """The streaming part of the job. Aggregates here pass on the groups that a batch updated."""

@@ -9,16 +9,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelwatch.functions.times import day_of, time_literal
-from parcelwatch.operators import rollup
-from parcelwatch.operators.changes import CHANGE_ORDER, LINE_KEY, keep_latest, lines_as_of
-from parcelwatch.operators.cleaning import drop_canceled
+from parcelwatch.operators.changes import CHANGE_ORDER, LINE_KEY, keep_latest, received_after
 from parcelwatch.operators.detectors import CYCLE_DETECTORS, Run, earliest_order_day, raise_alerts
-from parcelwatch.operators.schedule import ScheduledRun, order_states, read_schedule, with_previous_run
+from parcelwatch.operators.narrowing import IdRanges
+from parcelwatch.operators.schedule import (
+    ScheduledRun,
+    final_order_states,
+    order_spans,
+    order_states,
+    read_schedule,
+    with_previous_run,
+)
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings, naive_utc
-from parcelwatch.sources import schemas, sinks, tables
+from parcelwatch.sources import schemas, sinks, storage, tables
 from parcelwatch.sources.incremental import IncrementalTable
 from parcelwatch.sources.versioned import VersionedTable
-from parcelwatch.streaming.job import StreamJob
+from parcelwatch.streaming.job import CHANGES, StreamJob
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 
 RECEIVED_LINES = StructType([schemas.time("received_at"), *schemas.LINE_STATE])
@@ -30,14 +36,15 @@ _MICROSECOND = timedelta(microseconds=1)
 class Monitor(StreamJob):
     """Follows the change feed and publishes each scheduled run's alerts once, under its run id.
 
-    Changes must be delivered in the order in which they were received. A run is due as soon as the feed has moved
+    Changes are expected in the order in which they were received. A run is due as soon as the feed has moved
     past its time. Due runs are published together, and then the baseline advances to the last of them. Baselines
     are numbered by their run's time, so the newest one also says which runs are done.
 
-    A change that was made long ago but arrives now is never dropped; it counts from the next run on.
+    No change is dropped for being late. One that turns up after its run was published counts from the next run on.
     """
 
     name = "monitor"
+    feeds = (CHANGES.only(*RECEIVED_LINES.names),)
 
     def __init__(
         self,
@@ -49,14 +56,13 @@ class Monitor(StreamJob):
         super().__init__(spark, output_dir)
         self.schedule = sorted(schedule)
         self.settings = settings
+        self.alerts_path = f"{self.path}/alerts"
         self.lines = IncrementalTable(spark, f"{self.path}/lines", RECEIVED_LINES, self._forget_superseded)
         self.baselines = VersionedTable(spark, f"{self.path}/baseline", schemas.ORDER_FACTS)
 
-    def plan(self, changes: DataFrame) -> DataFrame:
-        return changes.select(RECEIVED_LINES.names)
-
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.lines.append(batch, batch_id)
+        not_yet_published = time_literal(self._published_through() + _MICROSECOND)
+        self.lines.append(batch.withColumn("received_at", F.greatest("received_at", not_yet_published)), batch_id)
         (newest,) = self.lines.batches.read(batch_id).agg(F.max("received_at")).first()
         if newest:
             # The next batch may hold more changes received at that very moment.
@@ -72,18 +78,27 @@ class Monitor(StreamJob):
         due = [run for run in self.schedule if done < run.as_of <= naive_utc(moment)]
         if not due:
             return
-        changes = self.lines.unmerged()
+        changes, baseline = self.lines.unmerged(), self.baselines.latest()
         since = earliest_order_day(CYCLE_DETECTORS, replace(self.settings, as_of=due[0].as_of))
-        compared = with_previous_run(order_states(changes, due, since), self.baselines.latest())
-        alerts = raise_alerts(compared, CYCLE_DETECTORS, Run.of(self.settings, day=day_of("as_of")))
-        run_ids = [run.run_id for run in due]
-        sinks.replace_partitions(alerts.select(RUN_ALERTS.names), f"{self.path}/alerts", "run_id", run_ids, "detector")
-
-        orders = rollup.order_facts(drop_canceled(lines_as_of(changes, due[-1].as_of)))
-        self.baselines.save(orders, (due[-1].as_of - datetime.min) // _MICROSECOND)
+        unaffected = baseline
+        if self.baselines.versions():
+            # Without a new change, an order can fire only by waiting for its first tracking number.
+            waiting = baseline.filter(f"tracking_number_count = 0 AND created_date_utc_min >= DATE '{since}'")
+            affected = IdRanges(received_after(changes, done).select("order_id").union(waiting.select("order_id")))
+            unaffected = affected.outside(baseline)
+            changes, baseline = affected.inside(changes), affected.inside(baseline)
+
+        with storage.scratch_dir(self.spark, self.name) as scratch:
+            spans = storage.materialize(order_spans(changes, due), scratch)
+            compared = with_previous_run(order_states(spans, due, since), baseline)
+            alerts = raise_alerts(compared, CYCLE_DETECTORS, Run.of(self.settings, day=day_of("as_of")))
+            run_ids = [run.run_id for run in due]
+            sinks.replace_partitions(alerts.select(RUN_ALERTS.names), self.alerts_path, "run_id", run_ids, "detector")
+            orders = final_order_states(spans, due).unionByName(unaffected)
+            self.baselines.save(orders, (due[-1].as_of - datetime.min) // _MICROSECOND)
 
     def result(self) -> DataFrame:
-        return sinks.read_table(self.spark, f"{self.path}/alerts", RUN_ALERTS)
+        return sinks.read_table(self.spark, self.alerts_path, RUN_ALERTS)
 
     def _published_through(self) -> datetime:
         return datetime.min + max(self.baselines.versions(), default=0) * _MICROSECOND
@@ -91,7 +106,8 @@ class Monitor(StreamJob):
     def _forget_superseded(self, changes: DataFrame) -> DataFrame:
         """Of the changes that published runs have seen, keep each line's latest. Keep all that came after."""
         received_at = F.col("received_at")
-        pending = changes.withColumn("pending_at", F.when(received_at > time_literal(self._published_through()), received_at))
+        is_pending = received_at > time_literal(self._published_through())
+        pending = changes.withColumn("pending_at", F.when(is_pending, received_at))
         return keep_latest(pending, [*LINE_KEY, "pending_at"], CHANGE_ORDER).drop("pending_at")
 
 

@@ -8,17 +8,17 @@ from parcelwatch.functions.lines import real_package_number
 from parcelwatch.functions.times import floor_to_hours, hours
 from parcelwatch.operators.changes import LINE_KEY
 from parcelwatch.operators.cleaning import drop_canceled, tracked_only
+from parcelwatch.operators.order_view import OrderView
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
-from parcelwatch.sources.order_view import OrderView
 from parcelwatch.sources.schemas import bigint, text, time
-from parcelwatch.streaming.job import StreamJob, first_sightings
+from parcelwatch.streaming.job import CHANGES, StreamJob, first_sightings
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 
 # A longer silence than this ends an order's session.
 SESSION_GAP_HOURS = 4
 
 OUTBOX = StructType([bigint("order_id"), text("tracking_number"), bigint("change_id"), text("shipping_carrier")])
-LINE_ACTIVITY = StructType([*map(bigint, LINE_KEY), time("slot"), time("first_at"), time("last_at"), bigint("changes")])
+TRACKING_UPDATES = StructType([*map(bigint, LINE_KEY), bigint("change_id"), time("received_at")])
 SESSIONS = StructType(
     [bigint("order_id"), time("session_start"), time("session_end"), bigint("change_count"), bigint("line_count")]
 )
@@ -28,6 +28,7 @@ class PackageOutbox(StreamJob):
     """Each real tracking number of each order, queued exactly once. A mailer reads ``outbox.batches`` in order."""
 
     name = "package_outbox"
+    feeds = (CHANGES.only(*OUTBOX.names, "delivery_status"),)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
@@ -35,9 +36,9 @@ class PackageOutbox(StreamJob):
 
     def plan(self, changes: DataFrame) -> DataFrame:
         package = ["order_id", "tracking_number"]
-        announcements = drop_canceled(changes).withColumn("tracking_number", real_package_number()).dropna(subset=package)
+        numbered = drop_canceled(changes).withColumn("tracking_number", real_package_number())
         source = F.min(F.struct("change_id", "shipping_carrier")).alias("source")
-        return first_sightings(announcements, package, source).select(*package, "source.*")
+        return first_sightings(numbered.dropna(subset=package), package, source).select(*package, "source.*")
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.outbox.append(batch, batch_id)
@@ -50,25 +51,19 @@ class NoticeSessions(StreamJob):
     """Each order's bursts of tracking updates, open ones included.
 
     Spark's session windows would drop late changes, and would keep all the lines of a busy order's endless session
-    in one state row. So activity is stored per line and time slot, and sessions are derived from that.
+    in one state row. So the updates are stored, and the sessions of the orders in each batch are derived anew.
     """
 
     name = "notice_sessions"
+    feeds = (CHANGES.only("change_id", *LINE_KEY, "delivery_status", "tracking_number"),)
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        activity = IncrementalTable(spark, f"{self.path}/activity", LINE_ACTIVITY, _merge_activity)
-        self.sessions = OrderView(spark, f"{self.path}/sessions", SESSIONS, activity, _sessions)
+        updates = IncrementalTable(spark, f"{self.path}/updates", TRACKING_UPDATES, _each_change_once)
+        self.sessions = OrderView(spark, f"{self.path}/sessions", SESSIONS, updates, _sessions)
 
     def plan(self, changes: DataFrame) -> DataFrame:
-        updates = tracked_only(drop_canceled(changes))
-        return first_sightings(updates, ["change_id", *LINE_KEY, "received_at"]).select(
-            *LINE_KEY,
-            floor_to_hours(F.col("received_at"), SESSION_GAP_HOURS).alias("slot"),
-            F.col("received_at").alias("first_at"),
-            F.col("received_at").alias("last_at"),
-            F.lit(1).cast("bigint").alias("changes"),
-        )
+        return tracked_only(drop_canceled(changes))
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.sessions.apply(batch, batch_id)
@@ -91,25 +86,29 @@ def stream_notice_sessions(
     return replay(NoticeSessions(spark, output_dir), data_dir, batches)
 
 
-def _activity_totals() -> list:
-    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("changes").alias("changes")]
-
-
-def _merge_activity(activity: DataFrame) -> DataFrame:
-    return activity.groupBy(*LINE_KEY, "slot").agg(*_activity_totals(), F.max(BATCH_ID).alias(BATCH_ID))
+def _each_change_once(updates: DataFrame) -> DataFrame:
+    return updates.groupBy(TRACKING_UPDATES.names).agg(F.min(BATCH_ID).alias(BATCH_ID))
 
 
-def _sessions(activity: DataFrame) -> DataFrame:
-    """A slot is no longer than the gap, so all of an order's changes in one slot share a session.
+def _sessions(updates: DataFrame) -> DataFrame:
+    """Time is divided into slots no longer than the gap, so all of an order's updates in a slot share a session.
 
-    Every window here therefore runs over slots, whose number follows the calendar and not the traffic. A line
-    counts in the first slot in which a session sees it: the one whose previous slot lies before the session.
+    Everything after the first aggregate works on slots, whose number follows the calendar and not the traffic. A
+    line counts in the first slot in which a session sees it: the one whose previous slot lies before the session.
     """
-    line_before = F.lag("slot").over(Window.partitionBy(*LINE_KEY).orderBy("slot"))
+    slot = floor_to_hours(F.col("received_at"), SESSION_GAP_HOURS).alias("slot")
+    per_line = updates.groupBy(*LINE_KEY, slot).agg(
+        F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("changes")
+    )
     slots = (
-        activity.withColumn("line_before", line_before)
+        per_line.withColumn("line_before", F.lag("slot").over(Window.partitionBy(*LINE_KEY).orderBy("slot")))
         .groupBy("order_id", "slot", "line_before")
-        .agg(*_activity_totals(), F.count("*").alias("lines"))
+        .agg(
+            F.min("first_at").alias("first_at"),
+            F.max("last_at").alias("last_at"),
+            F.sum("changes").alias("changes"),
+            F.count("*").alias("lines"),
+        )
     )
     in_time = Window.partitionBy("order_id").orderBy("first_at")
     quiet_since = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))

@@ -20,16 +20,20 @@ from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 ADDRESS_DETECTORS = (INTERNATIONAL, PO_BOX)
 
 ADDRESS_ALERTS = StructType([bigint("order_id"), text("detector"), time("first_exported_at"), flag("still_applies")])
-ORDER_TIMES = StructType([bigint("order_id"), time("first_exported_at"), time("first_tracked_at"), time("last_seen_at")])
+ORDER_TIMES = StructType(
+    [bigint("order_id"), time("first_exported_at"), time("first_tracked_at"), time("last_seen_at")]
+)
 
 
 class AddressAlerts(StreamJob):
     """International and PO box warnings, raised once per order, and marked when a newer address clears them."""
 
     name = "address_alerts"
-    feeds = (EXPORTS,)
+    feeds = (EXPORTS.only("export_id", "id", "shipping_address_line1", "shipping_country"),)
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    ) -> None:
         super().__init__(spark, output_dir)
         self.settings = settings
         newest = partial(keep_latest, keys=["order_id", "detector"], order=[BATCH_ID])
@@ -62,9 +66,11 @@ class ShipDeadlines(StreamJob):
     """
 
     name = "ship_deadlines"
-    feeds = (EXPORTS, CHANGES)
+    feeds = (EXPORTS.only("id"), CHANGES.only("order_id", "delivery_status", "tracking_number"))
 
-    def __init__(self, spark: SparkSession, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS) -> None:
+    def __init__(
+        self, spark: SparkSession, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    ) -> None:
         super().__init__(spark, output_dir)
         self.settings = settings
         newest = partial(keep_latest, keys=["order_id"], order=[BATCH_ID])

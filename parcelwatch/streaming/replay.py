@@ -24,6 +24,7 @@ def replay(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> Dat
     archives = [tables.scan(spark, data_dir, feed.table, feed.schema) for feed in job.feeds]
     arrivals = [archive.select(feed.arrival_column).toDF("at") for feed, archive in zip(job.feeds, archives)]
     span_ends = _span_ends(reduce(DataFrame.union, arrivals), batches)
+    is_small = all(map(storage.is_small, archives))
 
     with storage.scratch_dir(spark, "replay") as scratch:
         for feed, archive in zip(job.feeds, archives):
@@ -38,7 +39,7 @@ def replay(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> Dat
                 waiting = f"{scratch}/waiting/{feed.table}/span={span}"
                 if storage.exists(spark, waiting):
                     storage.move(spark, waiting, f"{scratch}/inbox/{feed.table}/{span}")
-            job.start(*streams).awaitTermination()
+            job.start(*streams, small_state=is_small).awaitTermination()
     return job.result()
 
 

@@ -7,7 +7,9 @@ WITH exports AS (
     WHERE lower(shipping_country) NOT IN ('us', 'united states', 'united states of america')
     UNION ALL
     SELECT 'po_box', * FROM exports
-    WHERE regexp_matches(lower(shipping_address_line1), 'po box|p\.o\. box|post office box|pst off box|p\.o box|usps box')
+    WHERE regexp_matches(
+        lower(shipping_address_line1), 'po box|p\.o\. box|post office box|pst off box|p\.o box|usps box'
+    )
 )
 SELECT id AS order_id, detector, min(exported_at) AS first_exported_at, bool_or(is_latest) AS still_applies
 FROM fired
