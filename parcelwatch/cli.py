@@ -64,6 +64,8 @@ def build_parser() -> argparse.ArgumentParser:
         description = inspect.getdoc(job)
         _add_job_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
 
+    commands.choices["monitor_run"].add_argument("--legacy", action="store_true", help="run in legacy mode")
+
     follow = commands.add_parser("follow", help="Run a streaming job on live inbox folders.")
     follow.add_argument("stream", choices=STREAMS)
     follow.add_argument("inbox", help="holds one folder of arriving Parquet files per feed, named like its table")
@@ -95,7 +97,8 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    return Settings(options.as_of or datetime.now(UTC), options.lookback_days, options.warning_days)
+    as_of = options.as_of or datetime.now(UTC)
+    return Settings(as_of, options.lookback_days, options.warning_days, legacy=getattr(options, "legacy", False))
 
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:

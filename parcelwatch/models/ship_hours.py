@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.functions.lines import center_code, ship_hours
+from parcelwatch.functions.lines import ship_hours
 from parcelwatch.functions.times import time_literal
 from parcelwatch.models import linear
 from parcelwatch.models.linear import DEFAULT_TRAIN_BEFORE, trait
@@ -26,10 +26,8 @@ def ship_hours_model(
     """
     root = f"{storage.output_root(spark, output_dir)}/ship_hours_model"
     weekday = F.weekday("created_date_utc")
-    # Codes that share a name are different buildings, with different speeds.
-    building = F.when(F.isnotnull("dc"), center_code())
     traits = F.array(
-        trait("building", building),
+        trait("dc", "dc"),
         trait("service", service_level()),
         trait("dc_on", "dc", weekday),
         trait("service_on", service_level(), weekday),

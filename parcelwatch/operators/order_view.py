@@ -42,7 +42,7 @@ class OrderView:
 
     def read(self) -> DataFrame:
         """The current summaries, each with the ``batch_id`` that last touched its order."""
-        return self.summaries.read().drop("removed")
+        return self.summaries.read().filter("NOT removed").drop("removed")
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """What one batch published: new summaries, and a row marked ``removed`` for each order left with none."""
@@ -57,4 +57,4 @@ class OrderView:
 
 def _newest_rows(summaries: DataFrame) -> DataFrame:
     newest_first = Window.partitionBy("order_id").orderBy(F.desc(BATCH_ID))
-    return summaries.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1 AND NOT removed").drop("_age")
+    return summaries.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")

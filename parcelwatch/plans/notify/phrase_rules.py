@@ -1,6 +1,6 @@
 """Detectors that staff define as rows of phrases, so that a new alert needs no new code."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
@@ -30,8 +30,7 @@ def phrase_rule_alerts(spark: SparkSession, data_dir: str, output_dir: str | Non
         .groupBy("detector", "order_id")
         .agg(F.count("*").alias("rule_count"), F.min("rule_id").alias("first_rule_id"))
     )
-    # Staff choose the names, and a folder name cannot hold every text exactly, so the rows keep theirs too.
-    by_detector = alerts.withColumn("table", F.col("detector"))
+    by_detector = alerts.withColumn("table", _folder_name(F.col("detector")))
     return publish(by_detector, root, "phrase_alerts", partition_by=["table"]).drop("table")
 
 
@@ -49,3 +48,8 @@ def match_rules(headers: DataFrame, rules: DataFrame) -> DataFrame:
     texts = texts.unpivot("order_id", named, "field_name", "text").dropna(subset=["text"])
     candidates = join_many_to_one(texts, rules.withColumn("phrase", F.lower("phrase")), ["field_name"])
     return candidates.filter("contains(text, phrase)").select("detector", "order_id", "rule_id")
+
+
+def _folder_name(detector: Column) -> Column:
+    """Staff choose the names, so one that a file system might not take is replaced by its hash."""
+    return F.when(detector.rlike(r"\A[A-Za-z0-9][\w-]{0,99}\z"), detector).otherwise(F.sha2(detector, 256))

@@ -75,7 +75,8 @@ def alert_review_sample(
 ) -> DataFrame:
     """Draw a fair sample of each detector's orders to check by eye, each with the number of orders it stands for.
 
-    The orders with the lowest hashes are drawn, so the sample does not depend on row order or file layout.
+    The orders with the lowest hashes are drawn, so the sample does not depend on row order or file layout. Each
+    map task passes on only its own lowest, so no task receives a detector's whole population.
     """
     flagged = inputs.flagged_orders(spark, data_dir, settings).dropna(subset=["order_id"])
     population = storage.materialize(flagged.select(F.explode("detectors").alias("detector"), "order_id"))

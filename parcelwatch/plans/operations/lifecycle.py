@@ -1,6 +1,6 @@
 """How lines move through the warehouses' statuses, and how they end."""
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.lines import is_canceled, is_live, is_tracked, reports_failure
@@ -8,7 +8,7 @@ from parcelwatch.functions.times import hours_between, seconds_between
 from parcelwatch.operators.changes import CHANGE_ORDER, LINE_KEY
 from parcelwatch.operators.ordered import OrderedGroups, group_total, max_before, min_after, next_row, previous_row
 from parcelwatch.plans import inputs
-from parcelwatch.sources import tables
+from parcelwatch.sources import storage, tables
 
 OPEN_STATES = ("new", "accepted", "backordered", "failed")
 FINAL_STATES = ("shipped", "canceled", "stuck")
@@ -23,8 +23,7 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     stays = compared.filter("before IS NULL OR NOT before.status <=> status")
     transitions = by_line.measure(stays, after=next_row("status", "updated_date_utc")).filter("after IS NOT NULL")
 
-    count = F.col("transition_count")
-    return (
+    pairs = storage.settle(
         transitions.withColumn("hours", hours_between(F.col("updated_date_utc"), F.col("after.updated_date_utc")))
         .groupBy(F.col("status").alias("from_status"), F.col("after.status").alias("to_status"))
         .agg(
@@ -32,8 +31,11 @@ def status_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
             F.avg("hours").alias("mean_hours"),
             F.max("hours").alias("max_hours"),
         )
-        .withColumn("share", count / F.sum(count).over(Window.partitionBy("from_status")))
-        .select("from_status", "to_status", "transition_count", "share", "mean_hours", "max_hours")
+    )
+    # Statuses are free text, so one of them can lead to any number of others.
+    by_origin = OrderedGroups(["from_status"], ["to_status"], like=pairs)
+    return by_origin.measure(pairs, leaving=group_total(F.col("transition_count"))).selectExpr(
+        "from_status", "to_status", "transition_count", "transition_count / leaving AS share", "mean_hours", "max_hours"
     )
 
 

@@ -1,6 +1,8 @@
 """Tables that are updated batch by batch, at a cost that follows the batch and not the table."""
 
 from collections.abc import Callable
+from functools import reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,15 +12,18 @@ from parcelwatch.sources import schemas
 from parcelwatch.sources.versioned import VersionedTable
 
 BATCH_ID = "batch_id"
-BATCHES_PER_SNAPSHOT = 16
+
+# This many parts of one tier are merged into one part of the next, so a row is rewritten only once per tier.
+PARTS_PER_MERGE = 16
+_TIERS = ("batches", "merged1", "merged2", "merged3")
 
 
 class IncrementalTable:
-    """A table stored as its last snapshot plus the batches appended since, and merged when it is read.
+    """A table to which each batch appends a part, and whose parts are merged when it is read.
 
-    Every stored row carries its ``batch_id``. ``merge`` folds stored rows into current ones and keeps their
-    columns; merging its result with later rows must give the same as merging all of them at once. Without ``merge``
-    the table is append-only, and no row is ever rewritten.
+    Every stored row carries its ``batch_id``. ``merge`` folds stored rows into fewer rows with the same columns,
+    and must give the same whether it sees them all at once or in stages. Without ``merge`` the table is
+    append-only, and no row is ever rewritten.
     """
 
     def __init__(
@@ -29,8 +34,8 @@ class IncrementalTable:
         merge: Callable[[DataFrame], DataFrame] | None = None,
     ) -> None:
         stored = StructType([*schema, schemas.bigint(BATCH_ID)])
-        self.batches = VersionedTable(spark, f"{path}/batches", stored)
-        self.snapshots = VersionedTable(spark, f"{path}/snapshots", stored)
+        self._tiers = [VersionedTable(spark, f"{path}/{tier}", stored) for tier in _TIERS]
+        self.batches = self._tiers[0]
         self.merge = merge
 
     def append(self, rows: DataFrame, batch_id: int) -> None:
@@ -39,15 +44,9 @@ class IncrementalTable:
             # A replayed micro-batch must still run to its end, or the stream's own state is not committed.
             rows.write.format("noop").mode("append").save()
         else:
-            self.batches.save(rows.withColumn(BATCH_ID, F.lit(batch_id).cast("bigint")), batch_id)
-        if self.merge and len(self._parts()[1]) >= BATCHES_PER_SNAPSHOT:
-            self.compact()
-
-    def compact(self) -> None:
-        """Fold the appended batches into a new snapshot, which keeps reads short."""
-        _, batches = self._parts()
-        if batches:
-            self.snapshots.save(self.read(), batches[-1])
+            self.batches.save(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
+        if self.merge:
+            self._merge_full_tiers()
 
     def read(self) -> DataFrame:
         """The current rows."""
@@ -55,10 +54,20 @@ class IncrementalTable:
 
     def unmerged(self) -> DataFrame:
         """The stored rows, for callers that narrow them down to some keys before they merge."""
-        snapshots, batches = self._parts()
-        recent = self.batches.read(*batches)
-        return self.snapshots.read(*snapshots).unionByName(recent) if snapshots else recent
+        parts = [tier.read(*versions) for tier, versions in self._live_parts().items() if versions]
+        return reduce(DataFrame.unionByName, parts) if parts else self.batches.read()
+
+    def _merge_full_tiers(self) -> None:
+        for tier, next_tier in pairwise(self._tiers):
+            versions = self._live_parts()[tier]
+            if len(versions) < PARTS_PER_MERGE:
+                return
+            next_tier.save(self.merge(tier.read(*versions)), versions[-1])
 
-    def _parts(self) -> tuple[list[int], list[int]]:
-        snapshots = self.snapshots.versions()[-1:]
-        return snapshots, [batch for batch in self.batches.versions() if batch > max(snapshots, default=-1)]
+    def _live_parts(self) -> dict[VersionedTable, list[int]]:
+        """A part is numbered by its last batch, and supersedes the parts of lower tiers up to that number."""
+        live, covered = {}, -1
+        for tier in reversed(self._tiers):
+            live[tier] = [version for version in tier.versions() if version > covered]
+            covered = max(live[tier], default=covered)
+        return live

@@ -29,7 +29,12 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
     spark = rows.sparkSession
     data_files = f"{path}/{column}={{{','.join(map(str, values))}}}/{subdivide_by}=*/*.parquet"
     earlier = set(storage.find(spark, data_files))
-    writer = rows.hint("rebalance", column, subdivide_by).write.partitionBy(column, subdivide_by)
+    if storage.is_small(rows):
+        # Rebalancing would leave the creation of all the many small files to one task.
+        rows = rows.repartition(spark.sparkContext.defaultParallelism, column, subdivide_by)
+    else:
+        rows = rows.hint("rebalance", column, subdivide_by)
+    writer = rows.write.partitionBy(column, subdivide_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
     untouched = earlier and earlier.intersection(storage.find(spark, data_files))
     for partition in {file.rpartition("/")[0] for file in untouched}:

@@ -28,14 +28,12 @@ def output_root(spark: SparkSession, output_dir: str | None) -> str:
 
 @contextmanager
 def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
-    """Make a new work folder, and remove it again when the block ends."""
+    """Make a new work folder, and remove it if the block succeeds. After a failure a restart may still need it."""
     folder = new_work_dir(spark, name)
     file_system, path = _resolve(spark, folder)
     file_system.mkdirs(path)
-    try:
-        yield folder
-    finally:
-        file_system.delete(path, True)
+    yield folder
+    file_system.delete(path, True)
 
 
 def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:

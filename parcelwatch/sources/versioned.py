@@ -54,7 +54,7 @@ class VersionedTable:
         """Write a version without showing it to readers, and return it as stored."""
         if self.has(version):
             raise VersionExistsError(f"{self.path} already has version {version}")
-        rows.select(self.schema.names).write.mode("overwrite").parquet(self._folder(version))
+        rows.select(self.schema.names).to(self.schema).write.mode("overwrite").parquet(self._folder(version))
         return self._scan(version)
 
     def commit(self, version: int) -> None:

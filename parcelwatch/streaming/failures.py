@@ -32,7 +32,7 @@ class FailureWindows(StreamJob):
     def __init__(self, spark: SparkSession, centers: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.centers = centers
-        self.counted = IncrementalTable(spark, f"{self.path}/counted", COUNTED_CHANGES)
+        self.counted = IncrementalTable(spark, f"{self.path}/counted", COUNTED_CHANGES, merge=lambda changes: changes)
         self.hours = IncrementalTable(spark, f"{self.path}/hours", HOURLY_COUNTS, _add_counts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:

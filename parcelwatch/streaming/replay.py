@@ -16,7 +16,8 @@ DEFAULT_BATCHES = 3
 def replay(job: StreamJob, data_dir: str, batches: int = DEFAULT_BATCHES) -> DataFrame:
     """Deliver the job's feeds in arrival order, in equal spans of time, and return the job's result.
 
-    Every row is delivered unchanged. The job stops after each delivery and resumes from its checkpoint.
+    Every row is delivered unchanged. The job stops after each delivery and resumes from its checkpoint. An
+    interrupted replay can simply be run again, since no job is affected by getting a row twice.
     """
     if batches < 1:
         raise ValueError("batches must be at least 1")

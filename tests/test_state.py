@@ -44,15 +44,15 @@ def test_a_write_that_dies_midway_is_never_read_and_can_be_repeated(spark, outpu
         table.stage(spark.range(1), 0)
 
 
-def test_snapshots_and_repeated_batches_change_no_row(spark, output_dir, monkeypatch):
-    monkeypatch.setattr(incremental, "BATCHES_PER_SNAPSHOT", 2)
+def test_merged_parts_and_repeated_batches_change_no_row(spark, output_dir, monkeypatch):
+    monkeypatch.setattr(incremental, "PARTS_PER_MERGE", 2)
     table = incremental.IncrementalTable(
         spark, output_dir, NUMBERS, lambda rows: rows.selectExpr("sum(id) AS id", "max(batch_id) AS batch_id")
     )
-    for batch_id in (0, 1, 1, 2, 3, 4, 4):
-        table.append(spark.range(1).select(F.lit(10**batch_id).cast("bigint").alias("id")), batch_id)
-    assert table.snapshots.versions() == [1, 3]
-    assert (table.unmerged().count(), table.read().first().id) == (2, 11111)
+    for batch_id in (0, 1, 1, 2, 3, 4, 4, 5, 6):
+        table.append(spark.range(1).select(F.lit(10**batch_id).alias("id")), batch_id)
+    assert sorted(part.id for part in table.unmerged().collect()) == [1111, 110000, 1000000]
+    assert table.read().first().id == 1111111
 
 
 def test_a_second_setup_is_refused(spark, tables, output_dir):

@@ -14,7 +14,7 @@ from parcelwatch.sources import incremental
 from parcelwatch.sources.tables import scan_centers, scan_runs
 from parcelwatch.streaming.current import LineUpsert, OrderRollup
 from parcelwatch.streaming.failures import FailureWindows
-from parcelwatch.streaming.monitor import Monitor
+from parcelwatch.streaming.monitor import Monitor, stream_monitor
 from parcelwatch.streaming.notices import NoticeSessions, PackageOutbox, stream_package_outbox
 from parcelwatch.streaming.orders import AddressAlerts, ShipDeadlines
 from tests.builders import SCHEMAS, change, export, write_parquet
@@ -23,8 +23,9 @@ from tests.faults import stopping_at_commit
 
 
 @pytest.fixture
-def deliver(spark, tmp_path):
-    """Drops rows into the inboxes, then runs the job until it has caught up."""
+def deliver(spark, tmp_path, monkeypatch):
+    """Drops rows into the inboxes, then runs the job until it has caught up. Stored parts are merged early."""
+    monkeypatch.setattr(incremental, "PARTS_PER_MERGE", 2)
     numbers = count()
 
     def run(job, **rows):
@@ -92,10 +93,13 @@ def test_replaying_into_the_outbox_again_rewrites_and_adds_nothing(spark, sample
     assert all(path.read_bytes() == content for path, content in files.items())
 
 
-def test_the_monitor_carries_its_baseline_across_batches_snapshots_and_a_stop(
-    spark, hostile_dir, output_dir, deliver, monkeypatch
-):
-    monkeypatch.setattr(incremental, "BATCHES_PER_SNAPSHOT", 2)
+def test_an_interrupted_replay_can_be_run_again(spark, hostile_dir, output_dir):
+    with stopping_at_commit("baseline", after=True), pytest.raises(StreamingQueryException, match="Stop"):
+        stream_monitor(spark, hostile_dir, output_dir)
+    assert_same_rows(stream_monitor(spark, hostile_dir, output_dir).collect(), sql_rows("stream_monitor", hostile_dir))
+
+
+def test_the_monitor_carries_its_baseline_across_batches_and_a_stop(spark, hostile_dir, output_dir, deliver):
     monitor = Monitor(spark, read_schedule(scan_runs(spark, hostile_dir)), output_dir)
     feed = sorted(archive(hostile_dir, "fulfillment_changes"), key=lambda row: row["received_at"])
     deliver(monitor, fulfillment_changes=feed[:900])
