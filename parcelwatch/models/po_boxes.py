@@ -58,7 +58,7 @@ def address_examples(headers: DataFrame, settings: Settings) -> DataFrame:
 
 
 def with_traits(addresses: DataFrame) -> DataFrame:
-    """Add the spelling's trigrams. A box is named before its number, so those after the last number are told apart."""
+    """Add the spelling's trigrams. A box is named before its number, so what follows the last is upper-cased."""
     up_to_last_number = F.regexp_extract("spelling", "(.*9)?", 0)
     rest = F.substring_index("spelling", "9", -1)
     return addresses.withColumn("traits", trigrams(F.format_string("^%s%s$", up_to_last_number, F.upper(rest))))

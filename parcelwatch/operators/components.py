@@ -25,10 +25,11 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
         memberships: Rows of ``order_id`` and ``link``. Orders with the same link are connected; a null link connects
             nothing.
     """
+    memberships = storage.settle(memberships)
     linked = memberships.dropna(subset=["link"])
     # Each order is tied to the first order of its link, so a link shared by n orders makes n edges, not n squared.
     shared = linked.groupBy("link").agg(F.min("order_id").alias("low"), F.max("order_id").alias("last"))
-    stars = join_many_to_one(linked, shared.filter("low < last"), ["link"])
+    stars = join_many_to_one(linked, storage.settle(shared.filter("low < last")), ["link"])
     roots = connected_components(stars.filter("low < order_id").selectExpr("low", "order_id AS high"))
 
     groups = roots.groupBy("root").agg(F.min("node").alias("group_id"), F.count("*").alias("group_size"))
@@ -71,14 +72,14 @@ def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
 
 
 def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
-    moved = _follow(_follow(edges, "low", moves), "high", moves)
+    moved = _follow(_follow(edges, "low", moves), "high", moves, like=edges)
     return moved.filter("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
 
 
-def _follow(rows: DataFrame, column: str, moves: DataFrame) -> DataFrame:
+def _follow(rows: DataFrame, column: str, moves: DataFrame, like: DataFrame | None = None) -> DataFrame:
     """Replace the nodes in a column by where they moved."""
     targets = moves.selectExpr(f"node AS {column}", "root AS target")
-    followed = join_many_to_one(rows, targets, [column], "left")
+    followed = join_many_to_one(rows, targets, [column], "left", like)
     return followed.withColumn(column, F.coalesce("target", column)).drop("target")
 
 

@@ -2,8 +2,8 @@
 
 Counts, dates and flags are ordinary aggregates over all lines. The comma-separated lists have declared widths,
 and that is what keeps them safe on an order of any size: every line adds at least a comma, so only an order's
-first ``width + 1`` lines can show in a list. Spark applies that bound in each map task, before the shuffle. No
-detector reads a list; ``list_pages`` gives the lists in full.
+first ``width + 1`` lines can show in a list. Spark applies that bound in each map task, before the shuffle. Only in
+legacy mode does a detector depend on these lists. ``list_pages`` gives them in full.
 """
 
 from collections.abc import Mapping, Sequence

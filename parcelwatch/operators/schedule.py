@@ -29,7 +29,7 @@ def read_schedule(runs: DataFrame) -> list[ScheduledRun]:
     """The runs in time order."""
     rows = runs.take(MAX_RUNS + 1)
     if len(rows) > MAX_RUNS:
-        raise ValueError(f"the schedule has over {MAX_RUNS} runs; process it in ranges")
+        raise ValueError(f"the schedule has over {MAX_RUNS} runs; archive the older ones")
     return sorted(ScheduledRun(row.as_of, row.run_id) for row in rows)
 
 
