@@ -127,6 +127,11 @@ def _follow(spark: SparkSession, options: argparse.Namespace) -> None:
     needs = {name: provide() for name, provide in providers.items() if name in inspect.signature(stream).parameters}
     job = stream(spark, output_dir=options.output_dir, **needs)
     feeds = [feed.follow(spark, f"{options.inbox}/{feed.table}", options.max_batch_bytes) for feed in job.feeds]
-    job.start(*feeds, interval=options.interval).awaitTermination()
-    if isinstance(job, Monitor) and not options.interval:
+    query = job.start(*feeds, interval=options.interval)
+    if not isinstance(job, Monitor):
+        query.awaitTermination()
+    elif options.interval:
+        job.keep_time(query)
+    else:
+        query.awaitTermination()
         job.publish_through(job.settings.as_of)

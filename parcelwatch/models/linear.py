@@ -10,14 +10,17 @@ from datetime import datetime
 
 from pyspark.ml import Estimator, PipelineModel
 from pyspark.ml.classification import LogisticRegression
+from pyspark.ml.evaluation import BinaryClassificationEvaluator
 from pyspark.ml.feature import HashingTF
 from pyspark.ml.functions import vector_to_array
 from pyspark.ml.regression import LinearRegression
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DoubleType, LongType, StructType
 
 from parcelwatch.sources import storage
 from parcelwatch.sources.sinks import replace_table
+from parcelwatch.sources.tables import constant_table
 
 log = logging.getLogger(__name__)
 
@@ -26,7 +29,8 @@ DEFAULT_TRAIN_BEFORE = datetime(2024, 1, 15)
 
 HASHED_FEATURES = 1 << 13
 MAX_ITERATIONS = 25
-SCORE_DECIMALS = 4
+
+ROC_METRICS = StructType().add("labeled_rows", LongType()).add("area_under_roc", DoubleType())
 
 
 def trait(name: str, *values: Column | str) -> Column:
@@ -59,15 +63,10 @@ def score_value(rows: DataFrame, path: str, name: str) -> DataFrame:
 
 def area_under_roc(scored: DataFrame, label: str, probability: str) -> DataFrame:
     """One row with ``labeled_rows`` and ``area_under_roc``, which is null unless both labels occur."""
-    bins = scored.groupBy(F.round(probability, SCORE_DECIMALS).alias("score")).agg(
-        F.count_if(label).alias("positives"), F.count_if(~F.col(label)).alias("negatives")
-    )
-    # Rounding leaves at most 10,001 bins, so one task can put them in order.
-    outranked = F.sum("negatives").over(Window.orderBy("score")) - F.col("negatives") / 2
-    return bins.withColumn("outranked", outranked).selectExpr(
-        "coalesce(sum(positives + negatives), 0) AS labeled_rows",
-        "try_divide(sum(positives * outranked), double(sum(positives)) * sum(negatives)) AS area_under_roc",
-    )
+    labeled = scored.select(F.col(label).cast("double").alias("label"), probability).dropna()
+    rows, has_both = labeled.agg(F.count("*"), F.min("label") < F.max("label")).first()
+    area = BinaryClassificationEvaluator(rawPredictionCol=probability).evaluate(labeled) if has_both else None
+    return constant_table(scored.sparkSession, [{"labeled_rows": rows, "area_under_roc": area}], ROC_METRICS)
 
 
 def report(metrics: DataFrame, path: str) -> None:

@@ -31,7 +31,10 @@ class OrderView:
         self.summaries = IncrementalTable(spark, path, StructType([*schema, schemas.flag("removed")]), _newest_rows)
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch of detail rows, then new summaries of its orders. Safe to repeat after a stop."""
+        """Store a batch of detail rows, then new summaries of its orders. Safe to repeat after a stop.
+
+        Batches count from 0, and a batch's rows must already be merged among themselves.
+        """
         self.detail.append(rows, batch_id)
         self._refresh(batch_id)
 
@@ -49,7 +52,11 @@ class OrderView:
         return self.summaries.batches.read(batch_id)
 
     def _refresh(self, batch_id: int) -> None:
-        touched = storage.settle(self.detail.batches.read(batch_id).select("order_id").distinct())
+        batch = self.detail.batches.read(batch_id)
+        if batch_id == 0:
+            self.summaries.append(self.summarize(batch).withColumn("removed", F.lit(False)), batch_id)
+            return
+        touched = storage.settle(batch.select("order_id").distinct())
         their_detail = self.detail.merge(IdRanges(touched).inside(self.detail.unmerged()))
         summaries = self.summarize(their_detail).withColumn("removed", F.lit(False))
         self.summaries.append(touched.join(summaries, "order_id", "left").fillna({"removed": True}), batch_id)

@@ -7,6 +7,7 @@ from parcelwatch.functions.headers import buyer_email
 from parcelwatch.functions.lines import not_created_before, package_number
 from parcelwatch.operators import detectors
 from parcelwatch.operators.cleaning import by_order_id
+from parcelwatch.operators.narrowing import IdRanges
 from parcelwatch.operators.ordered import OrderedGroups, group_total, sum_before
 from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.settings import Settings
@@ -46,7 +47,8 @@ def package_notices(lines: DataFrame, headers: DataFrame, gained: DataFrame, set
         .groupBy("order_id", "tracking_number")
         .agg(F.min("shipping_carrier").alias("shipping_carrier"))
     )
-    addressed = join_many_to_one(new_numbers, buyer_emails(headers), ["order_id"], "left", like=numbers)
+    emails = buyer_emails(IdRanges(gained).inside(headers, "id"))
+    addressed = join_many_to_one(new_numbers, emails, ["order_id"], "left", like=numbers)
     return addressed.selectExpr("order_id", "email AS recipient", "tracking_number", "shipping_carrier")
 
 

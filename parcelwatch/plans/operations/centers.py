@@ -1,6 +1,6 @@
 """Volume, failures and backlog by distribution center. An unknown center is reported as a null ``dc``."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.lines import is_canceled, is_live, is_tracked, reports_failure
@@ -91,10 +91,15 @@ def approx_active_orders(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(F.count("*").alias("row_count"), F.hll_sketch_agg("order_id", SKETCH_PRECISION).alias("orders"))
     )
     thirty_days = Window.partitionBy("dc").orderBy(F.unix_date("received_day")).rangeBetween(-29, 0)
-    return daily.select(
+    return daily.withColumn("trailing", F.hll_union_agg("orders").over(thirty_days)).select(
         "dc",
         "received_day",
         "row_count",
-        F.hll_sketch_estimate("orders").alias("orders_day"),
-        F.hll_sketch_estimate(F.hll_union_agg("orders").over(thirty_days)).alias("orders_30_days"),
+        _estimate("orders").alias("orders_day"),
+        _estimate("trailing").alias("orders_30_days"),
     )
+
+
+def _estimate(sketch: str) -> Column:
+    """A sketch's estimate depends on the order in which it saw its values, until it has been merged with another."""
+    return F.hll_sketch_estimate(F.hll_union(sketch, sketch))

@@ -2,10 +2,12 @@
 
 from collections.abc import Sequence
 from dataclasses import replace
-from datetime import datetime, timedelta
+from datetime import UTC, datetime, timedelta
+from threading import Lock
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from parcelwatch.functions.times import day_of, time_literal
@@ -59,25 +61,39 @@ class Monitor(StreamJob):
         self.alerts_path = f"{self.path}/alerts"
         self.lines = IncrementalTable(spark, f"{self.path}/lines", RECEIVED_LINES, self._forget_superseded)
         self.baselines = VersionedTable(spark, f"{self.path}/baseline", schemas.ORDER_FACTS)
+        self._writing = Lock()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        not_yet_published = time_literal(self._published_through() + _MICROSECOND)
-        self.lines.append(batch.withColumn("received_at", F.greatest("received_at", not_yet_published)), batch_id)
+        with self._writing:
+            not_yet_published = time_literal(self._published_through() + _MICROSECOND)
+            self.lines.append(batch.withColumn("received_at", F.greatest("received_at", not_yet_published)), batch_id)
         (newest,) = self.lines.batches.read(batch_id).agg(F.max("received_at")).first()
         if newest:
             # The next batch may hold more changes received at that very moment.
             self.publish_through(newest - _MICROSECOND)
 
-    def publish_through(self, moment: datetime) -> None:
-        """Publish the pending runs up to ``moment``, by which the feed is known to be complete.
+    def keep_time(self, query: StreamingQuery, poll_seconds: float = 60) -> None:
+        """Until the query stops, also publish the runs that fall due while the feed is quiet.
 
-        Orders become overdue while nothing changes. So when the feed is quiet, let the stream catch up and stop,
-        then call this with the current time.
+        Orders become overdue while nothing changes, and without a change there is no batch to notice it.
         """
-        done = self._published_through()
-        due = [run for run in self.schedule if done < run.as_of <= naive_utc(moment)]
-        if not due:
-            return
+        while not query.awaitTermination(poll_seconds):
+            now = datetime.now(UTC)
+            query.processAllAvailable()
+            if query.isActive:
+                self.publish_through(now)
+
+    def publish_through(self, moment: datetime) -> None:
+        """Publish the pending runs up to ``moment``, by which the feed is known to be complete."""
+        with self._writing:
+            done = self._published_through()
+            if due := [run for run in self.schedule if done < run.as_of <= naive_utc(moment)]:
+                self._publish(due, done)
+
+    def result(self) -> DataFrame:
+        return sinks.read_table(self.spark, self.alerts_path, RUN_ALERTS)
+
+    def _publish(self, due: Sequence[ScheduledRun], done: datetime) -> None:
         changes, baseline = self.lines.unmerged(), self.baselines.latest()
         since = earliest_order_day(CYCLE_DETECTORS, replace(self.settings, as_of=due[0].as_of))
         unaffected = baseline
@@ -97,9 +113,6 @@ class Monitor(StreamJob):
             orders = final_order_states(spans, due).unionByName(unaffected)
             self.baselines.save(orders, (due[-1].as_of - datetime.min) // _MICROSECOND)
 
-    def result(self) -> DataFrame:
-        return sinks.read_table(self.spark, self.alerts_path, RUN_ALERTS)
-
     def _published_through(self) -> datetime:
         return datetime.min + max(self.baselines.versions(), default=0) * _MICROSECOND
 

@@ -63,10 +63,10 @@ class NoticeSessions(StreamJob):
         self.sessions = OrderView(spark, f"{self.path}/sessions", SESSIONS, updates, _sessions)
 
     def plan(self, changes: DataFrame) -> DataFrame:
-        return tracked_only(drop_canceled(changes))
+        return tracked_only(drop_canceled(changes)).select(TRACKING_UPDATES.names)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
-        self.sessions.apply(batch, batch_id)
+        self.sessions.apply(batch.distinct(), batch_id)
 
     def result(self) -> DataFrame:
         return self.sessions.read().drop(BATCH_ID)

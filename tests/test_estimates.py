@@ -40,6 +40,13 @@ def test_active_orders_are_within_five_percent(spark, data_dir):
         assert estimates[day] == pytest.approx(counts, rel=0.05, abs=2)
 
 
+def test_repeated_and_reordered_rows_change_no_estimate_of_active_orders(spark, tables):
+    feed = [change(number, number * 7, 1, f"2024-02-{10 + number % 3}") for number in range(30_000)]
+    repeated = random.Random(1).sample(feed + feed[:9000], 39_000)
+    estimates = (approx_active_orders(spark, tables(fulfillment_changes=rows)) for rows in (feed, repeated))
+    assert_same_rows(*(estimate.drop("row_count").collect() for estimate in estimates))
+
+
 def assert_noisy_orders_are_right(spark, data_dir):
     reported = {row[:2]: row[2:] for row in noisy_orders(spark, data_dir).collect()}
     assert reported

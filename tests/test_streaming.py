@@ -1,6 +1,8 @@
 """Streams give the same results however the feed is divided, and whenever they are stopped."""
 
 import random
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import datetime
 from itertools import count
 from pathlib import Path
@@ -123,6 +125,29 @@ def test_the_monitor_waits_for_ties_fires_in_silence_and_takes_stragglers(spark,
     assert_same_rows(unshipped, [(14, 1), (14, 2), (15, 1), (15, 2), (16, 1), (16, 3)])
 
 
+def test_a_running_monitor_publishes_a_due_run_although_the_feed_is_quiet(spark, tmp_path, output_dir):
+    waiting = [change(1, 1, 1, "2024-02-10", tracking=None)]
+    write_parquet(tmp_path / "inbox" / "first.parquet", SCHEMAS["fulfillment_changes"], waiting)
+    schedule = [ScheduledRun(datetime(2024, 2, 14), 1), ScheduledRun(datetime(9000, 1, 1), 2)]
+    monitor = Monitor(spark, schedule, output_dir)
+    query = monitor.start(monitor.feeds[0].follow(spark, str(tmp_path / "inbox")), interval="1 second")
+    with ThreadPoolExecutor() as pool:
+        clock = pool.submit(monitor.keep_time, query, poll_seconds=0.5)
+        deadline = time.monotonic() + 120
+        while not monitor.baselines.versions() and not clock.done() and time.monotonic() < deadline:
+            time.sleep(0.2)
+        query.stop()
+        clock.result()
+    assert len(monitor.baselines.versions()) == 1
+    assert monitor.result().select("run_id", "detector", "order_id").collect() == [(1, "unshipped", 1)]
+
+
+def test_state_on_disk_gives_the_same_outbox_and_leaves_the_session_as_it_was(spark, hostile_dir, as_if_large):
+    before = spark.conf.getAll
+    assert_each_package_once(stream_package_outbox(spark, hostile_dir, batches=2), hostile_dir)
+    assert spark.conf.getAll == before
+
+
 def test_each_batch_publishes_changed_and_removed_orders(spark, output_dir, deliver):
     job = OrderRollup(spark, output_dir)
     deliver(job, fulfillment_changes=[change(order_id, order_id, 1, "2024-02-10") for order_id in (1, 2, 3)])
