@@ -61,8 +61,9 @@ def build_parser() -> argparse.ArgumentParser:
     parser.add_argument("--master", help="Spark master, unless spark-submit sets it")
     commands = parser.add_subparsers(dest="command", required=True, metavar="JOB")
     for name, job in JOBS.items():
-        description = inspect.getdoc(job)
-        _add_job_options(commands.add_parser(name, help=description.splitlines()[0], description=description), job)
+        about = inspect.getdoc(job)
+        command = commands.add_parser(name, help=about.splitlines()[0], description=about, conflict_handler="resolve")
+        _add_job_options(command, job)
 
     commands.choices["monitor_run"].add_argument("--legacy", action="store_true", help="run in legacy mode")
 
@@ -80,12 +81,14 @@ def build_parser() -> argparse.ArgumentParser:
 def _add_job_options(parser: argparse.ArgumentParser, job: Job) -> None:
     _, location, *parameters = inspect.signature(job).parameters.values()
     parser.add_argument(location.name)
+    if any(parameter.annotation is Settings for parameter in parameters):
+        _add_settings(parser)
+    # Left out, a job's main location would be a work folder that nobody finds again.
+    main_location = next((parameter.name for parameter in parameters if parameter.name.endswith("_dir")), None)
     for parameter in parameters:
-        if parameter.annotation is Settings:
-            _add_settings(parser)
-        elif parameter.annotation in _OPTIONS:
-            flag = f"--{parameter.name.replace('_', '-')}"
-            parser.add_argument(flag, default=parameter.default, **_OPTIONS[parameter.annotation])
+        if parameter.annotation in _OPTIONS:
+            option = {"required": parameter.name == main_location, **_OPTIONS[parameter.annotation]}
+            parser.add_argument(f"--{parameter.name.replace('_', '-')}", default=parameter.default, **option)
     parser.add_argument("--save", metavar="PATH", help="store the job's result as a new Parquet table")
     parser.add_argument("--show", metavar="ROWS", type=int, help="print rows of the result; they may be personal data")
 
@@ -94,11 +97,17 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--as-of", type=datetime.fromisoformat, help="the run's clock in UTC; default: now")
     parser.add_argument("--lookback-days", type=int, default=DEFAULT_SETTINGS.lookback_days)
     parser.add_argument("--warning-days", type=int, default=DEFAULT_SETTINGS.warning_days)
+    parser.add_argument("--state-dir", help="where baselines are saved; default: use the order_baseline table")
 
 
 def _settings(options: argparse.Namespace) -> Settings:
-    as_of = options.as_of or datetime.now(UTC)
-    return Settings(as_of, options.lookback_days, options.warning_days, legacy=getattr(options, "legacy", False))
+    return Settings(
+        as_of=options.as_of or datetime.now(UTC),
+        lookback_days=options.lookback_days,
+        warning_days=options.warning_days,
+        legacy=getattr(options, "legacy", False),
+        state_dir=options.state_dir,
+    )
 
 
 def _run(spark: SparkSession, job: Job, options: argparse.Namespace) -> None:

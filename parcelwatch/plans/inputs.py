@@ -12,6 +12,7 @@ from parcelwatch.operators.detectors import Detector, Evidence
 from parcelwatch.operators.narrowing import IdRanges
 from parcelwatch.settings import Settings
 from parcelwatch.sources import storage, tables
+from parcelwatch.sources.baselines import read_baseline
 
 
 def live_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -42,7 +43,7 @@ def full_comparison(spark: SparkSession, data_dir: str, settings: Settings, only
             inputs it pays to find them from a few columns first, and build lists and shuffle headers just for them.
     """
     lines, headers = clean_lines(spark, data_dir), tables.scan_orders(spark, data_dir)
-    baseline = tables.scan_baseline(spark, data_dir)
+    baseline = read_baseline(spark, data_dir, settings.state_dir)
     if only and only.evidence is not Evidence.COMPARISON and not all(map(storage.is_small, (lines, headers))):
         evidence = _evidence(only.evidence, lines, headers, baseline, settings)
         flagged = IdRanges(detectors.detect(evidence, only, settings))
@@ -70,7 +71,7 @@ def flagged_orders(
     on_header = [detector.name for detector in wanted if detector.evidence is Evidence.HEADER]
     orders = rollup.order_facts(clean_lines(spark, data_dir), rollup.has_in_house(settings))
     if any(detector.evidence is Evidence.BASELINE for detector in wanted):
-        orders = compare_to_baseline(orders, tables.scan_baseline(spark, data_dir))
+        orders = compare_to_baseline(orders, read_baseline(spark, data_dir, settings.state_dir))
     if on_header or header_aggregates:
         headers = cleaning.by_order_id(tables.scan_orders(spark, data_dir)).groupBy("order_id")
         of_headers = headers.agg(*(any_true(tests[name]).alias(name) for name in on_header), *header_aggregates)

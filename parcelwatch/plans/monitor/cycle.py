@@ -22,16 +22,12 @@ from parcelwatch.plans import inputs
 from parcelwatch.plans.monitor.publishing import publish_alerts
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, sinks, storage, tables
+from parcelwatch.sources.baselines import baseline_store, read_baseline
 from parcelwatch.sources.versioned import VersionedTable, VersionExistsError
 
 DAILY_ALERTS = StructType([schemas.day("run_day"), *schemas.DATED_ALERT])
 
 
-def baseline_store(spark: SparkSession, state_dir: str | None) -> VersionedTable:
-    """The saved baselines in a state location."""
-    return VersionedTable(spark, f"{storage.output_root(spark, state_dir)}/baseline", schemas.SAVED_BASELINE)
-
-
 def seed_baseline(orders: DataFrame, store: VersionedTable) -> int:
     """Save the first baseline. Refuses if there is one, since starting over would swallow pending alerts."""
     if store.versions():
@@ -83,9 +79,9 @@ def change_cycle(
     Needs no headers. State is kept in ``state_dir``, or else in ``output_dir``. The first cycle there compares
     with the ``order_baseline`` table, if there is one.
     """
-    store = baseline_store(spark, state_dir or output_dir)
+    state_dir = state_dir or settings.state_dir or output_dir
+    store, baseline = baseline_store(spark, state_dir), read_baseline(spark, data_dir, state_dir)
     version = store.next_version()
-    baseline = store.latest() if version else tables.scan_baseline(spark, data_dir)
     # The staged rollup serves as the cycle's working copy; it becomes the baseline only with the commit.
     orders = store.stage(rollup.rollup_orders(inputs.clean_lines(spark, data_dir), thin_empty_slots=True), version)
     alerts = raise_alerts(compare_to_baseline(orders, baseline), CYCLE_DETECTORS, Run.of(settings))

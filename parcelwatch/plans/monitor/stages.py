@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelwatch.operators import cleaning, comparison, rollup
 from parcelwatch.operators.conforming import extend_schema
 from parcelwatch.plans import inputs
-from parcelwatch.settings import DEFAULT_SETTINGS
+from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, tables
 from parcelwatch.sources.sinks import publish
 
@@ -38,9 +38,11 @@ def enrich_orders(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return publish(extend_schema(enriched, schemas.ENRICHED), output_dir, "enriched_orders")
 
 
-def compare_to_baseline(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def compare_to_baseline(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
     """Store the table that the detectors read: each order now, beside its state at the earlier run."""
-    compared = inputs.full_comparison(spark, data_dir, DEFAULT_SETTINGS)
+    compared = inputs.full_comparison(spark, data_dir, settings)
     return publish(extend_schema(compared, schemas.COMPARISON), output_dir, "order_comparison")
 
 

@@ -12,6 +12,7 @@ from parcelwatch.operators.ordered import OrderedGroups, group_total
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import storage, tables
+from parcelwatch.sources.baselines import read_baseline
 from parcelwatch.sources.sinks import publish
 
 
@@ -24,7 +25,7 @@ def customer_package_notices(
     usable email.
     """
     lines = inputs.live_lines(spark, data_dir)
-    compared = compare_to_baseline(rollup.order_facts(lines), tables.scan_baseline(spark, data_dir))
+    compared = compare_to_baseline(rollup.order_facts(lines), read_baseline(spark, data_dir, settings.state_dir))
     gained = storage.settle(detectors.detect(compared, detectors.MORE_PACKAGES, settings))
     notices = packages.package_notices(lines, tables.scan_orders(spark, data_dir), gained, settings)
     queued = notices.withColumn("queue", F.when(F.isnull("recipient"), "staff").otherwise("outbox"))

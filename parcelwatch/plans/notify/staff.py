@@ -8,7 +8,8 @@ from parcelwatch.functions.aggregates import money_total
 from parcelwatch.operators.detectors import MONITOR_DETECTORS, STAFF
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
-from parcelwatch.sources import schemas, storage, tables
+from parcelwatch.sources import schemas, storage
+from parcelwatch.sources.baselines import read_baseline
 from parcelwatch.sources.sinks import publish
 from parcelwatch.sources.versioned import VersionedTable
 
@@ -35,7 +36,7 @@ def first_time_alerts(
     """The staff alerts that no earlier run has raised. The detectors themselves repeat an alert on every run.
 
     Each run appends its new alerts to ``alert_ledger``, and repeating a run returns what it appended. The first
-    run takes the undated alerts on orders in ``order_baseline`` as already known, or it would report all history.
+    run takes the undated alerts on orders in the baseline as already known, or it would report all history.
     """
     ledger = VersionedTable(spark, f"{storage.output_root(spark, output_dir)}/alert_ledger", ALERT_LEDGER)
     version = int(settings.as_of.strftime("%Y%m%d%H%M%S"))
@@ -45,7 +46,8 @@ def first_time_alerts(
             raised = ledger.read(*earlier_runs).groupBy("order_id").agg(F.collect_set("detector").alias("known"))
         else:
             undated = [detector.name for detector in STAFF_DETECTORS if not detector.max_age_days]
-            raised = tables.scan_baseline(spark, data_dir).groupBy("order_id").agg(F.lit(undated).alias("known"))
+            baseline = read_baseline(spark, data_dir, settings.state_dir)
+            raised = baseline.groupBy("order_id").agg(F.lit(undated).alias("known"))
         alerts = (
             flagged.join(raised, "order_id", "left")
             .withColumn("detector", F.explode("detectors"))

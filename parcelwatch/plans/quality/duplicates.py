@@ -10,6 +10,7 @@ from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.operators.sorting import sort_orders_desc
 from parcelwatch.plans import inputs
 from parcelwatch.sources import storage, tables
+from parcelwatch.sources.baselines import read_baseline
 
 # How many rows one order has at each stage of a run, given its rows in the three inputs.
 STAGE_ROWS = {
@@ -39,12 +40,12 @@ def duplicate_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     return sort_orders_desc(report, "id")
 
 
-def order_grain_check(spark: SparkSession, data_dir: str) -> DataFrame:
+def order_grain_check(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Whether each stage of a run has exactly one row per order. Reads only ids; no stage is built."""
     ids = (
         inputs.live_lines(spark, data_dir).selectExpr("order_id", "1 AS lines", "0 AS headers", "0 AS saved"),
         tables.scan_orders(spark, data_dir).selectExpr("id", "0", "1", "0"),
-        tables.scan_baseline(spark, data_dir).selectExpr("order_id", "0", "0", "1"),
+        read_baseline(spark, data_dir, state_dir).selectExpr("order_id", "0", "0", "1"),
     )
     per_order = reduce(DataFrame.union, ids).groupBy("order_id")
     orders = per_order.agg(*(F.sum(name).alias(name) for name in ("lines", "headers", "saved")))

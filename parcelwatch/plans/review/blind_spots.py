@@ -16,6 +16,7 @@ from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import storage, tables
+from parcelwatch.sources.baselines import read_baseline
 
 # A saved tracking list this long may have been cut: its width, less the leading comma that it can lose.
 POSSIBLY_CUT_LENGTH = rollup.LIST_WIDTHS["tracking_number"] - 1
@@ -77,10 +78,10 @@ def missed_failures(spark: SparkSession, data_dir: str, settings: Settings = DEF
     )
 
 
-def baseline_diff(spark: SparkSession, data_dir: str) -> DataFrame:
+def baseline_diff(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Every order whose tracking changed since the baseline: new, vanished, more, fewer or swapped numbers."""
     lines = _identified_lines(spark, data_dir).select("order_id", "tracking_number", F.lit(True).alias("is_line"))
-    saved = tables.scan_baseline(spark, data_dir).dropna(subset=["order_id"]).selectExpr(
+    saved = read_baseline(spark, data_dir, state_dir).dropna(subset=["order_id"]).selectExpr(
         "order_id",
         "tracking_number_count AS saved_count",
         f"if(length(tracking_number_list) < {POSSIBLY_CUT_LENGTH}, tracking_number_list, NULL) AS whole_list",

@@ -12,6 +12,7 @@ from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import tables
+from parcelwatch.sources.baselines import read_baseline
 
 # The home country's names with everything but the letters a to z removed.
 DOMESTIC_LETTERS = ("us", "usa", "unitedstates", "unitedstatesofamerica")
@@ -25,7 +26,7 @@ def doubtful_package_alerts(spark: SparkSession, data_dir: str, settings: Settin
     orders = rollup.order_facts(
         lines, F.count("package").alias("real_lines"), F.count_distinct("package").alias("package_count")
     )
-    compared = compare_to_baseline(orders, tables.scan_baseline(spark, data_dir))
+    compared = compare_to_baseline(orders, read_baseline(spark, data_dir, settings.state_dir))
     return detectors.detect(compared, detectors.MORE_PACKAGES, settings).selectExpr(
         "order_id",
         "tracking_number_count",

@@ -11,7 +11,7 @@ from parcelwatch.operators.comparison import compare_to_baseline
 from parcelwatch.operators.detectors import FAILED, MORE_PACKAGES, NEWLY_FAILED, UNSHIPPED, Run
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
-from parcelwatch.sources import tables
+from parcelwatch.sources.baselines import read_baseline
 
 SWEPT_DETECTORS = (MORE_PACKAGES, UNSHIPPED, FAILED, NEWLY_FAILED)
 
@@ -39,7 +39,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """How many orders each dated detector would flag under every pairing of lookback and warning days."""
     orders = rollup.order_facts(inputs.live_lines(spark, data_dir))
-    compared = compare_to_baseline(orders, tables.scan_baseline(spark, data_dir))
+    compared = compare_to_baseline(orders, read_baseline(spark, data_dir, settings.state_dir))
     # Orders that no detector can tell apart are tested as one. The empty cohort gives every pairing its row.
     cohorts = compared.groupBy(
         "created_date_utc_min", "tracking_number_count", "tracking_number_count_existing", "has_failure", "had_failure"

@@ -23,6 +23,7 @@ class Settings:
         in_house_marker: Text in the name of the seller's own distribution center.
         legacy: Keep the side effects of a fixed-width database deployment (cut text, flag descriptions in the
             tag column, one alert per repeated baseline row), to compare results with one before switching over.
+        state_dir: Where baselines are saved. Until there is one, runs compare with the ``order_baseline`` table.
     """
 
     as_of: datetime
@@ -32,6 +33,7 @@ class Settings:
     po_box_phrases: tuple[str, ...] = PO_BOX_PHRASES
     in_house_marker: str = "inhouse"
     legacy: bool = False
+    state_dir: str | None = None
 
     def __post_init__(self) -> None:
         if self.lookback_days < 0 or self.warning_days < 0:

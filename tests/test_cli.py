@@ -27,10 +27,10 @@ def test_following_the_feed_publishes_the_runs_that_are_due(spark, tables, outpu
     assert sorted(row.run_id for row in spark.read.parquet(f"{output_dir}/monitor/alerts").collect()) == [14, 15]
 
 
-def test_a_fixed_default_date_is_never_used_silently(capsys):
+def test_dates_and_output_locations_must_be_given(capsys):
     with pytest.raises(SystemExit):
         build_parser().parse_args(["upsert_order_headers", "somewhere"])
-    assert "--taken-at" in capsys.readouterr().err
+    assert "required: --output-dir, --taken-at" in capsys.readouterr().err
 
 
 def test_every_job_has_help_and_is_in_the_readme():

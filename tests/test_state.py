@@ -13,8 +13,10 @@ from parcelwatch.plans.ingest.headers import upsert_order_headers
 from parcelwatch.plans.ingest.lines import incremental_rollup, line_history, merge_fulfillment_changes
 from parcelwatch.plans.monitor import cycle
 from parcelwatch.plans.monitor.history import alert_backfill
+from parcelwatch.plans.monitor.run import monitor_run
 from parcelwatch.plans.notify.staff import first_time_alerts
 from parcelwatch.sources import incremental, schemas
+from parcelwatch.sources.baselines import baseline_store
 from parcelwatch.sources.tables import scan_changes
 from parcelwatch.sources.versioned import VersionedTable, VersionExistsError
 from tests.builders import change, export, header, line, saved
@@ -59,7 +61,17 @@ def test_a_second_setup_is_refused(spark, tables, output_dir):
     cycle.baseline_seed(spark, tables(fulfillments=[line(1)]), output_dir)
     with pytest.raises(VersionExistsError):
         cycle.baseline_seed(spark, tables(fulfillments=[line(2)]), output_dir)
-    assert [order.order_id for order in cycle.baseline_store(spark, output_dir).latest().collect()] == [1]
+    assert [order.order_id for order in baseline_store(spark, output_dir).latest().collect()] == [1]
+
+
+def test_the_full_run_compares_with_the_newest_saved_baseline(spark, tables, output_dir):
+    settings = replace(DEFAULT_SETTINGS, state_dir=output_dir)
+    cycle.baseline_seed(spark, tables(fulfillments=[line(1, "A")]), output_dir)
+    next_day = tables(fulfillments=[line(1, "A"), line(1, "B")])
+    assert detectors_of(monitor_run(spark, next_day, settings=settings)) == ["more_packages"]
+    assert baseline_store(spark, output_dir).versions() == [0]
+    cycle.baseline_advance(spark, next_day, output_dir)
+    assert detectors_of(monitor_run(spark, next_day, settings=settings)) == []
 
 
 @pytest.fixture
