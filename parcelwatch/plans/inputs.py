@@ -39,17 +39,19 @@ def full_comparison(spark: SparkSession, data_dir: str, settings: Settings, only
     """Each order's rollup beside its headers and its baseline.
 
     Args:
-        only: Leave out orders on which this detector cannot fire. One detector flags few orders, so on large
-            inputs it pays to find them from a few columns first, and build lists and shuffle headers just for them.
+        only: Orders on which this detector cannot fire may be left out. A dated detector flags a few recent orders,
+            so on large inputs they are found from a few columns first, and only their lists and headers are shuffled.
     """
     lines, headers = clean_lines(spark, data_dir), tables.scan_orders(spark, data_dir)
     baseline = read_baseline(spark, data_dir, settings.state_dir)
-    if only and only.evidence is not Evidence.COMPARISON and not all(map(storage.is_small, (lines, headers))):
-        evidence = _evidence(only.evidence, lines, headers, baseline, settings)
-        flagged = IdRanges(detectors.detect(evidence, only, settings))
+    since = detectors.earliest_order_day([only], settings) if only else None
+    if since and only.evidence in (Evidence.LINES, Evidence.BASELINE) and not storage.is_small(headers):
+        facts = rollup.order_facts(lines, rollup.has_in_house(settings))
+        if only.evidence is Evidence.BASELINE:
+            facts = compare_to_baseline(facts, baseline)
+        flagged = IdRanges(detectors.detect(facts, only, settings))
         lines, headers, baseline = flagged.inside(lines), flagged.inside(headers, "id"), flagged.inside(baseline)
 
-    since = detectors.earliest_order_day([only], settings) if only else None
     orders = rollup.rollup_orders(lines, settings, created_since=since)
     return enrich_orders(compare_to_baseline(orders, baseline, settings), headers, settings)
 
@@ -78,12 +80,3 @@ def flagged_orders(
         orders = orders.join(of_headers, "order_id", "left")
     firing = detectors.names_where(tests | {name: F.col(name) for name in on_header})
     return orders.withColumn("detectors", firing).filter("size(detectors) > 0")
-
-
-def _evidence(
-    kind: Evidence, lines: DataFrame, headers: DataFrame, baseline: DataFrame, settings: Settings
-) -> DataFrame:
-    if kind is Evidence.HEADER:
-        return cleaning.by_order_id(headers)
-    orders = rollup.order_facts(lines, rollup.has_in_house(settings))
-    return compare_to_baseline(orders, baseline) if kind is Evidence.BASELINE else orders
