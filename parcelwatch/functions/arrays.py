@@ -12,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType
 def constant_array(values: Sequence, element: DataType) -> Column:
     """One array literal, built in a single call however long it is. Struct elements are given as dicts."""
     text = json.dumps(values, default=lambda value: value.isoformat() if isinstance(value, date) else str(value))
-    return F.from_json(F.lit(text), ArrayType(element))
+    return F.from_json(F.lit(text), ArrayType(element), {"mode": "FAILFAST"})
 
 
 def count_below(ascending: Column, size: int, value: Column) -> Column:

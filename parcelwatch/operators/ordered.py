@@ -73,7 +73,7 @@ def group_total(value: Column, aggregate: Callable[[Column], Column] = F.sum) ->
     )
 
 
-def _fold_before(value: Column, aggregate, combine, backward: bool = False) -> Measure:
+def _fold_before(value: Column, aggregate: Callable, combine: Callable, backward: bool = False) -> Measure:
     return Measure(
         value,
         lambda values, window: aggregate(values).over(window.rowsBetween(Window.unboundedPreceding, -1)),

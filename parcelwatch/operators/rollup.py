@@ -78,13 +78,14 @@ def list_pages(lines: DataFrame, lines_per_page: int) -> DataFrame:
     by_order = OrderedGroups(["order_id"], LINE_ORDER, like=lines)
     alike = by_order.collapse(lines, LINE_ORDER, F.count("*").alias("copies"))
     placed = by_order.measure(alike, first=sum_before(F.col("copies")), total=group_total(F.col("copies")))
-    # Equal lines fill consecutive slots, which may reach over several pages.
+    # Equal lines fill consecutive slots, which may reach over many pages. They are spelled out after the shuffle.
     size = int(lines_per_page)
     pages = f"explode(sequence(first div {size} + 1, (first + copies - 1) div {size} + 1))"
     slots = f"int(least(first + copies, page_no * {size}) - greatest(first, (page_no - 1) * {size}))"
     values = (f"array_join(array_repeat({name}, slots), ',', '') AS {name}" for name in LIST_WIDTHS)
     return (
         placed.withColumn("page_no", F.expr(pages))
+        .repartition("order_id", "page_no")
         .withColumn("slots", F.expr(slots))
         .groupBy("order_id", "page_no")
         .agg(

@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from itertools import accumulate
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -41,7 +42,7 @@ def rank_descending(rows: DataFrame, column: str, rank_name: str) -> DataFrame:
     sizes = [counted.get(number, 0) for number in range(band_count)]
     rows_per_task = max(sum(sizes) // (band_count // 2), 1)
     # Odd bands hold a single value. Their rows all tie, so they can be spread over any number of tasks.
-    tasks = [-(-size // rows_per_task) if number % 2 else min(size, 1) for number, size in enumerate(sizes)]
+    tasks = [ceil(size / rows_per_task) if number % 2 else min(size, 1) for number, size in enumerate(sizes)]
 
     def of_band(values: Iterable[int], element: DataType) -> Column:
         return F.get(constant_array(list(values), element), "_band")

@@ -36,7 +36,7 @@ def replace_partitions(rows: DataFrame, path: str, column: str, values: Iterable
         rows = rows.hint("rebalance", column, subdivide_by)
     writer = rows.write.partitionBy(column, subdivide_by)
     writer.mode("overwrite").option("partitionOverwriteMode", "dynamic").parquet(path)
-    untouched = earlier and earlier.intersection(storage.find(spark, data_files))
+    untouched = earlier.intersection(storage.find(spark, data_files)) if earlier else ()
     for partition in {file.rpartition("/")[0] for file in untouched}:
         rows.drop(column, subdivide_by).limit(0).write.mode("overwrite").parquet(partition)
 
