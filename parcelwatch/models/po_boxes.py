@@ -3,7 +3,7 @@
 The phrases are a noisy teacher: they miss ``POBox 9`` and flag ``1 Expo Box Ln``, and a model that can see the
 spelling would learn those mistakes by heart. So the labels are first checked against the address's layout, its
 pattern of words and numbers, which says nothing of spelling. A model of spelling is then trained on the
-corrected labels, and judges every address.
+corrected labels, and scores every address.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -30,7 +30,7 @@ VERDICT = """
 def po_box_variant_model(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
 ) -> DataFrame:
-    """Judge each order's first address line: a confirmed box, a missed variant, a false alarm or a street.
+    """Classify each order's first address line: a confirmed box, a missed variant, a false alarm or a street.
 
     The model, the scores and the number of rows per verdict are stored under ``po_box_variant_model``.
     """

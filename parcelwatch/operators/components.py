@@ -49,7 +49,7 @@ def connected_components(edges: DataFrame) -> DataFrame:
         moves = []
         for seed in count():
             moves.append(storage.materialize(_choose_roots(edges, seed), scratch))
-            edges = storage.materialize(_contract(edges, moves[-1]), scratch)
+            edges = storage.materialize(_merge_moved_nodes(edges, moves[-1]), scratch)
             if edges.isEmpty():
                 break
 
@@ -71,7 +71,7 @@ def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
     return proposals.groupBy("node").agg(F.min_by("root", "root_hash").alias("root"))
 
 
-def _contract(edges: DataFrame, moves: DataFrame) -> DataFrame:
+def _merge_moved_nodes(edges: DataFrame, moves: DataFrame) -> DataFrame:
     moved = _follow(_follow(edges, "low", moves), "high", moves, like=edges)
     return moved.filter("low != high").selectExpr("least(low, high) AS low", "greatest(low, high) AS high").distinct()
 

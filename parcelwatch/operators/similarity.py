@@ -26,6 +26,9 @@ BUCKET_BITS = 14
 CROWDED_BLOCK_TEXTS = 50_000
 MAX_PAIRED_SIZE = 40
 
+# A bitmap of each set rejects most candidates cheaply. It has this many 64-bit words in a crowded block, else one.
+BITMAP_WORDS = 3
+
 
 def similar_pairs(texts: DataFrame, block: str, text: str, threshold: Fraction) -> DataFrame:
     """The pairs of rows in one block whose texts have a ``similarity`` of at least ``threshold``.
@@ -49,7 +52,8 @@ def similar_pairs(texts: DataFrame, block: str, text: str, threshold: Fraction)
     larger = _keyed(sets, threshold, by_pairs=meets_paired, by_pairs_only=paired)
 
     # Each bit in which the bitmaps differ stands for a trigram that only one side has.
-    most_shared = "least((s.size + l.size - bit_count(s.bitmap ^ l.bitmap)) div 2, s.size - s.place, l.size - l.place)"
+    differing = " + ".join(f"bit_count(s.bitmap{word} ^ l.bitmap{word})" for word in range(BITMAP_WORDS))
+    most_shared = f"least((s.size + l.size - ({differing})) div 2, s.size - s.place, l.size - l.place)"
     rows = [F.struct(*(f"{side}.{column}" for column in texts.columns)) for side in "sl"]
     in_order = F.expr(f"s.{text} < l.{text}")
     candidates = (
@@ -87,16 +91,20 @@ def _bucket(hashed: Column) -> Column:
 
 
 def _with_ordered_trigrams(texts: DataFrame, text: str, bucket_ranks: list[int]) -> DataFrame:
-    """Add each text's trigrams as numbers that sort rarest first, their ``size``, and a 64-bit summary of them."""
+    """Add each text's trigrams as numbers that sort rarest first, their ``size``, and a bitmap of them."""
     ranks = constant_array(bucket_ranks, LongType())
 
     def numbered(gram: Column) -> Column:
         hashed = F.xxhash64(gram)
         return F.shiftleft(ranks[_bucket(hashed)], 63 - BUCKET_BITS) + F.shiftrightunsigned(hashed, BUCKET_BITS + 1)
 
-    bitmap = "aggregate(grams, 0L, (bits, gram) -> bits ^ shiftleft(1L, int(gram % 64))) AS bitmap"
+    def bitmap(word: int) -> str:
+        words = f"if(crowded, {BITMAP_WORDS}, 1)"
+        bit = f"if(gram div 64 % {words} = {word}, shiftleft(1L, int(gram % 64)), 0L)"
+        return f"if({word} < {words}, aggregate(grams, 0L, (bits, gram) -> bits ^ {bit}), 0L) AS bitmap{word}"
+
     ordered = texts.withColumn("grams", F.sort_array(F.transform(trigrams(text), numbered)))
-    return ordered.selectExpr("*", "bigint(size(grams)) AS size", bitmap)
+    return ordered.selectExpr("*", "bigint(size(grams)) AS size", *map(bitmap, range(BITMAP_WORDS)))
 
 
 def _keyed(sets: DataFrame, least_overlap: Fraction, by_pairs: str, by_pairs_only: str) -> DataFrame:
