@@ -11,10 +11,11 @@ salt is random: a task that is retried sends the same rows to the same places.
 from collections.abc import Sequence
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.arrays import constant_array
+from parcelwatch.session import shuffle_partitions
 from parcelwatch.sources import storage
 
 # A table is thought of as this many equal pieces per shuffle partition. A key that fills a piece is hot.
@@ -89,18 +90,13 @@ def sample_pieces(rows: DataFrame, max_pieces: int = MAX_PIECES) -> DataFrame |
     if storage.is_small(rows):
         return None
     total = rows.count()
-    pieces = min(_shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION, max_pieces)
+    pieces = min(shuffle_partitions(rows.sparkSession) * PIECES_PER_PARTITION, max_pieces)
     piece_rows = max(total / pieces, MIN_PIECE_ROWS)
     if total <= piece_rows:
         return None
     return rows.sample(fraction=min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=0)
 
 
-def _shuffle_partitions(spark: SparkSession) -> int:
-    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
-    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
-
-
 def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
     """A constant map from each hot key to its number of salts, which has at most one entry per piece.
 
