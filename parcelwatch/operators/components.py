@@ -6,8 +6,6 @@ of the nodes on average, so the number of passes is logarithmic even for one lon
 drop out. Each pass is written to shared storage.
 """
 
-from itertools import count
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -42,33 +40,37 @@ def linked_groups(memberships: DataFrame) -> DataFrame:
     )
 
 
-def connected_components(edges: DataFrame) -> DataFrame:
-    """For edges ``(low, high)``, each ``node`` with a ``root`` that it shares with exactly the nodes it can reach."""
+def connected_components(edges: DataFrame, folder: str | None = None) -> DataFrame:
+    """For edges ``(low, high)``, each ``node`` with a ``root`` that it shares with exactly the nodes it can reach.
+
+    The result is stored under ``folder``, or in a work folder of its own.
+    """
     with storage.scratch_dir(edges.sparkSession, "components") as scratch:
         edges = storage.materialize(edges.distinct(), scratch)
         moves = []
-        for seed in count():
-            moves.append(storage.materialize(_choose_roots(edges, seed), scratch))
+        while 2 * edges.count() > EDGES_PER_CHUNK:
+            proposals = _propose_roots(_both_ways(edges).hint("rebalance", "node"), seed=len(moves))
+            chosen = proposals.groupBy("node").agg(F.min_by("root", "root_hash").alias("root"))
+            moves.append(storage.materialize(chosen, scratch))
             edges = storage.materialize(_merge_moved_nodes(edges, moves[-1]), scratch)
-            if edges.isEmpty():
-                break
 
-        roots = moves.pop()
+        # What is left fits in one chunk, within which every node sees its whole group.
+        roots = _propose_roots(_both_ways(edges).coalesce(1), seed=0).drop("root_hash")
         while moves:
-            roots = _follow(moves.pop(), "root", roots)
-            if moves:
-                roots = storage.materialize(roots, scratch)
-        return storage.materialize(roots)
+            roots = _follow(moves.pop(), "root", storage.materialize(roots, scratch))
+        return storage.materialize(roots, folder)
+
+
+def _both_ways(edges: DataFrame) -> DataFrame:
+    return edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
 
 
-def _choose_roots(edges: DataFrame, seed: int) -> DataFrame:
-    """Where each node moves: to the lowest hash among all the nodes that its task can see it connected to."""
-    both_ways = edges.selectExpr("stack(2, low, high, high, low) AS (node, other)")
-    hashed = both_ways.hint("rebalance", "node").selectExpr(
+def _propose_roots(neighbours: DataFrame, seed: int) -> DataFrame:
+    """Where each node could move: to the lowest hash among all the nodes that its task can see it connected to."""
+    hashed = neighbours.selectExpr(
         "node", "other", f"xxhash64({seed}, node) AS node_hash", f"xxhash64({seed}, other) AS other_hash"
     )
-    proposals = hashed.mapInArrow(_local_roots(EDGES_PER_CHUNK), "node bigint, root bigint, root_hash bigint")
-    return proposals.groupBy("node").agg(F.min_by("root", "root_hash").alias("root"))
+    return hashed.mapInArrow(_local_roots(EDGES_PER_CHUNK), "node bigint, root bigint, root_hash bigint")
 
 
 def _merge_moved_nodes(edges: DataFrame, moves: DataFrame) -> DataFrame:
