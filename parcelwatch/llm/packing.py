@@ -58,7 +58,7 @@ def cut_pieces(docs: DataFrame, vocabulary: Vocabulary, capacity: int, end_id: i
         return list_array(pieces, piece_offsets)
 
     to_pieces = sliced_udf(docs.sparkSession, cut, _PIECES, ENCODING_SLICE_BYTES)
-    return docs.select("doc_id", F.inline_outer(to_pieces(whole_text())))
+    return docs.select("doc_id", to_pieces(whole_text()).alias("pieces")).select("doc_id", F.inline("pieces"))
 
 
 def pack(pieces: DataFrame, capacity: int, evolution: Evolution = Evolution()) -> DataFrame:

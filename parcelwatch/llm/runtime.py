@@ -100,7 +100,8 @@ def sliced_udf(spark: SparkSession, function: Callable[..., pa.Array], result: s
             for part in _slices(columns[0], slice_bytes):
                 yield function(*(column[part] for column in columns))
 
-    return F.arrow_udf(in_slices, result)
+    # The function is deterministic, but the optimizer would run it once more for every filter on its result.
+    return F.arrow_udf(in_slices, result).asNondeterministic()
 
 
 def map_texts(
