@@ -3,20 +3,30 @@
 Reports hold counts and digests in place of texts and ids, so that they are small and two runs are easy to compare.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.llm import encoding, packing, quality, token_counts
+from parcelwatch.llm import encoding, jaccard, licenses, neighbours, packing, quality, substrings, urls
 from parcelwatch.llm.runtime import unused_name, whole_text
+from parcelwatch.llm.token_counts import count_tokens
 from parcelwatch.llm.vocabulary import load_vocabulary
 from parcelwatch.sources.tables import scan_as_stored
 
+URL_RULES = (
+    urls.Rule("net", "/", urls.BLOCK),
+    urls.Rule("example.net", "/en/", urls.ALLOW),
+    urls.Rule("example.com", "/de/", urls.BLOCK),
+    urls.Rule("org", "/fr/", urls.ALLOW),
+)
+
 
 def document_token_counts(
     spark: SparkSession, data_dir: str, tokenizer: str | None = None, limit: int = 2048
 ) -> DataFrame:
     """Each document's size in bytes and in tokens, and whether it is over ``limit`` tokens."""
-    counted = token_counts.count_tokens(scan_documents(spark, data_dir), load_vocabulary(tokenizer))
+    counted = count_tokens(scan_documents(spark, data_dir), load_vocabulary(tokenizer))
     n_bytes = F.octet_length(whole_text()).cast("long").alias("n_bytes")
     return counted.select("doc_id", n_bytes, "n_tokens", (F.col("n_tokens") > limit).alias("over_limit"))
 
@@ -45,6 +55,44 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
+def nearest_neighbours(spark: SparkSession, data_dir: str, query_every: int = 50, k: int = 5) -> DataFrame:
+    """The ``k`` nearest of all embeddings to each one whose id is a multiple of ``query_every``."""
+    vectors = scan_as_stored(spark, data_dir, "embeddings")
+    return neighbours.search(neighbours.build_index(vectors), vectors.filter(F.col("vec_id") % query_every == 0), k)
+
+
+def license_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's license labels. The base columns tell of the licenses that it names word for word."""
+    return licenses.scan_licenses(scan_documents(spark, data_dir)).selectExpr(
+        "doc_id",
+        "n_words",
+        "bigint(size(places)) AS n_base",
+        "array_min(places.word) AS first_word",
+        "array_max(places.word) AS last_word",
+        "array_join(array_sort(array_distinct(places.label)), ',') AS base_labels",
+        "array_join(labels, ',') AS labels",
+        "score",
+    )
+
+
+def near_duplicate_components(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each document's number of shingles, and the smallest id among the documents that near copies connect it to."""
+    return jaccard.near_duplicate_groups(scan_documents(spark, data_dir)).select("doc_id", "n_shingles", "component_id")
+
+
+def repeated_passage_removal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How many words each document loses to repeated passages, and a digest of the rest with single spaces."""
+    kept_words = F.trim(F.regexp_replace("kept_text", r"\s{2,}|[\t-\r]", " "))
+    cut = substrings.remove_repeats(scan_documents(spark, data_dir))
+    return cut.select("doc_id", "n_words", "n_removed", F.sha2(kept_words, 256).alias("kept_sha256"))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[urls.Rule] = URL_RULES) -> DataFrame:
+    """Allow or block each page. The URLs that a rule decides are the labels from which the others are judged."""
+    pages = scan_as_stored(spark, data_dir, "pages")
+    return urls.judge_urls(pages, rules, urls.fit_url_model(urls.apply_rules(pages, rules))).drop("url")
+
+
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return scan_as_stored(spark, data_dir, "documents").select("doc_id", "text")
 
