@@ -17,14 +17,14 @@ class IdRanges:
     which makes this a cheap first filter and never a substitute for a join.
     """
 
-    def __init__(self, rows: DataFrame, id_column: str = "order_id") -> None:
+    def __init__(self, rows: DataFrame, id_column: str = "order_id", scratch: str | None = None) -> None:
         self._id_column = id_column
         self._dropped_bits = 0
-        ranges = storage.settle(rows.select(self._range(None).alias("_range")).distinct())
+        ranges = storage.settle(rows.select(self._range(None).alias("_range")).distinct(), scratch)
         while not storage.is_small(ranges) and self._dropped_bits + _BITS_PER_STEP < _ID_BITS:
             self._dropped_bits += _BITS_PER_STEP
             wider = ranges.select(F.shiftright("_range", _BITS_PER_STEP).alias("_range"))
-            ranges = storage.materialize(wider.distinct())
+            ranges = storage.materialize(wider.distinct(), scratch)
         self._ranges = F.broadcast(ranges)
 
     def inside(self, rows: DataFrame, id_column: str | None = None) -> DataFrame:

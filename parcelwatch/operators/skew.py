@@ -29,10 +29,18 @@ _KEEPS_MANY = ("left", "full", "anti")
 _KEEPS_ONE = ("right", "full")
 
 
-class _HotKeys(NamedTuple):
+class HotKeys(NamedTuple):
+    """The keys that flood a table. ``salts`` is the number of pieces for a row's key, which is 1 unless it is hot."""
+
     salts: Column
     are_lumped: bool
 
+    def salt(self, rows: DataFrame) -> DataFrame:
+        """Add ``SALT``, the piece of its key that each row belongs to."""
+        if self.are_lumped:
+            return deal_salts(rows, self.salts)
+        return rows.withColumn(SALT, F.spark_partition_id() % self.salts)
+
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:
     """Mark a stored table for broadcast if its size on disk allows; otherwise leave it to be shuffled."""
@@ -55,18 +63,18 @@ def join_many_to_one(
     keys = list(keys)
     if how not in _KEEPS_ONE and storage.is_small(one):
         return many.join(F.broadcast(one), keys, how)
+    if any(map(_only_looks_small, (many, one))):
+        one = one.hint("merge")
     has_null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
     if how not in _KEEPS_MANY:
         many = many.filter(~has_null_key)
-    hot = _find_hot_keys(many if like is None else like, keys)
+    hot = find_hot_keys(many if like is None else like, keys)
     if hot is None:
         return many.join(one, keys, how)
 
-    salts = F.coalesce(F.try_element_at(hot.salts, F.struct(*keys)), F.lit(1))
-    salted = deal_salts(many, salts) if hot.are_lumped else many.withColumn(SALT, F.spark_partition_id() % salts)
-    copies = F.when(has_null_key, 1).otherwise(salts)
+    copies = F.when(has_null_key, 1).otherwise(hot.salts)
     copied = one.withColumn(SALT, F.explode(F.sequence(F.lit(0), copies - 1)))
-    joined = salted.withColumn("_matched", F.lit(True)).join(copied, [*keys, SALT], how)
+    joined = hot.salt(many).withColumn("_matched", F.lit(True)).join(copied, [*keys, SALT], how)
     if how in _KEEPS_ONE:
         # A hot key is known to match, so a copy that met no row is not an unmatched row.
         joined = joined.filter(F.isnotnull("_matched") | (copies == 1))
@@ -97,8 +105,8 @@ def sample_pieces(rows: DataFrame, max_pieces: int = MAX_PIECES) -> DataFrame |
     return rows.sample(fraction=min(SAMPLES_PER_PIECE / piece_rows, 1.0), seed=0)
 
 
-def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
-    """A constant map from each hot key to its number of salts, which has at most one entry per piece.
+def find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys | None:
+    """The hot keys, if there are any, as a constant map with at most one entry per piece.
 
     Usually a hot key is spread over the input, and the input partition is a free salt. But copies compress so well
     that a flood of them can be lumped in one partition.
@@ -114,4 +122,10 @@ def _find_hot_keys(rows: DataFrame, keys: Sequence[str]) -> _HotKeys | None:
     hot = [row.asDict(recursive=True) for row in counts.filter("salts > 1").collect()]
     if not hot:
         return None
-    return _HotKeys(F.map_from_entries(constant_array(hot, counts.schema[:2])), any(key["is_lumped"] for key in hot))
+    salts = F.try_element_at(F.map_from_entries(constant_array(hot, counts.schema[:2])), F.struct(*keys))
+    return HotKeys(F.coalesce(salts, F.lit(1)), any(key["is_lumped"] for key in hot))
+
+
+def _only_looks_small(rows: DataFrame) -> bool:
+    """Whether Spark, which goes by bytes on disk, might broadcast a frame that is large once it is decoded."""
+    return storage.stored_bytes(rows) <= storage.SMALL_BYTES and not storage.is_small(rows)

@@ -4,13 +4,19 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
+CATALOG_PREFIX = "catalog:"
 
-# A frame read from at most this many bytes is safe to broadcast, and too small to suffer from skew.
+# A frame read from at most this much is safe to broadcast, and too small to suffer from skew. Bytes on disk alone
+# say little, since Parquet can hold millions of rows in a few kilobytes.
 SMALL_BYTES = 8 * 1024 * 1024
+SMALL_UNCOMPRESSED_BYTES = 64 * 1024 * 1024
+SMALL_ROWS = 1_000_000
+SMALL_FILES = 256
 
 # A file stream skips files that are much older than the newest it has seen, unless it is given an age like this.
 ANY_FILE_AGE = "36500d"
@@ -23,9 +29,20 @@ def new_work_dir(spark: SparkSession, name: str) -> str:
 
 def output_root(spark: SparkSession, output_dir: str | None) -> str:
     """Where a job keeps its tables: ``output_dir``, or a new work folder if the caller named none."""
+    if is_catalog(output_dir):
+        raise ValueError(f"this job keeps files, so it needs a folder and not {output_dir}")
     return str(output_dir).rstrip("/") if output_dir else new_work_dir(spark, "output")
 
 
+def is_catalog(location: str | None) -> bool:
+    """Whether a location names a database of Spark's catalog, as ``catalog:<database>``, and not a folder."""
+    return str(location).startswith(CATALOG_PREFIX)
+
+
+def catalog_table(location: str, name: str) -> str:
+    return f"{location.removeprefix(CATALOG_PREFIX)}.{name}"
+
+
 @contextmanager
 def scratch_dir(spark: SparkSession, name: str) -> Iterator[str]:
     """Make a new work folder, and remove it if the block succeeds. After a failure a restart may still need it."""
@@ -44,15 +61,27 @@ def materialize(rows: DataFrame, folder: str | None = None) -> DataFrame:
     return spark.read.schema(rows.schema).parquet(path)
 
 
-def settle(rows: DataFrame) -> DataFrame:
+def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
     """``materialize``, unless the frame reads so little that computing it again is cheaper than storing it."""
-    return rows if is_small(rows) else materialize(rows)
+    return rows if is_small(rows) else materialize(rows, folder)
 
 
 def is_small(rows: DataFrame) -> bool:
-    """Whether everything a frame reads is known to be small. Goes by file sizes, and runs no Spark job."""
+    """Whether everything a frame reads is known to be small. Goes by Parquet footers, and runs no Spark job."""
+    if stored_bytes(rows) > SMALL_BYTES:
+        return False
+    files = rows.inputFiles()
+    if len(files) > SMALL_FILES or not all(file.endswith(".parquet") for file in files):
+        return False
+    groups = [group for file in files for group in _row_groups(rows.sparkSession, file)]
+    uncompressed = sum(group.getTotalByteSize() for group in groups)
+    return uncompressed <= SMALL_UNCOMPRESSED_BYTES and sum(group.getRowCount() for group in groups) <= SMALL_ROWS
+
+
+def stored_bytes(rows: DataFrame) -> int:
+    """The size on disk of everything a frame reads, which is what Spark's planner goes by."""
     sources = rows._jdf.queryExecution().analyzed().collectLeaves()
-    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size())) <= SMALL_BYTES
+    return sum(int(str(sources.apply(at).stats().sizeInBytes())) for at in range(sources.size()))
 
 
 def exists(spark: SparkSession, location: str) -> bool:
@@ -79,6 +108,13 @@ def write_bytes(spark: SparkSession, location: str, content: bytes) -> None:
         stream.write(content)
 
 
+def read_bytes(spark: SparkSession, location: str) -> bytes:
+    """The content of a small file."""
+    file_system, path = _resolve(spark, location)
+    with closing(file_system.open(path)) as stream:
+        return bytes(stream.readAllBytes())
+
+
 def make_dir(spark: SparkSession, location: str) -> None:
     file_system, path = _resolve(spark, location)
     file_system.mkdirs(path)
@@ -101,6 +137,13 @@ def _shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
+def _row_groups(spark: SparkSession, uri: str) -> list:
+    _, path = _resolve(spark, unquote(uri))
+    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    groups = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks()
+    return [groups.get(at) for at in range(groups.size())]
+
+
 def _resolve(spark: SparkSession, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

@@ -13,8 +13,6 @@ from pyspark.sql.types import StructType
 from parcelwatch.functions.arrays import constant_array
 from parcelwatch.sources import schemas, storage
 
-CATALOG_PREFIX = "catalog:"
-
 
 class MissingColumnsError(ValueError):
     """An input lacks columns that its schema declares."""
@@ -72,19 +70,19 @@ def scan(spark: SparkSession, data_dir: str, name: str, schema: StructType) -> D
     stored = stored.select(schema.names)
     if stored.schema.simpleString() == schema.simpleString():
         return stored
-    if _is_catalog(data_dir):
+    if storage.is_catalog(data_dir):
         return stored.to(schema)
     return spark.read.schema(schema).parquet(_locate(data_dir, name))
 
 
 def scan_as_stored(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     """Read a table with whatever columns and types it has."""
-    read = spark.table if _is_catalog(data_dir) else spark.read.parquet
+    read = spark.table if storage.is_catalog(data_dir) else spark.read.parquet
     return read(_locate(data_dir, name))
 
 
 def has_table(spark: SparkSession, data_dir: str, name: str) -> bool:
-    if _is_catalog(data_dir):
+    if storage.is_catalog(data_dir):
         return spark.catalog.tableExists(_locate(data_dir, name))
     return storage.exists(spark, _locate(data_dir, name))
 
@@ -107,11 +105,7 @@ def constant_table(spark: SparkSession, rows: Sequence[dict], schema: StructType
     return spark.range(1, numPartitions=1).select(F.inline(constant_array(rows, schema)))
 
 
-def _is_catalog(data_dir: str) -> bool:
-    return str(data_dir).startswith(CATALOG_PREFIX)
-
-
 def _locate(data_dir: str, name: str) -> str:
-    if _is_catalog(data_dir):
-        return f"{data_dir.removeprefix(CATALOG_PREFIX)}.{name}"
+    if storage.is_catalog(data_dir):
+        return storage.catalog_table(data_dir, name)
     return f"{str(data_dir).rstrip('/')}/{name}.parquet"
