@@ -15,12 +15,11 @@ from parcelwatch.sources import schemas, storage
 
 # Without a watermark, state has a row for every key ever seen, so it belongs on disk and not on the heap.
 _STATE_STORE = "spark.sql.streaming.stateStore"
-LARGE_STATE = {
+STATE_ON_DISK = {
     f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
     f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
     f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
 }
-SMALL_STATE = {"spark.sql.shuffle.partitions": "4"}
 
 
 @dataclass(frozen=True)
@@ -62,16 +61,18 @@ class StreamJob(ABC):
         self.spark = spark
         self.path = f"{storage.output_root(spark, output_dir)}/{self.name}"
 
-    def start(self, *streams: DataFrame, interval: str | None = None, small_state: bool = False) -> StreamingQuery:
+    def start(self, *streams: DataFrame, interval: str | None = None) -> StreamingQuery:
         """Start or resume on one stream per feed.
 
+        Aggregation state is kept in RocksDB. The first start fixes its number of partitions for good, at the session's
+        ``spark.sql.shuffle.partitions``, so set that for the live traffic even when replaying a small archive.
+
         Args:
             interval: Time between batches, such as ``"1 minute"``. Without it the job stops once it has caught up.
-            small_state: Keep aggregation state in memory, in a few partitions. Only the first start decides this.
         """
         trigger = {"processingTime": interval} if interval else {"availableNow": True}
         writer = self.plan(*streams).writeStream.outputMode("update").foreachBatch(self.apply)
-        with configured(self.spark, SMALL_STATE if small_state else LARGE_STATE):
+        with configured(self.spark, STATE_ON_DISK):
             return writer.option("checkpointLocation", f"{self.path}/checkpoint").trigger(**trigger).start()
 
     def plan(self, *streams: DataFrame) -> DataFrame:
