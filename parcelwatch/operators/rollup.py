@@ -1,35 +1,79 @@
 """Summaries of each order's shipment lines.
 
-Counts, dates and flags are ordinary aggregates over all lines. The comma-separated lists have declared widths,
-and that is what keeps them safe on an order of any size: every line adds at least a comma, so only an order's
-first ``width + 1`` lines can show in a list. Spark applies that bound in each map task, before the shuffle. Only in
-legacy mode does a detector depend on these lists. ``list_pages`` gives them in full.
+Counts, dates and flags cover all lines. The comma-separated lists have declared widths, and that is what keeps them
+safe on an order of any size: every line adds at least a comma, so only an order's first ``width + 1`` lines can show
+in a list. Only in legacy mode does a detector depend on these lists. ``list_pages`` gives them in full.
+
+Every line is shuffled once. A hot order's lines go to many tasks, which pass on only their first lines and totals.
 """
 
-from collections.abc import Mapping, Sequence
-from datetime import date
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.aggregates import any_true
-from parcelwatch.functions.lines import not_created_before, reports_failure
+from parcelwatch.functions.lines import is_tracked, reports_failure
 from parcelwatch.functions.text import COMMAS_COLLAPSED, collapse_commas, contains_any, cut, strip_leading_comma
+from parcelwatch.functions.times import day_of
 from parcelwatch.operators.cleaning import tracked_only
 from parcelwatch.operators.order_key import ORDER_KEY, with_order_key
 from parcelwatch.operators.ordered import OrderedGroups, group_total, sum_before
-from parcelwatch.operators.skew import join_many_to_one
+from parcelwatch.operators.skew import SALT, find_hot_keys, join_many_to_one
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources.schemas import ROLLUP, width_of
 
 # The line column behind each list, and the list's width.
-LIST_WIDTHS = {field.name.removesuffix("_list"): width_of(field) for field in ROLLUP if width_of(field)}
+LIST_WIDTHS = {column.name.removesuffix("_list"): width_of(column) for column in ROLLUP if width_of(column)}
 TRACKED_LISTS = ("tracking_number", "delivery_status", "shipping_carrier")
 _NOTHING_TRACKED = {"tracking_number_count": 0, **{f"{name}_list": "" for name in TRACKED_LISTS}}
 
+# A saved tracking list this long may have been cut: its width, less the leading comma that it can lose.
+POSSIBLY_CUT_LENGTH = LIST_WIDTHS["tracking_number"] - 1
+
 # All lists of an order share this line order, so that their slots line up and never depend on row order.
 LINE_ORDER = ("created_date_utc", "fulfillment_seq", *LIST_WIDTHS)
 
+# How the facts of some lines add up to those of more.
+_FACTS = {"created_date_utc_min": F.min, "tracking_number_count": F.sum, "has_failure": F.max, "has_in_house": F.max}
+
+# The first lines of this many pieces of a hot order are merged in one task, before all meet in the order's own.
+PIECES_PER_MERGE = 256
+
+
+@dataclass(frozen=True)
+class _Listing:
+    """Which lines of a group can show in its lists, and the columns that are totaled over all its lines."""
+
+    order_by: Sequence[str]
+    is_shown: Callable[[WindowSpec], Column]
+    totals: Mapping[str, Callable[[str], Column]] = field(default_factory=dict)
+
+    def condense(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        """Each group's lines that can show, with its totals on the first. These can stand in for the whole group."""
+        return self._number(rows, keys).select(rows.columns)
+
+    def gather(self, rows: DataFrame, listed: Sequence[str], only: DataFrame | None = None) -> DataFrame:
+        """One row per order, or per order key in ``only``, with its totals and its shown ``_lines``."""
+        rows = with_order_key(rows.select("order_id", *dict.fromkeys([*self.order_by, *listed]), *self.totals))
+        if hot := find_hot_keys(rows, ORDER_KEY):
+            pieces = self.condense(hot.salt(rows.filter(hot.salts > 1)), [*ORDER_KEY, SALT])
+            merged = self.condense(pieces.withColumn(SALT, F.floor(F.col(SALT) / PIECES_PER_MERGE)), [*ORDER_KEY, SALT])
+            rows = rows.filter(hot.salts == 1).unionByName(merged.drop(SALT))
+        if only is not None:
+            rows = rows.join(only, ORDER_KEY, "semi")
+        # Gathering over the same window reuses its sort, where an aggregate would sort again.
+        lines = F.collect_list(F.struct(*listed)).over(_whole(Window.partitionBy(*ORDER_KEY).orderBy(*self.order_by)))
+        return self._number(rows, ORDER_KEY).withColumn("_lines", lines).filter("_is_first")
+
+    def _number(self, rows: DataFrame, keys: Sequence[str]) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy(*self.order_by)
+        is_first = F.row_number().over(in_order) == 1
+        totals = {name: F.when(is_first, total(name).over(_whole(in_order))) for name, total in self.totals.items()}
+        marked = rows.withColumns({"_is_first": is_first, "_is_shown": self.is_shown(in_order), **totals})
+        return marked.filter("_is_shown")
+
 
 def first_created() -> Column:
     """Aggregate: the day on which the order's earliest line was created."""
@@ -63,14 +107,8 @@ def widths_of(*columns: str) -> dict[str, int]:
 
 def list_values(lines: DataFrame, widths: Mapping[str, int], order_by: Sequence[str] = LINE_ORDER) -> DataFrame:
     """One row per order with ``<column>_list`` for each column of ``widths``. A null leaves an empty slot."""
-    in_order = Window.partitionBy(*ORDER_KEY).orderBy(*order_by)
-    slots = max(widths.values()) + 1
-    shown = with_order_key(lines).withColumn("_slot", F.row_number().over(in_order)).filter(f"_slot <= {slots}")
-    # Gathering over the same window reuses its sort, where an aggregate would sort again.
-    whole_order = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    gathered = shown.withColumn("_lines", F.collect_list(F.struct(*widths)).over(whole_order)).filter("_slot = 1")
-    lists = (cut(F.array_join(f"_lines.{name}", ",", ""), widths[name]).alias(f"{name}_list") for name in widths)
-    return gathered.select("order_id", *lists, *ORDER_KEY)
+    gathered = _Listing(order_by, _fits(widths)).gather(lines, list(widths))
+    return gathered.select("order_id", *_lists(widths, empty_slot=""), *ORDER_KEY)
 
 
 def list_pages(lines: DataFrame, lines_per_page: int) -> DataFrame:
@@ -103,21 +141,31 @@ def rollup_orders(
     settings: Settings = DEFAULT_SETTINGS,
     *,
     thin_empty_slots: bool = False,
-    created_since: date | None = None,
+    only: DataFrame | None = None,
 ) -> DataFrame:
     """One row per order of clean lines: the ``ROLLUP`` columns, ``has_failure``, ``has_in_house`` and the order key.
 
     Args:
         thin_empty_slots: Shrink runs of commas in the tracking list before it is cut, as the change cycle does.
-        created_since: Return only orders that began on or after this day. Such an order has no older line, so
-            the lists are built from a scan of recent lines alone.
+        only: Order keys. No list is built for other orders, and they are left out.
     """
-    by_order = with_order_key(lines).groupBy(*ORDER_KEY)
-    facts = by_order.agg(first_created(), count_tracking(), has_failure(), has_in_house(settings))
-    if created_since:
-        facts = facts.filter(f"created_date_utc_min >= DATE '{created_since.isoformat()}'")
-        lines = lines.filter(not_created_before(created_since))
+    return rollup_condensed(_with_facts(lines, settings), settings, thin_empty_slots=thin_empty_slots, only=only)
+
 
+def condense_lines(lines: DataFrame, keys: Sequence[str], settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
+    """For each part of an order, at most 251 rows from which ``rollup_condensed`` gets what its lines would give."""
+    rows = _with_facts(lines, settings).select(*keys, *LINE_ORDER, *_FACTS)
+    return _Listing(LINE_ORDER, _fits(LIST_WIDTHS), _FACTS).condense(rows, keys)
+
+
+def rollup_condensed(
+    rows: DataFrame,
+    settings: Settings = DEFAULT_SETTINGS,
+    *,
+    thin_empty_slots: bool = False,
+    only: DataFrame | None = None,
+) -> DataFrame:
+    """``rollup_orders`` for lines that already carry their facts."""
     widths, tracking = LIST_WIDTHS, F.col("tracking_number_list")
     if thin_empty_slots:
         width = LIST_WIDTHS["tracking_number"]
@@ -128,7 +176,8 @@ def rollup_orders(
     if settings.legacy:
         finished["has_failure"] = reports_failure("external_fulfillment_status_list")
         finished["has_in_house"] = contains_any("dc_list", [settings.in_house_marker])
-    orders = facts.join(list_values(lines, widths), ORDER_KEY).withColumns(finished)
+    gathered = _Listing(LINE_ORDER, _fits(widths), _FACTS).gather(rows, list(widths), only)
+    orders = gathered.select("*", *_lists(widths, empty_slot="")).withColumns(finished)
     return orders.select(*ROLLUP.names, "has_failure", "has_in_house", *ORDER_KEY)
 
 
@@ -145,10 +194,44 @@ def annotate_lines(lines: DataFrame) -> DataFrame:
 
 
 def _tracked_summary(lines: DataFrame) -> DataFrame:
-    tracked = tracked_only(lines)
+    widths = widths_of(*TRACKED_LISTS)
+
+    def is_shown(in_order: WindowSpec) -> Column:
+        """Of a tracked live line's three values only the carrier can be null, so its list may reach later lines."""
+        carriers = F.count("shipping_carrier").over(in_order.rowsBetween(Window.unboundedPreceding, 0))
+        return _fits(widths)(in_order) | F.isnotnull("shipping_carrier") & (carriers <= widths["shipping_carrier"] + 1)
+
     order_by = ("created_date_utc", "fulfillment_seq", *TRACKED_LISTS)
-    counts = with_order_key(tracked).groupBy(*ORDER_KEY).agg(count_tracking())
-    # Of a tracked live line's three values only the carrier can be null, so its list comes from other lines.
-    always_there = list_values(tracked, widths_of("tracking_number", "delivery_status"), order_by)
-    carriers = list_values(tracked.dropna(subset=["shipping_carrier"]), widths_of("shipping_carrier"), order_by)
-    return counts.join(always_there, ORDER_KEY).join(carriers.drop("order_id"), ORDER_KEY, "left")
+    tracked = tracked_only(lines).withColumn("tracking_number_count", F.lit(1).cast("bigint"))
+    gathered = _Listing(order_by, is_shown, {"tracking_number_count": F.sum}).gather(tracked, TRACKED_LISTS)
+    return gathered.select("order_id", "tracking_number_count", *_lists(widths), *ORDER_KEY)
+
+
+def _with_facts(lines: DataFrame, settings: Settings) -> DataFrame:
+    """Add the facts of an order made of just this line."""
+    return lines.withColumns(
+        {
+            "created_date_utc_min": day_of("created_date_utc"),
+            "tracking_number_count": is_tracked().cast("bigint"),
+            "has_failure": reports_failure().eqNullSafe(True),
+            "has_in_house": contains_any("dc", [settings.in_house_marker]).eqNullSafe(True),
+        }
+    )
+
+
+def _fits(widths: Mapping[str, int]) -> Callable[[WindowSpec], Column]:
+    return lambda in_order: F.row_number().over(in_order) <= max(widths.values()) + 1
+
+
+def _lists(widths: Mapping[str, int], empty_slot: str | None = None) -> list[Column]:
+    """The lists of gathered lines. Without ``empty_slot`` a null takes no slot, and a list without slots is null."""
+
+    def joined(name: str) -> Column:
+        text = F.array_join(f"_lines.{name}", ",", empty_slot)
+        return text if empty_slot is not None else F.when(F.array_max(f"_lines.{name}").isNotNull(), text)
+
+    return [cut(joined(name), width).alias(f"{name}_list") for name, width in widths.items()]
+
+
+def _whole(group: WindowSpec) -> WindowSpec:
+    return group.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)

@@ -6,10 +6,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.aggregates import any_true
+from parcelwatch.functions.lines import not_created_before
 from parcelwatch.operators import cleaning, detectors, rollup
 from parcelwatch.operators.comparison import compare_to_baseline, enrich_orders
 from parcelwatch.operators.detectors import Detector, Evidence
 from parcelwatch.operators.narrowing import IdRanges
+from parcelwatch.operators.order_key import ORDER_KEY, with_order_key
 from parcelwatch.settings import Settings
 from parcelwatch.sources import storage, tables
 from parcelwatch.sources.baselines import read_baseline
@@ -35,24 +37,30 @@ def labeled_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.label_dc(tables.scan_changes(spark, data_dir), tables.scan_centers(spark, data_dir))
 
 
-def full_comparison(spark: SparkSession, data_dir: str, settings: Settings, only: Detector | None = None) -> DataFrame:
+def full_comparison(
+    spark: SparkSession, data_dir: str, settings: Settings, only: Detector | None = None, scratch: str | None = None
+) -> DataFrame:
     """Each order's rollup beside its headers and its baseline.
 
     Args:
-        only: Orders on which this detector cannot fire may be left out. A dated detector flags a few recent orders,
-            so on large inputs they are found from a few columns first, and only their lists and headers are shuffled.
+        only: Orders on which this detector cannot fire may be left out. The others are found from a few columns
+            first, and lists are built for them alone. If they are all recent, only their rows are shuffled.
+        scratch: A folder for the ids of those orders.
     """
     lines, headers = clean_lines(spark, data_dir), tables.scan_orders(spark, data_dir)
-    baseline = read_baseline(spark, data_dir, settings.state_dir)
-    since = detectors.earliest_order_day([only], settings) if only else None
-    if since and only.evidence in (Evidence.LINES, Evidence.BASELINE) and not storage.is_small(headers):
-        facts = rollup.order_facts(lines, rollup.has_in_house(settings))
-        if only.evidence is Evidence.BASELINE:
-            facts = compare_to_baseline(facts, baseline)
-        flagged = IdRanges(detectors.detect(facts, only, settings))
-        lines, headers, baseline = flagged.inside(lines), flagged.inside(headers, "id"), flagged.inside(baseline)
-
-    orders = rollup.rollup_orders(lines, settings, created_since=since)
+    baseline, wanted = read_baseline(spark, data_dir, settings.state_dir), None
+    if only and only.evidence is not Evidence.COMPARISON and not settings.legacy:
+        wanted = _flagged_ids(lines, headers, baseline, only, settings)
+        if since := detectors.earliest_order_day([only], settings):
+            wanted = storage.materialize(wanted, scratch)
+            near = IdRanges(wanted, scratch=scratch)
+            lines = near.inside(lines.filter(not_created_before(since)))
+            headers, baseline = near.inside(headers, "id"), near.inside(baseline)
+        wanted = with_order_key(wanted).select(ORDER_KEY)
+    return compare_and_enrich(rollup.rollup_orders(lines, settings, only=wanted), baseline, headers, settings)
+
+
+def compare_and_enrich(orders: DataFrame, baseline: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
     return enrich_orders(compare_to_baseline(orders, baseline, settings), headers, settings)
 
 
@@ -80,3 +88,14 @@ def flagged_orders(
         orders = orders.join(of_headers, "order_id", "left")
     firing = detectors.names_where(tests | {name: F.col(name) for name in on_header})
     return orders.withColumn("detectors", firing).filter("size(detectors) > 0")
+
+
+def _flagged_ids(
+    lines: DataFrame, headers: DataFrame, baseline: DataFrame, detector: Detector, settings: Settings
+) -> DataFrame:
+    if detector.evidence is Evidence.HEADER:
+        return detectors.detect(cleaning.by_order_id(headers), detector, settings).select("order_id").distinct()
+    facts = rollup.order_facts(lines, rollup.has_in_house(settings))
+    if detector.evidence is Evidence.BASELINE:
+        facts = compare_to_baseline(facts, baseline)
+    return detectors.detect(facts, detector, settings).select("order_id")

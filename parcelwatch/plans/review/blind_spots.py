@@ -18,9 +18,6 @@ from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import storage, tables
 from parcelwatch.sources.baselines import read_baseline
 
-# A saved tracking list this long may have been cut: its width, less the leading comma that it can lose.
-POSSIBLY_CUT_LENGTH = rollup.LIST_WIDTHS["tracking_number"] - 1
-
 
 def unmonitored_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     """Orders that no detector can see because they have no live line, or can address because they have no header."""
@@ -84,7 +81,7 @@ def baseline_diff(spark: SparkSession, data_dir: str, state_dir: str | None = No
     saved = read_baseline(spark, data_dir, state_dir).dropna(subset=["order_id"]).selectExpr(
         "order_id",
         "tracking_number_count AS saved_count",
-        f"if(length(tracking_number_list) < {POSSIBLY_CUT_LENGTH}, tracking_number_list, NULL) AS whole_list",
+        f"if(length(tracking_number_list) < {rollup.POSSIBLY_CUT_LENGTH}, tracking_number_list, NULL) AS whole_list",
     )
     orders = join_many_to_one(lines, saved.distinct(), ["order_id"], "full").groupBy("order_id").agg(
         F.when(F.count("is_line") > 0, F.count("tracking_number")).alias("tracking_number_count"),
@@ -112,7 +109,7 @@ def list_overflow_report(spark: SparkSession, data_dir: str, settings: Settings
         .agg(F.count("*").alias("line_count"), *lengths, rollup.has_failure(), rollup.has_in_house(settings))
         .filter(" OR ".join(f"{name}_length > {width}" for name, width in rollup.LIST_WIDTHS.items()))
     )
-    their_lines = lines if storage.is_small(lines) else IdRanges(overflowing).inside(lines)
+    their_lines = IdRanges(overflowing).inside(lines)
     lists = rollup.list_values(their_lines, rollup.widths_of("external_fulfillment_status", "dc")).drop("order_id")
     return with_order_key(overflowing).join(lists, ORDER_KEY).select(
         "order_id",
