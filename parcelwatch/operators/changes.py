@@ -10,7 +10,7 @@ from parcelwatch.functions.times import time_literal
 from parcelwatch.operators.conforming import conform
 from parcelwatch.operators.ordered import OrderedGroups, next_row, previous_row, sum_before
 from parcelwatch.operators.skew import join_many_to_one
-from parcelwatch.sources.schemas import FULFILLMENTS, ORDER_HEADERS
+from parcelwatch.sources.schemas import FULFILLMENTS, TYPED_EXPORTS
 
 LINE_KEY = ["order_id", "fulfillment_seq"]
 LINE_VALUES = [name for name in FULFILLMENTS.names if name not in LINE_KEY]
@@ -42,6 +42,14 @@ def received_after(changes: DataFrame, moment: datetime) -> DataFrame:
     return changes.filter(F.col("received_at") > time_literal(moment))
 
 
+def received_from(changes: DataFrame, moment: datetime) -> DataFrame:
+    return changes.filter(F.col("received_at") >= time_literal(moment))
+
+
+def last_arrival(changes: DataFrame) -> datetime | None:
+    return changes.agg(F.max("received_at")).first()[0]
+
+
 def lines_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
     """The shipment lines as they were known at ``moment``."""
     return latest_changes(received_through(changes, moment))
@@ -67,13 +75,23 @@ def merge_changes(stored: DataFrame, changes: DataFrame) -> DataFrame:
 
 
 def upsert_headers(stored: DataFrame, exports: DataFrame) -> DataFrame:
-    """The stored headers with each id's latest raw export as its only row, and the ``action`` behind each row."""
+    """The stored headers with each id's latest raw export as its only row, and the ``action`` behind each row.
+
+    A row that comes from an export keeps its ``exported_at`` and ``export_id``.
+    """
     exports = exports.filter("id IS NOT NULL")
-    winners = conform(keep_latest(exports, ["id"], EXPORT_ORDER), ORDER_HEADERS, clip=True)
+    winners = conform(keep_latest(exports, ["id"], EXPORT_ORDER), TYPED_EXPORTS, clip=True)
     known_ids = stored.select("id").distinct().withColumn("action", F.lit("replaced"))
     applied = winners.join(known_ids, "id", "left").fillna({"action": "inserted"})
     kept = join_many_to_one(stored, exports.select("id").distinct(), ["id"], "anti")
-    return kept.withColumn("action", F.lit("kept")).unionByName(applied)
+    return kept.withColumn("action", F.lit("kept")).unionByName(applied, allowMissingColumns=True)
+
+
+def newer_exports(exports: DataFrame, stored: DataFrame) -> DataFrame:
+    """The exports with an id that come after the one, if any, from which their stored header was made."""
+    applied = stored.dropna(subset=["export_id"]).select("id", F.struct(*EXPORT_ORDER).alias("_applied"))
+    is_newer = F.isnull("_applied") | (F.struct(*EXPORT_ORDER) > F.col("_applied"))
+    return join_many_to_one(exports.dropna(subset=["id"]), applied, ["id"], "left").filter(is_newer).drop("_applied")
 
 
 def line_history(changes: DataFrame) -> DataFrame:

@@ -124,4 +124,9 @@ def earliest_order_day(detectors: Sequence[Detector], settings: Settings) -> dat
     """No order begun before this day fires any of the detectors; None if one of them has no age limit."""
     if not all(detector.max_age_days for detector in detectors):
         return None
-    return settings.run_day - timedelta(days=max(detector.max_age_days(settings) for detector in detectors))
+    return settings.run_day - timedelta(days=max_age_days(detectors, settings))
+
+
+def max_age_days(detectors: Sequence[Detector], settings: Settings) -> int:
+    """The greatest order age at which one of some dated detectors can fire."""
+    return max(detector.max_age_days(settings) for detector in detectors)

@@ -1,21 +1,26 @@
-"""A per-order summary that is kept current by recomputing only the orders that a batch touches."""
+"""A per-order summary that is kept current by recomputing only what a batch touches."""
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from parcelwatch.operators.narrowing import IdRanges
-from parcelwatch.sources import schemas, storage
-from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
+from parcelwatch.operators.skew import join_many_to_one
+from parcelwatch.sources import schemas
+from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable, newest_batch_wins
+from parcelwatch.sources.ranges import BLOCK_KEY, ranges_of, with_line_block
+
+_ORDER = ["order_id"]
 
 
 class OrderView:
-    """Keeps ``summarize(detail.read())`` stored, where ``summarize`` treats each order on its own.
+    """Keeps ``combine(condense(detail.read()))`` stored, for a ``detail`` table that is ranged by order and line.
 
-    Recomputing an order, as opposed to adjusting its totals, is what lets a cancellation or correction take back
-    a minimum, a distinct count or a list slot.
+    ``condense`` reduces each block of an order's lines to a few rows, and ``combine`` makes an order's summary from
+    those. A batch reads only its own id ranges and condenses only its own blocks, so a change to a huge order does
+    not go over all its lines. Recomputing a block, as opposed to adjusting totals, is what lets a cancellation or
+    correction take back a minimum, a distinct count or a list slot.
     """
 
     def __init__(
@@ -24,44 +29,56 @@ class OrderView:
         path: str,
         schema: StructType,
         detail: IncrementalTable,
-        summarize: Callable[[DataFrame], DataFrame],
+        condense: Callable[[DataFrame], DataFrame],
+        combine: Callable[[DataFrame], DataFrame],
     ) -> None:
         self.detail = detail
-        self.summarize = summarize
-        self.summaries = IncrementalTable(spark, path, StructType([*schema, schemas.flag("removed")]), _newest_rows)
+        self.condense = condense
+        self.combine = combine
+        removed = schemas.flag("removed")
+        block = StructType([*condense(with_line_block(detail.batches.read())).schema.toNullable(), removed])
+        self.blocks = IncrementalTable(spark, f"{path}_blocks", block, newest_batch_wins(*BLOCK_KEY), _ORDER)
+        self.summaries = IncrementalTable(spark, path, StructType([*schema, removed]), newest_batch_wins(*_ORDER))
 
     def apply(self, rows: DataFrame, batch_id: int) -> None:
-        """Store a batch of detail rows, then new summaries of its orders. Safe to repeat after a stop.
+        """Store a batch of detail rows, then new summaries of its orders. Safe to repeat after a stop."""
+        self.detail.append(rows, batch_id)
+        self.refresh()
+
+    def refresh(self) -> None:
+        """Take in the newest batch of detail, unless that is done. Must follow every batch before the next is added.
 
         Batches count from 0, and a batch's rows must already be merged among themselves.
         """
-        self.detail.append(rows, batch_id)
-        self._refresh(batch_id)
+        batch_id = self.detail.last_batch()
+        if self.summaries.last_batch() == batch_id:
+            return
+        batch = with_line_block(self.detail.batches.read(batch_id))
+        if batch_id == 0:
+            self.blocks.append(self.condense(batch).withColumn("removed", F.lit(False)), batch_id)
+            orders = self.combine(_present(self.blocks.batches.read(batch_id)).drop(BATCH_ID))
+            self.summaries.append(orders.withColumn("removed", F.lit(False)), batch_id)
+            return
 
-    def finish_interrupted(self) -> None:
-        """Complete a batch that stopped between its two steps. A stream does this by replaying the batch."""
-        for batch_id in sorted(set(self.detail.batches.versions()) - set(self.summaries.batches.versions())):
-            self._refresh(batch_id)
+        line_ranges, order_ranges = ranges_of(batch, self.detail.batches.ranged_by, _ORDER)
+        blocks, orders = batch.select(BLOCK_KEY).distinct(), batch.select(_ORDER).distinct()
+        their_lines = join_many_to_one(with_line_block(self.detail.unmerged(line_ranges)), blocks, BLOCK_KEY, "semi")
+        self.blocks.append(_or_removed(blocks, self.condense(self.detail.merge(their_lines))), batch_id)
+        their_blocks = self.blocks.merge(join_many_to_one(self.blocks.unmerged(order_ranges), orders, _ORDER, "semi"))
+        self.summaries.append(_or_removed(orders, self.combine(_present(their_blocks).drop(BATCH_ID))), batch_id)
 
     def read(self) -> DataFrame:
         """The current summaries, each with the ``batch_id`` that last touched its order."""
-        return self.summaries.read().filter("NOT removed").drop("removed")
+        return _present(self.summaries.read())
 
     def changed_in(self, batch_id: int) -> DataFrame:
         """What one batch published: new summaries, and a row marked ``removed`` for each order left with none."""
         return self.summaries.batches.read(batch_id)
 
-    def _refresh(self, batch_id: int) -> None:
-        batch = self.detail.batches.read(batch_id)
-        if batch_id == 0:
-            self.summaries.append(self.summarize(batch).withColumn("removed", F.lit(False)), batch_id)
-            return
-        touched = storage.settle(batch.select("order_id").distinct())
-        their_detail = self.detail.merge(IdRanges(touched).inside(self.detail.unmerged()))
-        summaries = self.summarize(their_detail).withColumn("removed", F.lit(False))
-        self.summaries.append(touched.join(summaries, "order_id", "left").fillna({"removed": True}), batch_id)
+
+def _present(rows: DataFrame) -> DataFrame:
+    return rows.filter("NOT removed").drop("removed")
 
 
-def _newest_rows(summaries: DataFrame) -> DataFrame:
-    newest_first = Window.partitionBy("order_id").orderBy(F.desc(BATCH_ID))
-    return summaries.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")
+def _or_removed(touched: DataFrame, rows: DataFrame) -> DataFrame:
+    return touched.join(rows.withColumn("removed", F.lit(False)), touched.columns, "left").fillna({"removed": True})

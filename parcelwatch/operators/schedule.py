@@ -2,10 +2,11 @@
 
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import datetime
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
+from pyspark.sql.types import DateType
 
 from parcelwatch.functions.arrays import constant_array, count_below
 from parcelwatch.functions.lines import is_live, is_tracked, reports_failure
@@ -13,6 +14,7 @@ from parcelwatch.functions.times import day_of
 from parcelwatch.operators.changes import CHANGE_ORDER, LINE_KEY, received_through
 from parcelwatch.operators.comparison import compare_to_baseline
 from parcelwatch.operators.ordered import OrderedGroups, max_before, next_row
+from parcelwatch.sources.ranges import with_line_block
 from parcelwatch.sources.schemas import MONITOR_RUNS
 
 # The schedule is configuration and becomes a constant in the plan. This is over a decade of hourly runs.
@@ -33,32 +35,39 @@ def read_schedule(runs: DataFrame) -> list[ScheduledRun]:
     return sorted(ScheduledRun(row.as_of, row.run_id) for row in rows)
 
 
-def order_spans(changes: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFrame:
+def order_spans(changes: DataFrame, schedule: Sequence[ScheduledRun], by: Sequence[str] = ("order_id",)) -> DataFrame:
     """What each order's lines add to it over each span of runs, from ``run_no`` through ``last_run_no``.
 
     This is how the feed is read once and not once per run. Each line is reduced to the spans over which it stays
     the same, and an order's lines with equal spans are added up, so no order has more rows than there are spans.
+
+    Args:
+        by: The order, or ``BLOCK_KEY`` to keep the blocks of an order's lines apart.
     """
     return (
-        _line_spans(changes, schedule)
-        .select("order_id", "run_no", "last_run_no", "line.*")
-        .groupBy("order_id", "run_no", "last_run_no")
+        with_line_block(_line_spans(changes, schedule))
+        .select(*by, "run_no", "last_run_no", "line.*")
+        .groupBy(*by, "run_no", "last_run_no")
         .agg(*_combined_facts())
     )
 
 
-def order_states(spans: DataFrame, schedule: Sequence[ScheduledRun], created_since: date | None = None) -> DataFrame:
-    """Every order as each run saw it, from the first run that knows one of its lines.
+def order_states(spans: DataFrame, schedule: Sequence[ScheduledRun], max_age_days: int) -> DataFrame:
+    """Every order as each run saw it, from the first run that knows it to the first for which it is too old for good.
 
     Returns ``run_no`` (the run's place in the schedule), ``run_id``, ``as_of`` and the columns of
     ``rollup.order_facts``, which are null while the order has no live line.
-
-    Args:
-        created_since: Leave out orders that never have a live line created on or after this day.
     """
-    if created_since:
-        newest_day = F.max("created_date_utc_min").over(Window.partitionBy("order_id"))
-        spans = spans.withColumn("newest_day", newest_day).filter(f"newest_day >= DATE '{created_since.isoformat()}'")
+    run_days = constant_array([run.as_of.date() for run in schedule], DateType())
+    too_old_from = count_below(run_days, len(schedule), F.date_add("created_date_utc_min", max_age_days + 1))
+    # An order is too old for good once all its lines are, or once one that stays to the end is.
+    lasting = F.when(_is_lasting(schedule) & F.isnotnull("created_date_utc_min"), F.greatest("run_no", too_old_from))
+    of_order = Window.partitionBy("order_id")
+    spans = (
+        spans.withColumn("end", F.least(F.max(too_old_from).over(of_order), F.min(lasting).over(of_order)))
+        .filter("end > 0 AND run_no <= end")
+        .withColumn("last_run_no", F.least("last_run_no", "end"))
+    )
     runs = constant_array([vars(run) for run in schedule], MONITOR_RUNS)
     return (
         spans.withColumn("run_no", F.explode(F.sequence("run_no", "last_run_no")))
@@ -68,10 +77,19 @@ def order_states(spans: DataFrame, schedule: Sequence[ScheduledRun], created_sin
     )
 
 
-def final_order_states(spans: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFrame:
-    """The ``rollup.order_facts`` of every order that has a live line in the last run."""
-    lasting = spans.filter(f"last_run_no = {len(schedule) - 1} AND tracking_number_count IS NOT NULL")
-    return lasting.groupBy("order_id").agg(*_combined_facts())
+def lasting_spans(spans: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFrame:
+    """The spans that hold in the last run."""
+    return spans.filter(_is_lasting(schedule))
+
+
+def unchanging_spans(facts: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFrame:
+    """Facts that hold through all the runs, as spans."""
+    return facts.withColumns({"run_no": F.lit(0), "last_run_no": F.lit(len(schedule) - 1)})
+
+
+def add_facts(facts: DataFrame, by: Sequence[str]) -> DataFrame:
+    """The facts of each order or block from those of its parts; null for one without a live line."""
+    return facts.groupBy(*by).agg(*_combined_facts())
 
 
 def with_previous_run(states: DataFrame, baseline: DataFrame | None = None) -> DataFrame:
@@ -102,13 +120,17 @@ def _line_spans(changes: DataFrame, schedule: Sequence[ScheduledRun]) -> DataFra
     by_line = OrderedGroups(LINE_KEY, ["run_no"], like=seen)
     per_run = by_line.collapse(seen, ["run_no"], F.max("change").alias("change"))
     return by_line.measure(per_run, known=max_before(F.col("change")), after=next_row("run_no")).select(
-        "order_id",
+        *LINE_KEY,
         "run_no",
         F.expr(f"coalesce(after.run_no, {len(schedule)}) - 1 AS last_run_no"),
         F.greatest("change", "known")["line"].alias("line"),
     )
 
 
+def _is_lasting(schedule: Sequence[ScheduledRun]) -> Column:
+    return F.col("last_run_no") == len(schedule) - 1
+
+
 def _live_line() -> Column:
     """The facts of an order made of this one line; null if the change leaves the line canceled."""
     facts = F.struct(

@@ -7,14 +7,15 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelwatch.functions.times import time_literal
-from parcelwatch.operators.changes import upsert_headers
+from parcelwatch.operators.changes import newer_exports, upsert_headers
 from parcelwatch.operators.conforming import conform, conversion_report
 from parcelwatch.settings import DEFAULT_CLOCK
 from parcelwatch.sources import schemas, storage, tables
+from parcelwatch.sources.ranges import ranges_of
 from parcelwatch.sources.sinks import publish
-from parcelwatch.sources.versioned import VersionedTable
+from parcelwatch.sources.versioned import PatchedTable
 
-UPSERTED_HEADERS = StructType([*schemas.ORDER_HEADERS, schemas.text("action")])
+UPSERTED_HEADERS = StructType([*schemas.TYPED_EXPORTS, schemas.text("action")])
 
 
 def load_order_exports(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -30,17 +31,34 @@ def load_order_exports(spark: SparkSession, data_dir: str, output_dir: str | Non
 
 
 def upsert_order_headers(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, taken_at: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    taken_at: datetime = DEFAULT_CLOCK,
+    reread: bool = False,
 ) -> DataFrame:
     """Bring the stored headers up to date from the exports made after the time they were ``taken_at``.
 
-    The first run starts from ``order_headers``. Each run saves a new version, so a stop leaves the earlier one
-    readable. Exports without an id go to ``header_quarantine`` under the same version number.
+    The first run starts from ``order_headers``. A later run reads the exports numbered above the last run's, and
+    rewrites only their id ranges; ``reread`` takes all exports again, in case some came in under lower numbers. Each
+    run saves a new version, so a stop leaves the earlier one readable. Exports without an id go to
+    ``header_quarantine`` under the same version number.
     """
     root = storage.output_root(spark, output_dir)
-    store = VersionedTable(spark, f"{root}/current_headers", UPSERTED_HEADERS)
+    store = PatchedTable(spark, f"{root}/current_headers", UPSERTED_HEADERS, ["id"])
     version = store.next_version()
-    stored = store.latest().drop("action") if version else tables.scan_orders(spark, data_dir)
     exports = tables.scan_exports(spark, data_dir).filter(F.col("exported_at") > time_literal(taken_at))
+    read_through = None if reread else store.note(version - 1).get("last_export_id")
+    if read_through is not None:
+        exports = exports.filter(F.col("export_id") > read_through)
     publish(exports.filter("id IS NULL"), root, f"header_quarantine/version={version}")
-    return store.read(store.save(upsert_headers(stored, exports), version))
+
+    if version:
+        stored = store.latest(*ranges_of(exports.dropna(subset=["id"]), ["id"])).drop("action")
+        upserted = upsert_headers(stored, newer_exports(exports, stored))
+    else:
+        upserted = upsert_headers(tables.scan_orders(spark, data_dir), exports)
+    (last_export_id,) = exports.agg(F.coalesce(F.max("export_id"), F.lit(read_through))).first()
+    store.save(upserted, version, {"last_export_id": last_export_id})
+    headers = store.read(version).unionByName(store.inherited().withColumn("action", F.lit("kept")))
+    return headers.select(*schemas.ORDER_HEADERS.names, "action")

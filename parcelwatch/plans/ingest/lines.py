@@ -1,34 +1,79 @@
 """Apply the change feed to stored shipment lines and to the order rollup."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelwatch.operators import changes, cleaning, rollup
+from parcelwatch.operators.changes import LINE_KEY
 from parcelwatch.operators.order_view import OrderView
+from parcelwatch.settings import naive_utc
 from parcelwatch.sources import schemas, storage, tables
-from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
+from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable, high_water_note, high_water_of
+from parcelwatch.sources.ranges import BLOCK_KEY, id_range, ranges_of
 from parcelwatch.sources.sinks import publish
-from parcelwatch.sources.versioned import VersionedTable
+from parcelwatch.sources.versioned import PatchedTable, VersionedTable
 
 MERGED_LINES = StructType([*schemas.FULFILLMENTS, schemas.text("action")])
 
-# Like the default clock, a fixed time keeps calls without arguments repeatable.
+# Like the default clock, fixed times keep calls without arguments repeatable.
 DEFAULT_REFRESH_SINCE = datetime(2024, 2, 20, 12)
+DEFAULT_HORIZON = datetime(2024, 1, 22)
 
+_MICROSECOND = timedelta(microseconds=1)
 
-def merge_fulfillment_changes(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+
+def merge_fulfillment_changes(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, reread: bool = False
+) -> DataFrame:
     """Merge the change feed into the stored lines, so that late or repeated changes never overwrite newer data.
 
-    The first run starts from ``fulfillments``. Each run saves a new version, so a stop leaves the earlier one
-    readable.
+    The first run starts from ``fulfillments``. A later run reads the feed from the last arrival that was merged, or
+    all of it with ``reread``, and rewrites only the id ranges in which a row changes. Each run saves a new version, so
+    a stop leaves the earlier one readable.
     """
-    store = VersionedTable(spark, f"{storage.output_root(spark, output_dir)}/merged_lines", MERGED_LINES)
+    store = PatchedTable(spark, f"{storage.output_root(spark, output_dir)}/merged_lines", MERGED_LINES, LINE_KEY)
     version = store.next_version()
-    stored = store.latest() if version else tables.scan_fulfillments(spark, data_dir)
-    return store.read(store.save(changes.merge_changes(stored, tables.scan_changes(spark, data_dir)), version))
+    reached = datetime.min if reread else high_water_of(store, version - 1)
+    feed = changes.received_from(tables.scan_changes(spark, data_dir), reached)
+    if version:
+        trial = changes.merge_changes(store.latest(*ranges_of(feed, LINE_KEY)), feed)
+        (altered,) = ranges_of(trial.filter("action != 'kept'"), LINE_KEY)
+        merged = changes.merge_changes(store.latest(altered), feed.filter(id_range(LINE_KEY).isin(altered)))
+    else:
+        merged = changes.merge_changes(tables.scan_fulfillments(spark, data_dir), feed)
+    store.save(merged, version, high_water_note(changes.last_arrival(feed) or reached))
+    return store.read(version).unionByName(store.inherited().withColumn("action", F.lit("kept")))
+
+
+def compact_change_feed(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, horizon: datetime = DEFAULT_HORIZON
+) -> DataFrame:
+    """Shorten the feed by archiving the changes that were received, and superseded, before the ``horizon``.
+
+    From the horizon on, every line looks the same in ``compacted_feed`` as in the full feed. A later run takes in new
+    arrivals and adds to ``change_archive``. Returns each change once, with the table that it is ``stored_in``.
+    """
+    root, schema = storage.output_root(spark, output_dir), schemas.FULFILLMENT_CHANGES
+    feed, archive = (VersionedTable(spark, f"{root}/{name}", schema) for name in ("compacted_feed", "change_archive"))
+    version = feed.next_version()
+    # The feed's commit decides, so a run that stopped right after it has left a complete part of the archive.
+    if archive.next_version() < version:
+        archive.commit(version - 1)
+
+    reached = high_water_of(feed, version - 1)
+    arrivals = changes.received_from(tables.scan_changes(spark, data_dir), reached)
+    archived = changes.received_from(archive.read(*archive.versions()), reached)
+    current = feed.latest().unionByName(arrivals.join(archived, "change_id", "anti"))
+    old, recent = changes.received_through(current, horizon - _MICROSECOND), changes.received_from(current, horizon)
+    kept = feed.stage(changes.latest_changes(old).unionByName(recent.distinct()), version)
+    archive.stage(old.dropDuplicates(["change_id"]).join(kept, "change_id", "anti"), version)
+    feed.commit(version, high_water_note(changes.last_arrival(arrivals) or reached))
+    archive.commit(version)
+    in_archive = archive.read(*archive.versions()).withColumn("stored_in", F.lit("archive"))
+    return kept.withColumn("stored_in", F.lit("feed")).unionByName(in_archive)
 
 
 def line_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
@@ -41,20 +86,26 @@ def incremental_rollup(
 ) -> DataFrame:
     """Refresh the stored order rollup for just the orders touched by changes received after ``since``.
 
-    A new location is first built from the changes up to then. Returns the whole rollup; ``refreshed`` marks the
-    orders that this run rewrote.
+    A new location is first built from the changes up to then. If the last run ended before ``since``, this one starts
+    there, so a skipped day loses nothing. Returns the whole rollup; ``refreshed`` marks the orders that it rewrote.
     """
     root = f"{storage.output_root(spark, output_dir)}/incremental_rollup"
     feed, centers = tables.scan_changes(spark, data_dir), tables.scan_centers(spark, data_dir)
-    lines = IncrementalTable(spark, f"{root}/lines", schemas.CURRENT_LINES, changes.latest_changes)
-
-    def summarize(current: DataFrame) -> DataFrame:
-        return rollup.rollup_orders(cleaning.clean_lines(current, centers)).select(schemas.ROLLUP.names)
-
-    view = OrderView(spark, f"{root}/orders", schemas.ROLLUP, lines, summarize)
-    view.finish_interrupted()
-    if not lines.batches.versions():
-        view.apply(changes.lines_as_of(feed, since), 0)
-    batch_id = lines.batches.next_version()
-    view.apply(changes.latest_changes(changes.received_after(feed, since)), batch_id)
-    return view.read().select(*schemas.ROLLUP.names, (F.col(BATCH_ID) == batch_id).alias("refreshed"))
+    lines = IncrementalTable(spark, f"{root}/lines", schemas.CURRENT_LINES, changes.latest_changes, LINE_KEY)
+
+    def condense(current: DataFrame) -> DataFrame:
+        return rollup.condense_lines(cleaning.clean_lines(current, centers), BLOCK_KEY)
+
+    view = OrderView(spark, f"{root}/orders", schemas.ROLLUP, lines, condense, rollup.rollup_condensed)
+
+    def take_in(arrivals: DataFrame, high_water: datetime | None) -> None:
+        lines.append(changes.latest_changes(arrivals), lines.last_batch() + 1, high_water)
+        view.refresh()
+
+    view.refresh()
+    first_wanted = naive_utc(since) + _MICROSECOND
+    if not lines.versions():
+        take_in(changes.received_through(feed, since), first_wanted)
+    later = changes.received_from(feed, min(lines.high_water(), first_wanted))
+    take_in(later, changes.last_arrival(later))
+    return view.read().select(*schemas.ROLLUP.names, (F.col(BATCH_ID) == lines.last_batch()).alias("refreshed"))

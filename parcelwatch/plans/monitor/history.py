@@ -1,7 +1,6 @@
 """What past runs flagged, rebuilt from the change feed with only what each run could know."""
 
 from collections.abc import Sequence
-from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -79,7 +78,6 @@ def _recent_order_states(
     wanted: Sequence[detectors.Detector],
     settings: Settings,
 ) -> DataFrame:
-    """The states of the orders that are young enough to fire a wanted detector in some run."""
-    first_run = replace(settings, as_of=schedule[0].as_of) if schedule else settings
+    """The states of the orders for as long as they are young enough to fire a wanted detector."""
     spans = order_spans(tables.scan_changes(spark, data_dir), schedule)
-    return order_states(spans, schedule, detectors.earliest_order_day(wanted, first_run))
+    return order_states(spans, schedule, detectors.max_age_days(wanted, settings))

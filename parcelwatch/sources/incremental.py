@@ -1,10 +1,11 @@
-"""Tables that are updated batch by batch, at a cost that follows the batch and not the table."""
+"""Tables that grow batch by batch. A batch writes only its own rows, and can read back only the id ranges it needs."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Collection, Sequence
+from datetime import datetime
 from functools import reduce
 from itertools import pairwise
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -23,7 +24,7 @@ class IncrementalTable:
 
     Every stored row carries its ``batch_id``. ``merge`` folds stored rows into fewer rows with the same columns,
     and must give the same whether it sees them all at once or in stages. Without ``merge`` the table is
-    append-only, and no row is ever rewritten.
+    append-only, and no row is ever rewritten. A part that a higher tier covers is never read again, and may be removed.
     """
 
     def __init__(
@@ -32,29 +33,54 @@ class IncrementalTable:
         path: str,
         schema: StructType,
         merge: Callable[[DataFrame], DataFrame] | None = None,
+        ranged_by: Sequence[str] = (),
     ) -> None:
         stored = StructType([*schema, schemas.bigint(BATCH_ID)])
-        self._tiers = [VersionedTable(spark, f"{path}/{tier}", stored) for tier in _TIERS]
+        self._tiers = [VersionedTable(spark, f"{path}/{tier}", stored, ranged_by) for tier in _TIERS]
         self.batches = self._tiers[0]
         self.merge = merge
 
-    def append(self, rows: DataFrame, batch_id: int) -> None:
-        """Add one batch. A batch that is already there is left as it is, so retries are harmless."""
-        if self.batches.has(batch_id):
+    def versions(self) -> list[int]:
+        """The batches at which a stored part of any tier ends, oldest first."""
+        return sorted({version for tier in self._tiers for version in tier.versions()})
+
+    def last_batch(self) -> int:
+        return max(self.versions(), default=-1)
+
+    def high_water(self) -> datetime:
+        """The latest time that any batch was said to reach."""
+        parts = self._live_parts().items()
+        return max((high_water_of(tier, each) for tier, versions in parts for each in versions), default=datetime.min)
+
+    def append(self, rows: DataFrame, batch_id: int, high_water: datetime | None = None) -> None:
+        """Add one batch, under a higher id than any before. One that is already there is left as it is.
+
+        Parts are merged before the new one is added, so the newest batch can always be read back from ``batches``.
+        """
+        if batch_id <= self.last_batch():
             # A replayed micro-batch must still run to its end, or the stream's own state is not committed.
             rows.write.format("noop").mode("append").save()
-        else:
-            self.batches.save(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id)
+            return
         if self.merge:
             self._merge_full_tiers()
+        self.batches.save(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id, high_water_note(high_water))
 
-    def read(self) -> DataFrame:
-        """The current rows."""
-        return self.merge(self.unmerged()) if self.merge else self.unmerged()
+    def read(self, ranges: Collection[int] | None = None) -> DataFrame:
+        """The current rows, of all id ranges or of some."""
+        return self.merge(self.unmerged(ranges)) if self.merge else self.unmerged(ranges)
 
-    def unmerged(self) -> DataFrame:
-        """The stored rows, for callers that narrow them down to some keys before they merge."""
-        parts = [tier.read(*versions) for tier, versions in self._live_parts().items() if versions]
+    def unmerged(self, ranges: Collection[int] | None = None, past: datetime | None = None) -> DataFrame:
+        """The stored rows, for callers that narrow them down before they merge.
+
+        Args:
+            ranges: Read only these id ranges.
+            past: Read only the parts whose high water is later than this.
+        """
+        parts = [
+            tier.read(*(each for each in versions if past is None or high_water_of(tier, each) > past), ranges=ranges)
+            for tier, versions in self._live_parts().items()
+            if versions
+        ]
         return reduce(DataFrame.unionByName, parts) if parts else self.batches.read()
 
     def _merge_full_tiers(self) -> None:
@@ -62,7 +88,8 @@ class IncrementalTable:
             versions = self._live_parts()[tier]
             if len(versions) < PARTS_PER_MERGE:
                 return
-            next_tier.save(self.merge(tier.read(*versions)), versions[-1])
+            reached = max(high_water_of(tier, version) for version in versions)
+            next_tier.save(self.merge(tier.read(*versions)), versions[-1], high_water_note(reached))
 
     def _live_parts(self) -> dict[VersionedTable, list[int]]:
         """A part is numbered by its last batch, and supersedes the parts of lower tiers up to that number."""
@@ -71,3 +98,22 @@ class IncrementalTable:
             live[tier] = [version for version in tier.versions() if version > covered]
             covered = max(live[tier], default=covered)
         return live
+
+
+def newest_batch_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
+    """A ``merge`` that keeps, for each key, all the rows of the last batch that had any."""
+
+    def merge(rows: DataFrame) -> DataFrame:
+        newest_first = Window.partitionBy(*keys).orderBy(F.desc(BATCH_ID))
+        return rows.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")
+
+    return merge
+
+
+def high_water_note(moment: datetime | None) -> dict:
+    """A version's note that its job has read a feed up to this time of arrival."""
+    return {"high_water": moment.isoformat()} if moment else {}
+
+
+def high_water_of(table: VersionedTable, version: int) -> datetime:
+    return datetime.fromisoformat(table.note(version).get("high_water", datetime.min.isoformat()))

@@ -1,14 +1,18 @@
 """State that is replaced without ever being overwritten."""
 
+import json
 import re
+from collections.abc import Collection, Iterable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parcelwatch.sources import storage
+from parcelwatch.sources.ranges import ID_RANGE, id_range
 from parcelwatch.sources.tables import empty_table
 
 _MARKER = "_COMMITTED"
+_NOTE = "_note.json"
 _COMMITTED_VERSION = re.compile(rf"/version=(-?\d+)/{_MARKER}$")
 
 
@@ -21,12 +25,15 @@ class VersionedTable:
 
     Saving has two steps, ``stage`` and ``commit``. A stop before the commit leaves a folder that no reader sees
     and that the next attempt replaces. Committed versions never change. There must be one writer at a time.
+
+    With ``ranged_by``, each version has a subfolder for each range of those id columns.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, ranged_by: Sequence[str] = ()) -> None:
         self.spark = spark
         self.path = path
         self.schema = schema
+        self.ranged_by = ranged_by
 
     def versions(self) -> list[int]:
         """The committed versions, oldest first."""
@@ -43,34 +50,78 @@ class VersionedTable:
         """The newest committed version; empty if there is none."""
         return self.read(*self.versions()[-1:])
 
-    def read(self, *versions: int) -> DataFrame:
-        """The rows of the given committed versions."""
+    def read(self, *versions: int, ranges: Collection[int] | None = None) -> DataFrame:
+        """The rows of the given committed versions. With ``ranges``, the folders of other ranges are not opened."""
         for version in versions:
             if not self.has(version):
                 raise LookupError(f"{self.path} has no committed version {version}")
-        return self._scan(*versions)
+        if ranges is None:
+            return self._scan(map(self._folder, versions))
+        present = {version: self._ranges(version).intersection(ranges) for version in versions}
+        return self._scan(self._folder(version, each) for version in versions for each in present[version])
+
+    def note(self, version: int) -> dict:
+        """What was noted with a version, such as how far its job had read."""
+        location = f"{self._folder(version)}/{_NOTE}"
+        return json.loads(storage.read_bytes(self.spark, location)) if storage.exists(self.spark, location) else {}
 
     def stage(self, rows: DataFrame, version: int) -> DataFrame:
         """Write a version without showing it to readers, and return it as stored."""
-        if self.has(version):
-            raise VersionExistsError(f"{self.path} already has version {version}")
-        rows.select(self.schema.names).to(self.schema).write.mode("overwrite").parquet(self._folder(version))
-        return self._scan(version)
+        self._write(rows, version)
+        return self._scan([self._folder(version)])
 
-    def commit(self, version: int) -> None:
+    def commit(self, version: int, note: dict | None = None) -> None:
+        if note:
+            storage.write_bytes(self.spark, f"{self._folder(version)}/{_NOTE}", json.dumps(note).encode())
         storage.create_marker(self.spark, f"{self._folder(version)}/{_MARKER}")
 
-    def save(self, rows: DataFrame, version: int | None = None) -> int:
+    def save(self, rows: DataFrame, version: int | None = None, note: dict | None = None) -> int:
         """Stage and commit a version, by default the next one, and return its number."""
         version = self.next_version() if version is None else version
-        self.stage(rows, version)
-        self.commit(version)
+        self._write(rows, version)
+        self.commit(version, note)
         return version
 
-    def _scan(self, *versions: int) -> DataFrame:
-        if not versions:
+    def _write(self, rows: DataFrame, version: int) -> None:
+        if self.has(version):
+            raise VersionExistsError(f"{self.path} already has version {version}")
+        rows = rows.select(self.schema.names).to(self.schema)
+        writer = rows.write
+        if self.ranged_by:
+            ranged = rows.withColumn(ID_RANGE, id_range(self.ranged_by))
+            writer = ranged.hint("rebalance", ID_RANGE).write.partitionBy(ID_RANGE)
+        writer.mode("overwrite").option("partitionOverwriteMode", "static").parquet(self._folder(version))
+
+    def _scan(self, folders: Iterable[str]) -> DataFrame:
+        if not (folders := list(folders)):
             return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*map(self._folder, versions))
+        return self.spark.read.schema(self.schema).parquet(*folders, recursiveFileLookup=True)
+
+    def _ranges(self, version: int) -> set[int]:
+        folders = storage.find(self.spark, f"{self._folder(version)}/{ID_RANGE}=*")
+        return {int(folder.rpartition("=")[2]) for folder in folders}
+
+    def _folder(self, version: int, range_number: int | None = None) -> str:
+        return f"{self.path}/version={version}" + ("" if range_number is None else f"/{ID_RANGE}={range_number}")
+
+
+class PatchedTable(VersionedTable):
+    """A ranged table whose versions hold only the ranges that they replace, and note where the others are."""
+
+    def commit(self, version: int, note: dict | None = None) -> None:
+        homes = self._homes() | dict.fromkeys(self._ranges(version), version)
+        super().commit(version, {**(note or {}), "ranges": homes})
+
+    def latest(self, ranges: Collection[int] | None = None) -> DataFrame:
+        """The table as of the newest version, or just some of its ranges."""
+        homes = self._homes()
+        wanted = homes.keys() if ranges is None else homes.keys() & ranges
+        return self._scan(self._folder(homes[each], each) for each in wanted)
+
+    def inherited(self) -> DataFrame:
+        """The rows that the newest version left where they were."""
+        newest = self.next_version() - 1
+        return self._scan(self._folder(version, each) for each, version in self._homes().items() if version != newest)
 
-    def _folder(self, version: int) -> str:
-        return f"{self.path}/version={version}"
+    def _homes(self) -> dict[int, int]:
+        return {int(each): version for each, version in self.note(self.next_version() - 1).get("ranges", {}).items()}

@@ -6,11 +6,12 @@ from pyspark.sql.types import StructType
 
 from parcelwatch.functions.lines import reports_failure
 from parcelwatch.operators import rollup
-from parcelwatch.operators.changes import latest_changes
+from parcelwatch.operators.changes import LINE_KEY, latest_changes
 from parcelwatch.operators.cleaning import drop_canceled
 from parcelwatch.operators.order_view import OrderView
 from parcelwatch.sources import schemas
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
+from parcelwatch.sources.ranges import BLOCK_KEY
 from parcelwatch.streaming.job import CHANGES, StreamJob
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 
@@ -49,8 +50,8 @@ class OrderRollup(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        lines = IncrementalTable(spark, f"{self.path}/lines", schemas.LINE_STATE, latest_changes)
-        self.orders = OrderView(spark, f"{self.path}/orders", ORDER_COUNTS, lines, _count_lines)
+        lines = IncrementalTable(spark, f"{self.path}/lines", schemas.LINE_STATE, latest_changes, LINE_KEY)
+        self.orders = OrderView(spark, f"{self.path}/orders", ORDER_COUNTS, lines, _count_lines, _add_blocks)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
         self.orders.apply(latest_changes(batch), batch_id)
@@ -74,9 +75,15 @@ def stream_order_rollup(
 
 
 def _count_lines(lines: DataFrame) -> DataFrame:
-    return drop_canceled(lines).groupBy("order_id").agg(
+    return drop_canceled(lines).groupBy(BLOCK_KEY).agg(
         rollup.first_created(),
         F.count("*").alias("live_lines"),
         rollup.count_tracking(),
         F.count_if(reports_failure()).alias("failed_lines"),
     )
+
+
+def _add_blocks(blocks: DataFrame) -> DataFrame:
+    _, first_day, *counts = ORDER_COUNTS.names
+    totals = (F.sum(name).alias(name) for name in counts)
+    return blocks.groupBy("order_id").agg(F.min(first_day).alias(first_day), *totals)

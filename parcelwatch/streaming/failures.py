@@ -7,23 +7,25 @@ from pyspark.sql.types import StructType
 from parcelwatch.functions.lines import reports_failure
 from parcelwatch.functions.times import floor_to_hours
 from parcelwatch.operators.cleaning import label_dc
-from parcelwatch.operators.narrowing import IdRanges
 from parcelwatch.operators.skew import join_many_to_one
-from parcelwatch.sources import storage, tables
+from parcelwatch.sources import tables
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
 from parcelwatch.sources.schemas import bigint, flag, text, time
+from parcelwatch.sources.ranges import ranges_of
 from parcelwatch.streaming.job import CHANGES, StreamJob
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 
 COUNTED_CHANGES = StructType([bigint("change_id"), text("dc"), time("hour_start"), flag("failed")])
 HOURLY_COUNTS = StructType([text("dc"), time("hour_start"), bigint("change_count"), bigint("failed_changes")])
 
+_ID = ["change_id"]
+
 
 class FailureWindows(StreamJob):
     """Changes and failures per center and hour. Each batch adds its counts, so a late change corrects its own hour.
 
     A repeat can come at any time, so every counted id is remembered. They are kept in a table, where an id takes
-    a few bytes; in the state store they would outweigh the feed itself.
+    a few bytes; in the state store they would outweigh the feed itself. A batch reads only its own id ranges.
     """
 
     name = "failure_windows"
@@ -32,7 +34,7 @@ class FailureWindows(StreamJob):
     def __init__(self, spark: SparkSession, centers: DataFrame, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
         self.centers = centers
-        self.counted = IncrementalTable(spark, f"{self.path}/counted", COUNTED_CHANGES, merge=lambda changes: changes)
+        self.counted = IncrementalTable(spark, f"{self.path}/counted", COUNTED_CHANGES, lambda rows: rows, _ID)
         self.hours = IncrementalTable(spark, f"{self.path}/hours", HOURLY_COUNTS, _add_counts)
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
@@ -42,9 +44,9 @@ class FailureWindows(StreamJob):
             floor_to_hours(F.col("updated_date_utc")).alias("hour_start"),
             reports_failure().alias("failed"),
         )
-        if self.counted.batches.versions():
-            known = IdRanges(batch, "change_id").inside(self.counted.read().select("change_id"))
-            arrived = join_many_to_one(arrived, storage.settle(known), ["change_id"], "anti")
+        if self.counted.versions():
+            (ranges,) = ranges_of(batch, _ID)
+            arrived = join_many_to_one(arrived, self.counted.read(ranges).select(_ID), _ID, "anti")
         self.counted.append(arrived.distinct(), batch_id)
 
         hourly = self.counted.batches.read(batch_id).groupBy("dc", "hour_start")

@@ -12,26 +12,30 @@ from pyspark.sql.types import StructType
 
 from parcelwatch.functions.times import day_of, time_literal
 from parcelwatch.operators.changes import CHANGE_ORDER, LINE_KEY, keep_latest, received_after
-from parcelwatch.operators.detectors import CYCLE_DETECTORS, Run, earliest_order_day, raise_alerts
-from parcelwatch.operators.narrowing import IdRanges
+from parcelwatch.operators.detectors import CYCLE_DETECTORS, Run, earliest_order_day, max_age_days, raise_alerts
 from parcelwatch.operators.schedule import (
     ScheduledRun,
-    final_order_states,
+    add_facts,
+    lasting_spans,
     order_spans,
     order_states,
     read_schedule,
+    unchanging_spans,
     with_previous_run,
 )
+from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings, naive_utc
 from parcelwatch.sources import schemas, sinks, storage, tables
-from parcelwatch.sources.incremental import IncrementalTable
-from parcelwatch.sources.versioned import VersionedTable
+from parcelwatch.sources.incremental import IncrementalTable, newest_batch_wins
+from parcelwatch.sources.ranges import BLOCK_KEY, ranges_of, with_line_block
 from parcelwatch.streaming.job import CHANGES, StreamJob
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
 
 RECEIVED_LINES = StructType([schemas.time("received_at"), *schemas.LINE_STATE])
+BLOCK_FACTS = StructType([*map(schemas.bigint, BLOCK_KEY), *schemas.ORDER_FACTS[1:]])
 RUN_ALERTS = StructType([schemas.bigint("run_id"), *schemas.DATED_ALERT])
 
+_ORDER = ["order_id"]
 _MICROSECOND = timedelta(microseconds=1)
 
 
@@ -39,8 +43,11 @@ class Monitor(StreamJob):
     """Follows the change feed and publishes each scheduled run's alerts once, under its run id.
 
     Changes are expected in the order in which they were received. A run is due as soon as the feed has moved
-    past its time. Due runs are published together, and then the baseline advances to the last of them. Baselines
-    are numbered by their run's time, so the newest one also says which runs are done.
+    past its time. Due runs are published together, and then the baseline advances to the last of them.
+
+    The baseline holds the facts of each block of an order's lines. Publishing reads only the id ranges with changes
+    or waiting orders, and appends only the blocks that changed. These parts are numbered by their run's time, so the
+    newest one also says which runs are done.
 
     No change is dropped for being late. One that turns up after its run was published counts from the next run on.
     """
@@ -59,15 +66,18 @@ class Monitor(StreamJob):
         self.schedule = sorted(schedule)
         self.settings = settings
         self.alerts_path = f"{self.path}/alerts"
-        self.lines = IncrementalTable(spark, f"{self.path}/lines", RECEIVED_LINES, self._forget_superseded)
-        self.baselines = VersionedTable(spark, f"{self.path}/baseline", schemas.ORDER_FACTS)
+        self.lines = IncrementalTable(spark, f"{self.path}/lines", RECEIVED_LINES, self._forget_superseded, LINE_KEY)
+        self.baselines = IncrementalTable(
+            spark, f"{self.path}/baseline", BLOCK_FACTS, newest_batch_wins(*BLOCK_KEY), _ORDER
+        )
         self._writing = Lock()
 
     def apply(self, batch: DataFrame, batch_id: int) -> None:
+        (newest,) = batch.agg(F.max("received_at")).first()
         with self._writing:
-            not_yet_published = time_literal(self._published_through() + _MICROSECOND)
-            self.lines.append(batch.withColumn("received_at", F.greatest("received_at", not_yet_published)), batch_id)
-        (newest,) = self.lines.batches.read(batch_id).agg(F.max("received_at")).first()
+            unpublished = self._published_through() + _MICROSECOND
+            stamped = batch.withColumn("received_at", F.greatest("received_at", time_literal(unpublished)))
+            self.lines.append(stamped, batch_id, newest and max(newest, unpublished))
         if newest:
             # The next batch may hold more changes received at that very moment.
             self.publish_through(newest - _MICROSECOND)
@@ -94,24 +104,45 @@ class Monitor(StreamJob):
         return sinks.read_table(self.spark, self.alerts_path, RUN_ALERTS)
 
     def _publish(self, due: Sequence[ScheduledRun], done: datetime) -> None:
-        changes, baseline = self.lines.unmerged(), self.baselines.latest()
         since = earliest_order_day(CYCLE_DETECTORS, replace(self.settings, as_of=due[0].as_of))
-        unaffected = baseline
-        if self.baselines.versions():
-            # Without a new change, an order can fire only by waiting for its first tracking number.
-            waiting = baseline.filter(f"tracking_number_count = 0 AND created_date_utc_min >= DATE '{since}'")
-            affected = IdRanges(received_after(changes, done).select("order_id").union(waiting.select("order_id")))
-            unaffected = affected.outside(baseline)
-            changes, baseline = affected.inside(changes), affected.inside(baseline)
-
         with storage.scratch_dir(self.spark, self.name) as scratch:
-            spans = storage.materialize(order_spans(changes, due), scratch)
-            compared = with_previous_run(order_states(spans, due, since), baseline)
+            stored = storage.materialize(self._spans(due, done), scratch)
+            spans, saved = stored.filter("role != 'replaced'"), stored.filter("role != 'changed'")
+            states = order_states(spans, due, max_age_days(CYCLE_DETECTORS, self.settings))
+            compared = with_previous_run(states, add_facts(saved, _ORDER))
             alerts = raise_alerts(compared, CYCLE_DETECTORS, Run.of(self.settings, day=day_of("as_of")))
             run_ids = [run.run_id for run in due]
             sinks.replace_partitions(alerts.select(RUN_ALERTS.names), self.alerts_path, "run_id", run_ids, "detector")
-            orders = final_order_states(spans, due).unionByName(unaffected)
-            self.baselines.save(orders, (due[-1].as_of - datetime.min) // _MICROSECOND)
+
+            # Without a new change, an order can fire only by waiting for its first tracking number.
+            untracked = lasting_spans(spans, due).filter("tracking_number_count = 0")
+            waiting = untracked.filter(f"created_date_utc_min >= DATE '{since}'").select(_ORDER)
+            sinks.replace_table(waiting, self._waiting_path(due[-1].as_of))
+            changed = add_facts(lasting_spans(stored.filter("role = 'changed'"), due), BLOCK_KEY)
+            self.baselines.append(changed, _version_of(due[-1].as_of))
+
+    def _spans(self, due: Sequence[ScheduledRun], done: datetime) -> DataFrame:
+        """The blocks of the orders that have changed since ``done`` or may be waiting, as spans over the due runs.
+
+        A span's ``role`` is ``changed`` if it was made from lines. A saved block is ``replaced`` by those, or ``kept``.
+        """
+        changed = {"role": F.lit("changed")}
+        if not self.baselines.versions():
+            return order_spans(self.lines.unmerged(), due, BLOCK_KEY).withColumns(changed)
+        pending = received_after(self.lines.unmerged(past=done), done).select(LINE_KEY)
+        waiting = self.spark.read.schema(BLOCK_FACTS[:1]).parquet(self._waiting_path(done))
+        affected = pending.unionByName(waiting, allowMissingColumns=True)
+        line_ranges, order_ranges = ranges_of(affected, LINE_KEY, _ORDER)
+
+        blocks = with_line_block(pending).select(*BLOCK_KEY, F.lit("replaced").alias("role")).distinct()
+        changes = join_many_to_one(with_line_block(self.lines.unmerged(line_ranges)), blocks, BLOCK_KEY, "semi")
+        orders = affected.select(_ORDER).distinct()
+        saved = self.baselines.merge(join_many_to_one(self.baselines.unmerged(order_ranges), orders, _ORDER, "semi"))
+        saved = saved.select(BLOCK_FACTS.names).join(blocks, BLOCK_KEY, "left").fillna({"role": "kept"})
+        return order_spans(changes, due, BLOCK_KEY).withColumns(changed).unionByName(unchanging_spans(saved, due))
+
+    def _waiting_path(self, moment: datetime) -> str:
+        return f"{self.path}/waiting/version={_version_of(moment)}"
 
     def _published_through(self) -> datetime:
         return datetime.min + max(self.baselines.versions(), default=0) * _MICROSECOND
@@ -141,3 +172,7 @@ def stream_monitor(
     replay(monitor, data_dir, batches)
     monitor.publish_through(complete_through)
     return monitor.result()
+
+
+def _version_of(moment: datetime) -> int:
+    return (moment - datetime.min) // _MICROSECOND

@@ -1,6 +1,6 @@
 """Customer notices from the change stream: which packages to announce, and which updates to send together."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -10,6 +10,7 @@ from parcelwatch.operators.changes import LINE_KEY
 from parcelwatch.operators.cleaning import drop_canceled, tracked_only
 from parcelwatch.operators.order_view import OrderView
 from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
+from parcelwatch.sources.ranges import BLOCK_KEY
 from parcelwatch.sources.schemas import bigint, text, time
 from parcelwatch.streaming.job import CHANGES, StreamJob, first_sightings
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
@@ -59,8 +60,8 @@ class NoticeSessions(StreamJob):
 
     def __init__(self, spark: SparkSession, output_dir: str | None = None) -> None:
         super().__init__(spark, output_dir)
-        updates = IncrementalTable(spark, f"{self.path}/updates", TRACKING_UPDATES, _each_change_once)
-        self.sessions = OrderView(spark, f"{self.path}/sessions", SESSIONS, updates, _sessions)
+        updates = IncrementalTable(spark, f"{self.path}/updates", TRACKING_UPDATES, _each_change_once, LINE_KEY)
+        self.sessions = OrderView(spark, f"{self.path}/sessions", SESSIONS, updates, _slots, _sessions)
 
     def plan(self, changes: DataFrame) -> DataFrame:
         return tracked_only(drop_canceled(changes)).select(TRACKING_UPDATES.names)
@@ -87,41 +88,47 @@ def stream_notice_sessions(
 
 
 def _each_change_once(updates: DataFrame) -> DataFrame:
-    return updates.groupBy(TRACKING_UPDATES.names).agg(F.min(BATCH_ID).alias(BATCH_ID))
+    return updates.groupBy(updates.drop(BATCH_ID).columns).agg(F.min(BATCH_ID).alias(BATCH_ID))
 
 
-def _sessions(updates: DataFrame) -> DataFrame:
-    """Time is divided into slots no longer than the gap, so all of an order's updates in a slot share a session.
+def _slots(updates: DataFrame) -> DataFrame:
+    """Each block's updates by slot, and by the slot in which their line was seen before.
 
-    Everything after the first aggregate works on slots, whose number follows the calendar and not the traffic. A
-    line counts in the first slot in which a session sees it: the one whose previous slot lies before the session.
+    Slots are no longer than the gap, so all of an order's updates in a slot share a session.
     """
     slot = floor_to_hours(F.col("received_at"), SESSION_GAP_HOURS).alias("slot")
-    per_line = updates.groupBy(*LINE_KEY, slot).agg(
+    per_line = updates.groupBy(*BLOCK_KEY, "fulfillment_seq", slot).agg(
         F.min("received_at").alias("first_at"), F.max("received_at").alias("last_at"), F.count("*").alias("changes")
     )
-    slots = (
+    return (
         per_line.withColumn("line_before", F.lag("slot").over(Window.partitionBy(*LINE_KEY).orderBy("slot")))
-        .groupBy("order_id", "slot", "line_before")
-        .agg(
-            F.min("first_at").alias("first_at"),
-            F.max("last_at").alias("last_at"),
-            F.sum("changes").alias("changes"),
-            F.count("*").alias("lines"),
-        )
+        .groupBy(*BLOCK_KEY, "slot", "line_before")
+        .agg(*_span_totals(), F.count("*").alias("lines"))
     )
-    in_time = Window.partitionBy("order_id").orderBy("first_at")
-    quiet_since = F.max("last_at").over(in_time.rowsBetween(Window.unboundedPreceding, -1))
+
+
+def _sessions(slots: DataFrame) -> DataFrame:
+    """Sessions are found on one row per slot, whose number follows the calendar and not the traffic.
+
+    A line counts in the first slot in which a session sees it: the one whose previous slot lies before the session.
+    """
+    in_time = Window.partitionBy("order_id").orderBy("slot")
+    quiet_since = F.lag("last_at").over(in_time)
     opens_session = quiet_since.isNull() | (F.col("first_at") > quiet_since + hours(SESSION_GAP_HOURS))
+    openings = (
+        slots.groupBy("order_id", "slot")
+        .agg(*_span_totals())
+        .withColumn("opening_slot", F.when(opens_session, F.col("slot")))
+        .select("order_id", "slot", F.max("opening_slot").over(in_time).alias("opening_slot"))
+    )
     return (
-        slots.withColumn("opening_slot", F.when(opens_session, F.col("slot")))
-        .withColumn("opening_slot", F.max("opening_slot").over(in_time))
+        slots.join(openings, ["order_id", "slot"])
         .groupBy("order_id", "opening_slot")
-        .agg(
-            F.min("first_at").alias("session_start"),
-            F.max("last_at").alias("session_end"),
-            F.sum("changes").alias("change_count"),
-            F.expr("sum(if(line_before >= opening_slot, 0, lines))").alias("line_count"),
-        )
+        .agg(*_span_totals(), F.expr("sum(if(line_before >= opening_slot, 0, lines))"))
         .drop("opening_slot")
+        .toDF(*SESSIONS.names)
     )
+
+
+def _span_totals() -> list[Column]:
+    return [F.min("first_at").alias("first_at"), F.max("last_at").alias("last_at"), F.sum("changes").alias("changes")]

@@ -5,7 +5,7 @@ import pytest
 
 from parcelwatch.operators import components, similarity, skew
 from parcelwatch.session import build_session, configured
-from parcelwatch.sources import storage
+from parcelwatch.sources import ranges, storage
 from tests.builders import write_tables
 from tests.hostile_tables import write_hostile_tables
 
@@ -25,13 +25,20 @@ def spark(tmp_path_factory):
 
 
 @pytest.fixture(scope="session")
-def sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
+def samples():
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds the sample tables sf0.01 and sf0.1", pytrace=False)
+    return os.environ["TEST_DATA_DIR"]
 
 
 @pytest.fixture(scope="session")
-def large_sample_dir():
-    return f"{os.environ['TEST_DATA_DIR']}/sf0.1"
+def sample_dir(samples):
+    return f"{samples}/sf0.01"
+
+
+@pytest.fixture(scope="session")
+def large_sample_dir(samples):
+    return f"{samples}/sf0.1"
 
 
 @pytest.fixture(scope="session")
@@ -52,7 +59,15 @@ def output_dir(tmp_path):
 
 
 @pytest.fixture
-def as_if_large(spark, monkeypatch):
+def narrow_ranges(monkeypatch):
+    """Makes small tables span several id ranges, and small orders several blocks."""
+    monkeypatch.setattr(ranges, "RANGE_BITS", 7)
+    monkeypatch.setattr(ranges, "MAX_RANGES", 4)
+    monkeypatch.setattr(ranges, "BLOCK_BITS", 5)
+
+
+@pytest.fixture
+def as_if_large(spark, monkeypatch, narrow_ranges):
     """Shrinks every size threshold, so that small tables take the paths meant for large and skewed ones."""
     monkeypatch.setattr(storage, "SMALL_BYTES", 1500)
     monkeypatch.setattr(skew, "MIN_PIECE_ROWS", 4)

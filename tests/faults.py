@@ -16,10 +16,10 @@ def stopping_at_commit(path_ending: str, after: bool = False) -> Iterator[None]:
     """Raise ``Stop`` just before, or just after, a version of the table at that path is committed."""
     commit = VersionedTable.commit
 
-    def commit_or_stop(table: VersionedTable, version: int) -> None:
+    def commit_or_stop(table: VersionedTable, version: int, note: dict | None = None) -> None:
         is_target = table.path.endswith(path_ending)
         if after or not is_target:
-            commit(table, version)
+            commit(table, version, note)
         if is_target:
             raise Stop
 

@@ -1,19 +1,28 @@
 """The shape of the plans that matter most at scale."""
 
 import re
+from datetime import datetime
 from pathlib import Path
 
+import numpy as np
+import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
 from parcelwatch import DEFAULT_SETTINGS
 from parcelwatch.jobs import JOBS
+from parcelwatch.operators import rollup
 from parcelwatch.operators.changes import latest_changes, line_history
 from parcelwatch.operators.cleaning import label_dc
-from parcelwatch.operators.detectors import FAILED
+from parcelwatch.operators.detectors import FAILED, IN_HOUSE, INTERNATIONAL, PO_BOX
+from parcelwatch.operators.schedule import ScheduledRun, order_spans, order_states
+from parcelwatch.operators.skew import join_many_to_one
+from parcelwatch.operators.sorting import rank_descending
 from parcelwatch.plans import inputs
 from parcelwatch.session import configured
-from parcelwatch.sources import storage, tables
+from parcelwatch.sources import storage
+from parcelwatch.sources.tables import scan_centers, scan_changes, scan_fulfillments
+from tests.builders import change
 
 
 @pytest.fixture
@@ -34,18 +43,51 @@ def shuffles(plan: str) -> int:
 
 def test_the_full_comparison_shuffles_each_input_and_nothing_after(spark, sample_dir, plan_of):
     plan = plan_of(inputs.full_comparison(spark, sample_dir, DEFAULT_SETTINGS))
-    assert shuffles(plan) == len(["line totals", "listed lines", "baseline", "headers"])
+    assert shuffles(plan) == len(["lines", "baseline", "headers"])
     assert not re.search("Python|Cartesian|NestedLoop|SinglePartition", plan)
 
 
+@pytest.mark.parametrize("summary", [rollup.rollup_orders, rollup.summarize_tracked])
+def test_ordinary_orders_lines_are_read_shuffled_and_sorted_once(spark, sample_dir, plan_of, summary):
+    plan = plan_of(summary(inputs.clean_lines(spark, sample_dir)))
+    assert (plan.count("fulfillments.parquet"), shuffles(plan), plan.count("- Sort ")) == (1, 1, 1)
+
+
 @pytest.mark.parametrize(("thin_empty_slots", "bound"), [(False, 251), (True, 998)])
-def test_an_orders_listed_lines_are_bounded_before_the_shuffle(spark, sample_dir, plan_of, thin_empty_slots, bound):
-    orders = inputs.rollup.rollup_orders(inputs.clean_lines(spark, sample_dir), thin_empty_slots=thin_empty_slots)
-    assert f"row_number(), {bound}, Partial" in plan_of(orders)
+def test_a_hot_orders_lines_are_bounded_twice_before_they_meet(
+    spark, hostile_dir, as_if_large, plan_of, thin_empty_slots, bound
+):
+    plan = plan_of(rollup.rollup_orders(inputs.clean_lines(spark, hostile_dir), thin_empty_slots=thin_empty_slots))
+    assert len(re.findall(r"Exchange hashpartitioning.*_salt", plan)) == 2
+    assert len(re.findall(rf"Filter .*<= {bound}\)", plan)) == 3
+
+
+@pytest.mark.parametrize("detector", [INTERNATIONAL, PO_BOX, IN_HOUSE, FAILED], ids=lambda detector: detector.name)
+def test_lists_are_built_only_for_flagged_orders(spark, sample_dir, plan_of, detector):
+    plan = plan_of(inputs.full_comparison(spark, sample_dir, DEFAULT_SETTINGS, only=detector))
+    assert re.search(r"Join \[_id_or_zero.*LeftSemi", plan.partition("collect_list")[2])
+
+
+def test_a_small_file_of_fifty_million_rows_is_neither_broadcast_nor_ranked_in_one_task(spark, tmp_path, capsys):
+    path, ids = tmp_path / "dense ids.parquet", pa.table({"id": np.arange(50_000_000)})
+    pq.write_table(ids, path, use_dictionary=False, column_encoding="DELTA_BINARY_PACKED")
+    assert path.stat().st_size < 1_000_000
+    dense = spark.read.parquet(str(path))
+    join_many_to_one(spark.range(10), dense, ["id"], "left").explain()
+    assert "Broadcast" not in capsys.readouterr().out
+    rank_descending(dense, "id", "rank").explain()
+    assert "SinglePartition" not in capsys.readouterr().out
+
+
+def test_an_order_leaves_the_history_once_it_is_too_old(spark, tables):
+    feed = [change(1, 1, 1, "2024-02-01", created="2024-02-01"), change(2, 1, 2, "2024-02-20", created="2024-02-20")]
+    schedule = [ScheduledRun(datetime(2024, 2, day, 12), day) for day in range(1, 29)]
+    spans = order_spans(scan_changes(spark, tables(fulfillment_changes=feed)), schedule)
+    assert sorted(state.run_id for state in order_states(spans, schedule, max_age_days=2).collect()) == [1, 2, 3, 4]
 
 
 def test_the_latest_change_is_chosen_on_the_map_side_first(spark, sample_dir, plan_of):
-    assert "row_number(), 1, Partial" in plan_of(latest_changes(tables.scan_changes(spark, sample_dir)))
+    assert "row_number(), 1, Partial" in plan_of(latest_changes(scan_changes(spark, sample_dir)))
 
 
 def test_a_dated_detector_pushes_its_date_into_the_scan(spark, sample_dir, plan_of):
@@ -60,7 +102,7 @@ def test_reports_read_only_the_columns_they_need(spark, sample_dir, plan_of):
 
 
 def test_without_hot_lines_the_history_takes_one_shuffle(spark, sample_dir, plan_of):
-    assert shuffles(plan_of(line_history(tables.scan_changes(spark, sample_dir)))) == 1
+    assert shuffles(plan_of(line_history(scan_changes(spark, sample_dir)))) == 1
 
 
 def test_a_table_wide_rank_takes_one_shuffle(spark, sample_dir, plan_of, as_if_large):
@@ -69,7 +111,7 @@ def test_a_table_wide_rank_takes_one_shuffle(spark, sample_dir, plan_of, as_if_l
 
 
 def test_a_lookup_is_broadcast_only_while_it_is_small(spark, sample_dir, plan_of, monkeypatch):
-    lines, centers = tables.scan_fulfillments(spark, sample_dir), tables.scan_centers(spark, sample_dir)
+    lines, centers = scan_fulfillments(spark, sample_dir), scan_centers(spark, sample_dir)
     assert "BroadcastHashJoin" in plan_of(label_dc(lines, centers))
     monkeypatch.setattr(storage, "SMALL_BYTES", 10)
     assert "Broadcast" not in plan_of(label_dc(lines, centers))

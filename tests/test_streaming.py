@@ -12,6 +12,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from parcelwatch.operators.schedule import ScheduledRun, read_schedule
+from parcelwatch.session import configured
 from parcelwatch.sources import incremental
 from parcelwatch.sources.tables import scan_centers, scan_runs
 from parcelwatch.streaming.current import LineUpsert, OrderRollup
@@ -25,7 +26,7 @@ from tests.faults import stopping_at_commit
 
 
 @pytest.fixture
-def deliver(spark, tmp_path, monkeypatch):
+def deliver(spark, tmp_path, monkeypatch, narrow_ranges):
     """Drops rows into the inboxes, then runs the job until it has caught up. Stored parts are merged early."""
     monkeypatch.setattr(incremental, "PARTS_PER_MERGE", 2)
     numbers = count()
@@ -35,7 +36,7 @@ def deliver(spark, tmp_path, monkeypatch):
             path = tmp_path / feed.table / f"{next(numbers)}.parquet"
             write_parquet(path, SCHEMAS[feed.table], rows.get(feed.table, []))
         streams = [feed.follow(spark, str(tmp_path / feed.table)) for feed in job.feeds]
-        job.start(*streams, small_state=True).awaitTermination()
+        job.start(*streams).awaitTermination()
 
     return run
 
@@ -96,7 +97,7 @@ def test_replaying_into_the_outbox_again_rewrites_and_adds_nothing(spark, sample
 
 
 def test_an_interrupted_replay_can_be_run_again(spark, hostile_dir, output_dir):
-    with stopping_at_commit("baseline", after=True), pytest.raises(StreamingQueryException, match="Stop"):
+    with stopping_at_commit("baseline/batches", after=True), pytest.raises(StreamingQueryException, match="Stop"):
         stream_monitor(spark, hostile_dir, output_dir)
     assert_same_rows(stream_monitor(spark, hostile_dir, output_dir).collect(), sql_rows("stream_monitor", hostile_dir))
 
@@ -105,7 +106,7 @@ def test_the_monitor_carries_its_baseline_across_batches_and_a_stop(spark, hosti
     monitor = Monitor(spark, read_schedule(scan_runs(spark, hostile_dir)), output_dir)
     feed = sorted(archive(hostile_dir, "fulfillment_changes"), key=lambda row: row["received_at"])
     deliver(monitor, fulfillment_changes=feed[:900])
-    with stopping_at_commit("baseline"), pytest.raises(StreamingQueryException, match="Stop"):
+    with stopping_at_commit("baseline/batches"), pytest.raises(StreamingQueryException, match="Stop"):
         deliver(monitor, fulfillment_changes=feed[900:2200])
     deliver(monitor, fulfillment_changes=feed[2200:])
     monitor.publish_through(datetime.max)
@@ -148,6 +149,14 @@ def test_state_on_disk_gives_the_same_outbox_and_leaves_the_session_as_it_was(sp
     assert spark.conf.getAll == before
 
 
+def test_a_tiny_archive_starts_with_state_on_disk_in_the_configured_partitions(spark, tables, output_dir):
+    with configured(spark, {"spark.sql.shuffle.partitions": "6"}):
+        stream_package_outbox(spark, tables(fulfillment_changes=[change(1, 1, 1, "2024-02-10")]), output_dir, batches=1)
+    checkpoint = Path(output_dir, "package_outbox", "checkpoint")
+    assert "RocksDBStateStoreProvider" in (checkpoint / "offsets" / "0").read_text()
+    assert len(list(checkpoint.glob("state/0/[0-9]*"))) == 6
+
+
 def test_each_batch_publishes_changed_and_removed_orders(spark, output_dir, deliver):
     job = OrderRollup(spark, output_dir)
     deliver(job, fulfillment_changes=[change(order_id, order_id, 1, "2024-02-10") for order_id in (1, 2, 3)])
