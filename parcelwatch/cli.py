@@ -34,6 +34,7 @@ STREAMS = {stream.name: stream for stream in _STREAM_JOBS}
 # How a job's parameter becomes an option, by its type. The library's default dates are fixed ones, which a
 # scheduled run must never fall back on.
 _OPTIONS = {
+    bool: {"action": "store_true"},
     int: {"type": int},
     float: {"type": float},
     str: {},
@@ -45,11 +46,11 @@ _OPTIONS = {
 }
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, spark: SparkSession | None = None) -> None:
     options = build_parser().parse_args(arguments)
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("parcelwatch").setLevel(logging.INFO)
-    spark = SparkSession.getActiveSession() or build_session(options.master)
+    spark = spark or SparkSession.getActiveSession() or build_session(options.master)
     if options.command == "follow":
         _follow(spark, options)
     else:
@@ -98,6 +99,10 @@ def _add_settings(parser: argparse.ArgumentParser) -> None:
     parser.add_argument("--lookback-days", type=int, default=DEFAULT_SETTINGS.lookback_days)
     parser.add_argument("--warning-days", type=int, default=DEFAULT_SETTINGS.warning_days)
     parser.add_argument("--state-dir", help="where baselines are saved; default: use the order_baseline table")
+    texts = parser.add_argument_group("what the detectors look for", "Literal text in any case; replaces the default.")
+    texts.add_argument("--own-center", default=DEFAULT_SETTINGS.in_house_marker, help="part of your own center's name")
+    texts.add_argument("--home-countries", nargs="+", default=DEFAULT_SETTINGS.domestic_countries, metavar="COUNTRY")
+    texts.add_argument("--box-phrases", nargs="+", default=DEFAULT_SETTINGS.po_box_phrases, metavar="PHRASE")
 
 
 def _settings(options: argparse.Namespace) -> Settings:
@@ -105,6 +110,9 @@ def _settings(options: argparse.Namespace) -> Settings:
         as_of=options.as_of or datetime.now(UTC),
         lookback_days=options.lookback_days,
         warning_days=options.warning_days,
+        domestic_countries=tuple(options.home_countries),
+        po_box_phrases=tuple(options.box_phrases),
+        in_house_marker=options.own_center,
         legacy=getattr(options, "legacy", False),
         state_dir=options.state_dir,
     )

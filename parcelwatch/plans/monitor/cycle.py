@@ -22,47 +22,51 @@ from parcelwatch.plans import inputs
 from parcelwatch.plans.monitor.publishing import publish_alerts
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, sinks, storage, tables
-from parcelwatch.sources.baselines import baseline_store, read_baseline
+from parcelwatch.sources.baselines import BaselineStore, baseline_store, read_baseline
 from parcelwatch.sources.versioned import VersionedTable, VersionExistsError
 
 DAILY_ALERTS = StructType([schemas.day("run_day"), *schemas.DATED_ALERT])
 
 
-def seed_baseline(orders: DataFrame, store: VersionedTable) -> int:
-    """Save the first baseline. Refuses if there is one, since starting over would swallow pending alerts."""
-    if store.versions():
-        raise VersionExistsError(f"{store.path} is already set up")
-    return store.save(orders, 0)
+def seed_baseline(lines: DataFrame, store: BaselineStore) -> int:
+    """Save clean lines' orders as the first baseline."""
+    _require_unused(store)
+    return advance_baseline(lines, store)
 
 
-def import_baseline(baseline: DataFrame, store: VersionedTable) -> int:
+def import_baseline(baseline: DataFrame, store: BaselineStore) -> int:
     """Seed the store from a plain ``order_baseline`` table. Columns that such a table lacks stay null."""
+    _require_unused(store)
     orders = baseline.dropDuplicates(["order_id"])
     flagged = orders.withColumn("has_failure", reports_failure("external_fulfillment_status_list"))
-    return seed_baseline(extend_schema(flagged, store.schema), store)
+    return store.save(extend_schema(flagged, store.schema))
 
 
-def advance_baseline(orders: DataFrame, store: VersionedTable) -> int:
-    """Make ``orders`` the baseline. Orders that are not among them are forgotten."""
-    return store.save(orders)
+def advance_baseline(lines: DataFrame, store: BaselineStore) -> int:
+    """Make clean lines' orders the baseline. Orders that are not among them are forgotten."""
+    version = store.next_version()
+    store.stage_with_packages(rollup.rollup_orders(lines), lines, version)
+    store.commit(version)
+    return version
 
 
 def baseline_seed(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """First-time setup: save the current state of every order as the first baseline."""
     store = baseline_store(spark, state_dir)
-    version = seed_baseline(rollup.rollup_orders(inputs.clean_lines(spark, data_dir)), store)
+    version = seed_baseline(inputs.clean_lines(spark, data_dir), store)
     return _numbered(store, version, schemas.ROLLUP.names)
 
 
 def baseline_advance(spark: SparkSession, data_dir: str, state_dir: str | None = None) -> DataFrame:
     """Save the current orders as the next baseline, and return it with the one that it supersedes.
 
-    An empty state location starts from the ``order_baseline`` table.
+    An empty state location starts from the ``order_baseline`` table. The lines are read afresh, so packages that no
+    run has seen yet are never announced; to follow a run, use its own option to save the baseline.
     """
     store = baseline_store(spark, state_dir)
     saved = store.versions()
     old = saved[-1] if saved else import_baseline(tables.scan_baseline(spark, data_dir), store)
-    new = advance_baseline(rollup.rollup_orders(inputs.clean_lines(spark, data_dir)), store)
+    new = advance_baseline(inputs.clean_lines(spark, data_dir), store)
     columns = schemas.ORDER_BASELINE.names
     return _numbered(store, old, columns).unionByName(_numbered(store, new, columns))
 
@@ -81,9 +85,9 @@ def change_cycle(
     """
     state_dir = state_dir or settings.state_dir or output_dir
     store, baseline = baseline_store(spark, state_dir), read_baseline(spark, data_dir, state_dir)
-    version = store.next_version()
+    version, lines = store.next_version(), inputs.clean_lines(spark, data_dir)
     # The staged rollup serves as the cycle's working copy; it becomes the baseline only with the commit.
-    orders = store.stage(rollup.rollup_orders(inputs.clean_lines(spark, data_dir), thin_empty_slots=True), version)
+    orders = store.stage_with_packages(rollup.rollup_orders(lines, thin_empty_slots=True), lines, version)
     alerts = raise_alerts(compare_to_baseline(orders, baseline), CYCLE_DETECTORS, Run.of(settings))
     path = f"{storage.output_root(spark, output_dir)}/cycle_alerts"
     published = publish_alerts(alerts, CYCLE_DETECTORS, schemas.CYCLE_COMPARISON, path)
@@ -166,5 +170,11 @@ def change_cycle_restart(
     return restarted.alerts()
 
 
+def _require_unused(store: BaselineStore) -> None:
+    """Starting over would swallow pending alerts."""
+    if store.versions():
+        raise VersionExistsError(f"{store.path} is already set up")
+
+
 def _numbered(store: VersionedTable, version: int, columns: Iterable[str]) -> DataFrame:
     return store.read(version).select(F.lit(version).cast("bigint").alias("baseline_version"), *columns)

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from parcelwatch.operators import detectors
 from parcelwatch.operators.sorting import sort_alerts
 from parcelwatch.plans import inputs
-from parcelwatch.plans.monitor.publishing import alert_table
+from parcelwatch.plans.monitor.publishing import alert_table, alert_table_name
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, sinks, storage
 
@@ -63,6 +63,9 @@ def run_detector(
     spark: SparkSession, data_dir: str, output_dir: str | None, settings: Settings, detector: detectors.Detector
 ) -> DataFrame:
     """Replace one detector's table, in the place where a full run puts it, and return it as stored."""
-    alerts = detectors.detect(inputs.full_comparison(spark, data_dir, settings, only=detector), detector, settings)
-    path = alert_table(f"{storage.output_root(spark, output_dir)}/alerts", detector)
-    return sinks.replace_table(alerts.select(schemas.COMPARISON.names), path)
+    with storage.scratch_dir(spark, detector.name) as scratch:
+        comparison = inputs.full_comparison(spark, data_dir, settings, detector, scratch)
+        alerts = detectors.detect(comparison, detector, settings).select(schemas.COMPARISON.names)
+        if storage.is_catalog(output_dir):
+            return sinks.publish(alerts, output_dir, alert_table_name(detector))
+        return sinks.replace_table(alerts, alert_table(f"{storage.output_root(spark, output_dir)}/alerts", detector))

@@ -1,6 +1,7 @@
 """Where alerts are stored."""
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -16,6 +17,11 @@ def alert_table(path: str, detector: Detector) -> str:
     return f"{path}/audience={detector.audience}/detector={detector.name}"
 
 
+def alert_table_name(detector: Detector) -> str:
+    """The name of one detector's table in a database."""
+    return f"alert_{detector.name}"
+
+
 def publish_alerts(alerts: DataFrame, detectors: Sequence[Detector], schema: StructType, path: str) -> DataFrame:
     """Replace the alert tables under ``path`` with one table per detector, and return them all as stored.
 
@@ -30,3 +36,19 @@ def publish_alerts(alerts: DataFrame, detectors: Sequence[Detector], schema: Str
         if not storage.exists(spark, alert_table(path, detector)):
             empty_table(spark, schema).write.parquet(alert_table(path, detector))
     return stored.drop("audience")
+
+
+def publish_named_alerts(
+    alerts: DataFrame, detectors: Sequence[Detector], schema: StructType, database: str
+) -> DataFrame:
+    """``publish_alerts`` for ``catalog:<database>``, whose other tables are left alone.
+
+    All alerts are computed before the first table is replaced, so a run that fails on its inputs changes nothing.
+    """
+    with storage.scratch_dir(alerts.sparkSession, "alerts") as scratch:
+        staged, published = publish_alerts(alerts, detectors, schema, f"{scratch}/staged"), []
+        for detector in detectors:
+            own = staged.filter(F.col("detector") == detector.name).drop("detector")
+            table = sinks.publish(own, database, alert_table_name(detector))
+            published.append(table.select(F.lit(detector.name).alias("detector"), "*"))
+    return reduce(DataFrame.unionByName, published)

@@ -1,16 +1,20 @@
 """The full batch run."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from parcelwatch.operators import rollup
 from parcelwatch.operators.detectors import MONITOR_DETECTORS, Detector, Run, raise_alerts
+from parcelwatch.operators.order_key import with_order_key
 from parcelwatch.plans import inputs
-from parcelwatch.plans.monitor.publishing import publish_alerts
+from parcelwatch.plans.monitor.publishing import publish_alerts, publish_named_alerts
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
-from parcelwatch.sources import schemas, storage
+from parcelwatch.sources import schemas, storage, tables
+from parcelwatch.sources.baselines import baseline_store, read_baseline
 
 
 def run_monitor(
@@ -22,17 +26,62 @@ def run_monitor(
 ) -> DataFrame:
     """Clean, roll up, enrich and compare, then replace one alert table per detector under ``alerts``.
 
-    The baseline is only read. Returns all the tables as stored, with the name of each row's ``detector``.
+    With ``catalog:<database>`` as the output location, the tables are named ``alert_<detector>``. The baseline is
+    only read. Returns all the tables as stored, with the name of each row's ``detector``.
     """
     alerts = raise_alerts(inputs.full_comparison(spark, data_dir, settings), detectors, Run.of(settings))
+    if storage.is_catalog(output_dir):
+        return publish_named_alerts(alerts, detectors, schemas.COMPARISON, output_dir)
     return publish_alerts(alerts, detectors, schemas.COMPARISON, f"{storage.output_root(spark, output_dir)}/alerts")
 
 
+@contextmanager
+def saving_run(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None,
+    settings: Settings,
+    detectors: Sequence[Detector] = MONITOR_DETECTORS,
+) -> Iterator[DataFrame]:
+    """Publish a full run's alerts and hand them to a block. If that succeeds, the run's rollup becomes the baseline.
+
+    The rollup is staged first and the detectors read the staged copy, so a package that arrives meanwhile is left for
+    the next run to announce. Such alerts are raised only once, so in a folder each run keeps its own, under
+    ``alert_runs``. State is kept in ``settings.state_dir``, or else in ``output_dir``.
+    """
+    state_dir = settings.state_dir or output_dir
+    store, baseline = baseline_store(spark, state_dir), read_baseline(spark, data_dir, state_dir)
+    version, lines = store.next_version(), inputs.clean_lines(spark, data_dir)
+    orders = with_order_key(store.stage_with_packages(rollup.rollup_orders(lines, settings), lines, version))
+    comparison = inputs.compare_and_enrich(orders, baseline, tables.scan_orders(spark, data_dir), settings)
+    alerts = raise_alerts(comparison, detectors, Run.of(settings))
+    if storage.is_catalog(output_dir):
+        yield publish_named_alerts(alerts, detectors, schemas.COMPARISON, output_dir)
+    else:
+        day = f"{storage.output_root(spark, output_dir)}/alert_runs/run_day={settings.run_day.isoformat()}"
+        yield publish_alerts(alerts, detectors, schemas.COMPARISON, f"{day}/baseline_version={version}")
+    store.commit(version)
+
+
 def monitor_run(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    settings: Settings = DEFAULT_SETTINGS,
+    save_baseline: bool = False,
 ) -> DataFrame:
-    """Publish the six alert tables, and list each alert with its counts, buyer and destination."""
-    return run_monitor(spark, data_dir, output_dir, settings).select(
+    """Publish the six alert tables, and list each alert with its counts, buyer and destination.
+
+    With ``save_baseline``, the very rollup that the run detected on then becomes the baseline.
+    """
+    if not save_baseline:
+        return list_alerts(run_monitor(spark, data_dir, output_dir, settings))
+    with saving_run(spark, data_dir, output_dir, settings) as alerts:
+        return list_alerts(alerts)
+
+
+def list_alerts(alerts: DataFrame) -> DataFrame:
+    return alerts.select(
         "detector",
         "order_id",
         "created_date_utc_min",

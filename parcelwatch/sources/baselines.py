@@ -1,14 +1,38 @@
 """The baseline: every order as the last run left it."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
-from parcelwatch.sources import schemas, storage, tables
+from parcelwatch.functions.lines import real_package_number
+from parcelwatch.sources import schemas, sinks, storage, tables
 from parcelwatch.sources.versioned import VersionedTable
 
+SAVED_PACKAGES = StructType([schemas.bigint("order_id"), schemas.text("tracking_number")])
 
-def baseline_store(spark: SparkSession, state_dir: str | None) -> VersionedTable:
+
+class BaselineStore(VersionedTable):
+    """Saved rollups. A rollup's tracking list may be cut, so each is saved with its real package numbers as rows."""
+
+    def stage_with_packages(self, orders: DataFrame, lines: DataFrame, version: int) -> DataFrame:
+        """Stage the rollup of some lines together with their packages. One commit makes both count."""
+        staged = self.stage(orders, version)
+        packages = lines.select("order_id", real_package_number().alias("tracking_number")).dropna()
+        sinks.replace_table(packages, self._packages_folder(version))
+        return staged
+
+    def latest_packages(self) -> DataFrame | None:
+        """The packages of the newest baseline, with repeats; None if there is no baseline or it came without them."""
+        folder = self._packages_folder(self.next_version() - 1)
+        return sinks.read_table(self.spark, folder, SAVED_PACKAGES) if storage.exists(self.spark, folder) else None
+
+    def _packages_folder(self, version: int) -> str:
+        """Readers of the version skip a folder with a leading underscore, and staging the version anew clears it."""
+        return f"{self._folder(version)}/_saved_with/packages"
+
+
+def baseline_store(spark: SparkSession, state_dir: str | None) -> BaselineStore:
     """The baselines saved in a state location."""
-    return VersionedTable(spark, f"{storage.output_root(spark, state_dir)}/baseline", schemas.SAVED_BASELINE)
+    return BaselineStore(spark, f"{storage.output_root(spark, state_dir)}/baseline", schemas.SAVED_BASELINE)
 
 
 def read_baseline(spark: SparkSession, data_dir: str, state_dir: str | None) -> DataFrame:

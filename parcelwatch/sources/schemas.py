@@ -148,8 +148,8 @@ ROLLUP = StructType(
     ]
 )
 
-# The flag remembers a failure that lies beyond the width of the status list.
-SAVED_BASELINE = StructType([*ROLLUP, flag("has_failure")])
+# The flags remember what lies beyond the widths of the lists.
+SAVED_BASELINE = StructType([*ROLLUP, flag("has_failure"), flag("has_in_house")])
 
 ENRICHED = StructType([*ROLLUP, *(field for field in ORDER_HEADERS if field.name not in ("id", "flag_description"))])
 

@@ -17,7 +17,11 @@ def replace_table(rows: DataFrame, path: str, partition_by: Sequence[str] = ())
 
 
 def publish(rows: DataFrame, output_dir: str | None, name: str, partition_by: Sequence[str] = ()) -> DataFrame:
-    """Replace the table ``name`` in a job's output location, and return it as stored."""
+    """Replace the table ``name`` in a job's output folder or ``catalog:<database>``, and return it as stored."""
+    if storage.is_catalog(output_dir):
+        table = storage.catalog_table(output_dir, name)
+        rows.write.saveAsTable(table, "parquet", "overwrite", list(partition_by) or None)
+        return rows.sparkSession.table(table).select(rows.columns)
     return replace_table(rows, f"{storage.output_root(rows.sparkSession, output_dir)}/{name}", partition_by)
 
 

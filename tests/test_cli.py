@@ -7,7 +7,7 @@ import pytest
 from parcelwatch.cli import build_parser, main
 from parcelwatch.jobs import JOBS
 from parcelwatch.sources import schemas
-from tests.builders import change, line, write_parquet
+from tests.builders import SCHEMAS, change, header, line, write_parquet
 
 
 def test_a_run_with_its_own_clock_and_periods(spark, tables, output_dir, capsys):
@@ -19,6 +19,33 @@ def test_a_run_with_its_own_clock_and_periods(spark, tables, output_dir, capsys)
         assert [row.order_id for row in spark.read.parquet(f"{output_dir}/{table}").collect()] == [1]
 
 
+def test_named_tables_and_the_users_own_values(spark, tables, output_dir):
+    data_dir = tables(
+        fulfillments=[line(1, distribution_center_id="-1001"), line(2, distribution_center_id="3"), line(3)],
+        order_headers=[header(1, "Deutschland"), header(2, "US", "PO Box 1"), header(3, "DE", "Postfach 12")],
+    )
+    for database in ("shop", "desk"):
+        spark.sql(f"CREATE DATABASE {database} LOCATION '{output_dir}/{database}'")
+    for name in SCHEMAS:
+        spark.catalog.createTable(f"shop.{name}", f"{data_dir}/{name}.parquet")
+    spark.range(1).toDF("order_id").write.saveAsTable("desk.notes")
+
+    command = ["monitor_run", "catalog:shop", "--output-dir", "catalog:desk", "--as-of", "2024-02-14"]
+    main(command)
+    main([*command, "--own-center", "SÜD", "--home-countries", "de", "DEUTSCHLAND", "--box-phrases", "postfach"])
+    names = [table.name for table in spark.catalog.listTables("desk")]
+    assert {name: [row.order_id for row in spark.table(f"desk.{name}").collect()] for name in names} == {
+        "alert_more_packages": [],
+        "alert_unshipped": [],
+        "alert_failed": [],
+        "alert_in_house": [1],
+        "alert_international": [2],
+        "alert_po_box": [3],
+        "notes": [0],
+    }
+    assert spark.table("desk.alert_failed").columns == schemas.COMPARISON.names
+
+
 def test_following_the_feed_publishes_the_runs_that_are_due(spark, tables, output_dir):
     data_dir = tables(monitor_runs=[{"run_id": day, "as_of": f"2024-02-{day} 12:00"} for day in (14, 15, 16)])
     arrival = Path(data_dir, "fulfillment_changes", "first.parquet")
