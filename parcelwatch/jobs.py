@@ -8,7 +8,7 @@ from parcelwatch.models import failure_risk, late_orders, po_boxes, ship_hours,
 from parcelwatch.plans.ingest import files, headers, lines
 from parcelwatch.plans.linking import addresses, groups
 from parcelwatch.plans.monitor import cycle, detect, history, run, stages
-from parcelwatch.plans.notify import customers, messages, phrase_rules, staff
+from parcelwatch.plans.notify import customers, messages, phrase_rules, redirects, staff
 from parcelwatch.plans.operations import centers, feed, lifecycle, ship_times
 from parcelwatch.plans.quality import columns, consistency, duplicates, listings
 from parcelwatch.plans.review import blind_spots, false_alarms, what_if
@@ -54,6 +54,7 @@ AREAS: dict[str, tuple[Job, ...]] = {
         lines.merge_fulfillment_changes,
         lines.incremental_rollup,
         lines.line_history,
+        lines.compact_change_feed,
     ),
     "Notices and worklists": (
         messages.alert_messages,
@@ -61,6 +62,8 @@ AREAS: dict[str, tuple[Job, ...]] = {
         customers.package_manifest,
         customers.tracking_corrections,
         staff.staff_worklist,
+        redirects.packages_to_old_address,
+        staff.seed_alert_ledger,
         staff.first_time_alerts,
         staff.alert_value_by_site,
         staff.alert_review_sample,

@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.headers import buyer_email
-from parcelwatch.functions.lines import not_created_before, package_number
+from parcelwatch.functions.lines import not_created_before, package_number, real_package_number
 from parcelwatch.operators import detectors
 from parcelwatch.operators.cleaning import by_order_id
 from parcelwatch.operators.narrowing import IdRanges
 from parcelwatch.operators.ordered import OrderedGroups, group_total, sum_before
+from parcelwatch.operators.rollup import POSSIBLY_CUT_LENGTH
 from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.settings import Settings
 from parcelwatch.sources import storage
@@ -39,16 +40,44 @@ def package_notices(lines: DataFrame, headers: DataFrame, gained: DataFrame, set
     Args:
         gained: The comparison rows on which the more-packages detector fired, one per order.
     """
-    recent = lines.filter(not_created_before(detectors.earliest_order_day([detectors.MORE_PACKAGES], settings)))
-    numbers = recent.withColumn("tracking_number", F.trim("tracking_number")).filter("tracking_number != ''")
-    new_numbers = (
-        join_many_to_one(numbers, gained.select("order_id", "tracking_number_list_existing"), ["order_id"])
-        .filter("NOT contains(tracking_number_list_existing, tracking_number)")
-        .groupBy("order_id", "tracking_number")
-        .agg(F.min("shipping_carrier").alias("shipping_carrier"))
-    )
+    numbers = _recent(lines, settings).withColumn("tracking_number", F.trim("tracking_number"))
+    numbers = numbers.filter("tracking_number != ''")
+    listed = join_many_to_one(numbers, gained.select("order_id", "tracking_number_list_existing"), ["order_id"])
+    unlisted = listed.filter("NOT contains(tracking_number_list_existing, tracking_number)")
+    return _addressed(unlisted, headers, gained, like=numbers)
+
+
+def new_packages(
+    lines: DataFrame, headers: DataFrame, gained: DataFrame, settings: Settings, saved: DataFrame | None
+) -> DataFrame:
+    """Like ``package_notices``, but only for real numbers that are sure to be new.
+
+    Args:
+        saved: The packages that were saved with the baseline. Without them, an order's saved list decides, and an
+            order whose list may have been cut gets no rows.
+    """
+    numbers = _recent(lines, settings).withColumn("tracking_number", real_package_number())
+    numbers = numbers.dropna(subset=["tracking_number"])
+    if saved is None:
+        lists = gained.selectExpr("order_id", "tracking_number_list_existing AS list")
+        listed = join_many_to_one(numbers, lists.filter(F.length("list") < POSSIBLY_CUT_LENGTH), ["order_id"])
+        slots = F.regexp_replace(F.format_string(",%s,", F.upper("list")), " *, *", ",")
+        slot = F.regexp_replace(F.format_string(",%s,", "tracking_number"), " *, *", ",")
+        new = listed.filter(~F.contains(slots, slot))
+    else:
+        theirs = join_many_to_one(numbers, gained.select("order_id"), ["order_id"], "semi")
+        new = join_many_to_one(theirs, IdRanges(gained).inside(saved).distinct(), saved.columns, "anti", like=numbers)
+    return _addressed(new, headers, gained, like=numbers)
+
+
+def _recent(lines: DataFrame, settings: Settings) -> DataFrame:
+    return lines.filter(not_created_before(detectors.earliest_order_day([detectors.MORE_PACKAGES], settings)))
+
+
+def _addressed(lines: DataFrame, headers: DataFrame, gained: DataFrame, like: DataFrame) -> DataFrame:
+    packages = lines.groupBy("order_id", "tracking_number").agg(F.min("shipping_carrier").alias("shipping_carrier"))
     emails = buyer_emails(IdRanges(gained).inside(headers, "id"))
-    addressed = join_many_to_one(new_numbers, emails, ["order_id"], "left", like=numbers)
+    addressed = join_many_to_one(packages, emails, ["order_id"], "left", like=like)
     return addressed.selectExpr("order_id", "email AS recipient", "tracking_number", "shipping_carrier")
 
 

@@ -26,10 +26,11 @@ def customer_package_notices(
     """
     lines = inputs.live_lines(spark, data_dir)
     compared = compare_to_baseline(rollup.order_facts(lines), read_baseline(spark, data_dir, settings.state_dir))
-    gained = storage.settle(detectors.detect(compared, detectors.MORE_PACKAGES, settings))
-    notices = packages.package_notices(lines, tables.scan_orders(spark, data_dir), gained, settings)
-    queued = notices.withColumn("queue", F.when(F.isnull("recipient"), "staff").otherwise("outbox"))
-    return publish(queued, output_dir, "package_notices", partition_by=["queue"]).drop("queue")
+    with storage.scratch_dir(spark, "notices") as scratch:
+        gained = storage.settle(detectors.detect(compared, detectors.MORE_PACKAGES, settings), scratch)
+        notices = packages.package_notices(lines, tables.scan_orders(spark, data_dir), gained, settings)
+        queued = notices.withColumn("queue", F.when(F.isnull("recipient"), "staff").otherwise("outbox"))
+        return publish(queued, output_dir, "package_notices", partition_by=["queue"]).drop("queue")
 
 
 def package_manifest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,5 +1,3 @@
 -- The first run in a new location.
 -- uses: monitor_run
-SELECT DISTINCT detector, order_id, created_date_utc_min
-FROM monitor_run
-WHERE order_id IS NOT NULL AND (detector IN ('unshipped', 'failed') OR tracking_number_count_existing IS NULL)
+SELECT DISTINCT detector, order_id, created_date_utc_min FROM monitor_run WHERE detector <> 'more_packages'

@@ -4,20 +4,22 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.functions.headers import is_international, is_po_box
-from parcelwatch.functions.lines import real_package_number
 from parcelwatch.functions.text import blank_to_null
 from parcelwatch.operators.detectors import CUSTOMER, MORE_PACKAGES, STAFF
 from parcelwatch.operators.ordered import OrderedGroups, sum_before
-from parcelwatch.operators.packages import package_notices
+from parcelwatch.operators.packages import new_packages
 from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import storage, tables
+from parcelwatch.sources.baselines import baseline_store
 from parcelwatch.sources.sinks import publish
 
 # An order with more new packages than this gets several messages.
 PACKAGES_PER_MESSAGE = 25
 
+_ONE_MAILBOX = r"\A[^\s@,;<>]+@[^\s@,;<>]+\z"
+
 CUSTOMER_SUBJECT = "More of your order %s is on its way"
 CUSTOMER_BODY = "Hello,\n\nYour order %s is shipping in more than one package. New tracking numbers:\n\n%s\n"
 
@@ -25,7 +27,7 @@ CUSTOMER_BODY = "Hello,\n\nYour order %s is shipping in more than one package. N
 STAFF_TEMPLATES = {
     "more_packages": (
         "Order %s gained a package, but the buyer was not told",
-        "Order %s went from %s to %s tracking numbers, but it has no usable email or no real new number.",
+        "Order %s went from %s to %s tracking numbers, but it has no usable email or no number that is surely new.",
         ("tracking_number_count_existing", "tracking_number_count"),
     ),
     "unshipped": (
@@ -62,7 +64,8 @@ def alert_messages(
     """Store the run's emails in ``outbox``: package updates for buyers, and one warning per alert for staff.
 
     No alert is lost: if a buyer cannot be told of a new package, staff are. ``message_id`` is the same whenever
-    the same run is repeated, so a mailer that remembers the ids sends nothing twice.
+    the same run is repeated, so a mailer that remembers the ids sends nothing twice. A number is called
+    new only if the baseline surely lacks it, which a saved baseline can tell for an order of any size.
     """
     of_headers = [
         F.min(blank_to_null(F.trim("site_order_id"))).alias("site_order_id"),
@@ -70,18 +73,19 @@ def alert_messages(
         F.min(F.when(is_po_box(settings), F.col("shipping_address_line1"))).alias("address"),
     ]
     flagged = inputs.flagged_orders(spark, data_dir, settings, header_aggregates=of_headers)
-    alerts = storage.materialize(flagged.withColumn("detector", F.explode("detectors")).drop("detectors"))
-    gained = alerts.filter(F.col("detector") == MORE_PACKAGES.name)
-
-    real_packages = inputs.live_lines(spark, data_dir).filter(real_package_number().isNotNull())
-    notices = package_notices(real_packages, tables.scan_orders(spark, data_dir), gained, settings)
-    notices = storage.materialize(notices.filter(F.col("recipient").rlike(r"\A[^\s@,;<>]+@[^\s@,;<>]+\z")))
-
-    untold = gained.join(notices.select("order_id").distinct(), "order_id", "anti")
-    for_staff = alerts.filter(F.col("detector") != MORE_PACKAGES.name).unionByName(untold)
-    messages = _customer_messages(notices, gained).unionByName(_staff_messages(for_staff, staff_mailbox))
+    lines, headers = inputs.live_lines(spark, data_dir), tables.scan_orders(spark, data_dir)
+    saved = baseline_store(spark, settings.state_dir).latest_packages()
     identity = F.struct(F.lit(settings.as_of.isoformat()).alias("as_of"), "detector", "order_id", "recipient", "part")
-    return publish(messages.select(F.sha2(F.to_json(identity), 256).alias("message_id"), "*"), output_dir, "outbox")
+
+    with storage.scratch_dir(spark, "messages") as scratch:
+        alerts = storage.materialize(flagged.withColumn("detector", F.explode("detectors")).drop("detectors"), scratch)
+        gained = alerts.filter(F.col("detector") == MORE_PACKAGES.name)
+        notices = new_packages(lines, headers, gained, settings, saved)
+        notices = storage.materialize(notices.filter(F.col("recipient").rlike(_ONE_MAILBOX)), scratch)
+        untold = gained.join(notices.select("order_id").distinct(), "order_id", "anti")
+        for_staff = alerts.filter(F.col("detector") != MORE_PACKAGES.name).unionByName(untold)
+        messages = _customer_messages(notices, gained).unionByName(_staff_messages(for_staff, staff_mailbox))
+        return publish(messages.select(F.sha2(F.to_json(identity), 256).alias("message_id"), "*"), output_dir, "outbox")
 
 
 def _customer_messages(notices: DataFrame, gained: DataFrame) -> DataFrame:

@@ -2,19 +2,21 @@
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from parcelwatch.functions.aggregates import money_total
 from parcelwatch.operators.detectors import MONITOR_DETECTORS, STAFF
+from parcelwatch.operators.order_key import ORDER_KEY, with_order_key
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import schemas, storage
-from parcelwatch.sources.baselines import read_baseline
 from parcelwatch.sources.sinks import publish
-from parcelwatch.sources.versioned import VersionedTable
+from parcelwatch.sources.versioned import VersionedTable, VersionExistsError
 
 STAFF_DETECTORS = tuple(detector for detector in MONITOR_DETECTORS if detector.audience == STAFF)
-ALERT_LEDGER = StructType([*schemas.DATED_ALERT[:3], schemas.flag("is_new")])
+ALERT_LEDGER = schemas.DATED_ALERT[:3]
+
+# Hashes are counted in 65,536 bands, which bounds what is broadcast for each detector.
+_BAND_BITS = 16
 
 
 def staff_worklist(
@@ -35,26 +37,25 @@ def first_time_alerts(
 ) -> DataFrame:
     """The staff alerts that no earlier run has raised. The detectors themselves repeat an alert on every run.
 
-    Each run appends its new alerts to ``alert_ledger``, and repeating a run returns what it appended. The first
-    run takes the undated alerts on orders in the baseline as already known, or it would report all history.
+    Each run appends its new alerts to ``alert_ledger``, and repeating a run returns what it appended. Only what the
+    ledger holds counts as known, so the first run reports all history unless ``seed_alert_ledger`` came before it.
     """
-    ledger = VersionedTable(spark, f"{storage.output_root(spark, output_dir)}/alert_ledger", ALERT_LEDGER)
+    ledger = _alert_ledger(spark, output_dir)
     version = int(settings.as_of.strftime("%Y%m%d%H%M%S"))
     if not ledger.has(version):
-        flagged = inputs.flagged_orders(spark, data_dir, settings, STAFF_DETECTORS).dropna(subset=["order_id"])
-        if earlier_runs := ledger.versions():
-            raised = ledger.read(*earlier_runs).groupBy("order_id").agg(F.collect_set("detector").alias("known"))
-        else:
-            undated = [detector.name for detector in STAFF_DETECTORS if not detector.max_age_days]
-            baseline = read_baseline(spark, data_dir, settings.state_dir)
-            raised = baseline.groupBy("order_id").agg(F.lit(undated).alias("known"))
-        alerts = (
-            flagged.join(raised, "order_id", "left")
-            .withColumn("detector", F.explode("detectors"))
-            .withColumn("is_new", F.expr("known IS NULL OR NOT array_contains(known, detector)"))
-        )
-        ledger.save(alerts.filter("is_new") if earlier_runs else alerts, version)
-    return ledger.read(version).filter("is_new").drop("is_new")
+        alerts, known = with_order_key(_staff_alerts(spark, data_dir, settings)), ledger.read(*ledger.versions())
+        ledger.save(alerts.join(with_order_key(known), [*ORDER_KEY, "detector"], "anti"), version)
+    return ledger.read(version)
+
+
+def seed_alert_ledger(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, settings: Settings = DEFAULT_SETTINGS
+) -> DataFrame:
+    """First-time setup: record the staff alerts that fire now as already known, so that only later ones are new."""
+    ledger = _alert_ledger(spark, output_dir)
+    if ledger.versions():
+        raise VersionExistsError(f"{ledger.path} is already in use")
+    return ledger.read(ledger.save(_staff_alerts(spark, data_dir, settings)))
 
 
 def alert_value_by_site(spark: SparkSession, data_dir: str, settings: Settings = DEFAULT_SETTINGS) -> DataFrame:
@@ -77,15 +78,31 @@ def alert_review_sample(
 ) -> DataFrame:
     """Draw a fair sample of each detector's orders to check by eye, each with the number of orders it stands for.
 
-    The orders with the lowest hashes are drawn, so the sample does not depend on row order or file layout. Each
-    map task passes on only its own lowest, so no task receives a detector's whole population.
+    The orders with the lowest hashes are drawn, so the sample does not depend on row order or file layout. Only
+    the bands of hashes that reach into the sample are ranked, so no task receives a detector's whole population.
     """
     flagged = inputs.flagged_orders(spark, data_dir, settings).dropna(subset=["order_id"])
     population = storage.materialize(flagged.select(F.explode("detectors").alias("detector"), "order_id"))
-    draw_order = Window.partitionBy("detector").orderBy(F.xxhash64(F.lit(seed), "detector", "order_id"))
-    drawn = population.withColumn("draw", F.row_number().over(draw_order)).filter(F.col("draw") <= sample_size)
-    # One row per detector.
-    sizes = F.broadcast(population.groupBy("detector").agg(F.count("*").alias("population_size")))
-    return drawn.join(sizes, "detector").selectExpr(
+    hashed = population.withColumn("hash", F.xxhash64(F.lit(seed), "detector", "order_id"))
+    banded = hashed.withColumn("band", F.shiftright("hash", 64 - _BAND_BITS))
+    by_detector = Window.partitionBy("detector")
+    bands = banded.groupBy("detector", "band").count().withColumns(
+        {
+            "before": F.sum("count").over(by_detector.orderBy("band")) - F.col("count"),
+            "population_size": F.sum("count").over(by_detector),
+        }
+    )
+    candidates = banded.join(F.broadcast(bands.filter(F.col("before") < sample_size)), ["detector", "band"])
+    drawn = candidates.withColumn("draw", F.row_number().over(by_detector.orderBy("hash")))
+    return drawn.filter(F.col("draw") <= sample_size).selectExpr(
         "detector", "order_id", "population_size", f"population_size / least(population_size, {sample_size}) AS weight"
     )
+
+
+def _alert_ledger(spark: SparkSession, output_dir: str | None) -> VersionedTable:
+    return VersionedTable(spark, f"{storage.output_root(spark, output_dir)}/alert_ledger", ALERT_LEDGER)
+
+
+def _staff_alerts(spark: SparkSession, data_dir: str, settings: Settings) -> DataFrame:
+    flagged = inputs.flagged_orders(spark, data_dir, settings, STAFF_DETECTORS)
+    return flagged.withColumn("detector", F.explode("detectors")).select(ALERT_LEDGER.names)

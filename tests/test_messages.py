@@ -1,7 +1,10 @@
 """The outbox, the notices and the phrase alerts, as they are stored."""
 
 import re
+from dataclasses import replace
 
+from parcelwatch import DEFAULT_SETTINGS
+from parcelwatch.plans.monitor.cycle import baseline_seed
 from parcelwatch.plans.notify.customers import customer_package_notices
 from parcelwatch.plans.notify.messages import PACKAGES_PER_MESSAGE, alert_messages
 from parcelwatch.plans.notify.phrase_rules import phrase_rule_alerts
@@ -35,6 +38,25 @@ def test_a_buyer_is_told_each_real_new_number_once(spark, tables, as_if_large):
     assert "\n" not in messages[0].subject
 
 
+def test_twenty_saved_packages_and_one_more_make_an_email_with_one_number(spark, tables, output_dir):
+    old, buyer = [line(1, f"1Z{number:016}") for number in range(20)], header(1, buyer_email_address="b@example.com")
+    (before,) = baseline_seed(spark, tables(fulfillments=old), output_dir).collect()
+    cut_list = saved(1, 20, before.tracking_number_list)
+    data_dir = tables(fulfillments=[*old, line(1, "1Z000")], order_headers=[buyer], order_baseline=[cut_list])
+    (message,) = alert_messages(spark, data_dir, settings=replace(DEFAULT_SETTINGS, state_dir=output_dir)).collect()
+    assert re.findall(r"- (.*)", message.body) == ["1Z000"]
+    assert [each.audience for each in alert_messages(spark, data_dir).collect()] == ["staff"]
+
+
+def test_a_whole_saved_list_is_compared_slot_by_slot(spark, tables):
+    data_dir = tables(
+        fulfillments=[line(1, number) for number in ("T10", "T2", "T1")],
+        order_headers=[header(1, buyer_email_address="b@example.com")],
+        order_baseline=[saved(1, 2, "T10,, t2 ")],
+    )
+    assert re.findall(r"- (.*)", alert_messages(spark, data_dir).first().body) == ["T1"]
+
+
 def test_staff_hear_of_buyers_who_cannot_be_reached(spark, tables, output_dir):
     data_dir = tables(
         fulfillments=[line(order_id, number) for order_id in (1, 2) for number in ("A", "B1")],

@@ -2,6 +2,7 @@
 
 from dataclasses import replace
 from datetime import datetime, timedelta
+from pathlib import Path
 
 import pytest
 from pyspark.sql import functions as F
@@ -13,13 +14,13 @@ from parcelwatch.plans.ingest.headers import upsert_order_headers
 from parcelwatch.plans.ingest.lines import incremental_rollup, line_history, merge_fulfillment_changes
 from parcelwatch.plans.monitor import cycle
 from parcelwatch.plans.monitor.history import alert_backfill
-from parcelwatch.plans.monitor.run import monitor_run
-from parcelwatch.plans.notify.staff import first_time_alerts
+from parcelwatch.plans.monitor.run import monitor_run, saving_run
+from parcelwatch.plans.notify.staff import first_time_alerts, seed_alert_ledger
 from parcelwatch.sources import incremental, schemas
 from parcelwatch.sources.baselines import baseline_store
 from parcelwatch.sources.tables import scan_changes
 from parcelwatch.sources.versioned import VersionedTable, VersionExistsError
-from tests.builders import change, export, header, line, saved
+from tests.builders import change, export, header, line, saved, write_tables
 from tests.compare import assert_same_rows, sql_rows
 from tests.faults import Stop, stopping_at_commit
 
@@ -74,6 +75,23 @@ def test_the_full_run_compares_with_the_newest_saved_baseline(spark, tables, out
     assert detectors_of(monitor_run(spark, next_day, settings=settings)) == []
 
 
+def test_a_package_that_arrives_between_a_run_and_its_save_fires_next_time(spark, tables, output_dir):
+    data_dir = tables(fulfillments=[line(1, "A")], order_baseline=[saved(1, 1)])
+    with saving_run(spark, data_dir, output_dir, DEFAULT_SETTINGS) as alerts:
+        write_tables(Path(data_dir), fulfillments=[line(1, "A"), line(1, "B")])
+    assert detectors_of(alerts) == []
+    with pytest.raises(Stop), saving_run(spark, data_dir, output_dir, DEFAULT_SETTINGS):
+        raise Stop
+    announced = monitor_run(spark, data_dir, output_dir, save_baseline=True)
+    assert detectors_of(monitor_run(spark, data_dir, output_dir, save_baseline=True)) == []
+    assert detectors_of(announced) == ["more_packages"]
+
+
+def test_a_saving_run_raises_the_same_alerts(spark, hostile_dir, as_if_large):
+    alerts = monitor_run(spark, hostile_dir, save_baseline=True)
+    assert_same_rows(alerts.collect(), sql_rows("monitor_run", hostile_dir))
+
+
 @pytest.fixture
 def eventful_dir(tables):
     """An order that gained a package, an unshipped one, and one whose new failure lies beyond its list's width."""
@@ -114,19 +132,23 @@ def test_rebuilding_one_run_replaces_its_alerts_and_no_others(spark, tables, out
     assert_same_rows(history.select("run_id", "detector", "order_id").collect(), expected)
 
 
-def test_an_alert_is_new_only_once(spark, tables, output_dir):
-    def run(days_later: int, order_ids: list[int]) -> list[int]:
-        data_dir = tables(
-            fulfillments=[line(order_id) for order_id in order_ids],
-            order_headers=[header(order_id, "CA") for order_id in order_ids],
-            order_baseline=[saved(1, 1)],
-        )
+def test_an_alert_is_new_exactly_once(spark, tables, output_dir):
+    def run(days_later: int) -> list[tuple]:
         settings = replace(DEFAULT_SETTINGS, as_of=DEFAULT_SETTINGS.as_of + timedelta(days=days_later))
-        return [alert.order_id for alert in first_time_alerts(spark, data_dir, output_dir, settings).collect()]
-
-    assert run(0, [1, 2]) == [2]
-    assert run(1, [1, 2, 3]) == [3]
-    assert run(1, [1, 2, 3]) == [3]
+        return sorted(first_time_alerts(spark, later, output_dir, settings).select("detector", "order_id").collect())
+
+    lines, baseline = [line(1), line(2), line(3)], [saved(order_id, 1) for order_id in (1, 2, 3)]
+    earlier = tables(fulfillments=lines, order_headers=[header(1, "CA"), header(3)], order_baseline=baseline)
+    assert detectors_of(seed_alert_ledger(spark, earlier, output_dir)) == ["international"]
+    later = tables(
+        fulfillments=[*lines, line(2, None, distribution_center_id="3"), line(None, None)],
+        order_headers=[header(1, "CA"), header(3, address="PO Box 3")],
+        order_baseline=baseline,
+    )
+    assert run(1) == run(1) == [("in_house", 2), ("po_box", 3), ("unshipped", None)]
+    assert run(2) == []
+    with pytest.raises(VersionExistsError):
+        seed_alert_ledger(spark, later, output_dir)
 
 
 @pytest.mark.parametrize("job", [merge_fulfillment_changes, upsert_order_headers, incremental_rollup])
