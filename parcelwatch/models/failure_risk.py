@@ -31,13 +31,13 @@ def failure_risk_model(
     The model, the scores and the area under the ROC curve are stored under ``failure_risk_model``.
     """
     root = f"{storage.output_root(spark, output_dir)}/failure_risk_model"
-    lines = storage.materialize(
-        line_examples(inputs.labeled_changes(spark, data_dir), tables.scan_orders(spark, data_dir), settings)
-    )
+    examples = line_examples(inputs.labeled_changes(spark, data_dir), tables.scan_orders(spark, data_dir), settings)
     is_past = F.col("first_received_at") < time_literal(train_before)
-    linear.train_classifier(lines.filter(is_past), "has_failed", f"{root}/model")
-    scored = linear.score_probability(lines.filter(~is_past), f"{root}/model", "failure_probability")
-    scores = replace_table(scored.select(*LINE_KEY, "has_failed", "failure_probability"), f"{root}/scores")
+    with storage.scratch_dir(spark, "examples") as scratch:
+        lines = storage.materialize(examples, scratch)
+        linear.train_classifier(lines.filter(is_past), "has_failed", f"{root}/model")
+        scored = linear.score_probability(lines.filter(~is_past), f"{root}/model", "failure_probability")
+        scores = replace_table(scored.select(*LINE_KEY, "has_failed", "failure_probability"), f"{root}/scores")
     linear.report(linear.area_under_roc(scores, "has_failed", "failure_probability"), f"{root}/metrics")
     return scores
 

@@ -5,11 +5,13 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.functions.lines import is_live, shipped_at
+from parcelwatch.functions.lines import shipped_at
 from parcelwatch.functions.times import hours, time_literal
 from parcelwatch.models import linear
 from parcelwatch.models.linear import DEFAULT_TRAIN_BEFORE, trait
 from parcelwatch.models.traits import destination_traits, destinations, service_level, time_of_week
+from parcelwatch.operators.cleaning import drop_canceled
+from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.plans import inputs
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings
 from parcelwatch.sources import storage, tables
@@ -29,24 +31,37 @@ def late_order_model(
     ROC curve are stored under ``late_order_model``.
     """
     root = f"{storage.output_root(spark, output_dir)}/late_order_model"
-    orders = storage.materialize(
-        order_examples(inputs.labeled_lines(spark, data_dir), tables.scan_orders(spark, data_dir), settings)
-    )
+    examples = order_examples(inputs.labeled_lines(spark, data_dir), tables.scan_orders(spark, data_dir), settings)
     is_past = F.col("started_at") < time_literal(train_before)
-    linear.train_classifier(orders.filter(is_past).dropna(subset=["is_late"]), "is_late", f"{root}/model")
-    scored = linear.score_probability(orders.filter(~is_past), f"{root}/model", "late_probability")
-    scores = replace_table(scored.select("order_id", "is_late", "late_probability"), f"{root}/scores")
+    with storage.scratch_dir(spark, "examples") as scratch:
+        orders = storage.materialize(examples, scratch)
+        linear.train_classifier(orders.filter(is_past).dropna(subset=["is_late"]), "is_late", f"{root}/model")
+        scored = linear.score_probability(orders.filter(~is_past), f"{root}/model", "late_probability")
+        scores = replace_table(scored.select("order_id", "is_late", "late_probability"), f"{root}/scores")
     linear.report(linear.area_under_roc(scores, "is_late", "late_probability"), f"{root}/metrics")
     return scores
 
 
 def order_examples(lines: DataFrame, headers: DataFrame, settings: Settings) -> DataFrame:
-    """Each order's start, outcome and traits. Traits cover canceled lines too, since canceling comes later."""
-    orders = lines.dropna(subset=["order_id"]).groupBy("order_id").agg(
-        F.min(F.when(is_live(), F.col("created_date_utc"))).alias("started_at"),
-        F.min(F.when(is_live(), shipped_at())).alias("first_shipped_at"),
-        F.collect_set(F.struct("dc", service_level().alias("service"))).alias("routes"),
-        F.count("*").alias("line_count"),
+    """Each order's start, outcome and traits.
+
+    Traits come from the lines that exist at the start. Canceled ones count, since canceling comes later. Each line
+    number counts once, since a stale repeat would give away a later update.
+    """
+    lines = lines.dropna(subset=["order_id"])
+    outcomes = drop_canceled(lines).groupBy("order_id").agg(
+        F.min("created_date_utc").alias("started_at"), F.min(shipped_at()).alias("first_shipped_at")
+    )
+    route = F.struct("dc", service_level().alias("service")).alias("route")
+    routed = lines.select("order_id", "fulfillment_seq", "created_date_utc", route)
+    orders = (
+        join_many_to_one(routed, outcomes, ["order_id"])
+        .filter("created_date_utc <= started_at")
+        .groupBy(outcomes.columns)
+        .agg(
+            F.collect_set("route").alias("routes"),
+            F.greatest(F.count_distinct("fulfillment_seq"), F.lit(1)).alias("line_count"),
+        )
     )
     # One fast route is enough to be on time, so a route's effect depends on whether it is the only one.
     is_only_route = F.size("routes") == 1
@@ -58,8 +73,5 @@ def order_examples(lines: DataFrame, headers: DataFrame, settings: Settings) ->
     deadline = F.col("started_at") + hours(24 * settings.warning_days)
     missed = F.isnull("first_shipped_at") | (F.col("first_shipped_at") > deadline)
     is_late = F.when(deadline <= time_literal(settings.as_of), missed).alias("is_late")
-    return (
-        orders.dropna(subset=["started_at"])
-        .join(destinations(headers, settings), "order_id", "left")
-        .select("order_id", "started_at", is_late, F.sort_array(F.array_distinct(traits)).alias("traits"))
-    )
+    addressed = orders.join(destinations(headers, settings), "order_id", "left")
+    return addressed.select("order_id", "started_at", is_late, F.sort_array(F.array_distinct(traits)).alias("traits"))

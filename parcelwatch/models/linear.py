@@ -81,10 +81,11 @@ def _train(estimator: Estimator, cells: DataFrame, ridge: float, path: str) -> N
         F.explode(F.lit([0.0, 1.0])).alias("label"),
         F.lit(0.01).alias("weight"),
     )
-    cells = storage.materialize(cells.unionByName(anchors).hint("rebalance"))
-    (total_weight,) = cells.agg(F.sum("weight")).first()
-    estimator.setParams(
-        weightCol="weight", regParam=ridge / total_weight, standardization=False, maxIter=MAX_ITERATIONS
-    )
     hasher = HashingTF(inputCol="traits", outputCol="features", numFeatures=HASHED_FEATURES, binary=True)
-    PipelineModel([hasher, estimator.fit(hasher.transform(cells))]).write().overwrite().save(path)
+    with storage.scratch_dir(cells.sparkSession, "training") as scratch:
+        cells = storage.materialize(cells.unionByName(anchors).hint("rebalance"), scratch)
+        (total_weight,) = cells.agg(F.sum("weight")).first()
+        estimator.setParams(
+            weightCol="weight", regParam=ridge / total_weight, standardization=False, maxIter=MAX_ITERATIONS
+        )
+        PipelineModel([hasher, estimator.fit(hasher.transform(cells))]).write().overwrite().save(path)

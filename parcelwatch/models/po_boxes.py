@@ -35,13 +35,14 @@ def po_box_variant_model(
     The model, the scores and the number of rows per verdict are stored under ``po_box_variant_model``.
     """
     root = f"{storage.output_root(spark, output_dir)}/po_box_variant_model"
-    addresses = storage.materialize(address_examples(tables.scan_orders(spark, data_dir), settings))
-    linear.train_classifier(with_traits(corrected_examples(addresses)), "is_box", f"{root}/model")
-    scored = linear.score_probability(with_traits(addresses), f"{root}/model", "po_box_probability")
-    scores = replace_table(
-        scored.selectExpr("order_id", "shipping_address_line1", "phrase_match", "po_box_probability", VERDICT),
-        f"{root}/scores",
-    )
+    with storage.scratch_dir(spark, "examples") as scratch:
+        addresses = storage.materialize(address_examples(tables.scan_orders(spark, data_dir), settings), scratch)
+        linear.train_classifier(with_traits(corrected_examples(addresses, scratch)), "is_box", f"{root}/model")
+        scored = linear.score_probability(with_traits(addresses), f"{root}/model", "po_box_probability")
+        scores = replace_table(
+            scored.selectExpr("order_id", "shipping_address_line1", "phrase_match", "po_box_probability", VERDICT),
+            f"{root}/scores",
+        )
     verdicts = ("confirmed", "missed_variant", "false_alarm", "street")
     counts = scores.selectExpr(*(f"count_if(verdict = '{each}') AS {each}" for each in verdicts))
     linear.report(counts, f"{root}/metrics")
@@ -51,20 +52,21 @@ def po_box_variant_model(
 def address_examples(headers: DataFrame, settings: Settings) -> DataFrame:
     """Each order's different first address lines, with the phrases' opinion, the spelling and the layout."""
     addresses = by_order_id(headers).select("order_id", "shipping_address_line1").dropna().distinct()
-    # Spacing and punctuation are what variants differ in, so both go. Any number is written 9.
-    spelling = F.regexp_replace(F.replace(address_words(), F.lit(" ")), r"\p{Nd}+", "9")
+    # Spacing and punctuation are what variants differ in, so both go. Any number is written 9, and so is a last lone
+    # letter in an address without digits, since it stands in for one.
+    numbered = F.regexp_replace(address_words(), r"\A(\P{Nd}* )\p{L}\z", "$1 9")
+    spelling = F.regexp_replace(F.replace(numbered, F.lit(" ")), r"\p{Nd}+", "9")
     spelled = addresses.withColumns({"phrase_match": is_po_box(settings), "spelling": spelling})
     return spelled.withColumn("layout", F.regexp_replace("spelling", "[^9]+", "a"))
 
 
 def with_traits(addresses: DataFrame) -> DataFrame:
     """Add the spelling's trigrams. A box is named before its number, so what follows the last is upper-cased."""
-    up_to_last_number = F.regexp_extract("spelling", "(.*9)?", 0)
-    rest = F.substring_index("spelling", "9", -1)
+    up_to_last_number, rest = (F.regexp_extract("spelling", "(.*9|.*)(.*)", part) for part in (1, 2))
     return addresses.withColumn("traits", trigrams(F.format_string("^%s%s$", up_to_last_number, F.upper(rest))))
 
 
-def corrected_examples(addresses: DataFrame) -> DataFrame:
+def corrected_examples(addresses: DataFrame, scratch: str | None = None) -> DataFrame:
     """Spellings labeled ``is_box`` by the phrases' opinion, except where the layout speaks strongly against it.
 
     A match in a layout that hardly ever matches is a street name. A miss in a layout typical of boxes may be a
@@ -75,7 +77,7 @@ def corrected_examples(addresses: DataFrame) -> DataFrame:
     overall_rate = addresses.agg(match_rate).first()[0] or 1.0
     layouts = addresses.groupBy("layout").agg((match_rate / overall_rate).alias("lift"))
     corrected = (
-        join_many_to_one(addresses, storage.settle(layouts), ["layout"])
+        join_many_to_one(addresses, storage.settle(layouts, scratch), ["layout"])
         .filter(f"phrase_match OR lift < {TELLING_LIFT}")
         .selectExpr("spelling", f"phrase_match AND lift > 1 / {TELLING_LIFT} AS is_box")
     )

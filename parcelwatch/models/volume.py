@@ -1,5 +1,6 @@
 """A week's forecast of each distribution center's daily line volume."""
 
+from collections.abc import Callable
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -10,18 +11,21 @@ from parcelwatch.plans import inputs
 # Like the default clock, a fixed day keeps calls without arguments repeatable.
 DEFAULT_FIRST_DAY = date(2024, 2, 5)
 
-TREND_WEEKS = 12
+HALF_LIFE_WEEKS = 4.0
 
 
-def dc_volume_forecast(spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY) -> DataFrame:
+def dc_volume_forecast(
+    spark: SparkSession, data_dir: str, first_day: date = DEFAULT_FIRST_DAY, half_life_weeks: float = HALF_LIFE_WEEKS
+) -> DataFrame:
     """Forecast the seven days from ``first_day`` out of earlier days alone, beside the volume that really came."""
-    return forecast_week(inputs.clean_lines(spark, data_dir), first_day)
+    return forecast_week(inputs.clean_lines(spark, data_dir), first_day, half_life_weeks)
 
 
-def forecast_week(lines: DataFrame, first_day: date) -> DataFrame:
+def forecast_week(lines: DataFrame, first_day: date, half_life_weeks: float = HALF_LIFE_WEEKS) -> DataFrame:
     """Extend each center's straight-line trend in weekly volume by a week, and share it out over the weekdays.
 
-    The weekday shares are pooled over all centers, because one center's daily counts are too noisy to give its own.
+    Every earlier week counts, with half the weight for each ``half_life_weeks`` of its age. The weekday shares are
+    pooled over all centers, because one center's daily counts are too noisy to give its own.
     """
     start = f"DATE '{first_day.isoformat()}'"
     daily = (
@@ -31,34 +35,45 @@ def forecast_week(lines: DataFrame, first_day: date) -> DataFrame:
         .filter("day_no < 7")
         .selectExpr("dc", "lines", "floor(day_no / 7) AS week", "pmod(day_no, 7) AS weekday")
     )
-    recent = f"week BETWEEN -{TREND_WEEKS} AND -1"
+
+    def weight(week: Column) -> Column:
+        return F.pow(2.0, (week + 1) / half_life_weeks)
+
+    week, weekday = F.col("week"), F.col("weekday")
+    weighted = F.when(week < 0, weight(week) * F.col("lines"))
     # One extra line per weekday makes the shares even when there is nothing to learn from.
-    on_weekdays = (_lines_where(f"{recent} AND weekday = {day}") for day in range(7))
-    shares = (f"({lines_on_day} + 1) / ({_lines_where(recent)} + 7)" for lines_on_day in on_weekdays)
-    weekday_shares = daily.selectExpr(f"array({', '.join(shares)})").scalar()
+    shares = ((_total(F.when(weekday == day, weighted)) + 1) / (_total(weighted) + 7) for day in range(7))
+    weekday_shares = daily.select(F.array(*shares)).scalar()
 
+    actual = (_total(F.when((week == 0) & (weekday == day), F.col("lines"))) for day in range(7))
     centers = daily.groupBy("dc").agg(
-        F.expr(f"least(-min(week), {TREND_WEEKS}) AS weeks"),
-        F.expr(f"{_lines_where(recent)} AS total"),
-        F.expr(f"sum(if({recent}, week * lines, 0)) AS moment"),
-        F.array(*(F.expr(_lines_where(f"week = 0 AND weekday = {day}")) for day in range(7))).alias("actual"),
+        F.min("week").alias("first_week"),
+        _total(weighted).alias("total"),
+        _total(weighted * week).alias("moment"),
+        F.array(*actual).alias("actual"),
     )
+    week_total = _next_week_total(weight).alias("week_total")
     return (
-        centers.filter("weeks > 0")
-        .select("dc", _next_week_total().alias("week_total"), weekday_shares.alias("shares"), F.posexplode("actual"))
+        centers.filter("first_week < 0")
+        .select("dc", week_total, weekday_shares.alias("shares"), F.posexplode("actual"))
         .selectExpr(
             "dc", f"{start} + pos AS forecast_day", "col AS actual_lines", "week_total * shares[pos] AS forecast_lines"
         )
     )
 
 
-def _lines_where(condition: str) -> str:
-    return f"sum(if({condition}, lines, 0))"
+def _total(values: Column) -> Column:
+    return F.zeroifnull(F.sum(values))
+
+
+def _next_week_total(weight: Callable[[Column], Column]) -> Column:
+    """The weighted least-squares line through weeks ``first_week`` to -1, at week 0. Weeks without lines are zeros."""
 
+    def over_weeks(power: int) -> Column:
+        weeks = F.sequence("first_week", F.lit(-1))
+        return F.aggregate(weeks, F.lit(0.0), lambda so_far, week: so_far + weight(week) * week**power)
 
-def _next_week_total() -> Column:
-    """The least-squares line through weeks ``-weeks`` to -1, at week 0. Weeks without lines count as zero."""
-    weeks, total = F.col("weeks"), F.col("total")
-    middle = -(weeks + 1) / 2
-    slope = F.try_divide(F.col("moment") - middle * total, weeks * (weeks * weeks - 1) / 12)
-    return F.greatest(total / weeks - middle * F.zeroifnull(slope), F.lit(0.0))
+    mass, first, second = map(over_weeks, range(3))
+    total, middle = F.col("total"), first / mass
+    slope = F.try_divide(F.col("moment") - middle * total, second - middle * first)
+    return F.greatest(total / mass - middle * F.zeroifnull(slope), F.lit(0.0))

@@ -55,6 +55,15 @@ def test_lateness_labels_and_that_outcomes_are_no_traits(spark, tables):
     assert orders[0].traits == orders[1].traits == orders[2].traits
 
 
+def test_later_lines_and_stale_repeats_are_no_traits(spark, tables):
+    placed = [line(order_id, fulfillment_seq=1) for order_id in (1, 2, 2)]
+    added = line(2, created="2024-02-10 00:00:01", fulfillment_seq=2, distribution_center_id="3", shipping_class="Air")
+    data_dir = tables(fulfillments=[*placed, added])
+    examples = order_examples(inputs.labeled_lines(spark, data_dir), scan_orders(spark, data_dir), DEFAULT_SETTINGS)
+    first, second = examples.collect()
+    assert first.traits == second.traits
+
+
 def test_failure_traits_come_from_the_first_change_alone(spark, tables):
     rerouted = change(3, 1, 2, "2024-02-09", received="2024-02-11", external="Failed", distribution_center_id="3")
     feed = [change(1, 1, 1, "2024-02-10"), change(2, 1, 2, "2024-02-10"), rerouted]
@@ -99,6 +108,14 @@ def test_the_volume_forecast_extends_a_trend_and_ignores_the_week_itself(spark,
     assert_same_rows(*(forecast.drop("actual_lines").collect() for forecast in forecasts))
 
 
+def test_the_volume_forecast_learns_from_every_earlier_week(spark, tables):
+    def forecast(lines_long_ago: int) -> float:
+        lines = [line(1, created="2023-10-16")] * lines_long_ago + [line(1, created="2024-01-29")] * 100
+        return sum(day.forecast_lines for day in dc_volume_forecast(spark, tables(fulfillments=lines)).collect())
+
+    assert forecast(100) < 0.99 * forecast(1)
+
+
 def test_the_po_box_model_corrects_the_phrases_in_both_directions(spark, large_sample_dir, tables, output_dir):
     verdicts = {row.verdict for row in po_box_variant_model(spark, large_sample_dir, output_dir).collect()}
     assert verdicts == {"confirmed", "missed_variant", "false_alarm", "street"}
@@ -106,6 +123,8 @@ def test_the_po_box_model_corrects_the_phrases_in_both_directions(spark, large_s
     # Made-up addresses that the model has not been trained on.
     boxes = ["POBox 77", "P O Box 5", "P.O.B. 12", "Box 4", "PO  Box 1", "P. O. Box #8", "PO Bx 3", "Post Box 31"]
     streets = ["1 Expo Box Ln", "77 Tempo Box Road", "12 Main St", "4 Boxwood Ave", "9 Post Office Rd", "Boxwood Dr 5"]
+    boxes += ["PO Box A", "P.O. Box K", "po box ten", "Post Office Box 2210", "PO-Box 640", "P.O.Box 18B"]
+    streets += ["450 Boxelder Ct", "2 Poplar Ave", "Harbor View Road", "300 Oak St Apt C", "61 Hippo Box Way"]
     data_dir = tables(order_headers=[header(1, address=address) for address in boxes + streets + ["", "置き配"]])
     unseen = with_traits(address_examples(scan_orders(spark, data_dir), DEFAULT_SETTINGS))
     scored = linear.score_probability(unseen, f"{output_dir}/po_box_variant_model/model", "chance")
