@@ -102,7 +102,8 @@ def test_tables_without_links(documents, rows):
 
 def test_a_prefix_is_lengthened_only_where_that_is_cheaper(spark):
     """Both sets have 20 shingles, and 5 in the shortest prefix. Only the second has a very common one just past it."""
-    tokens = [(1, 20, 50, 0, at, 1) for at in range(20)] + [(2, 20, 2 if at < 5 else 9000, 0, at, 1) for at in range(20)]
+    tokens = [(1, 20, 50, 0, at, 1) for at in range(20)]
+    tokens += [(2, 20, 2 if at < 5 else 9000, 0, at, 1) for at in range(20)]
     table = frame(spark, tokens, "row long, size long, frequency long, leader long, signature long, weight long")
     matches = dict(choose_prefixes(table, Similarity()).select("row", "matches").collect())
     assert matches[1] > 1 and matches[2] == 1

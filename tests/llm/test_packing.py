@@ -20,7 +20,7 @@ def assert_gapless(packed: list, capacity: int) -> None:
 
 
 def test_odd_rows_can_be_read_back_from_their_sequences(documents, vocabulary, tokenizer):
-    rows = [*odd_rows(), (1, "a " * 511), (2, "a " * 512), *((number, prose(number, number)) for number in range(3, 99))]
+    rows = [*odd_rows(), (1, "a " * 511), (2, "a " * 512), *((size, prose(size, size)) for size in range(3, 99))]
     pieces = cut_pieces(documents(rows, "piece", "length", "pieces"), vocabulary, 512, end_id=1)
     packed = pack(pieces.selectExpr("*", "0 AS offset", "0 AS shard", "0 AS row_id"), 512, Evolution(500, epochs=2))
     placed, sequences = packed.collect(), dict(assemble_sequences(packed).select("sequence_id", "ids").collect())
@@ -35,7 +35,8 @@ def test_odd_rows_can_be_read_back_from_their_sequences(documents, vocabulary, t
 
 
 def test_islands_beat_best_fit_decreasing_however_the_rows_are_partitioned(spark):
-    pieces = frame(spark, [(at, 0, size) for at, size in enumerate(AWKWARD_LENGTHS)], "doc_id long, piece int, length int")
+    rows = [(number, 0, length) for number, length in enumerate(AWKWARD_LENGTHS)]
+    pieces = frame(spark, rows, "doc_id long, piece int, length int")
     packed = pack(pieces, 4096).collect()
     assert_gapless(packed, 4096)
     plain = Island(AWKWARD_LENGTHS, 4096, np.random.default_rng(0)).found()[0]

@@ -48,7 +48,7 @@ def test_a_word_that_matters_only_together_with_metadata_is_learned(spark):
 
 
 def test_odd_rows_odd_labels_and_clashing_columns(spark, documents):
-    docs = documents(odd_rows(), "score", "label", "quality", "draw", "metadata").selectExpr("*", "string(NULL) AS site")
+    docs = documents(odd_rows(), "score", "label", "quality", "draw", "metadata").selectExpr("*", "NULL AS site")
     labels = frame(spark, [(-1, 0), (-4, 1), (-6, 1), (-6, 0), (-5, None), (None, 1), (77, 0)], LABELS)
     scored = score_quality(docs, fit_quality(docs, labels, ["site", "label"], training=Training(steps=5))).collect()
     assert len(scored) == len(odd_rows()) and all(0 <= row.score <= 1 for row in scored)
