@@ -4,6 +4,7 @@ Every stage is a function of a session, the documents that the stage before it k
 the last return the columns that they were given, whatever those are named. An empty table stays empty.
 """
 
+import argparse
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,6 +12,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.llm import jaccard, quality, reports, substrings
 from parcelwatch.llm.runtime import store
+from parcelwatch.session import build_session
 from parcelwatch.sources import storage
 from parcelwatch.sources.tables import scan_as_stored
 
@@ -61,6 +63,14 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
         return store(STAGES[-1][1](spark, docs, sf_dir))
 
 
+def main() -> None:
+    parser = argparse.ArgumentParser(description=__doc__.splitlines()[0])
+    parser.add_argument("corpus", help="folder that holds documents.parquet and labels.parquet")
+    parser.add_argument("output", help="where to write the plan, as a new Parquet table")
+    options = parser.parse_args()
+    run(build_session(), options.corpus).write.parquet(options.output)
+
+
 def _wrap(docs: DataFrame) -> DataFrame:
     """Tuck the columns into one struct, where no operator's result can replace them. The text is not held twice."""
     return docs.select("doc_id", "text", F.struct("*").withField("text", F.lit("")).alias("original"))
@@ -68,3 +78,7 @@ def _wrap(docs: DataFrame) -> DataFrame:
 
 def _unwrap(docs: DataFrame) -> DataFrame:
     return docs.select(F.col("original").withField("text", F.col("text")).alias("original")).select("original.*")
+
+
+if __name__ == "__main__":
+    main()
