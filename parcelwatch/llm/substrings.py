@@ -17,6 +17,7 @@ from parcelwatch.llm.arrays import owners_of, run_offsets, struct_array, sums
 from parcelwatch.llm.runtime import map_texts, sliced_udf, store, whole_text, with_fields, with_row_ids
 from parcelwatch.llm.suffix_trees import maximal_repeats
 from parcelwatch.llm.words import split_words, window_hashes
+from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.sources import storage
 
 _ANCHORS = "row long, anchor long, start int, stop int, uses int"
@@ -38,33 +39,36 @@ def remove_repeats(docs: DataFrame, min_words: int = 35) -> DataFrame:
         raise ValueError("a repeat must have at least one word")
     docs, row_id = with_row_ids(docs.drop("removed_spans"), F.col("doc_id"))
     spans = _find_repeats(docs.select(F.col(row_id).alias("row"), "text"), min_words)
-    marked = docs.join(spans.toDF(row_id, "removed_spans"), row_id, "left").drop(row_id)
+    marked = _beside_texts(docs, spans.toDF(row_id, "removed_spans"), row_id, "left").drop(row_id)
     return with_fields(marked, sliced_udf(docs.sparkSession, _cut, _CUT)(whole_text(), "removed_spans"))
 
 
 def _find_repeats(docs: DataFrame, min_words: int) -> DataFrame:
     """Each ``row`` that has repeats, with their spans. Passages with the same text enter the trees once."""
     with storage.scratch_dir(docs.sparkSession, "substrings") as scratch:
-        suspects = docs.join(_suspect_windows(docs, min_words, scratch), "row")
+        suspects = _beside_texts(docs, _suspect_windows(docs, min_words, scratch), "row", "inner")
         found = store(map_texts(suspects, partial(_cut_passages, min_words), _PASSAGES), scratch)
         distinct = found.groupBy("digest", "n_suffixes").agg(
             F.first("text").alias("text"), (F.count("*") > 1).alias("has_copies")
         )
-        # The sort makes the numbering the same when a task is run again.
-        numbered = distinct.sortWithinPartitions("digest").withColumn("passage", F.monotonically_increasing_id())
-        passages = store(numbered, scratch)
+        passages = store(distinct.withColumn("passage", F.monotonically_increasing_id()), scratch)
 
         repeats = maximal_repeats(passages, min_words).join(passages.select("passage", "digest"), "passage")
         in_document = F.expr("transform(spans, span -> array(start + span[0], start + span[1]))")
         return store(found.join(repeats, "digest").groupBy("row").agg(F.flatten(F.collect_list(in_document))))
 
 
+def _beside_texts(docs: DataFrame, marks: DataFrame, key: str, how: str) -> DataFrame:
+    """Marks are tiny beside their texts, so a task hashes its marks and streams the texts past without sorting them."""
+    return docs.join(marks.hint("shuffle_hash"), key, how)
+
+
 def _suspect_windows(docs: DataFrame, min_words: int, folder: str) -> DataFrame:
     """Each ``row`` with the ranges of ``windows`` whose anchor is used more than once."""
     with storage.scratch_dir(docs.sparkSession, "anchors") as scratch:
         anchors = store(map_texts(docs, partial(_anchors, min_words), _ANCHORS), scratch)
         repeated = anchors.groupBy("anchor").agg(F.sum("uses").alias("total")).filter("total > 1")
-        suspects = anchors.join(repeated, "anchor", "semi")
+        suspects = join_many_to_one(anchors, store(repeated.drop("total"), scratch), ["anchor"], "semi")
         return store(suspects.groupBy("row").agg(F.collect_list(F.array("start", "stop")).alias("windows")), folder)
 
 

@@ -4,7 +4,7 @@ The suffixes that share a prefix form a subtree. A prefix is lengthened for as l
 the subtrees are then dealt into groups that are built independently.
 
 A suffix does not travel as text, which would copy the corpus once for every word of depth. It travels as fingerprints
-of its first 1, 2, 4, ... words, so a tree tells the depths of its nodes in those steps, down to one word past the
+of its first 1, 4, 16, ... words, so a tree tells the depths of its nodes in those steps, down to one word past the
 shortest repeat that matters. A longer repeat is a chain of deep nodes, and only the two ends of a chain are reported.
 """
 
@@ -15,7 +15,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatch.llm.arrays import bytes_of, find, owners_of, places_by_key, run_offsets
+from parcelwatch.llm.arrays import find, owners_of, places_by_key, run_offsets
 from parcelwatch.llm.runtime import bucket_count, map_groups, map_texts
 from parcelwatch.llm.words import combine, split_words, window_hashes
 
@@ -61,7 +61,7 @@ def maximal_repeats(passages: DataFrame, min_words: int) -> DataFrame:
             or more) and whether the corpus ``has_copies`` of it that are left out.
     """
     spark = passages.sparkSession
-    depths = [1 << bit for bit in range((min_words - 1).bit_length())] + [min_words]
+    depths = [1 << bit for bit in range(0, (min_words - 1).bit_length(), 2)] + [min_words]
     total = passages.select(F.sum("n_suffixes")).first()[0] or 0
     n_groups = bucket_count(spark, total, SUFFIXES_PER_GROUP)
     capacity = max(total // min(SUBTREES_PER_GROUP * n_groups, MAX_PREFIXES), 1)
@@ -144,12 +144,22 @@ def _deal_suffixes(batch: pa.RecordBatch, depths: list[int], crowded: list[np.nd
     prefixes = np.choose(levels, [*labels, anywhere])
     sent = np.flatnonzero(~is_known | (suffixes["before"] == 0) | (suffixes["after"] == 0))
     groups = dict(places_by_key(prefixes[sent] % n_groups))
-    return {"group": list(groups), "suffixes": [suffixes.take(sent[places]).tobytes() for places in groups.values()]}
+    return {"group": list(groups), "suffixes": [_pack(suffixes.take(sent[places])) for places in groups.values()]}
+
+
+def _pack(records: np.ndarray) -> bytes:
+    """The first byte of every record, then the second, and so on, so that the shuffle can compress the steady ones."""
+    return records.view(np.uint8).reshape(len(records), -1).T.tobytes()
+
+
+def _unpack(blocks: list[bytes], record: np.dtype) -> np.ndarray:
+    planes = np.hstack([np.frombuffer(block, np.uint8).reshape(record.itemsize, -1) for block in blocks])
+    return np.frombuffer(planes.T.tobytes(), record)
 
 
 def _repeat_ends(group: pa.Table, depths: list[int]) -> dict:
     """The suffixes under deep internal nodes at which a repeat cannot be extended to the left or to the right."""
-    suffixes = bytes_of(group["suffixes"].combine_chunks())[0].view(_suffix_type(depths))
+    suffixes = _unpack(group["suffixes"].to_pylist(), _suffix_type(depths))
     before, after, has_copies = suffixes["before"], suffixes["after"], suffixes["has_copies"]
     tree = SuffixTree.build([*suffixes["shallow"].T, suffixes["deep"], after], [*depths, depths[-1] + 1])
     nodes, is_repeat = tree.nodes_at(depths[-1])
