@@ -14,11 +14,11 @@ from pyspark import SparkFiles
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parcelwatch.llm.arrays import list_array, offsets_of
+from parcelwatch.llm.arrays import list_array, offsets_of, struct_array
 from parcelwatch.llm.lexicon import Lexicon, compile_lexicon
 from parcelwatch.llm.merging import Merger
 from parcelwatch.llm.pretokenizer import unspell
-from parcelwatch.llm.runtime import map_texts, sliced_udf, whole_text
+from parcelwatch.llm.runtime import map_texts, sliced_udf, whole_text, with_fields
 from parcelwatch.llm.vocabulary import Vocabulary
 from parcelwatch.sources import storage
 
@@ -81,6 +81,20 @@ def decode(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return rows.withColumn("decoded", to_text("ids"))
 
 
+def round_trip(docs: DataFrame, vocabulary: Vocabulary, lexicon: str | None = None) -> DataFrame:
+    """``decode`` after ``encode``, with one Python worker for each task instead of two."""
+    spark = docs.sparkSession
+    encoder = broadcast_encoder(spark, vocabulary, lexicon or build_lexicon(docs, vocabulary))
+    decoder = spark.sparkContext.broadcast(Decoder(vocabulary))
+
+    def there_and_back(texts: pa.Array) -> pa.Array:
+        ids = encoder.value.encode(texts)
+        return struct_array(ids=ids, decoded=decoder.value.decode(ids))
+
+    both = sliced_udf(spark, there_and_back, "struct<ids array<int>, decoded string>", ENCODING_SLICE_BYTES)
+    return with_fields(docs, both(whole_text()))
+
+
 def broadcast_encoder(spark: SparkSession, vocabulary: Vocabulary, lexicon: str | None):
     """An ``Encoder`` for use in tasks. Spark copies the lexicon to every executor, also to one that joins later."""
     if lexicon:

@@ -33,9 +33,7 @@ def document_token_counts(
 
 def encoding_round_trip(spark: SparkSession, data_dir: str, tokenizer: str | None = None) -> DataFrame:
     """Encode and decode each document, and give digests of its ids, in decimal with spaces, and its decoded text."""
-    vocabulary = load_vocabulary(tokenizer)
-    decoded = encoding.decode(encoding.encode(scan_documents(spark, data_dir), vocabulary), vocabulary)
-    return decoded.select(
+    return encoding.round_trip(scan_documents(spark, data_dir), load_vocabulary(tokenizer)).select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
         F.sha2(F.concat_ws(" ", F.col("ids").cast("array<string>")), 256).alias("ids_sha256"),
