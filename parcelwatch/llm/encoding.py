@@ -18,7 +18,7 @@ from parcelwatch.llm.arrays import list_array, offsets_of, struct_array
 from parcelwatch.llm.lexicon import Lexicon, compile_lexicon
 from parcelwatch.llm.merging import Merger
 from parcelwatch.llm.pretokenizer import unspell
-from parcelwatch.llm.runtime import map_texts, sliced_udf, whole_text, with_fields
+from parcelwatch.llm.runtime import map_texts, sliced_udf, store, whole_text, with_fields
 from parcelwatch.llm.vocabulary import Vocabulary
 from parcelwatch.sources import storage
 
@@ -29,10 +29,10 @@ ENCODING_SLICE_BYTES = 4 << 20
 
 
 def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_000, folder: str | None = None) -> str:
-    """Compile the ``max_words`` most frequent words of all texts into a new file, and return its location.
+    """Compile at most ``max_words`` of the most frequent words of all texts into a new file, and return its location.
 
-    Ties go to the word that sorts first. An empty table gives an empty lexicon. The file serves any corpus, but only
-    with the same vocabulary.
+    Words that tie for the last places are all left out. An empty table gives an empty lexicon. The file serves any
+    corpus, but only with the same vocabulary.
     """
     spark = docs.sparkSession
     pretokenizer = spark.sparkContext.broadcast(vocabulary.pretokenizer)
@@ -41,15 +41,14 @@ def build_lexicon(docs: DataFrame, vocabulary: Vocabulary, max_words: int = 100_
         words = pretokenizer.value.split(batch["text"])
         return {"word": words.distinct, "uses": np.bincount(words.choices)}
 
-    frequent = (
+    counted = (
         map_texts(docs.select("text"), count_words, "word binary, uses long", ENCODING_SLICE_BYTES)
         .filter(F.length("word") <= LONGEST_LEXICON_WORD)
         .groupBy("word")
         .agg(F.sum("uses").alias("uses"))
-        .orderBy(F.desc("uses"), "word")
-        .limit(max_words)
     )
-    words = [bytes(row.word) for row in frequent.collect()]
+    with storage.scratch_dir(spark, "words") as scratch:
+        words = _most_frequent(store(counted, scratch), max_words)
     ids = Merger(vocabulary).merge(pa.array(words, pa.large_binary())).to_pylist()
     location = f"{folder or storage.new_work_dir(spark, 'lexicon')}/{uuid.uuid4().hex}.lexicon"
     storage.write_bytes(spark, location, compile_lexicon(dict(zip(words, ids))))
@@ -102,6 +101,17 @@ def broadcast_encoder(spark: SparkSession, vocabulary: Vocabulary, lexicon: str
     return spark.sparkContext.broadcast(Encoder(vocabulary, lexicon and lexicon.rpartition("/")[2]))
 
 
+def _most_frequent(counted: DataFrame, max_words: int) -> list[bytes]:
+    """A histogram of the counts sets the bar, so only the chosen words leave the executors."""
+    taken, bar = 0, 0
+    for uses, words in counted.groupBy("uses").count().orderBy(F.desc("uses")).take(max_words + 1):
+        taken += words
+        if taken > max_words:
+            bar = uses
+            break
+    return [bytes(row.word) for row in counted.filter(F.col("uses") > bar).collect()]
+
+
 class Encoder:
     """Turns texts into ids. Without a lexicon it merges every distinct word of a batch."""
 

@@ -79,7 +79,7 @@ def test_null_and_unknown_ids_are_skipped(spark, vocabulary):
 
 
 def test_the_lexicon_holds_the_most_frequent_words(documents, vocabulary, tokenizer, tmp_path):
-    location = build_lexicon(documents([(1, "Zorbing zorbing b a c")]), vocabulary, 2, str(tmp_path))
+    location = build_lexicon(documents([(1, "Zorbing zorbing zorbing b a a c")]), vocabulary, 3, str(tmp_path))
     known, ids = Lexicon(location).look_up(pa.array([b"zorb", b"zorbing", b"zorbings", b"b", b"a"]))
     assert known.tolist() == [False, True, False, False, True]
     assert ids.to_pylist() == [tokenizer.encode(word).ids for word in ("zorbing", "a")]
