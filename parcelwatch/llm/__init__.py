@@ -2,7 +2,8 @@
 
 They share these rules:
 
-- A null text is an empty text, and an empty table gives an empty result with the usual columns.
+- A null text is an empty text, and bytes that are not UTF-8 are read as U+FFFD.
+- An empty table gives an empty result with the usual columns.
 - Every row is a document of its own, even if its id is null or the row is repeated.
 - An operator that adds columns replaces input columns of the same names, and passes all others through.
 - Texts are processed whole. A task's memory follows its longest text, not the size of its partition.

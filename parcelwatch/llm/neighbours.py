@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.llm.arrays import binary_array, bytes_of, places_by_key, ranges, run_offsets
 from parcelwatch.llm.centroids import CentroidGraph, balanced_centroids, distance_of, nearest_exactly, unit
-from parcelwatch.llm.runtime import map_batches, store
+from parcelwatch.llm.runtime import lowest_hashes, map_batches, store
 
 # A list, and the queries that read it, are cut into blocks of at most this many vectors, however crowded it is.
 BLOCK_ROWS = 1024
@@ -28,7 +28,7 @@ class IndexSettings:
 
     Attributes:
         list_size: The number of vectors nearest to one centroid. Beyond ``max_lists`` lists, the lists grow.
-        sample_values: The sample, drawn by a hash of the id, has at most this many components in all.
+        sample_values: The sample, drawn by hash, has at most this many components in all.
         replicas: The most lists that hold one vector.
         boundary_ratio: A vector is on a boundary with the centroids within this ratio of its nearest one's distance.
         recall: The share of the ``neighbours`` true nearest of ``trials`` sample vectors that pruning must keep.
@@ -72,7 +72,7 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
     record = np.dtype([("id", "<i8"), ("vector", "<f4" if precision == "float" else "<f8", (dimension,))])
 
     random = np.random.default_rng(settings.seed)
-    sample = _draw_sample(usable, total, dimension, settings) if total else np.ones((1, 1), np.float32)
+    sample = _draw_sample(usable, dimension, settings)
     n_lists = min(total // settings.list_size + 1, settings.max_lists, -(-len(sample) // 8))
     graph = CentroidGraph(balanced_centroids(sample, n_lists, random))
     ratio, recall = _calibrate(graph, sample, settings, random)
@@ -116,15 +116,12 @@ def _usable(vectors: DataFrame, precision: str) -> DataFrame:
     )
 
 
-def _draw_sample(usable: DataFrame, total: int, dimension: int, settings: IndexSettings) -> np.ndarray:
-    """Distinct directions only, so that a flood of copies does not draw the centroids to itself."""
-    size, draw = max(settings.sample_values // dimension, 1), F.xxhash64("vec_id", F.lit(settings.seed))
-    # Thinning first spares every task from sending its own full sample. The smallest id keeps the sample filled.
-    likely = F.shiftrightunsigned(draw, 1) <= min(2 * size / total, 1.0) * 2.0**63
-    if total > 2 * size:
-        usable = usable.filter(likely | (F.col("vec_id") == usable.select(F.min("vec_id")).first()[0]))
-    drawn = usable.orderBy(draw).limit(size).toArrow()["embedding"].combine_chunks()
-    return np.unique(unit(drawn.flatten().to_numpy().reshape(-1, dimension)), axis=0)
+def _draw_sample(usable: DataFrame, dimension: int, settings: IndexSettings) -> np.ndarray:
+    """Distinct directions only, so that a flood of copies does not draw the centroids to itself. Never empty."""
+    draw = F.xxhash64("vec_id", "embedding", F.lit(settings.seed))
+    drawn = lowest_hashes(usable, draw, settings.sample_values // dimension).toArrow()["embedding"].combine_chunks()
+    values = drawn.flatten().to_numpy() if len(drawn) else np.ones(dimension)
+    return np.unique(unit(values.reshape(-1, dimension)), axis=0)
 
 
 def _calibrate(

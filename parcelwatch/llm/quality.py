@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.llm.arrays import list_array, offsets_of, owners_of, run_offsets, struct_array, sums
 from parcelwatch.llm.factorisation import FactorisationMachine, SparseRows, Training
-from parcelwatch.llm.runtime import sliced_udf, store, whole_text, with_fields
+from parcelwatch.llm.runtime import lowest_hashes, sliced_udf, store, whole_text, with_fields
 from parcelwatch.llm.words import Words, split_words, window_hashes
 from parcelwatch.sources import storage
 
@@ -36,7 +36,7 @@ _BYTE_GROUPS = (
 _GROUP_OF_BYTE = bytes(
     next((number for number, group in enumerate(_BYTE_GROUPS, 1) if chr(byte) in group), 0) for byte in range(256)
 )
-_N_STATISTICS = len(_BYTE_GROUPS) + 7
+_N_STATISTICS = len(_BYTE_GROUPS) + 8
 # A statistic runs from 0 to 1 and is spread over this many ramps, so that its effect need not be a straight line.
 _RAMPS = 6
 
@@ -71,7 +71,7 @@ def fit_quality(
     """
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
-    chosen = known.orderBy(draw).limit(max_documents)
+    chosen = lowest_hashes(known, draw, max_documents)
     inputs = docs.select("doc_id", whole_text().alias("text"), _metadata_features(metadata).alias("metadata"))
     to_features = sliced_udf(docs.sparkSession, _feature_lists, "struct<features array<int>, values array<float>>")
     labelled = with_fields(inputs.join(F.broadcast(chosen), "doc_id"), to_features("text", "metadata"))
@@ -139,7 +139,7 @@ def _statistics(words: Words, hashes: np.ndarray, concentration: np.ndarray) ->
         for number in range(len(_BYTE_GROUPS))
     ]
     sizes = words.ends - words.starts
-    triples, triple_offsets = words.windows(3)
+    (pairs, pair_offsets), (triples, triple_offsets) = words.windows(2), words.windows(3)
     distinct_triples = np.diff(_tally(window_hashes(hashes, 3)[triples], triple_offsets, 40)[2])
     return np.column_stack(
         [
@@ -150,6 +150,7 @@ def _statistics(words: Words, hashes: np.ndarray, concentration: np.ndarray) ->
             sums(sizes == 1, words.offsets) / n_words,
             sums(sizes <= 3, words.offsets) / n_words,
             np.sqrt(concentration),
+            sums(hashes[pairs] == hashes[pairs + 1], pair_offsets) / n_words,
             (np.diff(triple_offsets) - distinct_triples) / n_words,
         ]
     )

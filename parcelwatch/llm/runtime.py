@@ -60,6 +60,15 @@ def bucket_count(spark: SparkSession, items: int, items_per_bucket: int) -> int:
     return max(-(-items // items_per_bucket), BUCKETS_PER_PARTITION * shuffle_partitions(spark))
 
 
+def lowest_hashes(rows: DataFrame, hashed: Column, size: int) -> DataFrame:
+    """A sample of the ``size`` rows with the lowest 64-bit hashes, whatever the order of the rows.
+
+    The rows are first thinned to about twice as many, or every task would send on a full sample of its own.
+    """
+    share = (2 * size + 100) / max(rows.count(), 1)
+    return rows.filter(hashed < (share - 0.5) * 2.0**64).orderBy(hashed).limit(size)
+
+
 def unused_name(rows: DataFrame, name: str) -> str:
     taken = {column.lower() for column in rows.columns}
     while name in taken:
@@ -87,7 +96,7 @@ def with_fields(rows: DataFrame, struct: Column) -> DataFrame:
 
 
 def whole_text(column: str | Column = "text") -> Column:
-    return F.coalesce(column, F.lit(""))
+    return F.make_valid_utf8(F.coalesce(column, F.lit("")))
 
 
 def sliced_udf(spark: SparkSession, function: Callable[..., pa.Array], result: str, slice_bytes: int = SLICE_BYTES):

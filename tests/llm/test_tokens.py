@@ -62,6 +62,12 @@ def test_odd_rows_are_counted_encoded_and_decoded(documents, vocabulary, tokeniz
         assert_same_rows(decode(encoded, vocabulary).select("doc_id", "ids", "decoded").collect(), expected)
 
 
+def test_bytes_that_are_not_utf8_count_as_the_replacement_character(spark, vocabulary, tokenizer):
+    docs = spark.sql("SELECT string(X'6F6BFF') AS text")  # Damaged on purpose.
+    (count,) = token_counts.count_tokens(docs, vocabulary).drop("text").first()
+    assert count == len(tokenizer.encode("ok\ufffd").ids)
+
+
 def test_empty_tables(documents, vocabulary):
     assert token_counts.count_tokens(documents([]), vocabulary).collect() == []
     assert decode(encode(documents([]), vocabulary), vocabulary).collect() == []
