@@ -46,10 +46,6 @@ def received_from(changes: DataFrame, moment: datetime) -> DataFrame:
     return changes.filter(F.col("received_at") >= time_literal(moment))
 
 
-def last_arrival(changes: DataFrame) -> datetime | None:
-    return changes.agg(F.max("received_at")).first()[0]
-
-
 def lines_as_of(changes: DataFrame, moment: datetime) -> DataFrame:
     """The shipment lines as they were known at ``moment``."""
     return latest_changes(received_through(changes, moment))

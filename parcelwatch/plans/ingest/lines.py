@@ -9,9 +9,9 @@ from pyspark.sql.types import StructType
 from parcelwatch.operators import changes, cleaning, rollup
 from parcelwatch.operators.changes import LINE_KEY
 from parcelwatch.operators.order_view import OrderView
-from parcelwatch.settings import naive_utc
 from parcelwatch.sources import schemas, storage, tables
-from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable, high_water_note, high_water_of
+from parcelwatch.sources.incremental import BATCH_ID, IncrementalTable
+from parcelwatch.sources.progress import HighWater
 from parcelwatch.sources.ranges import BLOCK_KEY, id_range, ranges_of
 from parcelwatch.sources.sinks import publish
 from parcelwatch.sources.versioned import PatchedTable, VersionedTable
@@ -36,15 +36,15 @@ def merge_fulfillment_changes(
     """
     store = PatchedTable(spark, f"{storage.output_root(spark, output_dir)}/merged_lines", MERGED_LINES, LINE_KEY)
     version = store.next_version()
-    reached = datetime.min if reread else high_water_of(store, version - 1)
-    feed = changes.received_from(tables.scan_changes(spark, data_dir), reached)
+    reached = HighWater() if reread else HighWater.noted(store, version - 1)
+    feed = reached.unread(tables.scan_changes(spark, data_dir))
     if version:
         trial = changes.merge_changes(store.latest(*ranges_of(feed, LINE_KEY)), feed)
         (altered,) = ranges_of(trial.filter("action != 'kept'"), LINE_KEY)
         merged = changes.merge_changes(store.latest(altered), feed.filter(id_range(LINE_KEY).isin(altered)))
     else:
         merged = changes.merge_changes(tables.scan_fulfillments(spark, data_dir), feed)
-    store.save(merged, version, high_water_note(changes.last_arrival(feed) or reached))
+    store.save(merged, version, reached.after_reading(feed).note())
     return store.read(version).unionByName(store.inherited().withColumn("action", F.lit("kept")))
 
 
@@ -63,14 +63,14 @@ def compact_change_feed(
     if archive.next_version() < version:
         archive.commit(version - 1)
 
-    reached = high_water_of(feed, version - 1)
-    arrivals = changes.received_from(tables.scan_changes(spark, data_dir), reached)
-    archived = changes.received_from(archive.read(*archive.versions()), reached)
+    reached = HighWater.noted(feed, version - 1)
+    arrivals = reached.unread(tables.scan_changes(spark, data_dir))
+    archived = changes.received_from(archive.read(*archive.versions()), reached.moment)
     current = feed.latest().unionByName(arrivals.join(archived, "change_id", "anti"))
     old, recent = changes.received_through(current, horizon - _MICROSECOND), changes.received_from(current, horizon)
     kept = feed.stage(changes.latest_changes(old).unionByName(recent.distinct()), version)
     archive.stage(old.dropDuplicates(["change_id"]).join(kept, "change_id", "anti"), version)
-    feed.commit(version, high_water_note(changes.last_arrival(arrivals) or reached))
+    feed.commit(version, reached.after_reading(arrivals).note())
     archive.commit(version)
     in_archive = archive.read(*archive.versions()).withColumn("stored_in", F.lit("archive"))
     return kept.withColumn("stored_in", F.lit("feed")).unionByName(in_archive)
@@ -86,8 +86,8 @@ def incremental_rollup(
 ) -> DataFrame:
     """Refresh the stored order rollup for just the orders touched by changes received after ``since``.
 
-    A new location is first built from the changes up to then. If the last run ended before ``since``, this one starts
-    there, so a skipped day loses nothing. Returns the whole rollup; ``refreshed`` marks the orders that it rewrote.
+    The rollup is first brought up to then from where the last run ended, so a skipped day loses nothing. Returns the
+    whole rollup; ``refreshed`` marks the orders with a change after ``since``.
     """
     root = f"{storage.output_root(spark, output_dir)}/incremental_rollup"
     feed, centers = tables.scan_changes(spark, data_dir), tables.scan_centers(spark, data_dir)
@@ -98,14 +98,14 @@ def incremental_rollup(
 
     view = OrderView(spark, f"{root}/orders", schemas.ROLLUP, lines, condense, rollup.rollup_condensed)
 
-    def take_in(arrivals: DataFrame, high_water: datetime | None) -> None:
-        lines.append(changes.latest_changes(arrivals), lines.last_batch() + 1, high_water)
+    def take_in(arrivals: DataFrame) -> None:
+        reached = lines.high_water().after_reading(arrivals)
+        lines.append(changes.latest_changes(arrivals), lines.last_batch() + 1, reached)
         view.refresh()
 
     view.refresh()
-    first_wanted = naive_utc(since) + _MICROSECOND
-    if not lines.versions():
-        take_in(changes.received_through(feed, since), first_wanted)
-    later = changes.received_from(feed, min(lines.high_water(), first_wanted))
-    take_in(later, changes.last_arrival(later))
+    missed = changes.received_through(lines.high_water().unread(feed), since)
+    if not missed.isEmpty():
+        take_in(missed)
+    take_in(changes.received_after(feed, since))
     return view.read().select(*schemas.ROLLUP.names, (F.col(BATCH_ID) == lines.last_batch()).alias("refreshed"))

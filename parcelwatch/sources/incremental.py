@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from parcelwatch.sources import schemas
+from parcelwatch.sources.progress import HighWater
 from parcelwatch.sources.versioned import VersionedTable
 
 BATCH_ID = "batch_id"
@@ -47,12 +48,12 @@ class IncrementalTable:
     def last_batch(self) -> int:
         return max(self.versions(), default=-1)
 
-    def high_water(self) -> datetime:
-        """The latest time that any batch was said to reach."""
-        parts = self._live_parts().items()
-        return max((high_water_of(tier, each) for tier, versions in parts for each in versions), default=datetime.min)
+    def high_water(self) -> HighWater:
+        """The furthest that any batch has read; of equal marks, the newest."""
+        marks = [HighWater.noted(tier, each) for tier, versions in self._live_parts().items() for each in versions]
+        return max(reversed(marks), default=HighWater())
 
-    def append(self, rows: DataFrame, batch_id: int, high_water: datetime | None = None) -> None:
+    def append(self, rows: DataFrame, batch_id: int, reached: HighWater = HighWater()) -> None:
         """Add one batch, under a higher id than any before. One that is already there is left as it is.
 
         Parts are merged before the new one is added, so the newest batch can always be read back from ``batches``.
@@ -63,7 +64,7 @@ class IncrementalTable:
             return
         if self.merge:
             self._merge_full_tiers()
-        self.batches.save(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id, high_water_note(high_water))
+        self.batches.save(rows.withColumn(BATCH_ID, F.lit(batch_id)), batch_id, reached.note())
 
     def read(self, ranges: Collection[int] | None = None) -> DataFrame:
         """The current rows, of all id ranges or of some."""
@@ -76,11 +77,10 @@ class IncrementalTable:
             ranges: Read only these id ranges.
             past: Read only the parts whose high water is later than this.
         """
-        parts = [
-            tier.read(*(each for each in versions if past is None or high_water_of(tier, each) > past), ranges=ranges)
-            for tier, versions in self._live_parts().items()
-            if versions
-        ]
+        parts = []
+        for tier, versions in self._live_parts().items():
+            if wanted := [each for each in versions if past is None or HighWater.noted(tier, each).moment > past]:
+                parts.append(tier.read(*wanted, ranges=ranges))
         return reduce(DataFrame.unionByName, parts) if parts else self.batches.read()
 
     def _merge_full_tiers(self) -> None:
@@ -88,8 +88,8 @@ class IncrementalTable:
             versions = self._live_parts()[tier]
             if len(versions) < PARTS_PER_MERGE:
                 return
-            reached = max(high_water_of(tier, version) for version in versions)
-            next_tier.save(self.merge(tier.read(*versions)), versions[-1], high_water_note(reached))
+            reached = max(HighWater.noted(tier, version) for version in reversed(versions))
+            next_tier.save(self.merge(tier.read(*versions)), versions[-1], reached.note())
 
     def _live_parts(self) -> dict[VersionedTable, list[int]]:
         """A part is numbered by its last batch, and supersedes the parts of lower tiers up to that number."""
@@ -108,12 +108,3 @@ def newest_batch_wins(*keys: str) -> Callable[[DataFrame], DataFrame]:
         return rows.withColumn("_age", F.rank().over(newest_first)).filter("_age = 1").drop("_age")
 
     return merge
-
-
-def high_water_note(moment: datetime | None) -> dict:
-    """A version's note that its job has read a feed up to this time of arrival."""
-    return {"high_water": moment.isoformat()} if moment else {}
-
-
-def high_water_of(table: VersionedTable, version: int) -> datetime:
-    return datetime.fromisoformat(table.note(version).get("high_water", datetime.min.isoformat()))

@@ -27,6 +27,7 @@ from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.settings import DEFAULT_SETTINGS, Settings, naive_utc
 from parcelwatch.sources import schemas, sinks, storage, tables
 from parcelwatch.sources.incremental import IncrementalTable, newest_batch_wins
+from parcelwatch.sources.progress import HighWater
 from parcelwatch.sources.ranges import BLOCK_KEY, ranges_of, with_line_block
 from parcelwatch.streaming.job import CHANGES, StreamJob
 from parcelwatch.streaming.replay import DEFAULT_BATCHES, replay
@@ -77,7 +78,7 @@ class Monitor(StreamJob):
         with self._writing:
             unpublished = self._published_through() + _MICROSECOND
             stamped = batch.withColumn("received_at", F.greatest("received_at", time_literal(unpublished)))
-            self.lines.append(stamped, batch_id, newest and max(newest, unpublished))
+            self.lines.append(stamped, batch_id, HighWater(max(newest or unpublished, unpublished)))
         if newest:
             # The next batch may hold more changes received at that very moment.
             self.publish_through(newest - _MICROSECOND)

@@ -110,6 +110,13 @@ def test_skipped_days_and_removed_parts_lose_no_change(spark, tables, output_dir
     assert_same_rows(orders.collect(), [("T10,T12,T14",), ("T11,T13,T15",)])
 
 
+def test_a_feed_that_was_behind_catches_up_even_on_its_last_moment(spark, tables, output_dir):
+    times = {1: "2024-02-10", 2: "2024-02-10", 3: "2024-02-15"}
+    feed = [change(order_id, order_id, 1, updated) for order_id, updated in times.items()]
+    incremental_rollup(spark, tables(fulfillment_changes=feed[:1]), output_dir)
+    assert incremental_rollup(spark, tables(fulfillment_changes=feed), output_dir).count() == 3
+
+
 def test_a_repeat_is_recognized_after_its_part_was_merged_and_removed(spark, tables, feed, output_dir, monkeypatch):
     monkeypatch.setattr(incremental, "PARTS_PER_MERGE", 2)
     centers = scan_centers(spark, tables())
