@@ -47,8 +47,9 @@ class FactorisationMachine:
         """Without any rows the machine stays at zero, and gives every row one half."""
         random = np.random.default_rng(training.seed)
         parameters = np.zeros((n_features, 1 + training.rank))
-        seen = np.flatnonzero(np.bincount(rows.features, minlength=1))
-        parameters[seen, 1:] = random.normal(0, training.factor_rate, (len(seen), training.rank))
+        seen = np.zeros(n_features, bool)
+        seen[rows.features] = True
+        parameters[seen, 1:] = random.normal(0, training.factor_rate, (seen.sum(), training.rank))
         machine = cls(0.0, parameters[:, 0], parameters[:, 1:])
         rates = np.array([training.weight_rate] + [training.factor_rate] * training.rank)
         # Starting above zero keeps a word that was seen once from taking a full step.

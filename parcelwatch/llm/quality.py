@@ -5,15 +5,16 @@ all documents in one pass without a shuffle.
 """
 
 import string
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parcelwatch.llm.arrays import list_array, offsets_of, owners_of, run_offsets, struct_array, sums
+from parcelwatch.llm.arrays import list_array, owners_of, run_offsets, struct_array, sums
 from parcelwatch.llm.factorisation import FactorisationMachine, SparseRows, Training
 from parcelwatch.llm.runtime import lowest_hashes, sliced_udf, store, whole_text, with_fields
 from parcelwatch.llm.words import Words, split_words, window_hashes
@@ -66,8 +67,8 @@ def fit_quality(
     Args:
         metadata: Columns of ``docs`` whose values, null included, are features. No other column but ``text`` is.
         max_documents: The most labelled documents to learn from; they are chosen by a hash of the id.
-        max_entries: The most feature values to bring to the submitting machine, at 8 bytes each. If the documents
-            have more, fewer documents are taken.
+        max_entries: The most feature values that the task which fits the machine holds, at 8 bytes each. If the
+            documents have more, fewer documents are taken.
     """
     draw = F.xxhash64("doc_id", F.lit(training.seed))
     known = labels.dropna(subset=["doc_id", "quality"]).groupBy("doc_id").agg(F.avg("quality").alias("label"))
@@ -77,18 +78,11 @@ def fit_quality(
     labelled = with_fields(inputs.join(F.broadcast(chosen), "doc_id"), to_features("text", "metadata"))
     examples = labelled.groupBy(draw.alias("draw")).agg(F.min(F.struct("features", "values", "label")).alias("one"))
 
+    fit = partial(_fit_sample, _FIRST_METADATA + METADATA_SLOTS * len(metadata), max_entries, training)
     with storage.scratch_dir(docs.sparkSession, "quality") as scratch:
-        examples = store(examples.selectExpr("draw", "one.*", "size(one.features) AS entries"), scratch)
-        sizes = examples.select("draw", "entries").toArrow().sort_by("draw")
-        fitting = np.searchsorted(np.cumsum(sizes["entries"].to_numpy()), max_entries, "right")
-        if fitting < len(sizes):
-            examples = examples.filter(F.col("draw") < sizes["draw"][fitting].as_py())
-        sample = examples.toArrow().sort_by("draw")
-
-    features, values = (sample[name].combine_chunks().flatten().to_numpy() for name in ("features", "values"))
-    rows = SparseRows(features, values, offsets_of(sample["entries"].to_numpy()))
-    n_features = _FIRST_METADATA + METADATA_SLOTS * len(metadata)
-    machine = FactorisationMachine.fit(rows, sample["label"].to_numpy(), n_features, training)
+        sample = store(examples.select("draw", "one.*"), scratch).coalesce(1).sortWithinPartitions("draw")
+        ((bias, weights, factors),) = sample.mapInArrow(fit, "bias double, weights binary, factors binary").collect()
+    machine = FactorisationMachine(bias, np.frombuffer(weights), np.frombuffer(factors).reshape(-1, training.rank))
     return QualityModel(machine, tuple(metadata))
 
 
@@ -163,6 +157,25 @@ def _tally(hashes: np.ndarray, offsets: np.ndarray, bits: int) -> tuple[np.ndarr
     return keys[runs[:-1]] & (1 << bits) - 1, np.diff(runs), np.searchsorted(runs, offsets)
 
 
+def _fit_sample(
+    n_features: int, max_entries: int, training: Training, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
+    """Fit on as many of the first examples as have ``max_entries`` values in all."""
+    features, values = np.empty(max_entries, np.int32), np.empty(max_entries, np.float32)
+    offsets, labels = [0], []
+    for example in (row for batch in batches for row in batch.to_struct_array()):
+        place = slice(offsets[-1], offsets[-1] + len(example["features"]))
+        if place.stop > max_entries:
+            break
+        features[place], values[place] = example["features"].values, example["values"].values
+        offsets.append(place.stop)
+        labels.append(example["label"].as_py())
+    rows = SparseRows(features[: offsets[-1]], values[: offsets[-1]], np.array(offsets))
+    fitted = FactorisationMachine.fit(rows, np.array(labels), n_features, training)
+    parts = {"bias": fitted.bias, "weights": fitted.weights.tobytes(), "factors": fitted.factors.tobytes()}
+    yield pa.RecordBatch.from_pylist([parts])
+
+
 def _feature_lists(texts: pa.Array, metadata: pa.Array) -> pa.Array:
     rows = describe(texts, metadata)
     return struct_array(features=list_array(rows.features, rows.offsets), values=list_array(rows.values, rows.offsets))
