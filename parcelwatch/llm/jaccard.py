@@ -18,14 +18,17 @@ from pyspark.sql import functions as F
 from parcelwatch.llm.runtime import store, with_row_ids
 from parcelwatch.llm.shingles import shingle_corpus
 from parcelwatch.operators.components import connected_components
+from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.sources import storage
 
 # The most prefix matches that a set may ask for. Any value gives the same links.
 MAX_MATCHES = 6
 # What verifying a pair costs apart from reading its tokens, in postings read.
 VERIFICATION_COST = 8
-# Hubs are tried while the full join would make more pairs than this for each posting, and each try removes a fifth.
-PAIRS_PER_POSTING = 16
+# A token is crowded if its indexed sets make more pairs across groups than this for each posting.
+PAIRS_PER_POSTING = 64
+# Hubs are tried until crowded tokens make only so many pairs, or until a try leaves more than this share of them.
+FEW_PAIRS = 100_000
 ENOUGH_PROGRESS = 0.8
 
 _TOKEN = ["leader", "signature"]
@@ -64,9 +67,11 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     docs, row_id = with_row_ids(docs, F.col("doc_id"))
     with storage.scratch_dir(docs.sparkSession, "jaccard") as scratch:
         members, distinct, sets = _prepare(docs, row_id, similarity, scratch)
-        rooted = _with_roots(distinct, _connect(sets, similarity, scratch))
-        firsts = rooted.groupBy("root").agg(F.min("first").alias("first"))
-        grouped = members.join(rooted.select("digest", "root").join(firsts, "root"), "digest").selectExpr(
+        linked = store(distinct.join(_connect(sets, similarity, scratch), "row"), scratch)
+        firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
+        in_groups = join_many_to_one(linked.select("digest", "root"), firsts, ["root"]).drop("root")
+        alone = distinct.join(linked, "digest", "anti").select("digest", "first")
+        grouped = join_many_to_one(members, in_groups.unionByName(alone), ["digest"]).selectExpr(
             f"row AS {row_id}", "size AS n_shingles", "first.doc_id AS component_id", "first.row = row AS is_first"
         )
         grouped = store(grouped)
@@ -95,9 +100,7 @@ def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tup
 def _prepare(docs: DataFrame, row_id: str, similarity: Similarity, scratch: str) -> tuple[DataFrame, ...]:
     """All documents, one row for each distinct set, and those sets that share enough to have a link."""
     inputs = docs.select(F.col(row_id).alias("row"), F.col("doc_id").cast("long"), "text")
-    members, tokens = shingle_corpus(inputs, similarity.width, scratch)
-    first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row")).alias("first")
-    distinct = store(members.groupBy("digest", "size").agg(F.min("row").alias("row"), first), scratch)
+    members, distinct, tokens = shingle_corpus(inputs, similarity.width, scratch)
     sets = choose_prefixes(tokens.join(distinct.select("row", "size"), "row"), similarity)
     return members, distinct, store(sets, scratch)
 
@@ -130,25 +133,21 @@ def choose_prefixes(tokens: DataFrame, similarity: Similarity) -> DataFrame:
 
 def _connect(sets: DataFrame, similarity: Similarity, scratch: str) -> DataFrame:
     """Each linked set's ``row`` with a ``root`` that it shares with exactly the sets that it can reach."""
-    sets, pairs_before = sets.withColumn("root", F.col("row")), inf
+    sets, crowded_before = sets.withColumn("root", F.col("row")), inf
     for attempt in count():
-        pairs, postings = _count_open_pairs(sets, similarity)
-        if pairs <= PAIRS_PER_POSTING * postings or pairs > ENOUGH_PROGRESS * pairs_before:
+        crowded = _count_crowded_pairs(sets, similarity)
+        if crowded <= FEW_PAIRS or crowded > ENOUGH_PROGRESS * crowded_before:
             break
         sets = store(_merge_groups(sets, _links_to_hubs(sets, similarity, attempt), scratch), scratch)
-        pairs_before = pairs
-    roots = sets.select("row", "root")
-    return _merge_groups(roots, _links_between_groups(sets, similarity), scratch) if pairs else roots
+        crowded_before = crowded
+    return _merge_groups(sets.select("row", "root"), _links_between_groups(sets, similarity), scratch)
 
 
 def _merge_groups(sets: DataFrame, links: DataFrame, scratch: str) -> DataFrame:
     edges = store(links.selectExpr("least(root, other_root) AS low", "greatest(root, other_root) AS high"), scratch)
     moves = connected_components(edges, scratch).selectExpr("node AS root", "root AS target")
-    return sets.join(moves, "root", "left").withColumn("root", F.coalesce("target", "root")).drop("target")
-
-
-def _with_roots(distinct: DataFrame, roots: DataFrame) -> DataFrame:
-    return distinct.join(roots, "row", "left").withColumn("root", F.coalesce("root", "row"))
+    moved = join_many_to_one(sets, moves, ["root"], "left")
+    return moved.withColumn("root", F.coalesce("target", "root")).drop("target")
 
 
 def _postings(sets: DataFrame, similarity: Similarity) -> DataFrame:
@@ -166,17 +165,20 @@ def _index(postings: DataFrame) -> DataFrame:
     return postings.filter("indexed").select(*_TOKEN, *(F.col(name).alias(f"other_{name}") for name in names))
 
 
-def _count_open_pairs(sets: DataFrame, similarity: Similarity) -> tuple[float, float]:
-    """How many pairs of postings from different groups the full join would make, and from how many postings."""
-    counts = (F.count_if(name).cast("double").alias(name) for name in ("probes", "indexed"))
+def _unlengthened(index: DataFrame, similarity: Similarity) -> DataFrame:
+    """The postings of the shortest prefixes. The first token that two linked sets share is among them."""
+    return index.filter(F.expr("other_size - other_position") >= similarity.overlap("other_size", "other_size"))
+
+
+def _count_crowded_pairs(sets: DataFrame, similarity: Similarity) -> float:
+    index = _unlengthened(_index(_postings(sets, similarity)), similarity)
     per_token = (
-        _postings(sets, similarity)
-        .groupBy(*_TOKEN, "root")
-        .agg(*counts)
+        index.groupBy(*_TOKEN, "other_root")
+        .agg(F.count("*").cast("double").alias("n"))
         .groupBy(*_TOKEN)
-        .agg(F.expr("sum(probes) * sum(indexed) - sum(probes * indexed) AS pairs"), F.sum("probes").alias("postings"))
+        .agg(F.expr("sum(n) * sum(n) - sum(n * n) AS pairs"), F.sum("n").alias("postings"))
     )
-    return per_token.selectExpr("coalesce(sum(pairs), 0)", "coalesce(sum(postings), 0)").first()
+    return per_token.filter(f"pairs > {PAIRS_PER_POSTING} * postings").select(F.sum("pairs")).first()[0] or 0.0
 
 
 def _links_to_hubs(sets: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
@@ -186,17 +188,27 @@ def _links_to_hubs(sets: DataFrame, similarity: Similarity, attempt: int) -> Dat
     own_shingles = F.col("other_size") - F.col("other_shared") if attempt == 0 else F.lit(0)
     hub = F.min_by(F.struct(*index.columns[2:]), F.struct(own_shingles, F.xxhash64("other_row", F.lit(attempt))))
     hubs = index.groupBy(*_TOKEN).agg(hub.alias("hub")).select(*_TOKEN, "hub.*")
-    return _verify(postings.filter("probes").join(hubs, _TOKEN).filter("root != other_root"), sets, similarity)
+    met = join_many_to_one(postings.filter("probes"), hubs, _TOKEN)
+    return _verify(met.filter("root != other_root"), sets, similarity)
 
 
 def _links_between_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
-    """The full join. A posting meets the other groups of its token first, so no pair within a group is ever made."""
+    """The full join. A set first finds the other groups, and sizes within them, that its shortest prefix can reach.
+
+    Its lengthened prefix is then looked up in those alone. So no pair within a group is ever made, and neither are
+    pairs of a crowd with the many sets that only just miss it.
+    """
     postings = _postings(sets, similarity)
-    index = _index(postings)
-    groups = index.select(*_TOKEN, "other_root").distinct()
-    foreign = postings.filter("probes").join(groups, _TOKEN).filter("root != other_root")
-    met = foreign.join(index, [*_TOKEN, "other_root"])
-    return _verify(met.filter("other_size < size OR other_size = size AND other_row < row"), sets, similarity)
+    probes, index, target = postings.filter("probes"), _index(postings), ["other_root", "other_size"]
+    can_link = F.expr("size - position") >= similarity.overlap("size", "other_size")
+    reached = (
+        probes.join(_unlengthened(index, similarity).select(*_TOKEN, *target).distinct(), _TOKEN)
+        .filter(F.expr("root != other_root AND other_size <= size") & can_link)
+        .select("row", *target)
+        .distinct()
+    )
+    met = probes.join(reached, "row").join(index, [*_TOKEN, *target])
+    return _verify(met.filter("other_size < size OR other_row < row"), sets, similarity)
 
 
 def _verify(met: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:

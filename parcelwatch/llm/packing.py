@@ -2,7 +2,7 @@
 
 Pieces are dealt by hash into shards of a bounded size, so no source or run of copies can crowd a task. Several
 islands breed packings of each shard side by side. After every epoch a shuffle carries each island's best packing to
-the next island in a ring. Only lengths and bin numbers take part in this; the tokens stay where they are.
+the next island in a ring. Only lengths and bin numbers take part in this, never the tokens.
 """
 
 from dataclasses import dataclass

@@ -12,6 +12,7 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 import zstandard
+from pyspark import Broadcast
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -34,8 +35,12 @@ SHINGLES_PER_BUCKET = 1_000_000
 # A shingle of this many documents is spread over all buckets. The bar rises so that at most MAX_COMMON pass it.
 COMMON_FROM = 1000
 MAX_COMMON = 1_000_000
+# A set with this many copies is dealt only once. That bar rises in the same way.
+COPIED_FROM = 16
+MAX_COPIED = 1_000_000
 
 _SLICE_BYTES = 4 << 20
+_DIGEST = "S16"
 _SUMMARIES = (
     "members array<struct<row long, doc_id long, digest binary, size long>>, "
     "repeated array<struct<shingle long, documents long>>"
@@ -49,34 +54,39 @@ class ShingleSets(NamedTuple):
     Attributes:
         members: Each document's ``row`` and ``doc_id`` with the ``size`` and ``digest`` of its set. Documents have
             the same digest if their sets are equal and not empty.
+        distinct: Each ``digest`` with its ``size``, its smallest ``row``, and the ``first`` of its documents by id.
         tokens: Each ``row`` with its shared tokens, named by ``leader`` and ``signature``, their ``frequency`` and
             their ``weight``. Of the rows with one digest, only the smallest is sure to be there.
     """
 
     members: DataFrame
+    distinct: DataFrame
     tokens: DataFrame
 
 
 def shingle_corpus(docs: DataFrame, width: int, scratch: str) -> ShingleSets:
-    """Read ``row``, ``doc_id`` and ``text`` twice: to size the sets and find common shingles, then to deal them."""
-    spark = docs.sparkSession
+    """Read ``row``, ``doc_id`` and ``text`` twice: to find copies and common shingles, then to deal the shingles."""
     summaries = store(map_texts(docs, partial(_summarize, width), _SUMMARIES, _SLICE_BYTES), scratch)
     members = summaries.select(F.inline("members"))
-    total = members.select(F.sum("size")).first()[0] or 0
-    counted = summaries.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("documents").alias("documents"))
-    table = counted.filter(F.col("documents") > max(COMMON_FROM, total // MAX_COMMON)).toArrow().sort_by("shingle")
-    common = spark.sparkContext.broadcast([column.to_numpy() for column in table.columns])
+    first = F.min(F.struct(F.isnull("doc_id").alias("lacks_id"), "doc_id", "row")).alias("first")
+    distinct = members.groupBy("digest", "size").agg(F.min("row").alias("row"), first, F.count("*").alias("copies"))
+    distinct = store(distinct, scratch)
+    n_docs, total = (value or 0 for value in distinct.selectExpr("sum(copies)", "sum(copies * size)").first())
 
-    n_buckets = bucket_count(spark, total, SHINGLES_PER_BUCKET)
+    counted = summaries.select(F.inline("repeated")).groupBy("shingle").agg(F.sum("documents").alias("documents"))
+    common = _broadcast_sorted(counted.filter(F.col("documents") > max(COMMON_FROM, total // MAX_COMMON)), np.int64)
+    most_copied = distinct.filter(F.col("copies") > max(COPIED_FROM, n_docs // MAX_COPIED))
+    copied = _broadcast_sorted(most_copied.select("digest", "row"), _DIGEST)
+    n_buckets = bucket_count(docs.sparkSession, total, SHINGLES_PER_BUCKET)
     dealt = map_texts(
         docs.select("row", "text"),
-        lambda batch: _deal(batch, width, common.value[0], n_buckets),
+        lambda batch: _deal(*_postings(batch, width, *copied.value), common.value[0], n_buckets),
         "bucket int, shingles binary, rows binary",
         _SLICE_BYTES,
     )
     parts = map_groups(dealt, ["bucket"], lambda bucket: _shared_tokens(bucket, *common.value), _TOKENS)
     tokens = parts.groupBy("row", "frequency", "leader", "signature").agg(F.sum("weight").alias("weight"))
-    return ShingleSets(members, tokens)
+    return ShingleSets(members, distinct, tokens)
 
 
 def shingle_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
@@ -93,33 +103,39 @@ def shingle_texts(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
     return shingles[distinct[:-1]], np.searchsorted(distinct, offsets)
 
 
-def _distinct_sets(batch: pa.RecordBatch, width: int) -> tuple[list[bytes], np.ndarray, np.ndarray, np.ndarray]:
-    """Each row's digest and size. Then the shingles of the smallest row of each digest, with the row of each."""
-    shingles, offsets = shingle_texts(batch["text"], width)
-    rows, sizes = batch["row"].to_numpy(), np.diff(offsets)
-    digests = [
-        xxhash.xxh3_128_digest(shingles[start:stop]) if start < stop else row.tobytes()
-        for row, start, stop in zip(rows, offsets, offsets[1:])
-    ]
-    firsts = {}
-    for place in np.argsort(rows):
-        firsts.setdefault(digests[place], place)
-    kept = list(firsts.values())
-    return digests, sizes, shingles[ranges(offsets[kept], sizes[kept])], np.repeat(rows[kept], sizes[kept])
+def _broadcast_sorted(pairs: DataFrame, key_type) -> Broadcast:
+    """A table of keys and values, which the caller has bounded, as two arrays in the order of the keys."""
+    keys, values = (column.to_numpy() for column in pairs.toArrow().sort_by(pairs.columns[0]).columns)
+    return pairs.sparkSession.sparkContext.broadcast((keys.astype(key_type), values))
+
+
+def _digests(rows: np.ndarray, shingles: np.ndarray, offsets: np.ndarray) -> list[bytes]:
+    sets = np.split(shingles, offsets[1:-1])
+    return [xxhash.xxh3_128_digest(own) if len(own) else row.tobytes() for row, own in zip(rows, sets)]
 
 
 def _summarize(width: int, batch: pa.RecordBatch) -> dict:
-    """One row for a slice. Summed over slices, the shingles repeated within them give a floor for each frequency."""
-    digests, sizes, shingles, _ = _distinct_sets(batch, width)
-    shingles, documents = np.unique(shingles, return_counts=True)
+    """One row for a slice. Summed over slices, the shingles of several sets in one estimate the high frequencies."""
+    shingles, offsets = shingle_texts(batch["text"], width)
+    digests, sizes = _digests(batch["row"].to_numpy(), shingles, offsets), np.diff(offsets)
+    _, once = np.unique(np.array(digests, _DIGEST), return_index=True)
+    shingles, documents = np.unique(shingles[ranges(offsets[once], sizes[once])], return_counts=True)
     members = struct_array(row=batch["row"], doc_id=batch["doc_id"], digest=digests, size=sizes)
     repeated = struct_array(shingle=shingles[documents > 1], documents=documents[documents > 1])
     return {"members": list_array(members, [0, len(members)]), "repeated": list_array(repeated, [0, len(repeated)])}
 
 
-def _deal(batch: pa.RecordBatch, width: int, common: np.ndarray, n_buckets: int) -> dict:
-    """One row for each bucket. Its row numbers ascend, so their differences compress to a few bits each."""
-    _, _, shingles, rows = _distinct_sets(batch, width)
+def _postings(batch: pa.RecordBatch, width: int, copied: np.ndarray, originals: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Every shingle with its row, but for the rows that are known copies."""
+    rows, (shingles, offsets) = batch["row"].to_numpy(), shingle_texts(batch["text"], width)
+    places, sizes = find(copied, np.array(_digests(rows, shingles, offsets), _DIGEST)), np.diff(offsets)
+    listed = np.flatnonzero(places >= 0)
+    sizes[listed[originals[places[listed]] != rows[listed]]] = 0
+    return shingles[ranges(offsets[:-1], sizes)], np.repeat(rows, sizes)
+
+
+def _deal(shingles: np.ndarray, rows: np.ndarray, common: np.ndarray, n_buckets: int) -> dict:
+    """One row for each bucket. Row numbers come in runs, so their differences compress to a few bits each."""
     keys, is_common = shingles.astype(np.uint64), find(common, shingles) >= 0
     keys[is_common] = combine(keys[is_common], rows[is_common].view(np.uint64))
     buckets, compress = dict(places_by_key(keys % n_buckets)), zstandard.ZstdCompressor(level=1).compress

@@ -57,6 +57,7 @@ def families(seed: int) -> list[tuple]:
 @pytest.mark.parametrize("similarity", [Similarity(), Similarity(1, 55), Similarity(3, 100)])
 def test_groups_equal_those_of_all_pairs(documents, monkeypatch, similarity):
     monkeypatch.setattr(shingles, "COMMON_FROM", 6)
+    monkeypatch.setattr(shingles, "COPIED_FROM", 2)
     assert_groups_are_right(documents(families(1)), families(1), similarity)
 
 
@@ -76,15 +77,15 @@ def test_crowds_are_joined_through_hubs_and_keep_their_stragglers(documents, mon
     draw, base = random.Random(3), words(150, "crowd")
     crowds = [edited(centre, 1, draw) for centre in (base, base[:110] + words(40, "other")) for _ in range(150)]
     rows = list(enumerate(map(" ".join, crowds + [edited(crowds[at], 3, draw) for at in range(0, 300, 15)])))
-    counted, count_open_pairs = [], jaccard._count_open_pairs
+    counted, count_crowded_pairs = [], jaccard._count_crowded_pairs
 
     def recording(*arguments):
-        counted.append(count_open_pairs(*arguments))
+        counted.append(count_crowded_pairs(*arguments))
         return counted[-1]
 
-    monkeypatch.setattr(jaccard, "_count_open_pairs", recording)
+    monkeypatch.setattr(jaccard, "_count_crowded_pairs", recording)
     assert_groups_are_right(documents(rows), rows)
-    assert counted[-1][0] < counted[0][0] / 10
+    assert counted[-1] < counted[0] / 10
 
 
 def test_odd_rows_the_exact_threshold_and_clashing_columns(documents):
