@@ -60,9 +60,16 @@ def join_many_to_one(
         like: A frame to sample in place of ``many``, such as the scan it was aggregated from. For a right or full
             join it must hold no key that ``many`` lacks.
     """
-    keys = list(keys)
     if how not in _KEEPS_ONE and storage.is_small(one):
-        return many.join(F.broadcast(one), keys, how)
+        return many.join(F.broadcast(one), list(keys), how)
+    return join_salted(many, one, keys, how, like)
+
+
+def join_salted(
+    many: DataFrame, one: DataFrame, keys: Sequence[str], how: str = "inner", like: DataFrame | None = None
+) -> DataFrame:
+    """``join_many_to_one``, but any broadcast is left to the session's own threshold."""
+    keys = list(keys)
     if any(map(_only_looks_small, (many, one))):
         one = one.hint("merge")
     has_null_key = F.expr(" OR ".join(f"{name} IS NULL" for name in keys))
