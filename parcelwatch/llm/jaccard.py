@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from parcelwatch.llm.runtime import store, with_row_ids
 from parcelwatch.llm.shingles import shingle_corpus
 from parcelwatch.operators.components import connected_components
-from parcelwatch.operators.skew import join_many_to_one
+from parcelwatch.operators.skew import join_salted
 from parcelwatch.sources import storage
 
 # The most prefix matches that a set may ask for. Any value gives the same links.
@@ -68,10 +68,10 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
     with storage.scratch_dir(docs.sparkSession, "jaccard") as scratch:
         members, distinct, sets = _prepare(docs, row_id, similarity, scratch)
         linked = store(distinct.join(_connect(sets, similarity, scratch), "row"), scratch)
-        firsts = linked.groupBy("root").agg(F.min("first").alias("first"))
-        in_groups = join_many_to_one(linked.select("digest", "root"), firsts, ["root"]).drop("root")
+        firsts = store(linked.groupBy("root").agg(F.min("first").alias("first")), scratch)
+        in_groups = join_salted(linked.select("digest", "root"), firsts, ["root"]).drop("root")
         alone = distinct.join(linked, "digest", "anti").select("digest", "first")
-        grouped = join_many_to_one(members, in_groups.unionByName(alone), ["digest"]).selectExpr(
+        grouped = join_salted(members, in_groups.unionByName(alone), ["digest"]).selectExpr(
             f"row AS {row_id}", "size AS n_shingles", "first.doc_id AS component_id", "first.row = row AS is_first"
         )
         grouped = store(grouped)
@@ -138,7 +138,7 @@ def _connect(sets: DataFrame, similarity: Similarity, scratch: str) -> DataFrame
         crowded = _count_crowded_pairs(sets, similarity)
         if crowded <= FEW_PAIRS or crowded > ENOUGH_PROGRESS * crowded_before:
             break
-        sets = store(_merge_groups(sets, _links_to_hubs(sets, similarity, attempt), scratch), scratch)
+        sets = store(_merge_groups(sets, _links_to_hubs(sets, similarity, attempt, scratch), scratch), scratch)
         crowded_before = crowded
     return _merge_groups(sets.select("row", "root"), _links_between_groups(sets, similarity), scratch)
 
@@ -146,7 +146,7 @@ def _connect(sets: DataFrame, similarity: Similarity, scratch: str) -> DataFrame
 def _merge_groups(sets: DataFrame, links: DataFrame, scratch: str) -> DataFrame:
     edges = store(links.selectExpr("least(root, other_root) AS low", "greatest(root, other_root) AS high"), scratch)
     moves = connected_components(edges, scratch).selectExpr("node AS root", "root AS target")
-    moved = join_many_to_one(sets, moves, ["root"], "left")
+    moved = join_salted(sets, moves, ["root"], "left")
     return moved.withColumn("root", F.coalesce("target", "root")).drop("target")
 
 
@@ -181,14 +181,14 @@ def _count_crowded_pairs(sets: DataFrame, similarity: Similarity) -> float:
     return per_token.filter(f"pairs > {PAIRS_PER_POSTING} * postings").select(F.sum("pairs")).first()[0] or 0.0
 
 
-def _links_to_hubs(sets: DataFrame, similarity: Similarity, attempt: int) -> DataFrame:
+def _links_to_hubs(sets: DataFrame, similarity: Similarity, attempt: int, scratch: str) -> DataFrame:
     """Join with one set for each token: first the one with the fewest shingles of its own, later one drawn by hash."""
     postings = _postings(sets, similarity)
     index = _index(postings)
     own_shingles = F.col("other_size") - F.col("other_shared") if attempt == 0 else F.lit(0)
     hub = F.min_by(F.struct(*index.columns[2:]), F.struct(own_shingles, F.xxhash64("other_row", F.lit(attempt))))
     hubs = index.groupBy(*_TOKEN).agg(hub.alias("hub")).select(*_TOKEN, "hub.*")
-    met = join_many_to_one(postings.filter("probes"), hubs, _TOKEN)
+    met = join_salted(postings.filter("probes"), store(hubs, scratch), _TOKEN)
     return _verify(met.filter("root != other_root"), sets, similarity)
 
 
