@@ -17,7 +17,6 @@ from parcelwatch.llm.arrays import owners_of, run_offsets, struct_array, sums
 from parcelwatch.llm.runtime import map_texts, sliced_udf, store, whole_text, with_fields, with_row_ids
 from parcelwatch.llm.suffix_trees import maximal_repeats
 from parcelwatch.llm.words import split_words, window_hashes
-from parcelwatch.operators.skew import join_many_to_one
 from parcelwatch.sources import storage
 
 _ANCHORS = "row long, anchor long, start int, stop int, uses int"
@@ -68,7 +67,8 @@ def _suspect_windows(docs: DataFrame, min_words: int, folder: str) -> DataFrame:
     with storage.scratch_dir(docs.sparkSession, "anchors") as scratch:
         anchors = store(map_texts(docs, partial(_anchors, min_words), _ANCHORS), scratch)
         repeated = anchors.groupBy("anchor").agg(F.sum("uses").alias("total")).filter("total > 1")
-        suspects = join_many_to_one(anchors, store(repeated.drop("total"), scratch), ["anchor"], "semi")
+        # Adaptive execution splits a hot anchor only if the other side is not already partitioned by its aggregate.
+        suspects = anchors.join(store(repeated.select("anchor"), scratch), "anchor", "semi")
         return store(suspects.groupBy("row").agg(F.collect_list(F.array("start", "stop")).alias("windows")), folder)
 
 
