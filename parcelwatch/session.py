@@ -11,6 +11,11 @@ TUNING = {
     "spark.sql.adaptive.skewJoin.enabled": "true",
     # Recording the Python call site of every column expression dominates planning time on 55-column tables.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # Generated code is cached by class loader. With one loader for each session, every stream compiles it all anew,
+    # and each class that the compiler looks for is asked of the submitting machine.
+    "spark.sql.artifact.isolation.enabled": "false",
+    # A single run generates more classes than the 100 that are kept by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.ui.enabled": "false",
     "spark.ui.showConsoleProgress": "false",
 }
