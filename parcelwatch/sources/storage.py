@@ -4,17 +4,20 @@ import tempfile
 import uuid
 from collections.abc import Iterator
 from contextlib import closing, contextmanager
+from functools import lru_cache
+from typing import NamedTuple
 from urllib.parse import unquote
 
+from pyspark import SparkContext
 from pyspark.sql import DataFrame, SparkSession
 
 SHARED_DIR_SETTING = "spark.checkpoint.dir"
 CATALOG_PREFIX = "catalog:"
 
 # A frame read from at most this much is safe to broadcast, and too small to suffer from skew. Bytes on disk alone
-# say little, since Parquet can hold millions of rows in a few kilobytes.
+# say little, since Parquet can hold millions of rows, or of copies of a long text, in a few kilobytes.
 SMALL_BYTES = 8 * 1024 * 1024
-SMALL_UNCOMPRESSED_BYTES = 64 * 1024 * 1024
+SMALL_DECODED_BYTES = 64 * 1024 * 1024
 SMALL_ROWS = 1_000_000
 SMALL_FILES = 256
 
@@ -22,6 +25,14 @@ SMALL_FILES = 256
 ANY_FILE_AGE = "36500d"
 
 
+class Extent(NamedTuple):
+    """How much some Parquet files hold. Each row group is read by a single task."""
+
+    row_groups: int = 0
+    rows: int = 0
+    decoded_bytes: int = 0
+
+
 def new_work_dir(spark: SparkSession, name: str) -> str:
     """An unused path in the cluster's shared folder."""
     return f"{_shared_dir(spark)}/parcelwatch/{name}-{uuid.uuid4().hex}"
@@ -68,14 +79,17 @@ def settle(rows: DataFrame, folder: str | None = None) -> DataFrame:
 
 def is_small(rows: DataFrame) -> bool:
     """Whether everything a frame reads is known to be small. Goes by Parquet footers, and runs no Spark job."""
-    if stored_bytes(rows) > SMALL_BYTES:
+    if stored_bytes(rows) > SMALL_BYTES or not (extent := extent_of(rows)):
         return False
+    return extent.decoded_bytes <= SMALL_DECODED_BYTES and extent.rows <= SMALL_ROWS
+
+
+def extent_of(rows: DataFrame) -> Extent | None:
+    """What the footers say of everything a frame reads; None if that is too many files, or not all Parquet."""
     files = rows.inputFiles()
     if len(files) > SMALL_FILES or not all(file.endswith(".parquet") for file in files):
-        return False
-    groups = [group for file in files for group in _row_groups(rows.sparkSession, file)]
-    uncompressed = sum(group.getTotalByteSize() for group in groups)
-    return uncompressed <= SMALL_UNCOMPRESSED_BYTES and sum(group.getRowCount() for group in groups) <= SMALL_ROWS
+        return None
+    return Extent(*map(sum, zip(*(_file_extent(rows.sparkSession, unquote(file)) for file in files))))
 
 
 def stored_bytes(rows: DataFrame) -> int:
@@ -137,13 +151,31 @@ def _shared_dir(spark: SparkSession) -> str:
     return context.getCheckpointDir()
 
 
-def _row_groups(spark: SparkSession, uri: str) -> list:
-    _, path = _resolve(spark, unquote(uri))
-    reader = getattr(spark._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
-    groups = reader.readFooter(spark._jsc.hadoopConfiguration(), path).getBlocks()
-    return [groups.get(at) for at in range(groups.size())]
+def _file_extent(spark: SparkSession, location: str) -> Extent:
+    file_system, path = _resolve(spark, location)
+    status = file_system.getFileStatus(path)
+    return _read_footer(spark.sparkContext, location, (status.getLen(), status.getModificationTime()))
+
+
+@lru_cache(maxsize=4 * SMALL_FILES)
+def _read_footer(context: SparkContext, location: str, version: tuple[int, int]) -> Extent:
+    """A job asks about the same files many times. ``version`` tells a file from the one that it replaced."""
+    reader = getattr(context._jvm, "org.apache.parquet.hadoop.ParquetFileReader")
+    groups = _items(reader.readFooter(context._jsc.hadoopConfiguration(), _resolve(context, location)[1]).getBlocks())
+    return Extent(len(groups), sum(group.getRowCount() for group in groups), sum(map(_decoded_bytes, groups)))
+
+
+def _decoded_bytes(group) -> int:
+    """Counts a text once for each row that has it. Older writers do not record that, and then it counts as encoded."""
+    statistics = (column.getSizeStatistics() for column in _items(group.getColumns()))
+    texts = sum(sizes.getUnencodedByteArrayDataBytes().orElse(0) for sizes in statistics if sizes is not None)
+    return max(texts, group.getTotalByteSize())
+
+
+def _items(java_list) -> list:
+    return [java_list.get(at) for at in range(java_list.size())]
 
 
-def _resolve(spark: SparkSession, location: str):
+def _resolve(spark: SparkSession | SparkContext, location: str):
     path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(location)
     return path.getFileSystem(spark._jsc.hadoopConfiguration()), path

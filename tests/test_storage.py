@@ -3,6 +3,8 @@
 from pathlib import Path
 from unittest.mock import Mock
 
+import pyarrow as pa
+import pyarrow.parquet as pq
 import pytest
 
 from parcelwatch.sources import storage
@@ -40,3 +42,16 @@ def test_a_frame_of_unknown_size_is_not_small(spark, sample_dir):
     stored = spark.read.parquet(f"{sample_dir}/monitor_runs.parquet").select("run_id")
     assert storage.is_small(stored)
     assert not storage.is_small(stored.union(spark.createDataFrame([(1,)], "run_id bigint")))
+
+
+def test_copies_of_a_long_text_are_not_small_however_well_they_compress(spark):
+    stored = storage.materialize(spark.range(100_000, numPartitions=1).selectExpr("repeat('note ', 200) AS note"))
+    assert storage.stored_bytes(stored) < 100_000
+    assert storage.extent_of(stored) == (1, 100_000, 100_000_000) and not storage.is_small(stored)
+
+
+def test_a_replaced_file_is_measured_again(spark, tmp_path):
+    path = str(tmp_path / "ids.parquet")
+    for rows in (4, 6):
+        pq.write_table(pa.table({"id": range(rows)}), path, row_group_size=2)
+        assert storage.extent_of(spark.read.parquet(path))[:2] == (rows // 2, rows)
