@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.llm import encoding, jaccard, licenses, neighbours, packing, quality, substrings, urls
-from parcelwatch.llm.runtime import unused_name, whole_text
+from parcelwatch.llm.runtime import spread, unused_name, whole_text
 from parcelwatch.llm.token_counts import count_tokens
 from parcelwatch.llm.vocabulary import load_vocabulary
 from parcelwatch.sources.tables import scan_as_stored
@@ -92,7 +92,7 @@ def url_verdicts(spark: SparkSession, data_dir: str, rules: Sequence[urls.Rule]
 
 
 def scan_documents(spark: SparkSession, data_dir: str) -> DataFrame:
-    return scan_as_stored(spark, data_dir, "documents").select("doc_id", "text")
+    return spread(scan_as_stored(spark, data_dir, "documents").select("doc_id", "text"))
 
 
 def plan_sequences(docs: DataFrame, tokenizer: str | None = None, capacity: int = 4096, end_id: int = 1) -> DataFrame:

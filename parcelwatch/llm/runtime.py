@@ -55,6 +55,17 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return storage.materialize(rows, folder)
 
 
+def spread(table: DataFrame) -> DataFrame:
+    """Deal a table to all cores if it has so few row groups that most of them would be idle. No row changes.
+
+    Working on a text costs far more than moving it. A table that keeps half the cores busy is not shuffled.
+    """
+    tasks = min(table.sparkSession.sparkContext.defaultParallelism, storage.stored_bytes(table) // SLICE_BYTES)
+    if 2 * len(table.inputFiles()) >= tasks or not (extent := storage.extent_of(table)):
+        return table
+    return table.repartition(tasks) if 0 < 2 * extent.row_groups < tasks else table
+
+
 def bucket_count(spark: SparkSession, items: int, items_per_bucket: int) -> int:
     """Enough buckets to keep each within ``items_per_bucket`` and every shuffle partition busy."""
     return max(-(-items // items_per_bucket), BUCKETS_PER_PARTITION * shuffle_partitions(spark))
