@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.llm import jaccard, quality, reports, substrings
-from parcelwatch.llm.runtime import store
+from parcelwatch.llm.runtime import spread, store
 from parcelwatch.session import build_session
 from parcelwatch.sources import storage
 from parcelwatch.sources.tables import scan_as_stored
@@ -56,7 +56,7 @@ STAGES: list[tuple[str, Callable[[SparkSession, DataFrame, str], DataFrame]]] =
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the ``documents`` table. Each one's result is written as Parquet and read by the next."""
-    docs = scan_as_stored(spark, sf_dir, "documents")
+    docs = spread(scan_as_stored(spark, sf_dir, "documents"))
     with storage.scratch_dir(spark, "corpus") as scratch:
         for name, stage in STAGES[:-1]:
             docs = store(stage(spark, docs, sf_dir), f"{scratch}/{name}")
