@@ -1,5 +1,6 @@
 """A second-order factorisation machine (Rendle, 2010) for rows of sparse features."""
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -23,7 +24,10 @@ class SparseRows(NamedTuple):
 
 @dataclass(frozen=True)
 class Training:
-    """Settings of the fit, which takes AdaGrad steps on the logistic loss of random batches."""
+    """Settings of the fit, which takes AdaGrad steps on the logistic loss.
+
+    It makes whole passes over the shuffled rows until it has taken at least ``steps``, so every row counts alike.
+    """
 
     rank: int = 8
     steps: int = 500
@@ -55,8 +59,7 @@ class FactorisationMachine:
         # Starting above zero keeps a word that was seen once from taking a full step.
         squares, bias_square = np.full_like(parameters, 0.01), 0.01
 
-        for _ in range(training.steps if len(labels) else 0):
-            chosen = random.integers(len(labels), size=training.batch_rows)
+        for chosen in _batches(len(labels), training, random):
             batch = rows.take(chosen)
             chances, terms, totals = machine._forward(batch)
             errors, owners = (chances - labels[chosen]) / len(chosen), owners_of(batch.offsets)
@@ -80,3 +83,9 @@ class FactorisationMachine:
         pairs = ((totals**2).sum(axis=1) - sums(np.einsum("ij,ij->i", terms, terms), rows.offsets)) / 2
         log_odds = self.bias + sums(self.weights[rows.features] * rows.values, rows.offsets) + pairs
         return (1 + np.tanh(log_odds / 2)) / 2, terms, totals
+
+
+def _batches(n_rows: int, training: Training, random: np.random.Generator) -> Iterator[np.ndarray]:
+    if steps_per_pass := -(-n_rows // training.batch_rows):
+        for _ in range(0, training.steps, steps_per_pass):
+            yield from np.array_split(random.permutation(n_rows), steps_per_pass)
