@@ -11,12 +11,12 @@ from functools import partial
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from parcelwatch.llm.arrays import list_array, owners_of, run_offsets, struct_array, sums
 from parcelwatch.llm.factorisation import FactorisationMachine, SparseRows, Training
-from parcelwatch.llm.runtime import lowest_hashes, sliced_udf, store, whole_text, with_fields
+from parcelwatch.llm.runtime import lowest_hashes, read_arrays, sliced_udf, store, whole_text, with_fields, write_arrays
 from parcelwatch.llm.words import Words, split_words, window_hashes
 from parcelwatch.sources import storage
 
@@ -47,9 +47,21 @@ _FIRST_METADATA = _FIRST_STATISTIC + _N_STATISTICS * _RAMPS
 
 @dataclass(frozen=True)
 class QualityModel:
+    """A fitted machine, and the columns that it reads beside ``text``."""
+
     machine: FactorisationMachine
     metadata: tuple[str, ...]
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder, so that later jobs score with it and need no labels."""
+        write_arrays(spark, f"{folder}/machine.npz", metadata=self.metadata, **vars(self.machine))
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "QualityModel":
+        saved = read_arrays(spark, f"{folder}/machine.npz")
+        machine = FactorisationMachine(saved["bias"].item(), saved["weights"], saved["factors"])
+        return cls(machine, tuple(saved["metadata"].tolist()))
+
 
 def fit_quality(
     docs: DataFrame,

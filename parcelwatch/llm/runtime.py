@@ -55,6 +55,17 @@ def store(rows: DataFrame, folder: str | None = None) -> DataFrame:
         return storage.materialize(rows, folder)
 
 
+def write_arrays(spark: SparkSession, location: str, **arrays) -> None:
+    """Create a file of a model's arrays and numbers; fails if it is already there."""
+    content = io.BytesIO()
+    np.savez_compressed(content, **arrays)
+    storage.write_bytes(spark, location, content.getvalue())
+
+
+def read_arrays(spark: SparkSession, location: str) -> dict[str, np.ndarray]:
+    return dict(np.load(io.BytesIO(storage.read_bytes(spark, location)), allow_pickle=False))
+
+
 def spread(table: DataFrame) -> DataFrame:
     """Deal a table to all cores if it has so few row groups that most of them would be idle. No row changes.
 

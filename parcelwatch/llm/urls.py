@@ -3,12 +3,13 @@
 Everything here, training included, is made of DataFrame and SQL functions and runs in the JVM.
 """
 
+import json
 import string
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import asdict, dataclass
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -46,6 +47,19 @@ class UrlModel:
     trees: list[Node]
     statistics: DataFrame
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the model into a new folder. The trees come last, so a folder that has them is complete."""
+        self.statistics.write.parquet(f"{folder}/statistics")
+        storage.write_bytes(spark, f"{folder}/trees.json", json.dumps(self.trees, default=asdict).encode())
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "UrlModel":
+        def to_node(fields: dict) -> Node:
+            return Node(**fields | {"children": tuple(fields["children"])})
+
+        trees = json.loads(storage.read_bytes(spark, f"{folder}/trees.json"), object_hook=to_node)
+        return cls(trees, spark.read.parquet(f"{folder}/statistics"))
+
 
 def apply_rules(pages: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     """Each ``page_id`` and ``url`` with its ``host``, ``path``, and the ``rule`` that fits with its ``verdict``.

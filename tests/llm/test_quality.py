@@ -6,7 +6,8 @@ import numpy as np
 import pytest
 
 from parcelwatch.llm.factorisation import FactorisationMachine, SparseRows, Training
-from parcelwatch.llm.quality import fit_quality, score_quality
+from parcelwatch.llm.quality import QualityModel, fit_quality, score_quality
+from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_rows, prose, words
 
 LABELS = "doc_id long, quality int"
@@ -59,3 +60,18 @@ def test_without_labels_every_score_is_one_half(spark, documents):
     model = fit_quality(documents([]), frame(spark, [], LABELS))
     assert [row.score for row in score_quality(documents([(1, prose(9, 1)), (2, None)]), model).collect()] == [0.5] * 2
     assert score_quality(documents([]), model).collect() == []
+
+
+def test_every_example_is_learned_from_however_few_the_steps():
+    rows, labels = SparseRows(np.arange(500), np.ones(500), np.arange(501)), np.arange(500) % 2
+    machine = FactorisationMachine.fit(rows, labels, 500, Training(steps=1))
+    assert np.array_equal(np.sign(machine.weights), 2 * labels - 1)
+
+
+def test_a_saved_model_gives_the_same_scores(spark, documents, output_dir):
+    docs = documents([(number, made_up_text(number)) for number in range(20)], "site")
+    labels = frame(spark, [(number, 1 - number % 2) for number in range(20)], LABELS)
+    model = fit_quality(docs, labels, ["site"], training=Training(steps=5))
+    model.save(spark, output_dir)
+    loaded = QualityModel.load(spark, output_dir)
+    assert_same_rows(score_quality(docs, loaded).collect(), score_quality(docs, model).collect())

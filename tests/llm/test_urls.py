@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from parcelwatch.llm.boosting import Boosting
 from parcelwatch.llm.reports import URL_RULES
-from parcelwatch.llm.urls import ALLOW, BLOCK, entropy, fit_url_model, judge_urls
+from parcelwatch.llm.urls import ALLOW, BLOCK, UrlModel, entropy, fit_url_model, judge_urls
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, words
 
@@ -62,6 +62,15 @@ def test_rules_on_odd_rows_with_clashing_columns_and_no_labels(spark):
     assert judge_urls(pages.limit(0), URL_RULES, model).collect() == []
 
 
+def test_a_saved_model_keeps_its_trees_and_statistics(spark, output_dir):
+    pages = frame(spark, list(map(labelled_url, range(300))), "page_id long, url string, verdict string")
+    model = fit_url_model(pages, Boosting(trees=1, depth=2))
+    model.save(spark, output_dir)
+    loaded = UrlModel.load(spark, output_dir)
+    assert loaded.trees == model.trees and model.trees[1].children
+    assert sorted(loaded.statistics.collect()) == sorted(model.statistics.collect())
+
+
 def test_entropy(spark):
     bits = {"": 0, "aaaa": 0, "abab": 1, "a\n😀a": 1.5}
     found = frame(spark, [(text,) for text in bits], "text string").select("text", entropy(F.col("text")))
