@@ -5,22 +5,25 @@ finds near centroids in a graph, and reads the lists whose centroid is within so
 distance. That ratio is set from measured recall: clustered data needs few lists, and data without structure many.
 """
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from parcelwatch.llm.arrays import binary_array, bytes_of, places_by_key, ranges, run_offsets
 from parcelwatch.llm.centroids import CentroidGraph, balanced_centroids, distance_of, nearest_exactly, unit
-from parcelwatch.llm.runtime import lowest_hashes, map_batches, store
+from parcelwatch.llm.runtime import lowest_hashes, map_batches, read_arrays, store, write_arrays
+from parcelwatch.sources import storage
 
 # A list, and the queries that read it, are cut into blocks of at most this many vectors, however crowded it is.
 BLOCK_ROWS = 1024
 
+_FOUND = "query_id long, vec_id long, score double"
+
 
 @dataclass(frozen=True)
 class IndexSettings:
@@ -57,6 +60,20 @@ class VectorIndex:
     fewest_lists: int
     sample_recall: float
 
+    def save(self, spark: SparkSession, folder: str) -> None:
+        """Write the index into a new folder. The centroids come last, so a folder that has them is complete."""
+        self.blocks.write.parquet(f"{folder}/lists")
+        arrays = {"centroids": self.graph.value.centroids, "record": np.zeros(0, self.record)}
+        pruning = {"ratio": self.ratio, "fewest_lists": self.fewest_lists, "sample_recall": self.sample_recall}
+        write_arrays(spark, f"{folder}/centroids.npz", **arrays, **pruning)
+
+    @classmethod
+    def load(cls, spark: SparkSession, folder: str) -> "VectorIndex":
+        saved = read_arrays(spark, f"{folder}/centroids.npz")
+        graph, record = spark.sparkContext.broadcast(CentroidGraph(saved.pop("centroids"))), saved.pop("record").dtype
+        pruning = {name: value.item() for name, value in saved.items()}
+        return cls(spark.read.parquet(f"{folder}/lists"), graph, record, **pruning)
+
 
 def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -> VectorIndex:
     """Index every usable row of ``vec_id`` and ``embedding``.
@@ -90,22 +107,54 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     finds its own id. Unusable queries, as ``build_index`` defines them, get no rows. Rows that share an id count as
     one, with the best score that any of them has.
     """
+    return store(_search_lists(index, _usable_queries(index, queries), k))
+
+
+def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
+    """The share of their true ``k`` nearest that ``search`` finds for at most ``BLOCK_ROWS`` queries, drawn by hash.
+
+    Unlike ``sample_recall``, the truth comes from brute force over every indexed vector, in one pass over the lists.
+    If no query has a neighbour, nothing is missed and the share is 1.
+    """
+    spark, record, draw = queries.sparkSession, index.record, F.xxhash64("vec_id", "embedding")
+    with storage.scratch_dir(spark, "recall") as scratch:
+        drawn = store(lowest_hashes(_usable_queries(index, queries), draw, BLOCK_ROWS), scratch)
+        asked = spark.sparkContext.broadcast([_records(batch, record) for batch in drawn.toArrow().to_batches()])
+        if not sum(map(len, asked.value)):
+            return 1.0
+
+        def score_blocks(batch: pa.RecordBatch) -> Iterator[dict]:
+            members = np.frombuffer(bytes_of(batch["records"])[0], record)
+            blocks = np.split(members, range(BLOCK_ROWS, len(members), BLOCK_ROWS))
+            yield _nearest_in_blocks(((part, block) for block in blocks for part in asked.value), k)
+
+        truth = _ranked(map_batches(index.blocks, score_blocks, _FOUND), k).select("query_id", "vec_id")
+        compared = truth.join(_search_lists(index, drawn, k), truth.columns, "left")
+        return compared.selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1D)").first()[0]
+
+
+def _search_lists(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
     graph, record, ratio, fewest = index.graph, index.record, index.ratio, max(index.fewest_lists, k + 1)
-    vector = record["vector"]
-    usable = _usable(queries, "float" if vector.base == np.float32 else "double")
-    usable = usable.filter(F.size("embedding") == vector.shape[0])
-    asked = _deal_to_lists(usable, record, lambda points: graph.value.probes(points, ratio, fewest))
+    asked = _deal_to_lists(queries, record, lambda points: graph.value.probes(points, ratio, fewest))
     meetings = asked.toDF("list", "queries").join(index.blocks, "list").drop("list")
 
     def score_blocks(batch: pa.RecordBatch) -> Iterator[dict]:
         blocks = ([np.frombuffer(block.as_buffer(), record) for block in pair] for pair in zip(*batch.columns))
-        found = map(np.concatenate, zip(*(_nearest_in_block(*pair, k) for pair in blocks)))
-        yield dict(zip(("query_id", "vec_id", "score"), _best(*found, k)))
+        yield _nearest_in_blocks(blocks, k)
+
+    return _ranked(map_batches(meetings, score_blocks, _FOUND), k)
+
 
-    found = map_batches(meetings, score_blocks, "query_id long, vec_id long, score double")
+def _ranked(found: DataFrame, k: int) -> DataFrame:
     best = found.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))
     rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return store(best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k))
+    return best.select("query_id", rank.alias("rank"), "vec_id", "score").filter(F.col("rank") <= k)
+
+
+def _usable_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
+    vector = index.record["vector"]
+    usable = _usable(queries, "float" if vector.base == np.float32 else "double")
+    return usable.filter(F.size("embedding") == vector.shape[0])
 
 
 def _usable(vectors: DataFrame, precision: str) -> DataFrame:
@@ -151,10 +200,7 @@ def _deal_to_lists(vectors: DataFrame, record: np.dtype, choose: Callable) -> Da
 
     def deal(batch: pa.RecordBatch) -> Iterator[dict]:
         for start in range(0, len(batch), BLOCK_ROWS):
-            part = batch.slice(start, BLOCK_ROWS)
-            records = np.empty(len(part), record)
-            records["id"] = part["vec_id"].to_numpy()
-            records["vector"] = part["embedding"].flatten().to_numpy().reshape(len(part), -1)
+            records = _records(batch.slice(start, BLOCK_ROWS), record)
             points, lists = choose(unit(records["vector"]))
             members = dict(places_by_key(lists))
             yield {"list": list(members), "records": [records.take(points[at]).tobytes() for at in members.values()]}
@@ -171,6 +217,19 @@ def _deal_to_lists(vectors: DataFrame, record: np.dtype, choose: Callable) -> Da
     return map_batches(dealt.hint("rebalance", "list").sortWithinPartitions("list"), join_up, schema)
 
 
+def _records(batch: pa.RecordBatch, record: np.dtype) -> np.ndarray:
+    records = np.empty(len(batch), record)
+    records["id"] = batch["vec_id"].to_numpy()
+    records["vector"] = batch["embedding"].flatten().to_numpy().reshape(records["vector"].shape)
+    return records
+
+
+def _nearest_in_blocks(pairs: Iterable, k: int) -> dict:
+    """The best finds in pairs of a block of queries and a block of members, as the columns of ``_FOUND``."""
+    found = map(np.concatenate, zip(*(_nearest_in_block(*pair, k) for pair in pairs)))
+    return dict(zip(("query_id", "vec_id", "score"), _best(*found, k)))
+
+
 def _nearest_in_block(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
     """A matrix product shortlists. Its rounding varies by place, so the shortlist is scored again pair by pair."""
     if len(np.unique(members["id"])) < len(members):

@@ -1,12 +1,13 @@
 """The vector index against brute force."""
 
 import math
+from dataclasses import replace
 
 import numpy as np
 import pytest
 
 from parcelwatch.llm.centroids import CentroidGraph, balanced_centroids, nearest_exactly, unit
-from parcelwatch.llm.neighbours import BLOCK_ROWS, IndexSettings, build_index, search
+from parcelwatch.llm.neighbours import BLOCK_ROWS, IndexSettings, VectorIndex, build_index, measure_recall, search
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame
 
@@ -71,4 +72,22 @@ def test_odd_rows_and_clashing_columns(spark):
 @pytest.mark.parametrize("rows", [[], [(0, None)], [(0, [1.0, 2.0])]])
 def test_tables_without_neighbours(spark, rows):
     table = frame(spark, rows, SCHEMA)
-    assert search(build_index(table), table).collect() == []
+    index = build_index(table)
+    assert search(index, table).collect() == [] and measure_recall(index, table) == 1
+
+
+def test_measured_recall_shows_what_too_much_pruning_loses(spark):
+    vectors = scattered(2000)
+    table = frame(spark, list(enumerate(vectors)), SCHEMA)
+    index, queries = replace(build_index(table, IndexSettings(replicas=2)), ratio=1.0), table.filter("vec_id % 20 = 0")
+    directions = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    truth = {(at, other) for at in range(0, 2000, 20) for other in np.argsort(-directions @ directions[at])[1:6]}
+    recall = len(truth & {(row.query_id, row.vec_id) for row in search(index, queries).collect()}) / len(truth)
+    assert recall < 0.9 and measure_recall(index, queries) == pytest.approx(recall)
+
+
+def test_a_saved_index_finds_the_same_neighbours(spark, output_dir):
+    table = frame(spark, list(enumerate(clustered(900))), SCHEMA)
+    index = build_index(table)
+    index.save(spark, output_dir)
+    assert_same_rows(search(VectorIndex.load(spark, output_dir), table).collect(), search(index, table).collect())
