@@ -1,6 +1,7 @@
 """Constant lookup arrays inside expressions."""
 
 import json
+from base64 import b64encode
 from collections.abc import Sequence
 from datetime import date
 
@@ -11,7 +12,7 @@ from pyspark.sql.types import ArrayType, DataType
 
 def constant_array(values: Sequence, element: DataType) -> Column:
     """One array literal, built in a single call however long it is. Struct elements are given as dicts."""
-    text = json.dumps(values, default=lambda value: value.isoformat() if isinstance(value, date) else str(value))
+    text = json.dumps(values, default=_as_text)
     return F.from_json(F.lit(text), ArrayType(element), {"mode": "FAILFAST"})
 
 
@@ -23,3 +24,10 @@ def count_below(ascending: Column, size: int, value: Column) -> Column:
         F.lit(0),
         lambda found, step: F.when(F.get(ascending, found + step - 1) < value, found + step).otherwise(found),
     )
+
+
+def _as_text(value) -> str:
+    """A value that JSON has no type for, in the form in which Spark reads it back."""
+    if isinstance(value, bytes | bytearray):
+        return b64encode(value).decode()
+    return value.isoformat() if isinstance(value, date) else str(value)

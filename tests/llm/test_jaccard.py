@@ -88,6 +88,12 @@ def test_crowds_are_joined_through_hubs_and_keep_their_stragglers(documents, mon
     assert counted[-1] < counted[0] / 10
 
 
+def test_a_flood_of_exact_copies_in_a_large_corpus(documents, as_if_large):
+    copied = prose(60, "copied")
+    rows = list(enumerate([*(prose(30, seed) for seed in range(40)), f"{copied} more", *[copied] * 200]))
+    assert_groups_are_right(documents(rows), rows)
+
+
 def test_odd_rows_the_exact_threshold_and_clashing_columns(documents):
     ten = [f"w{at}" for at in range(14)]
     near = [" ".join(ten), "\t".join(ten[:12]).upper(), " ".join(ten[3:]), "É", "é", "a b", "A  B", "a b c"]

@@ -43,6 +43,15 @@ def test_a_flood_of_exact_copies_in_one_partition_is_spread(spark):
     assert largest_share(skew.join_many_to_one(copies, one, ["key"])) < 0.35
 
 
+def test_a_hot_binary_key_is_joined_and_spread(spark):
+    digest = "unhex(md5(string(id))) AS key"
+    copies = spark.range(4000, numPartitions=1).selectExpr("id div 3990 AS id").selectExpr(digest)
+    one = spark.range(1000).selectExpr(digest, "id AS label")
+    salted = skew.join_salted(copies, one, ["key"])
+    assert dict(salted.groupBy("label").count().collect()) == {0: 3990, 1: 10}
+    assert largest_share(salted) < 0.5
+
+
 def test_salts_do_not_depend_on_the_order_in_which_rows_arrive(skewed):
     dealt = [skew.deal_salts(skewed.sortWithinPartitions(F.rand(seed)), F.lit(5)).collect() for seed in (1, 2)]
     assert_same_rows(*dealt)
