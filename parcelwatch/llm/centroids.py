@@ -53,7 +53,7 @@ class CentroidGraph:
         A centroid is passed over if it is nearer to one already chosen than to the point, since a search that reads
         one of the two lists will likely read the other.
         """
-        nodes, distances = self.search(points, BEAM)
+        nodes, distances = self._nearest(points, BEAM)
         chosen = np.zeros(nodes.shape, bool)
         for part in _parts(len(points), nodes.shape[1] * points.shape[1]):
             near = self.centroids[nodes[part]]
@@ -64,22 +64,33 @@ class CentroidGraph:
         return np.nonzero(chosen)[0], nodes[chosen]
 
     def probes(self, points: np.ndarray, ratio: float, fewest: int) -> tuple[np.ndarray, np.ndarray]:
-        """Pairs of a point and a list to read: the ``fewest`` nearest, and all within ``ratio`` times the nearest.
+        """Pairs of a point and a list that it ``reads``."""
+        return np.nonzero(self.reads(points, ratio, fewest))
 
-        The beam widens until it reaches well past that distance, so there is no limit on the number of lists.
+    def reads(self, points: np.ndarray, ratio: float, fewest: int) -> np.ndarray:
+        """Whether each point reads each list: the ``fewest`` nearest, and all within ``ratio`` times the nearest.
+
+        The beam widens until it reaches well past that distance, so there is no limit on the number of lists. A beam
+        that lies wholly within it may have to cover most of the graph, and is completed by measuring every centroid.
         """
-        pairs, waiting, width = [], np.arange(len(points)), max(BEAM, 2 * fewest)
+        is_read = np.zeros((len(points), len(self.centroids)), bool)
+        waiting, width = np.arange(len(points)), max(BEAM, 2 * fewest)
         while len(waiting):
             unfinished = []
-            for part in _parts(len(waiting), width):
-                nodes, distances = self.search(points[waiting[part]], width)
+            for part in _parts(len(waiting), len(self.centroids)):
+                own = waiting[part]
+                nodes, distances = self.search(points[own], width)
                 wanted = (distances <= ratio * distances[:, :1]) | (np.arange(nodes.shape[1]) < fewest)
                 is_done = (2 * wanted.sum(axis=1) <= width) | (width >= len(self.centroids))
-                wanted &= is_done[:, None]
-                pairs.append((waiting[part][np.nonzero(wanted)[0]], nodes[wanted]))
-                unfinished.append(waiting[part][~is_done])
+                is_read[own[is_done, None], nodes[is_done]] = wanted[is_done]
+
+                is_full = wanted.all(axis=1) & ~is_done
+                to_all = distance_of(points[own[is_full]] @ self.centroids.T)
+                is_read[own[is_full]] = to_all <= ratio * to_all.min(axis=1, keepdims=True)
+                is_read[own[is_full, None], nodes[is_full, :fewest]] = True
+                unfinished.append(own[~is_done & ~is_full])
             waiting, width = np.concatenate(unfinished), 4 * width
-        return tuple(map(np.concatenate, zip(*pairs)))
+        return is_read
 
     def search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """The nearest centroids that a beam search of this width finds for each point, in order, with distances."""
@@ -88,6 +99,21 @@ class CentroidGraph:
         beams = [self._beam_search(points[part], width) for part in _parts(len(points), cells)]
         return tuple(map(np.concatenate, zip(*beams)))
 
+    def _nearest(self, points: np.ndarray, count: int) -> tuple[np.ndarray, np.ndarray]:
+        """Exactly the nearest centroids of each point, in order, with distances."""
+        size, count, found = len(self.centroids), min(count, len(self.centroids)), []
+        for part in _parts(len(points), size):
+            cosines = points[part] @ self.centroids.T
+            # At least ``count`` groups of centroids have one that reaches the bar, so none below it need be sorted.
+            bests = np.maximum.reduceat(cosines, np.arange(0, size, max(size // (2 * count), 1)), axis=1)
+            bar = np.sort(bests, axis=1)[:, [-count]]
+            point, node = np.divmod(np.flatnonzero(cosines >= bar), size)
+            near = cosines[point, node]
+            firsts = np.searchsorted(point, np.arange(len(cosines)))
+            kept = np.argsort(4.0 * point - near)[firsts[:, None] + np.arange(count)]
+            found.append((node[kept], distance_of(near[kept])))
+        return tuple(map(np.concatenate, zip(*found)))
+
     def _beam_search(self, points: np.ndarray, width: int) -> tuple[np.ndarray, np.ndarray]:
         """Each step follows the links of the best quarter of the beam that has not been followed yet."""
         entries = np.arange(width) * len(self.centroids) // width

@@ -3,24 +3,34 @@
 Every vector is stored in the list of its nearest centroid, and a vector near a boundary in several lists. A query
 finds near centroids in a graph, and reads the lists whose centroid is within some ratio of the nearest one's
 distance. That ratio is set from measured recall: clustered data needs few lists, and data without structure many.
+
+So that many lists do not mean many copies, a vector is kept once with the numbers of its lists, and a query travels
+once to each shard of consecutive lists, with one bit for each list. Shards are searched a few at a time.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import partial
 
 import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import LongType
 
-from parcelwatch.llm.arrays import binary_array, bytes_of, places_by_key, ranges, run_offsets
+from parcelwatch.functions.arrays import constant_array
+from parcelwatch.llm.arrays import binary_array, bytes_of, list_array, offsets_of, ranges, run_offsets
 from parcelwatch.llm.centroids import CentroidGraph, balanced_centroids, distance_of, nearest_exactly, unit
-from parcelwatch.llm.runtime import lowest_hashes, map_batches, read_arrays, store, write_arrays
+from parcelwatch.llm.cosines import BLOCK_ROWS, nearest_in_blocks, nearest_in_shard, query_slices
+from parcelwatch.llm.runtime import lowest_hashes, map_batches, map_partitions, read_arrays, store, write_arrays
 from parcelwatch.sources import storage
 
-# A list, and the queries that read it, are cut into blocks of at most this many vectors, however crowded it is.
-BLOCK_ROWS = 1024
+# A task holds about this much of the lists, however crowded they are, and is sent at most about as much of queries.
+SHARD_BYTES = 16 << 20
+# A pass shuffles this share of the shards, or enough to keep all cores busy. Its files go before the next one starts.
+PASS_SHARE = 1 / 8
+TASKS_PER_CORE = 2
 
 _FOUND = "query_id long, vec_id long, score double"
 
@@ -51,15 +61,20 @@ class IndexSettings:
 
 @dataclass(frozen=True)
 class VectorIndex:
-    """Stored blocks of posting lists, the graph of their centroids, and the recall measured on the sample."""
+    """The ``records`` of each ``list`` in any number of rows, the graph of centroids, and the recall on the sample."""
 
-    blocks: DataFrame
+    postings: DataFrame
     graph: Broadcast
     record: np.dtype
     ratio: float
     fewest_lists: int
     sample_recall: float
 
+    @property
+    def blocks(self) -> DataFrame:
+        """The postings gathered by list, at most ``BLOCK_ROWS`` to a row."""
+        return _in_blocks(self.postings, self.record)
+
     def save(self, spark: SparkSession, folder: str) -> None:
         """Write the index into a new folder. The centroids come last, so a folder that has them is complete."""
         self.blocks.write.parquet(f"{folder}/lists")
@@ -96,8 +111,16 @@ def build_index(vectors: DataFrame, settings: IndexSettings = IndexSettings()) -
 
     shared = vectors.sparkSession.sparkContext.broadcast(graph)
     homes = settings.boundary_ratio, settings.replicas
-    blocks = store(_deal_to_lists(usable, record, lambda points: shared.value.homes(points, *homes)))
-    return VectorIndex(blocks, shared, record, ratio, settings.fewest_lists, recall)
+
+    def place(batch: pa.RecordBatch) -> Iterator[dict]:
+        for start in range(0, len(batch), BLOCK_ROWS):
+            records = _records(batch.slice(start, BLOCK_ROWS), record)
+            points, lists = shared.value.homes(unit(records["vector"]), *homes)
+            yield {"records": _row_bytes(records), "lists": _per_row(points, lists, len(records))}
+
+    placed = store(map_batches(usable, place, "records binary, lists array<long>"))
+    postings = placed.select(F.explode("lists").alias("list"), "records")
+    return VectorIndex(postings, shared, record, ratio, settings.fewest_lists, recall)
 
 
 def search(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFrame:
@@ -107,7 +130,8 @@ def search(index: VectorIndex, queries: DataFrame, k: int = 5) -> DataFrame:
     finds its own id. Unusable queries, as ``build_index`` defines them, get no rows. Rows that share an id count as
     one, with the best score that any of them has.
     """
-    return store(_search_lists(index, _usable_queries(index, queries), k))
+    with storage.scratch_dir(queries.sparkSession, "search") as scratch:
+        return store(_search_lists(index, _usable_queries(index, queries), k, scratch))
 
 
 def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
@@ -126,23 +150,83 @@ def measure_recall(index: VectorIndex, queries: DataFrame, k: int = 5) -> float:
         def score_blocks(batch: pa.RecordBatch) -> Iterator[dict]:
             members = np.frombuffer(bytes_of(batch["records"])[0], record)
             blocks = np.split(members, range(BLOCK_ROWS, len(members), BLOCK_ROWS))
-            yield _nearest_in_blocks(((part, block) for block in blocks for part in asked.value), k)
+            yield nearest_in_blocks(((part, block) for block in blocks for part in asked.value), k)
 
-        truth = _ranked(map_batches(index.blocks, score_blocks, _FOUND), k).select("query_id", "vec_id")
-        compared = truth.join(_search_lists(index, drawn, k), truth.columns, "left")
+        truth = _ranked(map_batches(index.postings, score_blocks, _FOUND), k).select("query_id", "vec_id")
+        compared = truth.join(_search_lists(index, drawn, k, scratch), truth.columns, "left")
         return compared.selectExpr("coalesce(avg(int(rank IS NOT NULL)), 1D)").first()[0]
 
 
-def _search_lists(index: VectorIndex, queries: DataFrame, k: int) -> DataFrame:
-    graph, record, ratio, fewest = index.graph, index.record, index.ratio, max(index.fewest_lists, k + 1)
-    asked = _deal_to_lists(queries, record, lambda points: graph.value.probes(points, ratio, fewest))
-    meetings = asked.toDF("list", "queries").join(index.blocks, "list").drop("list")
+def _search_lists(index: VectorIndex, queries: DataFrame, k: int, scratch: str) -> DataFrame:
+    """A task searches one shard for some of its queries. Only the best finds so far go from one pass to the next."""
+    cores = queries.sparkSession.sparkContext.defaultParallelism
+    members, first_lists, last_lists = _cut_shards(index, cores)
+    asked = _send_to_shards(index, queries, max(index.fewest_lists, k + 1), first_lists, last_lists, scratch)
+    query_bytes = index.record.itemsize + (last_lists - first_lists) // 8
+    tasks = offsets_of(-(-_totals(asked, "shard", F.lit(1), len(first_lists)) * query_bytes // SHARD_BYTES))
 
-    def score_blocks(batch: pa.RecordBatch) -> Iterator[dict]:
-        blocks = ([np.frombuffer(block.as_buffer(), record) for block in pair] for pair in zip(*batch.columns))
-        yield _nearest_in_blocks(blocks, k)
+    first, count = _look_up(tasks, "shard"), _look_up(np.diff(tasks), "shard")
+    members = members.filter(count > 0).withColumn("task", F.explode(F.sequence(first, first + count - 1)))
+    asked = asked.withColumn("task", first + F.pmod(F.xxhash64("records"), count))
+    both = members.unionByName(asked, allowMissingColumns=True)
 
-    return _ranked(map_batches(meetings, score_blocks, _FOUND), k)
+    at_once = cores * max(TASKS_PER_CORE, round(PASS_SHARE * len(first_lists) / cores))
+    best, n_tasks = None, max(int(tasks[-1]), 1)
+    for start in range(0, n_tasks, at_once):
+        task, size = (F.col("task") - start).cast("int"), min(at_once, n_tasks - start)
+        dealt = both.filter(task.between(0, size - 1)).repartitionById(size, task)
+        members_first = dealt.sortWithinPartitions(F.isnotnull("reads")).select("list", "records", "reads")
+        found = map_partitions(members_first, partial(nearest_in_shard, record=index.record, k=k), _FOUND)
+        best = _ranked(found if best is None else found.unionByName(store(best.drop("rank"), scratch)), k)
+    return best
+
+
+def _cut_shards(index: VectorIndex, cores: int) -> tuple[DataFrame, np.ndarray, np.ndarray]:
+    """The postings with their ``shard``, and each shard's first and last list.
+
+    The lists are laid end to end and cut at equal distances. One that spans a cut, as a crowd does, is parted by hash.
+    """
+    sizes = _totals(index.postings, "list", F.length("records"), len(index.graph.value.centroids))
+    offsets = offsets_of(np.maximum(sizes, 1))
+    total = int(offsets[-1])
+    shard_bytes = min(max(-(-total // cores), BLOCK_ROWS * index.record.itemsize), SHARD_BYTES)
+    place = _look_up(offsets, "list") + F.pmod(F.xxhash64("records"), _look_up(np.diff(offsets), "list"))
+    cuts = np.append(np.arange(0, total, shard_bytes), total)
+    first_lists, last_lists = (np.searchsorted(offsets, at, "right") - 1 for at in (cuts[:-1], cuts[1:] - 1))
+    return index.postings.withColumn("shard", F.floor(place / shard_bytes)), first_lists, last_lists
+
+
+def _send_to_shards(
+    index: VectorIndex, queries: DataFrame, fewest: int, first_lists: np.ndarray, last_lists: np.ndarray, scratch: str
+) -> DataFrame:
+    """A row for each query and each ``shard`` that it needs. ``reads`` has a bit for each list from ``list`` on."""
+    graph, record, ratio = index.graph, index.record, index.ratio
+
+    def route(batch: pa.RecordBatch) -> Iterator[dict]:
+        for part in query_slices(batch, len(graph.value.centroids)):
+            records = _records(part, record)
+            reads = graph.value.reads(unit(records["vector"]), ratio, fewest)
+            needs = np.logical_or.reduceat(reads, first_lists, axis=1) | reads[:, last_lists]
+            shards = _per_row(*np.nonzero(needs), len(records))
+            yield {"records": _row_bytes(records), "reads": _row_bytes(np.packbits(reads, axis=1)), "shards": shards}
+
+    routed = store(map_batches(queries, route, "records binary, reads binary, shards array<long>"), scratch)
+    first, last = _look_up(first_lists // 8, "shard"), _look_up(last_lists // 8, "shard")
+    return routed.select(F.explode("shards").alias("shard"), "records", "reads").withColumns(
+        {"list": 8 * first, "reads": F.substring("reads", (first + 1).cast("int"), (last - first + 1).cast("int"))}
+    )
+
+
+def _totals(rows: DataFrame, key: str, amount: Column, size: int) -> np.ndarray:
+    """The sum of ``amount`` for each value of ``key``, which is below ``size``."""
+    keys, sums = (column.to_numpy() for column in rows.groupBy(key).agg(F.sum(amount)).toArrow().columns)
+    totals = np.zeros(size, np.int64)
+    totals[keys] = sums
+    return totals
+
+
+def _look_up(values: np.ndarray, place: str) -> Column:
+    return F.get(constant_array(values.tolist(), LongType()), F.col(place).cast("int"))
 
 
 def _ranked(found: DataFrame, k: int) -> DataFrame:
@@ -158,10 +242,12 @@ def _usable_queries(index: VectorIndex, queries: DataFrame) -> DataFrame:
 
 
 def _usable(vectors: DataFrame, precision: str) -> DataFrame:
+    """NaN counts as the largest number, and ``array_contains`` is never false for an array with a null."""
+    least, most = F.array_min("embedding"), F.array_max("embedding")
     return (
         vectors.select(F.col("vec_id").cast("long"), F.col("embedding").cast(f"array<{precision}>"))
-        .filter("vec_id IS NOT NULL AND exists(embedding, x -> x != 0)")
-        .filter("forall(embedding, x -> x IS NOT NULL AND abs(x) < double('infinity'))")
+        .filter(F.isnotnull("vec_id") & ~F.array_contains("embedding", F.lit(-np.inf).cast(precision)))
+        .filter((most < np.inf) & ((most != 0) | (least != 0)))
     )
 
 
@@ -195,16 +281,7 @@ def _calibrate(
     return ratio, float(np.logical_or.reduceat(is_read[asker[truth], lists], firsts).mean())
 
 
-def _deal_to_lists(vectors: DataFrame, record: np.dtype, choose: Callable) -> DataFrame:
-    """Blocks of ``records`` for each ``list``, given a function from points to pairs of a point and a list."""
-
-    def deal(batch: pa.RecordBatch) -> Iterator[dict]:
-        for start in range(0, len(batch), BLOCK_ROWS):
-            records = _records(batch.slice(start, BLOCK_ROWS), record)
-            points, lists = choose(unit(records["vector"]))
-            members = dict(places_by_key(lists))
-            yield {"list": list(members), "records": [records.take(points[at]).tobytes() for at in members.values()]}
-
+def _in_blocks(postings: DataFrame, record: np.dtype) -> DataFrame:
     def join_up(batch: pa.RecordBatch) -> Iterator[dict]:
         lists, (data, offsets) = batch["list"].to_numpy(), bytes_of(batch["records"])
         runs, block_bytes = run_offsets(lists), BLOCK_ROWS * record.itemsize
@@ -212,9 +289,8 @@ def _deal_to_lists(vectors: DataFrame, record: np.dtype, choose: Callable) -> Da
         cuts = np.repeat(offsets[runs[:-1]], counts) + block_bytes * ranges(np.zeros_like(counts), counts)
         yield {"list": np.repeat(lists[runs[:-1]], counts), "records": binary_array(data, np.append(cuts, len(data)))}
 
-    schema = "list long, records binary"
-    dealt = map_batches(vectors, deal, schema)
-    return map_batches(dealt.hint("rebalance", "list").sortWithinPartitions("list"), join_up, schema)
+    by_list = postings.hint("rebalance", "list").sortWithinPartitions("list")
+    return map_batches(by_list, join_up, "list long, records binary")
 
 
 def _records(batch: pa.RecordBatch, record: np.dtype) -> np.ndarray:
@@ -224,41 +300,10 @@ def _records(batch: pa.RecordBatch, record: np.dtype) -> np.ndarray:
     return records
 
 
-def _nearest_in_blocks(pairs: Iterable, k: int) -> dict:
-    """The best finds in pairs of a block of queries and a block of members, as the columns of ``_FOUND``."""
-    found = map(np.concatenate, zip(*(_nearest_in_block(*pair, k) for pair in pairs)))
-    return dict(zip(("query_id", "vec_id", "score"), _best(*found, k)))
-
-
-def _nearest_in_block(queries: np.ndarray, members: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """A matrix product shortlists. Its rounding varies by place, so the shortlist is scored again pair by pair."""
-    if len(np.unique(members["id"])) < len(members):
-        members = np.unique(members.view(f"V{members.itemsize}")).view(members.dtype)
-    wanted = min(k + len(members) - len(np.unique(members["id"])), len(members))
-    (left, left_norms), (right, right_norms) = _in_range(queries["vector"]), _in_range(members["vector"])
-    is_other = queries["id"][:, None] != members["id"]
-    rough = np.where(is_other, left @ right.T / np.outer(left_norms, right_norms), -np.inf)
-    query, member = np.nonzero(is_other & (rough >= np.partition(rough, -wanted, axis=1)[:, [-wanted]] - 1e-9))
-
-    scores = np.empty(len(query))
-    for start in range(0, len(query), BLOCK_ROWS):
-        part = slice(start, start + BLOCK_ROWS)
-        scores[part] = (left[query[part]] * right[member[part]]).sum(axis=1)
-    return _best(queries["id"][query], members["id"][member], scores / (left_norms[query] * right_norms[member]), k)
-
-
-def _in_range(vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Vectors as doubles, and their lengths. Scaling by a power of two changes no cosine, and prevents overflow."""
-    vectors = vectors.astype(np.float64)
-    scaled = np.ldexp(vectors, -np.frexp(np.abs(vectors).max(axis=1, keepdims=True))[1])
-    return scaled, np.sqrt((scaled * scaled).sum(axis=1))
-
-
-def _best(queries: np.ndarray, ids: np.ndarray, scores: np.ndarray, k: int) -> tuple[np.ndarray, ...]:
-    """The ``k`` best distinct ids of each query."""
-    order = np.lexsort([-scores, ids, queries])
-    order = order[run_offsets(queries[order], ids[order])[:-1]]
-    order = order[np.lexsort([-scores[order], queries[order]])]
-    runs = run_offsets(queries[order])
-    order = order[ranges(runs[:-1], np.minimum(np.diff(runs), k))]
-    return queries[order], ids[order], scores[order]
+def _row_bytes(rows: np.ndarray) -> pa.Array:
+    return binary_array(rows.tobytes(), np.arange(len(rows) + 1) * rows[:1].nbytes)
+
+
+def _per_row(rows: np.ndarray, values: np.ndarray, n_rows: int) -> pa.Array:
+    """The values of each row as a list, given pairs of a row and a value in the order of the rows."""
+    return list_array(values.astype(np.int64), np.searchsorted(rows, np.arange(n_rows + 1)))

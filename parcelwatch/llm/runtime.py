@@ -155,6 +155,15 @@ def map_batches(rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[d
     )
 
 
+def map_partitions(
+    rows: DataFrame, function: Callable[[Iterator[pa.RecordBatch]], Iterable[dict]], schema: str
+) -> DataFrame:
+    """``map_batches`` for a function that is given all batches of a partition, one after another."""
+    ship_package(rows.sparkSession)
+    types = to_arrow_schema(StructType.fromDDL(schema))
+    return rows.mapInArrow(lambda batches: (pa.record_batch(columns, types) for columns in function(batches)), schema)
+
+
 def map_groups(rows: DataFrame, keys: list[str], function: Callable[[pa.Table], dict], schema: str) -> DataFrame:
     """Turn each group, which the caller has sized to fit in memory, into any number of rows given as columns."""
     ship_package(rows.sparkSession)

@@ -6,8 +6,10 @@ from dataclasses import replace
 import numpy as np
 import pytest
 
+from parcelwatch.llm import neighbours
 from parcelwatch.llm.centroids import CentroidGraph, balanced_centroids, nearest_exactly, unit
 from parcelwatch.llm.neighbours import BLOCK_ROWS, IndexSettings, VectorIndex, build_index, measure_recall, search
+from parcelwatch.sources import storage
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame
 
@@ -59,6 +61,51 @@ def test_a_flood_of_copies_is_cut_into_blocks_and_ties_go_to_smaller_ids(spark):
     assert [row.vec_id for row in found] == [1000, 1001, 1003, 1004, 1005]
 
 
+def test_a_vector_is_stored_once_however_many_lists_hold_it(spark):
+    vectors = scattered(5000)
+    index = build_index(frame(spark, list(enumerate(vectors)), SCHEMA))
+    assert sum(len(row.records) for row in index.blocks.collect()) > 3 * vectors.nbytes
+    assert storage.stored_bytes(index.blocks) < 1.5 * vectors.nbytes
+
+
+@pytest.mark.parametrize("ratio", [1.2, math.inf])
+def test_small_shards_in_several_passes_lose_nothing_of_the_lists_that_are_read(spark, monkeypatch, ratio):
+    vectors = scattered(1500)
+    vectors[1000:1400] = vectors[1000]
+    vectors[1400:] = vectors[0] + 1e-4 * vectors[1400:]
+    table = frame(spark, list(enumerate(vectors)), SCHEMA)
+    index, task_bytes = replace(build_index(table), ratio=ratio), []
+    map_partitions = neighbours.map_partitions
+
+    def recording(rows, *arguments):
+        sizes = rows.selectExpr("spark_partition_id() AS task", "length(records) AS size").groupBy("task").sum("size")
+        task_bytes.append([size for _, size in sizes.collect()])
+        return map_partitions(rows, *arguments)
+
+    monkeypatch.setattr(neighbours, "map_partitions", recording)
+    monkeypatch.setattr(neighbours, "SHARD_BYTES", 120_000)
+    monkeypatch.setattr(type(spark.sparkContext), "defaultParallelism", 2)
+    found = search(index, table).select("query_id", "rank", "vec_id").collect()
+    assert len(task_bytes) > 1 and max(map(max, task_bytes)) < 2.2 * 120_000
+
+    holds = np.zeros((len(index.graph.value.centroids), len(vectors)), bool)
+    for row in index.blocks.collect():
+        holds[row.list, np.frombuffer(row.records, index.record)["id"]] = True
+    is_met = index.graph.value.reads(unit(vectors), ratio, index.fewest_lists) @ holds
+    np.fill_diagonal(is_met, False)
+    directions = vectors.astype(float) / np.linalg.norm(vectors.astype(float), axis=1, keepdims=True)
+    cosines = np.where(is_met, [(directions * own).sum(axis=1) for own in directions], -np.inf)
+    nearest = np.argsort(-cosines, axis=1, kind="stable")[:, :5]
+    assert_same_rows(found, [(query, place + 1, int(other)) for (query, place), other in np.ndenumerate(nearest)])
+
+
+def test_every_vector_is_in_the_list_of_its_nearest_centroid():
+    points = unit(scattered(3000))
+    graph = CentroidGraph(points[1000:])
+    placed = set(zip(*graph.homes(points[:1000], 1.5, 6)))
+    assert set(enumerate(nearest_exactly(points[:1000], graph.centroids, 1)[:, 0])) <= placed
+
+
 def test_odd_rows_and_clashing_columns(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [math.nan, 1.0], [-math.inf, 1.0], [1.0, 2.0, 3.0]]
     usable = [(10, [1e300, 0.0]), (11, [1e-300, 1e-300]), (11, [1e-300, 1e-300]), (12, [-2.0, 0.0])]
