@@ -53,5 +53,12 @@ def test_each_stage_on_odd_rows_with_clashing_columns(spark, documents, corpus):
     assert packed.filter("piece = 0").count() == len(rows)
 
 
+def test_one_of_a_flood_of_copies_stays_in_a_large_corpus(spark, as_if_large):
+    texts = [*(prose(30, seed) for seed in range(40)), *[prose(60, "copied")] * 200]
+    rows = [(doc_id, text, "web", len(text)) for doc_id, text in enumerate(texts)]
+    kept = corpus_pipeline.drop_near_duplicates(spark, frame(spark, rows, DOCUMENTS), "")
+    assert_same_rows(kept.collect(), rows[:41])
+
+
 def test_an_empty_corpus(spark, corpus):
     assert corpus_pipeline.run(spark, corpus(frame(spark, [], DOCUMENTS), [])).collect() == []
