@@ -75,7 +75,7 @@ def near_duplicate_groups(docs: DataFrame, similarity: Similarity = Similarity()
             f"row AS {row_id}", "size AS n_shingles", "first.doc_id AS component_id", "first.row = row AS is_first"
         )
         grouped = store(grouped)
-    return docs.drop(*grouped.columns[1:]).join(grouped, row_id).drop(row_id)
+    return docs.drop(*grouped.columns[1:]).join(_shuffled_unless_small(grouped), row_id).drop(row_id)
 
 
 def similar_pairs(docs: DataFrame, similarity: Similarity = Similarity()) -> tuple[DataFrame, DataFrame]:
@@ -101,10 +101,15 @@ def _prepare(docs: DataFrame, row_id: str, similarity: Similarity, scratch: str)
     """All documents, one row for each distinct set, and those sets that share enough to have a link."""
     inputs = docs.select(F.col(row_id).alias("row"), F.col("doc_id").cast("long"), "text")
     members, distinct, tokens = shingle_corpus(inputs, similarity.width, scratch)
-    sets = choose_prefixes(tokens.join(distinct.select("row", "size"), "row"), similarity)
+    sets = choose_prefixes(tokens.join(_shuffled_unless_small(distinct.select("row", "size")), "row"), similarity)
     return members, distinct, store(sets, scratch)
 
 
+def _shuffled_unless_small(per_document: DataFrame) -> DataFrame:
+    """Spark would broadcast a column or two of millions of rows, since they take only a few megabytes on disk."""
+    return per_document if storage.is_small(per_document) else per_document.hint("merge")
+
+
 def choose_prefixes(tokens: DataFrame, similarity: Similarity) -> DataFrame:
     """One row for each set, with its ``tokens`` at their positions in the order, and the ``matches`` it asks for."""
     whole = Window.partitionBy("row")
@@ -182,11 +187,16 @@ def _count_crowded_pairs(sets: DataFrame, similarity: Similarity) -> float:
 
 
 def _links_to_hubs(sets: DataFrame, similarity: Similarity, attempt: int, scratch: str) -> DataFrame:
-    """Join with one set for each token: first the one with the fewest shingles of its own, later one drawn by hash."""
-    postings = _postings(sets, similarity)
+    """Join with one set for each token: first the one with the fewest shingles of its own, later one drawn by hash.
+
+    In a large crowd the same edits recur, so many sets have no shingles of their own. Of those, the one with the most
+    shingles from the token on is nearest to the original. Any set that the hubs miss meets the whole crowd later, so
+    one match is enough here: further matches could be spread over several hubs.
+    """
+    postings = _postings(sets.withColumn("matches", F.lit(1)), similarity)
     index = _index(postings)
-    own_shingles = F.col("other_size") - F.col("other_shared") if attempt == 0 else F.lit(0)
-    hub = F.min_by(F.struct(*index.columns[2:]), F.struct(own_shingles, F.xxhash64("other_row", F.lit(attempt))))
+    off_centre = F.expr("array(other_size - other_shared, other_position - other_size)") if attempt == 0 else F.lit(0)
+    hub = F.min_by(F.struct(*index.columns[2:]), F.struct(off_centre, F.xxhash64("other_row", F.lit(attempt))))
     hubs = index.groupBy(*_TOKEN).agg(hub.alias("hub")).select(*_TOKEN, "hub.*")
     met = join_salted(postings.filter("probes"), store(hubs, scratch), _TOKEN)
     return _verify(met.filter("root != other_root"), sets, similarity)
@@ -200,9 +210,10 @@ def _links_between_groups(sets: DataFrame, similarity: Similarity) -> DataFrame:
     """
     postings = _postings(sets, similarity)
     probes, index, target = postings.filter("probes"), _index(postings), ["other_root", "other_size"]
-    can_link = F.expr("size - position") >= similarity.overlap("size", "other_size")
+    most_left = F.expr("max(other_size - other_position) AS other_left")
+    can_link = F.expr("least(size - position, other_left)") >= similarity.overlap("size", "other_size")
     reached = (
-        probes.join(_unlengthened(index, similarity).select(*_TOKEN, *target).distinct(), _TOKEN)
+        probes.join(_unlengthened(index, similarity).groupBy(*_TOKEN, *target).agg(most_left), _TOKEN)
         .filter(F.expr("root != other_root AND other_size <= size") & can_link)
         .select("row", *target)
         .distinct()

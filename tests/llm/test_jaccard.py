@@ -88,6 +88,27 @@ def test_crowds_are_joined_through_hubs_and_keep_their_stragglers(documents, mon
     assert counted[-1] < counted[0] / 10
 
 
+def test_hubs_reach_the_edge_of_a_crowd_whose_edits_recur(documents, monkeypatch):
+    """Every close copy shares both its edits with others. The far copies have eight edits of their own."""
+    draw, base = random.Random(4), words(400, "crowd")
+
+    def changed(places, mark) -> str:
+        return " ".join(f"{word}{mark}" if at in places else word for at, word in enumerate(base))
+
+    close = [changed(places, "!") for places in combinations(range(5, 395, 15), 2)]
+    far = [changed(draw.sample(range(12, 395, 15), 8), number) for number in range(20)]
+    rows = list(enumerate([*close, *far, " ".join(base)]))
+    groups_left, links_between_groups = [], jaccard._links_between_groups
+
+    def recording(sets, similarity):
+        groups_left.append(sets.select("root").distinct().count())
+        return links_between_groups(sets, similarity)
+
+    monkeypatch.setattr(jaccard, "_links_between_groups", recording)
+    assert_groups_are_right(documents(rows), rows)
+    assert groups_left == [1]
+
+
 def test_a_flood_of_exact_copies_in_a_large_corpus(documents, as_if_large):
     copied = prose(60, "copied")
     rows = list(enumerate([*(prose(30, seed) for seed in range(40)), f"{copied} more", *[copied] * 200]))

@@ -3,6 +3,7 @@
 import pytest
 
 import corpus_pipeline
+from parcelwatch.sources import storage
 from tests.compare import assert_same_rows
 from tests.llm.corpora import frame, odd_rows, prose
 from tests.llm.test_packing import assert_gapless
@@ -60,5 +61,16 @@ def test_one_of_a_flood_of_copies_stays_in_a_large_corpus(spark, as_if_large):
     assert_same_rows(kept.collect(), rows[:41])
 
 
+def test_many_kept_ids_are_not_broadcast_however_well_they_compress(spark, corpus, monkeypatch, capsys):
+    monkeypatch.setattr(storage, "SMALL_ROWS", 20)
+    rows = [(doc_id, prose(300, doc_id % 40), "web", 0) for doc_id in range(50)]
+    data_dir = corpus(frame(spark, rows, DOCUMENTS), [])
+    kept = corpus_pipeline.drop_near_duplicates(spark, spark.read.parquet(f"{data_dir}/documents.parquet"), data_dir)
+    assert_same_rows(kept.collect(), rows[:40])
+    kept.explain()
+    plan = capsys.readouterr().out
+    assert "Join" in plan and "Broadcast" not in plan
+
+
 def test_an_empty_corpus(spark, corpus):
     assert corpus_pipeline.run(spark, corpus(frame(spark, [], DOCUMENTS), [])).collect() == []
